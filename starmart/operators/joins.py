@@ -1,6 +1,7 @@
-"""Joins on keys that may be null, or may hold a large share of all rows."""
+"""Combining tables, also on keys that may be null or may hold a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +12,16 @@ from starmart.session import shuffle_width
 _SALTS_PER_TASK = 4
 
 
+def stack(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
+    """The rows of several tables in one, each under its table's name. Columns that a table lacks are null."""
+    labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()]
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named columns, in which null matches null."""
     aliases = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 

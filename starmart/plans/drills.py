@@ -1,32 +1,55 @@
-"""Recovery drills: stop a load at its worst moment, to show that the next run puts things right."""
+"""Recovery drills: stop a load at an awkward moment, to show that the next run puts things right.
 
-from collections.abc import Callable
+As after a crash, whatever the load had written stays behind unpublished.
+"""
 
-from starmart.sources.store import Change, Store
+from collections.abc import Callable, Collection
+
+from pyspark.sql import Column, DataFrame
+
+from starmart.sources.store import Change, Store, Written
+
+Job = Callable[[Store], object]
 
 
 class _Stop(Exception):
     pass
 
 
-class _StoppingStore(Store):
-    def __init__(self, store: Store, stop_before: Callable[[Change], bool]):
-        super().__init__(store.spark, store.location)
-        self._stop_before = stop_before
+def stop_before_publishing(job: Job, store: Store, is_last: Callable[[Change], bool]) -> bool:
+    """Run ``job`` until it has written the change that ``is_last`` picks. Returns whether it was stopped."""
+
+    class StoppingStore(Store):
+        def publish(self, change: Change) -> None:
+            if is_last(change):
+                raise _Stop
+            super().publish(change)
+
+    return _is_stopped(job, StoppingStore(store.spark, store.location))
+
+
+def stop_before_writing(job: Job, store: Store, tables: Collection[str]) -> bool:
+    """Run ``job`` until it is about to append to one of ``tables``. Returns whether it was stopped."""
+
+    class StoppingChange(Change):
+        def append(self, table: str, rows: DataFrame, split_by: Column | None = None) -> Written:
+            if table in tables:
+                raise _Stop
+            return super().append(table, rows, split_by)
+
+        def discard(self) -> None:
+            """A crashed job doesn't tidy up."""
 
-    def publish(self, change: Change) -> None:
-        if self._stop_before(change):
-            raise _Stop
-        super().publish(change)
+    class StoppingStore(Store):
+        def begin(self) -> Change:
+            return StoppingChange(self, self.snapshot().base)
 
+    return _is_stopped(job, StoppingStore(store.spark, store.location))
 
-def run_until(job: Callable[[Store], object], store: Store, stop_before: Callable[[Change], bool]) -> bool:
-    """Run ``job`` until it has written a change that ``stop_before`` picks, but not yet published it.
 
-    As after a crash, the written files stay behind. Returns whether the job was stopped.
-    """
+def _is_stopped(job: Job, store: Store) -> bool:
     try:
-        job(_StoppingStore(store, stop_before))
+        job(store)
     except _Stop:
         return True
     return False

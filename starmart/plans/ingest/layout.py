@@ -17,7 +17,7 @@ from starmart.functions.convert import to_date, to_time
 from starmart.functions.labels import strip
 from starmart.operators.joins import lookup
 from starmart.plans.ingest.delivery import header_names, usual_header
-from starmart.plans.ingest.load import RawLoad, append_good_records
+from starmart.plans.ingest.load import RawLoad, append_good_records, in_next_load
 from starmart.plans.ingest.records import convert_fields, line_fields, number_lines
 from starmart.plans.star import Star
 from starmart.schema import BRANCH, CUSTOMER, INVOICE_COLUMNS, PAYMENT, PRODUCT, RAW, RAW_LABELS, STAGED_NAMES, TAX_RATE
@@ -224,21 +224,14 @@ def load_repaired(landing: Landing, star: Star, store: Store) -> RawLoad:
     """
     with store.change() as change, Scratch(store.spark, "layouts") as scratch:
         lines = number_lines(landing.lines(), scratch)
-        layouts, counts = scratch.keep_measured(
-            infer_layouts(lines, star),
-            reordered=F.count_if(F.col("moved_columns") != ""),
-            headless=F.count_if(F.col("header") == "absent"),
-        )
+        layouts = change.append(LAYOUTS, in_next_load(infer_layouts(lines, star), change)).rows
         placed = lookup(lines, (layouts, ["file_path"]), spread_by="line_no").withColumns(
             {"record_no": F.col("line_no") + (F.col("header") == "absent").cast("long"), "fields": line_fields()}
         )
         surplus = F.slice("fields", F.col("field_count") + 1, 1)
         fields = F.concat(F.transform("positions", lambda position: F.get("fields", position)), surplus)
         records = convert_fields(placed.where(F.col("record_no") > 0), fields).drop("fields", "positions")
-        report = append_good_records(change, scratch.keep(records))
-        change.append(LAYOUTS, layouts.withColumn("load_id", F.lit(report.load_id).cast("long")))
-    log.info("reordered the columns of %(reordered)d files; %(headless)d had no header", counts)
-    return report
+        return append_good_records(change, scratch.keep(records))
 
 
 def repaired_records(store: Store) -> DataFrame:

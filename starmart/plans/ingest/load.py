@@ -35,44 +35,41 @@ class RawLoad:
     refused: DataFrame = field(repr=False)
 
 
-def append_to_raw(change: Change, records: DataFrame) -> tuple[int, int]:
-    """Append numbered records as the next load, with raw ids in order of arrival. Returns its id and row count."""
+def last_ids(change: Change) -> tuple[int, int]:
+    """The greatest raw id and load id given out so far. Only a table that no load has marked yet is scanned for them."""
     change.create(RAW, RAW_WITH_ORIGIN)
-    last_raw_id, last_load_id = _last_ids(change)
-    rows = records.select(
-        (F.col("arrival") + last_raw_id).alias("raw_id"),
-        F.lit(last_load_id + 1).cast("long").alias("load_id"),
-        F.localtimestamp().alias("loaded_at"),
-        *INVOICE_COLUMNS,
-        "file_path",
-        "record_no",
-    )
-    written = change.append(RAW, rows)
-    if written.row_count:
-        last_raw_id = written.rows.agg(F.max("raw_id")).first()[0]
-    change.mark(RAW, last_raw_id=last_raw_id, last_load_id=last_load_id + 1)
-    return last_load_id + 1, written.row_count
+    if "last_raw_id" not in change.marks(RAW):
+        found = (0, 0) if change.is_empty(RAW) else change.read(RAW).agg(F.max("raw_id"), F.max("load_id")).first()
+        change.mark(RAW, last_raw_id=found[0] or 0, last_load_id=found[1] or 0)
+    return change.marks(RAW)["last_raw_id"], change.marks(RAW)["last_load_id"]
+
 
+def in_next_load(rows: DataFrame, change: Change) -> DataFrame:
+    """Add the ``load_id`` that the next append to raw will get."""
+    return rows.withColumn("load_id", F.lit(last_ids(change)[1] + 1).cast("long"))
 
-def _last_ids(change: Change) -> tuple[int, int]:
-    marks = change.marks(RAW)
-    if "last_raw_id" in marks:
-        return marks["last_raw_id"], marks["last_load_id"]
-    last_raw_id, last_load_id = change.read(RAW).agg(F.max("raw_id"), F.max("load_id")).first()
-    return last_raw_id or 0, last_load_id or 0
+
+def append_to_raw(change: Change, records: DataFrame, refused: DataFrame) -> RawLoad:
+    """Append numbered records as the next load, with raw ids in order of arrival."""
+    last_raw_id, last_load_id = last_ids(change)
+    stamps = {"raw_id": F.col("arrival") + last_raw_id, "loaded_at": F.localtimestamp()}
+    written = change.append(RAW, in_next_load(records, change).withColumns(stamps).select(RAW_WITH_ORIGIN.names))
+    if written.row_count:
+        (last_raw_id,) = written.rows.select("raw_id").orderBy(F.desc("raw_id")).first()
+    change.mark(RAW, last_raw_id=last_raw_id, last_load_id=last_load_id + 1)
+    log.info("%s: load %d appended %d rows", RAW, last_load_id + 1, written.row_count)
+    return RawLoad(last_load_id + 1, written.row_count, refused)
 
 
 def append_whole_files(change: Change, lines: DataFrame) -> RawLoad:
     """Append the files that have no bad record, and log every file as loaded or rejected."""
     with Scratch(change.store.spark, "files") as scratch:
         parsed = parse_lines(lines, scratch)
-        verdicts = scratch.keep(file_verdicts(parsed))
-        sound = verdicts.where(F.col("status") == "loaded").select("file_path")
+        verdicts = change.append(FILE_LOG, in_next_load(file_verdicts(parsed), change)).rows
+        is_sound = F.col("status") == "loaded"
+        sound = verdicts.where(is_sound).select("file_path")
         records = lookup(parsed.where(is_record()), (sound, ["file_path"]), spread_by="record_no")
-        load_id, row_count = append_to_raw(change, records)
-        logged = change.append(FILE_LOG, verdicts.withColumn("load_id", F.lit(load_id).cast("long")))
-    log.info("load %d: appended %d rows; %s has the outcome of %d files", load_id, row_count, FILE_LOG, logged.row_count)
-    return RawLoad(load_id, row_count, logged.rows.where(F.col("status") == "rejected"))
+        return append_to_raw(change, records, refused=verdicts.where(~is_sound))
 
 
 def load_files(landing: Landing, store: Store) -> RawLoad:
@@ -110,17 +107,10 @@ def load_new_files(landing: Landing, store: Store, files_per_load: int = 50_000)
 
 def append_good_records(change: Change, records: DataFrame) -> RawLoad:
     """Append the records without a fault to raw and all others to the quarantine."""
-    load_id, row_count = append_to_raw(change, records.where(F.col("fault").isNull()))
-    bad = records.where(F.col("fault").isNotNull()).select(
-        F.lit(load_id).cast("long").alias("load_id"),
-        "file_path",
-        "record_no",
-        F.col("fault").alias("reason"),
-        "record_text",
-    )
-    quarantined = change.append(QUARANTINE, bad)
-    log.info("load %d: appended %d rows and quarantined %d", load_id, row_count, quarantined.row_count)
-    return RawLoad(load_id, row_count, quarantined.rows)
+    bad = records.where(F.isnotnull("fault")).select("file_path", "record_no", F.col("fault").alias("reason"), "record_text")
+    quarantined = change.append(QUARANTINE, in_next_load(bad, change))
+    log.info("%s: took %d records", QUARANTINE, quarantined.row_count)
+    return append_to_raw(change, records.where(F.isnull("fault")), refused=quarantined.rows)
 
 
 def load_with_quarantine(landing: Landing, store: Store) -> RawLoad:

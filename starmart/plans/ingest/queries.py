@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.drills import run_until
+from starmart.plans.drills import stop_before_publishing
 from starmart.plans.ingest import delivery, layout, load, transfer
 from starmart.plans.star import Star
 from starmart.schema import FILES, INVOICE_COLUMNS, RAW, RAW_COLUMNS
@@ -31,7 +31,7 @@ def source_to_raw_restart(spark: SparkSession, location: str) -> DataFrame:
     store = working_copy(spark)
     half = max((read_table(spark, location, FILES).count() + 1) // 2, 1)
     job = partial(load.load_new_files, landing_of(spark, location), files_per_load=half)
-    run_until(job, store, stop_before=lambda change: load.FILE_LOG in change.base)
+    stop_before_publishing(job, store, lambda change: load.FILE_LOG in change.base)
     job(store)
     job(store)
     return load.rows_per_file(store.read(RAW))

@@ -8,12 +8,8 @@ from starmart.operators.windows import OrderedGroups, Running
 from starmart.schema import AMOUNT, INVOICE, INVOICE_COLUMNS, RAW_INVOICE_ID_WIDTH
 from starmart.sources.scratch import Scratch
 
-_CONVERSIONS = {
-    **{field.name: to_amount for field in INVOICE if field.dataType == AMOUNT},
-    "quantity": to_quantity,
-    "sale_date": to_date,
-    "sale_time": to_time,
-}
+_AMOUNTS = [field.name for field in INVOICE if field.dataType == AMOUNT]
+_CONVERSIONS = {"quantity": to_quantity, "sale_date": to_date, "sale_time": to_time}
 
 
 def line_fields() -> Column:
@@ -28,19 +24,24 @@ def convert_fields(lines: DataFrame, fields: Column) -> DataFrame:
     leftmost faulty column or null. ``record_text`` keeps the line if it has a fault.
     """
     texts = {name: F.get("_fields", position) for position, name in enumerate(INVOICE_COLUMNS)}
-    typed = lines.withColumn("_fields", fields).withColumns(
-        {name: _CONVERSIONS[name](text) if name in _CONVERSIONS else text for name, text in texts.items()}
-    )
-    failed = {name: text.isNotNull() & F.isnull(name) for name, text in texts.items() if name in _CONVERSIONS}
+    # Converting the amounts in a loop keeps the generated code small enough for the JVM to compile.
+    amounts = F.transform(F.array(*map(texts.get, _AMOUNTS)), to_amount)
+    values = {name: F.get("_amounts", index) for index, name in enumerate(_AMOUNTS)}
+    values.update({name: convert(texts[name]) for name, convert in _CONVERSIONS.items()})
+    failures = [F.when(F.isnotnull(text) & F.isnull(name), name) for name, text in texts.items() if name in values]
     fault = F.coalesce(
         F.when(F.size("_fields") > len(INVOICE_COLUMNS), "too_many_fields"),
         F.when(F.length("invoice_id") > RAW_INVOICE_ID_WIDTH, "invoice_id"),
-        *[F.when(condition, name) for name, condition in failed.items()],
+        F.get("_failed", 0),
     )
     return (
-        typed.withColumns({"fault": fault, "coerced_fields": sum(flag.cast("int") for flag in failed.values())})
-        .withColumn("record_text", F.when(F.col("fault").isNotNull(), F.col("line")))
-        .drop("line", "_fields")
+        lines.withColumn("_fields", fields)
+        .withColumn("_amounts", amounts)
+        .withColumns({**texts, **values})
+        .withColumn("_failed", F.array_compact(F.array(*failures)))
+        .withColumns({"fault": fault, "coerced_fields": F.size("_failed")})
+        .withColumn("record_text", F.when(F.isnotnull("fault"), F.col("line")))
+        .drop("line", "_fields", "_amounts", "_failed")
     )
 
 
@@ -50,12 +51,12 @@ def number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     ``line_no`` counts within the file and ``arrival`` through all files in order of path. Each task numbers the block
     it reads, and only the blocks' sizes are added up, so lines are neither sorted nor gathered by file.
     """
-    stored = scratch.keep(lines.withColumn("_seen", F.monotonically_increasing_id()))
     block = ["file_path", "block_start"]
-    blocks, block_count = scratch.keep_counted(
-        stored.groupBy(block).agg(F.count("*").alias("lines"), F.max("_seen").alias("last_seen"))
+    stored, seen = scratch.keep_measured(
+        lines.withColumn("_seen", F.monotonically_increasing_id()), blocks=F.approx_count_distinct(F.xxhash64(*block))
     )
-    ends = OrderedGroups(blocks, [], block, block_count).scan(blocks, end=Running(F.sum, F.col("lines")))
+    blocks = stored.groupBy(block).agg(F.count("*").alias("lines"), F.max("_seen").alias("last_seen"))
+    ends = OrderedGroups(blocks, [], block, seen["blocks"]).scan(blocks, end=Running(F.sum, F.col("lines")))
     end_in_file = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
     shifts = ends.select(
         *block,
@@ -63,7 +64,7 @@ def number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
         (F.col("end") - F.col("last_seen")).alias("arrival"),
     )
     numbers = {name: F.col(name) + F.col("_seen") for name in ("line_no", "arrival")}
-    return stored.join(shifts, block).withColumns(numbers).drop("_seen", "block_start")
+    return stored.join(scratch.keep(shifts), block).withColumns(numbers).drop("_seen", "block_start")
 
 
 def parse_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -77,19 +78,15 @@ def is_record() -> Column:
 
 def file_verdicts(parsed: DataFrame) -> DataFrame:
     """For each file: ``loaded`` or ``rejected``, its records and bad records, and where and what the first fault is."""
-    bad_record = F.when(is_record() & F.col("fault").isNotNull(), F.col("record_no"))
-    return parsed.groupBy("file_path").agg(
-        F.when(F.count(bad_record) > 0, "rejected").otherwise("loaded").alias("status"),
-        F.count_if(is_record()).alias("records"),
-        F.count(bad_record).alias("bad_records"),
-        F.min(bad_record).alias("first_bad_record"),
-        F.get(F.lit(list(_FAULTS)), F.min_by(_fault_number(), bad_record)).alias("first_fault"),
+    kinds = parsed.groupBy("file_path", F.when(is_record(), F.col("fault")).alias("fault")).agg(
+        F.count_if(is_record()).alias("records"), F.min("record_no").alias("first")
+    )
+    is_bad = F.isnotnull("fault")
+    first_bad = F.when(is_bad, F.col("first"))
+    return kinds.groupBy("file_path").agg(
+        F.when(F.bool_or(is_bad), "rejected").otherwise("loaded").alias("status"),
+        F.sum("records").alias("records"),
+        F.sum(F.when(is_bad, F.col("records")).otherwise(0)).alias("bad_records"),
+        F.min(first_bad).alias("first_bad_record"),
+        F.min_by("fault", first_bad).alias("first_fault"),
     )
-
-
-_FAULTS = ("too_many_fields", *INVOICE_COLUMNS)
-
-
-def _fault_number() -> Column:
-    # A number in place of the name lets Spark aggregate by hashing instead of sorting every line.
-    return F.array_position(F.lit(list(_FAULTS)), F.col("fault")).cast("int") - 1

@@ -9,14 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import clean_label
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, stack
 from starmart.plans.star import Star
 from starmart.plans.warehouse.staging import has_wide_label, with_staged_names
 from starmart.schema import (
     DIMENSION_IDS,
     DIMENSIONS,
-    FACT,
     LABEL_WIDTHS,
+    NATURAL_KEYS,
     PRIMARY_KEYS,
     RAW_INVOICE_ID_WIDTH,
     RAW_LABELS,
@@ -35,11 +35,8 @@ class BrokenConstraint(RuntimeError):
 
 def key_violations(tables: Snapshot, keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
     """The null and the repeated values in the key column of each table, with their number of rows."""
-    values = [
-        tables.read(table).select(F.lit(table).alias("table_name"), F.col(key).cast("string").alias("key_value"))
-        for table, key in keys.items()
-    ]
-    counted = reduce(DataFrame.union, values).groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
+    values = stack({table: tables.read(table).selectExpr(f"string(`{key}`) AS key_value") for table, key in keys.items()})
+    counted = values.groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
     violation = F.when(F.isnull("key_value"), "null_key").when(F.col("row_count") > 1, "repeated_key")
     return counted.where(violation.isNotNull()).select("table_name", "key_value", violation.alias("violation"), "row_count")
 
@@ -60,8 +57,7 @@ def unused_members(star: Star) -> DataFrame:
     """The members that no fact points to. Loads leave them behind, as members come from dropped rows too."""
     ids = star.fact.select(*[F.col(dimension.id).alias(dimension.table) for dimension in DIMENSIONS])
     used = ids.unpivot([], ids.columns, "table_name", "member_id").distinct()
-    members = [star.members(dimension).select(F.lit(dimension.table), dimension.id) for dimension in DIMENSIONS]
-    return reduce(DataFrame.union, members).toDF(*used.columns).join(used, used.columns, "anti")
+    return star.all_members().select("table_name", "id").toDF(*used.columns).join(used, used.columns, "anti")
 
 
 def width_violations(raw: DataFrame) -> DataFrame:
@@ -85,25 +81,25 @@ def verify_load(warehouse: Snapshot, new_facts: DataFrame, last_ids_before: Mapp
     Orphans and repeated natural keys that older loads left are not held against this one. Text beyond its width is
     only logged, since Parquet stores it unharmed.
     """
-    findings = {
+    star = Star(warehouse.read)
+    members = star.all_members()
+    last_id = F.coalesce(*[F.when(F.col("table_name") == name.table, last) for name, last in last_ids_before.items()])
+    by_key = members.groupBy("table_name", *NATURAL_KEYS).agg(F.count("*").alias("copies"), F.max("id").alias("id"))
+
+    def too_wide(rows: DataFrame) -> DataFrame:
+        widths = {name: WAREHOUSE_WIDTHS[name] for name in rows.columns if name in WAREHOUSE_WIDTHS}
+        return rows.where(" OR ".join(f"length({name}) > {width}" for name, width in widths.items()))
+
+    fatal = {
         "null or repeated primary keys": key_violations(warehouse),
-        "orphaned ids in new facts": orphans(new_facts, Star(warehouse.read)),
+        "natural keys stored twice": by_key.where((F.col("copies") > 1) & (F.col("id") > last_id)),
+        "orphaned ids in new facts": orphans(new_facts, star),
         "new facts with a null id": new_facts.where(reduce(or_, map(F.isnull, DIMENSION_IDS))),
     }
-    for dimension, last_id in last_ids_before.items():
-        by_key = warehouse.read(dimension.table).groupBy(*dimension.key)
-        repeated = ((F.count("*") > 1) & (F.max(dimension.id) > last_id)).alias("repeated")
-        findings[f"repeated natural keys in {dimension.table}"] = by_key.agg(repeated).where("repeated")
-    fatal = set(findings)
-    for table in PRIMARY_KEYS:
-        rows = new_facts if table == FACT else warehouse.read(table)
-        too_wide = [F.length(name) > WAREHOUSE_WIDTHS[name] for name in rows.columns if name in WAREHOUSE_WIDTHS]
-        findings[f"rows with over-wide text in {table}"] = rows.where(reduce(or_, too_wide))
-
-    labelled = [rows.select(F.lit(finding).alias("finding")) for finding, rows in findings.items()]
-    counts = dict(reduce(DataFrame.union, labelled).groupBy("finding").count().collect())
+    findings = {**fatal, "members with over-wide text": too_wide(members), "over-wide invoice ids": too_wide(new_facts)}
+    counts = dict(stack({name: rows.select() for name, rows in findings.items()}, "finding").groupBy("finding").count().collect())
     summary = "; ".join(f"{count} {finding}" for finding, count in sorted(counts.items()))
-    if fatal & counts.keys():
+    if fatal.keys() & counts.keys():
         raise BrokenConstraint(summary)
     if counts:
         log.warning(summary)

@@ -1,13 +1,13 @@
 """Reading a star schema: the fact, its dimensions and the joins between them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
-from starmart.schema import BRANCH, DATE, FACT, Dimension
+from starmart.operators.joins import lookup, stack
+from starmart.schema import BRANCH, DATE, DIMENSIONS, FACT, Dimension
 from starmart.sources.store import Store
 
 
@@ -32,6 +32,10 @@ class Star:
     def members(self, dimension: Dimension) -> DataFrame:
         return self._read(dimension.table)
 
+    def all_members(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
+        """The members of several dimensions in one table, by ``table_name`` and ``id``."""
+        return stack({name.table: self.members(name).withColumnRenamed(name.id, "id") for name in dimensions})
+
     def facts_with(self, *dimensions: Dimension, how: str = "inner") -> DataFrame:
         """The facts with the columns of their members. An inner join leaves out facts with a null or unknown id."""
         tables = [(self.members(dimension), [dimension.id]) for dimension in dimensions]

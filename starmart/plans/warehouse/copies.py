@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import is_clock_time
 from starmart.operators.dedup import keep_first
 from starmart.operators.windows import OrderedGroups, Over, Running, row_number
+from starmart.plans.ingest.load import last_ids
 from starmart.plans.warehouse.staging import clean_labels, with_staged_names
 from starmart.schema import INVOICE_COLUMNS, MEASURES, RAW, STAGING_TABLES
 from starmart.sources.store import Store
@@ -88,12 +89,11 @@ def compact_raw(store: Store) -> DataFrame:
     Returns the kept rows with the size of their set and its last raw id.
     """
     with store.change() as change:
-        raw = change.read(RAW)
-        rows_before, last_raw_id, last_load_id = raw.agg(F.count("*"), F.max("raw_id"), F.max("load_id")).first()
+        raw, rows_before = change.read(RAW), change.count(RAW)
+        # Noting the last ids first keeps those of dropped rows from being given out again.
+        last_ids(change)
         kept = keep_first(raw, INVOICE_COLUMNS, "raw_id", copies=F.count("*"), last_raw_id=F.max("raw_id"))
         written = change.replace(RAW, kept)
         change.link(RAW, change.entry(RAW), columns=raw.columns)
-        # The ids of dropped rows stay taken.
-        change.mark(RAW, **{"last_raw_id": last_raw_id or 0, "last_load_id": last_load_id or 0, **change.marks(RAW)})
     log.info("%s: compacted from %d to %d rows", RAW, rows_before, written.row_count)
     return written.rows

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import keep_first, keep_last
 from starmart.operators.joins import lookup, narrow_to
-from starmart.plans.warehouse.dimensions import member_ids
-from starmart.plans.warehouse.facts import NATURAL_KEYS, extend_dimensions, to_facts
+from starmart.plans.warehouse.dimensions import extend_dimensions
+from starmart.plans.warehouse.facts import keyed_rows
 from starmart.plans.warehouse.staging import Incoming
-from starmart.schema import CUSTOMER, DIMENSION_IDS, FACT, FACT_COLUMNS, MEASURES
+from starmart.schema import CUSTOMER, DIMENSION_IDS, FACT, FACT_COLUMNS, MEASURES, NATURAL_KEYS
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
 
@@ -41,14 +41,14 @@ def apply_corrections(store: Store, incoming: Incoming) -> Upsert:
         kind = F.when(F.isnull("stored"), "inserted").otherwise("updated")
         is_insert = F.col("change_kind") == "inserted"
         changes, counts = scratch.keep_measured(
-            incoming.clean(differing.withColumn("change_kind", kind).drop("stored")),
+            differing.withColumn("change_kind", kind).drop("stored"),
             inserted=F.count_if(is_insert),
             updated=F.count_if(~is_insert),
         )
-        inserts = changes.where(is_insert).drop(*DIMENSION_IDS)
-        extend_dimensions(store, Incoming(inserts, is_clean=True))
+        inserts = Incoming(changes.where(is_insert).drop(*DIMENSION_IDS), incoming.is_clean)
+        spellings = extend_dimensions(store, inserts, scratch)
         change.upsert(FACT, changes.where(~is_insert).select(*FACT_COLUMNS), ["invoice_id"])
-        change.append(FACT, to_facts(inserts, store.snapshot()))
+        change.append(FACT, keyed_rows(inserts, spellings).drop("raw_id"))
         change.replace(FACT_CHANGES, changes.select("invoice_id", "change_kind"))
     log.info("%s: %d rows inserted, %d updated", FACT, counts["inserted"], counts["updated"])
     return Upsert(**counts)
@@ -65,7 +65,7 @@ def repair_customer_keys(store: Store, incoming: Incoming) -> int:
         fact = narrow_to(change.read(FACT), incoming.rows, "invoice_id")
         known = fact.withColumnRenamed("customer_id", "old_customer_id").join(first, "invoice_id")
         segments = incoming.clean(known.dropna(subset=["customer_type"]))
-        members = member_ids(change.read(CUSTOMER.table), CUSTOMER)
+        members = change.read(CUSTOMER.table).groupBy(*CUSTOMER.key).agg(F.min(CUSTOMER.id).alias(CUSTOMER.id))
         matched = lookup(segments, (members, CUSTOMER.key), spread_by="invoice_id", null_safe=True)
         wrong = matched.where(~F.col("customer_id").eqNullSafe(F.col("old_customer_id")))
         repaired, row_count = scratch.keep_counted(wrong.select(*FACT_COLUMNS, "old_customer_id"))

@@ -1,100 +1,150 @@
-"""Dimension loads: one member per natural key, numbered in order of arrival, with ids that never change."""
+"""Dimension loads: one member per natural key, numbered in order of arrival, with ids that never change.
+
+The incoming rows are first reduced to their distinct spellings, for all dimensions in one shuffle. Only those are
+cleaned, checked and given ids. Rows later find their ids by spelling, so no label is cleaned row by row.
+"""
 
 import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import is_clock_time
-from starmart.operators.joins import lookup, null_safe_join
+from starmart.operators.joins import lookup, null_safe_join, stack
 from starmart.operators.windows import OrderedGroups, row_number
+from starmart.plans.star import Star
 from starmart.plans.warehouse.staging import Incoming, has_wide_label, with_attributes
-from starmart.schema import DIMENSIONS, FACT, LABEL_WIDTHS, PRODUCT, SCHEMAS, TIME, Dimension
+from starmart.schema import DIMENSIONS, FACT, PRODUCT, SCHEMAS, TIME, Dimension
+from starmart.session import side_by_side
 from starmart.sources.scratch import Scratch
-from starmart.sources.store import Snapshot, Store
+from starmart.sources.store import Change, Store
+
+# The natural keys that no dimension took because a label exceeds its column, with the raw row that brought them.
+REFUSED_KEYS = "over_wide_keys"
 
 # One task numbers this many members in a blink, and the seconds of a day stay below it.
 _MEMBERS_PER_TASK = 100_000
-_OPTIONAL_KEYS = ("gender",)
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DimensionLoad:
-    """``too_wide`` counts the natural keys that were left out because a label exceeds its column."""
-
     rows_before: int
     last_id_before: int
     added: int
-    too_wide: int
 
     @property
     def rows_after(self) -> int:
         return self.rows_before + self.added
 
 
-def first_sightings(incoming: Incoming, dimension: Dimension) -> DataFrame:
-    """Each natural key in any incoming row, with the ``raw_id`` that brought it and, for products, that row's price."""
-    first_seen = dimension.attributes if dimension == PRODUCT else ()
-
-    def earliest(rows: DataFrame) -> DataFrame:
-        values = [F.min_by(name, "raw_id").alias(name) for name in first_seen]
-        return rows.groupBy(*dimension.key).agg(F.min("raw_id").alias("raw_id"), *values)
-
-    sightings = earliest(incoming.rows_for(dimension))
-    if dimension == TIME:
-        return sightings.where(is_clock_time(F.col("sale_time")))
-    if incoming.is_clean or LABEL_WIDTHS.keys().isdisjoint(dimension.key):
-        return sightings
-    # Each spelling is cleaned once, not once per row.
-    return earliest(incoming.clean(sightings))
-
-
-def member_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The id of each natural key. Should a stored dimension hold a key twice, its lowest id is the one to use."""
-    return members.groupBy(*dimension.key).agg(F.min(dimension.id).alias(dimension.id))
-
-
-def greatest_ids(warehouse: Snapshot) -> DataFrame:
-    """The ``max_id`` of each of the six dimensions by ``table_name``; null for an empty one."""
-    greatest = [
-        warehouse.read(dimension.table).agg(F.lit(dimension.table).alias("table_name"), F.max(dimension.id).alias("max_id"))
-        for dimension in DIMENSIONS
-    ]
-    return reduce(DataFrame.union, greatest)
-
-
-def _number(
-    sightings: DataFrame, dimension: Dimension, stored: DataFrame, scratch: Scratch
-) -> tuple[DataFrame, DimensionLoad]:
-    """The sightings that fit the dimension as members with the next ids, and the figures for adding them."""
-    flagged = sightings.withColumn("too_wide", has_wide_label(dimension.key))
-    kept, counts = scratch.keep_measured(flagged, added=F.count_if(~F.col("too_wide")), too_wide=F.count_if("too_wide"))
-    rows_before, last_id = stored.agg(F.count("*"), F.coalesce(F.max(dimension.id), F.lit(0))).first()
-    fitting = kept.where(~F.col("too_wide"))
-    arrival = OrderedGroups(fitting, [], ["raw_id"], counts["added"], _MEMBERS_PER_TASK)
-    members = with_attributes(arrival.scan(fitting, number=row_number())).select(
-        (F.col("number") + last_id).alias(dimension.id), *dimension.values
-    )
-    if counts["too_wide"]:
-        log.warning("%s: left out %d keys with an over-wide label", dimension.table, counts["too_wide"])
-    return members, DimensionLoad(rows_before, last_id, **counts)
+@dataclass(frozen=True)
+class Spellings:
+    """Every incoming spelling of a natural key with its member's id, which is null if a label is too wide."""
 
+    table: DataFrame
+    loads: Mapping[Dimension, DimensionLoad]
+    too_wide: int
 
-def extend_dimension(store: Store, dimension: Dimension, incoming: Incoming) -> DimensionLoad:
-    """Append the natural keys that the dimension lacks. Without any, the table is left untouched."""
-    with store.change() as change, Scratch(store.spark, dimension.table) as scratch:
-        change.create(dimension.table, SCHEMAS[dimension.table])
-        stored = change.read(dimension.table)
-        unseen = null_safe_join(first_sightings(incoming, dimension), stored, dimension.key, "anti")
-        members, report = _number(unseen, dimension, stored, scratch)
-        if report.added:
-            change.append(dimension.table, members)
-    log.info("%s: added %d members, now %d", dimension.table, report.added, report.rows_after)
-    return report
+    def new_members(self, dimension: Dimension) -> DataFrame:
+        first_sightings = self.table.where(_is_of(dimension) & F.col("is_new"))
+        members = first_sightings.select("*", *[f"member.{name}" for name in dimension.key])
+        return with_attributes(members).select(F.col("id").alias(dimension.id), *dimension.values)
+
+    def ids(self, dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
+        """The ids that a fact may use, by key as it was spelt, in the form that ``lookup`` takes."""
+        spelt = self.table.where(_is_of(dimension)).select(*[f"spelling.{name}" for name in dimension.key], "id")
+        usable = spelt.dropna(subset=[*dimension.required_key, "id"])
+        return usable.withColumnRenamed("id", dimension.id), dimension.key
+
+    def refused(self) -> DataFrame:
+        return self.table.where("too_wide").select("table_name", "raw_id", F.to_json("member").alias("natural_key"))
+
+
+def _is_of(dimension: Dimension) -> Column:
+    return F.col("table_name") == dimension.table
+
+
+def dimension_sizes(star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[Dimension, tuple[int, int]]:
+    """Each dimension's number of members and its greatest id; both are 0 if it is empty."""
+    sizes = star.all_members(dimensions).groupBy("table_name").agg(F.count("*"), F.max("id")).collect()
+    found = {table: (row_count, last_id) for table, row_count, last_id in sizes}
+    return {dimension: found.get(dimension.table, (0, 0)) for dimension in dimensions}
+
+
+def _first_sightings(incoming: Incoming, dimensions: Sequence[Dimension], keys: list[str]) -> DataFrame:
+    """Each ``spelling`` with its clean ``member``, the ``raw_id`` that brought it and, for products, that row's price."""
+    parts = {}
+    for dimension in dimensions:
+        rows = incoming.rows_for(dimension)
+        parts[dimension.table] = rows.select("raw_id", *(dimension.values if dimension == PRODUCT else dimension.key))
+    if TIME in dimensions:
+        parts[TIME.table] = parts[TIME.table].where(is_clock_time(F.col("sale_time")))
+    prices = [F.min_by(name, "raw_id").alias(name) for name in PRODUCT.attributes if PRODUCT in dimensions]
+    seen = stack(parts).groupBy("table_name", *keys).agg(F.min("raw_id").alias("raw_id"), *prices)
+    cleaned = incoming.clean(seen.withColumn("spelling", F.struct(keys)))
+    return cleaned.withColumns({"member": F.struct(keys), "too_wide": has_wide_label(keys, is_clean=True)}).drop(*keys)
+
+
+def assign_ids(
+    incoming: Incoming, dimensions: Sequence[Dimension], stored: Star, scratch: Scratch, keep_members: bool = True
+) -> Spellings:
+    """Find the stored member for each incoming spelling, and number those without one on from the greatest id.
+
+    Without ``keep_members``, stored members are disregarded and every key gets a fresh id.
+    """
+    keys = [name for dimension in dimensions for name in dimension.key]
+    sizes = dimension_sizes(stored, dimensions)
+    # Should a stored dimension hold a key twice, its lowest id is the one to use.
+    known = stored.all_members(dimensions).groupBy("table_name", F.struct(keys).alias("member")).agg(F.min("id").alias("id"))
+    member = ["table_name", "member"]
+    is_unseen = F.isnull("id") & ~F.col("too_wide")
+    sightings, counts = scratch.keep_measured(
+        _first_sightings(incoming, dimensions, keys).join(known.where(F.lit(keep_members)), member, "left"),
+        unseen=F.count_if(is_unseen),
+        too_wide=F.count_if("too_wide"),
+    )
+
+    added = dict.fromkeys((dimension.table for dimension in dimensions), 0)
+    spellings = sightings.withColumn("is_new", F.lit(False))
+    if counts["unseen"]:
+        unseen = sightings.where(is_unseen).groupBy(member).agg(F.min("raw_id").alias("first_raw_id"))
+        arrival = OrderedGroups(unseen, ["table_name"], ["first_raw_id"], counts["unseen"], _MEMBERS_PER_TASK)
+        last_id = F.coalesce(*[F.when(_is_of(dimension), last_id) for dimension, (_, last_id) in sizes.items()])
+        numbered = sightings.join(arrival.scan(unseen, number=row_number()), member, "left").withColumns(
+            {"id": F.coalesce("id", last_id + F.col("number")), "is_new": F.equal_null("raw_id", "first_raw_id")}
+        )
+        spellings, added = scratch.keep_measured(
+            numbered, **{dimension.table: F.count_if(_is_of(dimension) & F.col("is_new")) for dimension in dimensions}
+        )
+    loads = {dimension: DimensionLoad(*sizes[dimension], added[dimension.table]) for dimension in dimensions}
+    return Spellings(spellings.withColumn("id", F.when(~F.col("too_wide"), F.col("id"))), loads, counts["too_wide"])
+
+
+def _unreported(spellings: Spellings, change: Change) -> DataFrame:
+    log.warning("%d spellings have an over-wide label and make no member; see %s", spellings.too_wide, REFUSED_KEYS)
+    refused = spellings.refused()
+    return refused.join(change.read(REFUSED_KEYS), refused.columns, "anti") if change.has(REFUSED_KEYS) else refused
+
+
+def extend_dimensions(
+    store: Store, incoming: Incoming, scratch: Scratch, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> Spellings:
+    """Append the natural keys that the dimensions lack, in one commit. A dimension that gains none is untouched."""
+    with store.change() as change:
+        for dimension in dimensions:
+            change.create(dimension.table, SCHEMAS[dimension.table])
+        spellings = assign_ids(incoming, dimensions, Star(change.read), scratch)
+        gains = {name.table: spellings.new_members(name) for name, load in spellings.loads.items() if load.added}
+        if spellings.too_wide:
+            gains[REFUSED_KEYS] = _unreported(spellings, change)
+        side_by_side(store.spark, lambda table: change.append(table, gains[table]), gains)
+    for dimension, load in spellings.loads.items():
+        log.info("%s: added %d members, now %d", dimension.table, load.added, load.rows_after)
+    return spellings
 
 
 def rebuild_dimension(store: Store, dimension: Dimension, incoming: Incoming) -> int:
@@ -105,13 +155,14 @@ def rebuild_dimension(store: Store, dimension: Dimension, incoming: Incoming) ->
     """
     with store.change() as change, Scratch(store.spark, dimension.table) as scratch:
         old, fact = change.read(dimension.table), change.read(FACT)
-        members, report = _number(first_sightings(incoming, dimension), dimension, old, scratch)
-        if report.added:
-            new = change.replace(dimension.table, members).rows
-            named = old.dropna(subset=[name for name in dimension.key if name not in _OPTIONAL_KEYS])
+        spellings = assign_ids(incoming, [dimension], Star(change.read), scratch, keep_members=False)
+        member_count = spellings.loads[dimension].added
+        if member_count:
+            new = change.replace(dimension.table, spellings.new_members(dimension)).rows
             successors = new.select(*dimension.key, F.col(dimension.id).alias("successor"))
-            moves = null_safe_join(named, successors, dimension.key).select(dimension.id, "successor")
-            moved = lookup(fact, (scratch.keep(moves), [dimension.id]), spread_by="invoice_id", how="left")
+            matched = null_safe_join(old.dropna(subset=dimension.required_key), successors, dimension.key)
+            moves = scratch.keep(matched.select(dimension.id, "successor"))
+            moved = lookup(fact, (moves, [dimension.id]), spread_by="invoice_id", how="left")
             change.replace(FACT, moved.withColumn(dimension.id, F.col("successor")).select(*fact.columns))
-    log.info("%s: rebuilt with %d members", dimension.table, report.added)
-    return report.added
+    log.info("%s: rebuilt with %d members", dimension.table, member_count)
+    return member_count

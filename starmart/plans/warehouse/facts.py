@@ -1,6 +1,6 @@
 """The warehouse load: extend the six dimensions, then insert each unseen invoice into the fact once.
 
-Every step adds only what is absent and commits on its own. So a load that stopped anywhere is recovered by running
+Both steps add only what is absent, and each commits whole. So a load that stopped anywhere is recovered by running
 it again, and loading the same rows twice changes nothing.
 """
 
@@ -15,14 +15,11 @@ from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup, narrow_to
 from starmart.operators.windows import OrderedGroups, Running
 from starmart.plans.quality.constraints import verify_load
-from starmart.plans.warehouse.dimensions import DimensionLoad, extend_dimension, member_ids
+from starmart.plans.warehouse.dimensions import DimensionLoad, Spellings, extend_dimensions
 from starmart.plans.warehouse.staging import Incoming, is_complete
-from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, MEASURES, WAREHOUSE_TABLES, Dimension
-from starmart.session import side_by_side
+from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, SCHEMAS, Dimension
 from starmart.sources.scratch import Scratch
-from starmart.sources.store import Snapshot, Store
-
-NATURAL_KEYS = tuple(name for dimension in DIMENSIONS for name in dimension.key)
+from starmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -43,19 +40,21 @@ def unstored(invoices: DataFrame, stored: DataFrame, incoming: Incoming) -> Data
     return invoices.join(narrow_to(stored.select("invoice_id"), incoming.rows, "invoice_id"), "invoice_id", "anti")
 
 
-def first_complete_rows(incoming: Incoming, *columns: str) -> DataFrame:
-    """``columns`` of the first complete row of each invoice."""
-    return keep_first(incoming.complete_rows().select("raw_id", "invoice_id", *columns), ["invoice_id"], "raw_id")
-
-
-def to_facts(invoices: DataFrame, warehouse: Snapshot) -> DataFrame:
-    """Replace the natural keys of clean, complete invoices by the ids of their members."""
-    members = [(member_ids(warehouse.read(dimension.table), dimension), dimension.key) for dimension in DIMENSIONS]
-    return lookup(invoices, *members, spread_by="invoice_id", how="left", null_safe=True).select(*FACT_COLUMNS)
+def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
+    """The complete rows as facts, with their ``raw_id``. An incomplete row finds no id for some key and drops out."""
 
+    def with_ids(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
+        found = lookup(rows, *map(spellings.ids, dimensions), spread_by="raw_id", null_safe=True)
+        return found.select("raw_id", *[name for name in FACT_COLUMNS if name in found.columns])
 
-def extend_dimensions(store: Store, incoming: Incoming) -> dict[Dimension, DimensionLoad]:
-    return side_by_side(store.spark, lambda dimension: extend_dimension(store, dimension, incoming), DIMENSIONS)
+    if incoming.staging is None:
+        rows = with_ids(incoming.rows, *DIMENSIONS)
+    else:
+        # Ids go through the shuffle that rejoins the staging tables, not labels.
+        rows = incoming.staging.read("stg_sales")
+        for dimension in DIMENSIONS:
+            rows = rows.join(with_ids(incoming.rows_for(dimension).drop("invoice_id"), dimension), "raw_id")
+    return rows.where(F.isnotnull("invoice_id")).select("raw_id", *FACT_COLUMNS)
 
 
 def load_warehouse(store: Store, incoming: Incoming, verify: bool = False) -> WarehouseLoad:
@@ -64,15 +63,16 @@ def load_warehouse(store: Store, incoming: Incoming, verify: bool = False) -> Wa
     Members come from all rows, facts from the first complete row of each invoice. With ``verify``, keys and widths
     are checked on the written files, and the new facts are published only if the keys hold.
     """
-    store.create_tables(WAREHOUSE_TABLES)
-    dimensions = extend_dimensions(store, incoming)
-    with store.change() as change:
-        facts_before = change.count(FACT)
-        invoices = unstored(first_complete_rows(incoming, *NATURAL_KEYS, *MEASURES), change.read(FACT), incoming)
-        written = change.append(FACT, to_facts(incoming.clean(invoices), change))
-        if verify:
-            verify_load(change, written.rows, {name: load.last_id_before for name, load in dimensions.items()})
-    report = WarehouseLoad(dimensions, facts_before, written.row_count)
+    with Scratch(store.spark, "warehouse") as scratch:
+        spellings = extend_dimensions(store, incoming, scratch)
+        with store.change() as change:
+            change.create(FACT, SCHEMAS[FACT])
+            facts_before = change.count(FACT)
+            first = keep_first(keyed_rows(incoming, spellings), ["invoice_id"], "raw_id").drop("raw_id")
+            written = change.append(FACT, unstored(first, change.read(FACT), incoming))
+            if verify:
+                verify_load(change, written.rows, {name: load.last_id_before for name, load in spellings.loads.items()})
+    report = WarehouseLoad(spellings.loads, facts_before, written.row_count)
     log.info("%s: %d rows before, %d inserted, %d after", FACT, facts_before, report.inserted, report.facts_after)
     return report
 

@@ -6,17 +6,17 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.drills import run_until
+from starmart.plans.drills import stop_before_publishing, stop_before_writing
 from starmart.plans.ingest.queries import landing_of
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.reports.dashboard import published_reports
+from starmart.plans.star import Star
 from starmart.plans.warehouse import copies, corrections, dimensions, facts, nightly, staging, summary
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import (
     BRANCH,
     CUSTOMER,
     DATE,
-    DIMENSIONS,
     FACT,
     MEASURES,
     PAYMENT,
@@ -27,6 +27,7 @@ from starmart.schema import (
     WAREHOUSE_TABLES,
     Dimension,
 )
+from starmart.sources.scratch import Scratch
 from starmart.sources.store import Snapshot, Store, read_table, working_copy
 
 
@@ -95,21 +96,21 @@ def warehouse_load_restart(spark: SparkSession, location: str) -> DataFrame:
     store = working_copy(spark, location, WAREHOUSE_TABLES)
     before = store.snapshot()
     job = partial(facts.load_warehouse, incoming=_incoming(spark, location))
-    run_until(job, store, stop_before=lambda change: bool({DATE.table, TIME.table} & change.updates.keys()))
-    run_until(job, store, stop_before=lambda change: FACT in change.updates)
+    stop_before_writing(job, store, {DATE.table, TIME.table})
+    stop_before_publishing(job, store, lambda change: FACT in change.updates)
     job(store)
     finished = store.snapshot()
     job(store)
     after = store.snapshot()
 
-    old_ids = dict(dimensions.greatest_ids(before).collect())
-    verify_load(after, after.split(FACT, before)[1], {name: old_ids[name.table] or 0 for name in DIMENSIONS})
-    counts = _row_counts(spark, WAREHOUSE_TABLES, rows_before=before, finished=finished, rows_after=after)
-    return counts.join(dimensions.greatest_ids(after), "table_name", "left").select(
+    old_sizes, sizes = (dimensions.dimension_sizes(Star(version.read)) for version in (before, after))
+    verify_load(after, after.split(FACT, before)[1], {name: last_id for name, (_, last_id) in old_sizes.items()})
+    greatest = [F.when(F.col("table_name") == name.table, last_id) for name, (_, last_id) in sizes.items()]
+    return _row_counts(spark, WAREHOUSE_TABLES, rows_before=before, finished=finished, rows_after=after).select(
         "table_name",
         "rows_before",
         "rows_after",
-        "max_id",
+        F.when(F.col("rows_after") > 0, F.coalesce(*greatest)).cast("long").alias("max_id"),
         (F.col("rows_after") - F.col("finished")).alias("added_by_rerun"),
     )
 
@@ -122,7 +123,8 @@ def fact_load_audit(spark: SparkSession, location: str) -> DataFrame:
 def _extended(spark: SparkSession, location: str, dimension: Dimension) -> DataFrame:
     store = working_copy(spark, location, [dimension.table])
     before = store.snapshot()
-    dimensions.extend_dimension(store, dimension, _incoming(spark, location))
+    with Scratch(spark) as scratch:
+        dimensions.extend_dimensions(store, _incoming(spark, location), scratch, [dimension])
     return _marking_new_rows(before, store.snapshot(), dimension.table)
 
 

@@ -40,10 +40,11 @@ def with_attributes(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def has_wide_label(columns: Iterable[str] = LABEL_WIDTHS) -> Column:
-    """Whether any label among ``columns`` is too long for its dimension."""
-    too_wide = [is_too_wide(F.col(name), LABEL_WIDTHS[name]) for name in columns if name in LABEL_WIDTHS]
-    return reduce(or_, too_wide, F.lit(False))
+def has_wide_label(columns: Iterable[str] = LABEL_WIDTHS, is_clean: bool = False) -> Column:
+    """Whether any label among ``columns`` is, or once cleaned will be, too long for its dimension."""
+    widths = {name: LABEL_WIDTHS[name] for name in columns if name in LABEL_WIDTHS}
+    too_wide = [F.length(name) > width if is_clean else is_too_wide(F.col(name), width) for name, width in widths.items()]
+    return reduce(or_, too_wide, F.lit(False)).eqNullSafe(True)
 
 
 def faults() -> dict[str, Column]:

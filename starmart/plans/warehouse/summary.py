@@ -5,14 +5,15 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans.warehouse.facts import first_complete_rows, unstored
+from starmart.operators.dedup import keep_first
+from starmart.plans.warehouse.facts import unstored
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import DATE, FACT
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
 
 SUMMARY = "daily_summary"
-# The ids of all invoices in the summary. The fact can't stand in for it, as other loads add to the fact meanwhile.
+# All invoices in the summary. The fact can't stand in for it, as other loads add to the fact meanwhile.
 COUNTED = "daily_summary_invoices"
 
 log = logging.getLogger(__name__)
@@ -44,8 +45,9 @@ def build_summary(store: Store) -> None:
 def fold_into_summary(store: Store, incoming: Incoming) -> int:
     """Add the invoices that the summary hasn't counted, however late. Only months that gain one are rewritten."""
     with store.change() as change, Scratch(store.spark, "summary") as scratch:
-        invoices = unstored(first_complete_rows(incoming, "full_date", "total"), change.read(COUNTED), incoming)
-        added, row_count = scratch.keep_counted(invoices)
+        complete = incoming.complete_rows().select("raw_id", "invoice_id", "full_date", "total")
+        invoices = unstored(keep_first(complete, ["invoice_id"], "raw_id"), change.read(COUNTED), incoming)
+        added, row_count = change.append(COUNTED, invoices)
         if row_count:
             gains = added.groupBy("full_date").agg(
                 F.count("*").alias("invoices"),
@@ -54,6 +56,5 @@ def fold_into_summary(store: Store, incoming: Incoming) -> int:
             )
             days = _add_up(change.read(SUMMARY).join(gains, "full_date", "semi").unionByName(gains))
             change.upsert(SUMMARY, scratch.keep(days), ["full_date"], split_by=_month())
-            change.append(COUNTED, added.select("invoice_id"))
     log.info("%s: folded in %d invoices", SUMMARY, row_count)
     return row_count

@@ -78,6 +78,11 @@ class Dimension:
     def values(self) -> tuple[str, ...]:
         return self.key + self.attributes
 
+    @property
+    def required_key(self) -> tuple[str, ...]:
+        """The part of the key that a fact can't do without. Buyers need not give their gender."""
+        return tuple(name for name in self.key if name != "gender")
+
 
 BRANCH = Dimension("branch_dim", "stg_branch", "branch_id", ("branch_name", "city"))
 CUSTOMER = Dimension("customer_dim", "stg_customer", "customer_id", ("customer_type", "gender"))
@@ -87,6 +92,7 @@ TIME = Dimension("time_dim", "stg_time", "time_id", ("sale_time",), ("hour_num",
 PAYMENT = Dimension("payment_dim", "stg_payment", "payment_id", ("payment_method",))
 DIMENSIONS = (BRANCH, CUSTOMER, PRODUCT, DATE, TIME, PAYMENT)
 DIMENSION_IDS = tuple(dimension.id for dimension in DIMENSIONS)
+NATURAL_KEYS = tuple(name for dimension in DIMENSIONS for name in dimension.key)
 
 FILES = "csv_files"
 RAW = "raw_sales_data"

@@ -58,7 +58,7 @@ class Store:
     @contextmanager
     def change(self) -> Iterator["Change"]:
         """Publish all writes of the ``with`` block together at its end, or none of them if it fails."""
-        change = Change(self, self._latest()[1])
+        change = self.begin()
         try:
             yield change
         except BaseException:
@@ -67,6 +67,9 @@ class Store:
         if change.updates:
             self.publish(change)
 
+    def begin(self) -> "Change":
+        return Change(self, self._latest()[1])
+
     def publish(self, change: "Change") -> None:
         with _PUBLISHING:
             number, tables = self._latest()
@@ -141,7 +144,11 @@ class Snapshot:
         return self._scan(self.schema(table), old), self._scan(self.schema(table), new)
 
     def count(self, table: str) -> int:
-        return self.read(table).count() if self.entry(table)["paths"] else 0
+        return 0 if self.is_empty(table) else self.read(table).count()
+
+    def is_empty(self, table: str) -> bool:
+        """Whether the table has no files, which is known without reading anything."""
+        return not self.entry(table)["paths"]
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         spark = self.store.spark
