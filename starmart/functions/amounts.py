@@ -15,11 +15,6 @@ def ratio(numerator: Column, denominator: Column) -> Column:
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 
-def rmse(actual: str, predicted: Column | str) -> Column:
-    """Aggregate: the root mean squared error over the rows that have both values."""
-    return F.sqrt(F.avg(F.try_subtract(F.col(actual).cast("double"), predicted) ** 2))
-
-
 def or_zero(total: Column | str) -> Column:
     """A sum of amounts, with 0 in place of null."""
     return F.coalesce(total, F.lit(0).cast(AMOUNT_SUM))

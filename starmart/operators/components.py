@@ -41,14 +41,16 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
 
-    ends = edges.select("scope", F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("low"))
+    low = F.least(ranked("a"), ranked("b")).alias("low")
+    ends = edges.select("scope", F.explode(F.array("a", "b")).alias("node"), low)
     return ends.groupBy("scope", "node").agg(F.min("low")["node"].alias("target"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     targets = [(merge.toDF("scope", end, f"new_{end}"), ["scope", end]) for end in ("a", "b")]
     moved = lookup(edges, *targets, spread_by=F.struct("a", "b")).where(F.col("new_a") != F.col("new_b"))
-    return moved.select("scope", F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct()
+    ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
+    return moved.select("scope", *ends).distinct()
 
 
 def _union_find(edges: pd.DataFrame) -> pd.DataFrame:

@@ -88,8 +88,8 @@ def _search_other_blocks(blocks: DataFrame, home_matches: DataFrame, k: int) ->
     )
     hosts = visitors.select(visit).distinct().join(blocks.withColumnRenamed("block", "target"), "target")
     width = shuffle_width(blocks.sparkSession)
-    meetings = visitors.repartition(width, *visit).groupBy(visit).cogroup(hosts.repartition(width, *visit).groupBy(visit))
-    return meetings.applyInPandas(lambda guests, block: _best_matches(guests, block, k), _MATCHES)
+    parties, visited = (side.repartition(width, *visit).groupBy(visit) for side in (visitors, hosts))
+    return parties.cogroup(visited).applyInPandas(lambda party, block: _best_matches(party, block, k), _MATCHES)
 
 
 def _unit_entries(vectors: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,14 +138,14 @@ def _best_matches(seekers: pd.DataFrame, block: pd.DataFrame, k: int) -> pd.Data
     block = block.sort_values("id")
     columns = np.unique(np.concatenate(block["features"].to_list()))
     hosts, step = _dense(block, columns).T, max(_SIMILARITIES_AT_ONCE // len(block), 1)
-    found = []
+    ids, found = block["id"].to_numpy(), []
     for start in range(0, len(seekers), step):
         part = seekers.iloc[start : start + step]
         similarity = _dense(part, columns) @ hosts
         distance = np.where(similarity > 0, -similarity.round(_TIE_PLACES), np.inf)
         for _ in range(k):
             best = np.arange(len(part)), distance.argmin(axis=1)
-            match = {"distance": distance[best], "peer": block["id"].to_numpy()[best[1]], "similarity": similarity[best]}
+            match = {"distance": distance[best], "peer": ids[best[1]], "similarity": similarity[best]}
             found.append(part[["direction"]].assign(**match)[np.isfinite(distance[best])])
             distance[best] = np.inf
     return pd.concat(found) if found else pd.DataFrame()

@@ -29,7 +29,7 @@ def pairs_within(
     """
     others = [name for name in rows.columns if name not in keys]
     slot = [*keys, "_slot"]
-    slotted = scratch.keep(rows.dropna(subset=list(keys)).withColumn("_slot", F.floor(F.col(time) / (max_gap + 1))))
+    slotted = scratch.keep(rows.withColumn("_slot", F.floor(F.col(time) / (max_gap + 1)))).dropna(subset=slot)
     earlier = slotted.withColumn("_slot", F.explode(F.array(F.col("_slot"), F.col("_slot") + 1)))
     later = slotted
 

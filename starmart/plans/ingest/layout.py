@@ -5,7 +5,6 @@ time by its form, a number by its part in the invoice's arithmetic. The votes ar
 each file gets the column order with the most votes. A header is believed unless the values clearly contradict it.
 """
 
-import logging
 from functools import reduce
 
 import numpy as np
@@ -34,8 +33,6 @@ _VOTES_TO_MOVE_PER_RECORD = 0.25
 _TOLERANCE = 0.011
 _WIDTH = len(INVOICE_COLUMNS)
 
-log = logging.getLogger(__name__)
-
 
 def _vocabulary(star: Star) -> DataFrame:
     """Each label that the dimensions hold, in lower case, with the columns that it occurs in."""
@@ -75,13 +72,15 @@ def _values(records: DataFrame) -> DataFrame:
         return F.exists("numbers", lambda number: _near(number, value))
 
     costs = F.filter("numbers", lambda cost: (cost != 0) & occurs(cost * rate) & occurs(cost * (1 + rate)))
-    counts = F.filter(
-        "numbers", lambda count: _is_whole(count) & F.exists("numbers", lambda price: _near(price * count, F.col("cost")))
-    )
+    largest_cost = F.array_max(F.transform(costs, lambda cost: F.struct(F.abs(cost), cost.alias("cost"))))["cost"]
+
+    def is_count(number: Column) -> Column:
+        return _is_whole(number) & F.exists("numbers", lambda price: _near(price * number, F.col("cost")))
+
     values = (
         records.withColumn("numbers", F.transform("fields", _number))
-        .withColumn("cost", F.array_max(F.transform(costs, lambda cost: F.struct(F.abs(cost), cost.alias("cost"))))["cost"])
-        .withColumn("counts", counts)
+        .withColumn("cost", largest_cost)
+        .withColumn("counts", F.filter("numbers", is_count))
         .select("file_path", "line_no", "numbers", "cost", "counts", F.posexplode("fields").alias("position", "text"))
         .where(F.isnotnull("text"))
         .withColumn("number", F.get("numbers", "position"))
@@ -126,7 +125,8 @@ def _votes(values: DataFrame) -> DataFrame:
         "gross_income": (adds_up(_near(number, cost * rate)), numeric),
         "rating": (number.between(1, 10) & _near(number * 10, F.rint(number * 10)), numeric),
     }
-    votes = [F.sum(F.when(fits, 1).when(may_fit, 0).otherwise(-1)) for fits, may_fit in map(fits_and_may_fit.get, INVOICE_COLUMNS)]
+    rules = map(fits_and_may_fit.get, INVOICE_COLUMNS)
+    votes = [F.sum(F.when(fits, 1).when(may_fit, 0).otherwise(-1)) for fits, may_fit in rules]
     by_position = values.withColumn("kind", kind).groupBy("file_path", "position")
     return by_position.agg(F.array(*votes).alias("votes"), F.count("*").alias("voters"))
 
@@ -134,8 +134,8 @@ def _votes(values: DataFrame) -> DataFrame:
 def infer_layouts(lines: DataFrame, star: Star) -> DataFrame:
     """The layout of each file, from its numbered lines and the labels that the warehouse knows.
 
-    ``header`` is ``usual``, ``changed`` or ``absent``. ``positions`` says which field, from 0, holds each invoice column,
-    and ``moved_columns`` names those that are not in their usual place.
+    ``header`` is ``usual``, ``changed`` or ``absent``. ``positions`` says which field, from 0, holds each invoice
+    column, and ``moved_columns`` names those that are not in their usual place.
     """
     lines = lines.withColumn("fields", line_fields())
     is_first = F.col("line_no") == 0
@@ -145,11 +145,8 @@ def infer_layouts(lines: DataFrame, star: Star) -> DataFrame:
 
     values = _values(lines.where(F.when(is_first, _is_data(F.col("fields"))).otherwise(True)))
     known = lookup(values, (_vocabulary(star), ["word"]), spread_by=F.struct("file_path", "line_no"), how="left")
-    ballots = (
-        _votes(known)
-        .groupBy("file_path")
-        .agg(F.flatten(F.collect_list(F.array_prepend("votes", F.col("position")))).alias("ballot"), F.max("voters").alias("records"))
-    )
+    ballot = F.flatten(F.collect_list(F.array_prepend("votes", F.col("position"))))
+    ballots = _votes(known).groupBy("file_path").agg(ballot.alias("ballot"), F.max("voters").alias("records"))
 
     named_at = F.transform("usual", lambda name: F.array_position("names", name) - 1)
     choose = F.pandas_udf(_choose_positions, "array<int>")

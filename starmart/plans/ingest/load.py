@@ -36,7 +36,7 @@ class RawLoad:
 
 
 def last_ids(change: Change) -> tuple[int, int]:
-    """The greatest raw id and load id given out so far. Only a table that no load has marked yet is scanned for them."""
+    """The greatest raw id and load id given out so far. Only a table that no load has marked yet is scanned."""
     change.create(RAW, RAW_WITH_ORIGIN)
     if "last_raw_id" not in change.marks(RAW):
         found = (0, 0) if change.is_empty(RAW) else change.read(RAW).agg(F.max("raw_id"), F.max("load_id")).first()
@@ -98,8 +98,9 @@ def load_new_files(landing: Landing, store: Store, files_per_load: int = 50_000)
         lines = landing.lines()
         for start in range(1, file_count + 1, files_per_load):
             paths = numbered.where(F.col("number").between(start, start + files_per_load - 1)).select("file_path")
+            first, last = paths.agg(F.min("file_path"), F.max("file_path")).first()
             # The range keeps other files from being opened at all.
-            in_range = lines.where(F.col("file_path").between(*paths.agg(F.min("file_path"), F.max("file_path")).first()))
+            in_range = lines.where(F.col("file_path").between(first, last))
             with store.change() as change:
                 loads.append(append_whole_files(change, in_range.join(F.broadcast(paths), "file_path", "semi")))
     return loads
@@ -107,7 +108,8 @@ def load_new_files(landing: Landing, store: Store, files_per_load: int = 50_000)
 
 def append_good_records(change: Change, records: DataFrame) -> RawLoad:
     """Append the records without a fault to raw and all others to the quarantine."""
-    bad = records.where(F.isnotnull("fault")).select("file_path", "record_no", F.col("fault").alias("reason"), "record_text")
+    reason = F.col("fault").alias("reason")
+    bad = records.where(F.isnotnull("fault")).select("file_path", "record_no", reason, "record_text")
     quarantined = change.append(QUARANTINE, in_next_load(bad, change))
     log.info("%s: took %d records", QUARANTINE, quarantined.row_count)
     return append_to_raw(change, records.where(F.isnull("fault")), refused=quarantined.rows)

@@ -9,20 +9,16 @@ from starmart.plans.ingest import delivery, layout, load, transfer
 from starmart.plans.star import Star
 from starmart.schema import FILES, INVOICE_COLUMNS, RAW, RAW_COLUMNS
 from starmart.sources.database import Database, embedded_database
-from starmart.sources.landing import Landing, unpack
+from starmart.sources.landing import unpacked
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store, read_table, working_copy
 
 
-def landing_of(spark: SparkSession, location: str) -> Landing:
-    """The ``csv_files`` table of ``location``, laid out as a landing folder in the scratch area."""
-    return unpack(read_table(spark, location, FILES), Scratch(spark, "landing").location)
-
-
 def source_to_raw(spark: SparkSession, location: str) -> DataFrame:
     """Load the delivery into an empty raw table, each file whole or not at all, and return the loaded records."""
     store = working_copy(spark)
-    load.load_files(landing_of(spark, location), store)
+    with unpacked(spark, location) as landing:
+        load.load_files(landing, store)
     return store.read(RAW).select("file_path", "record_no", *INVOICE_COLUMNS)
 
 
@@ -30,29 +26,33 @@ def source_to_raw_restart(spark: SparkSession, location: str) -> DataFrame:
     """Stop a file load halfway, resume it, run it once more, and return what raw then holds of each file."""
     store = working_copy(spark)
     half = max((read_table(spark, location, FILES).count() + 1) // 2, 1)
-    job = partial(load.load_new_files, landing_of(spark, location), files_per_load=half)
-    stop_before_publishing(job, store, lambda change: load.FILE_LOG in change.base)
-    job(store)
-    job(store)
+    with unpacked(spark, location) as landing:
+        job = partial(load.load_new_files, landing, files_per_load=half)
+        stop_before_publishing(job, store, lambda change: load.FILE_LOG in change.base)
+        job(store)
+        job(store)
     return load.rows_per_file(store.read(RAW))
 
 
 def csv_quarantine_load(spark: SparkSession, location: str) -> DataFrame:
     """Load every good record of the delivery and return the quarantined ones with their reasons."""
     store = working_copy(spark)
-    load.load_with_quarantine(landing_of(spark, location), store)
+    with unpacked(spark, location) as landing:
+        load.load_with_quarantine(landing, store)
     return store.read(load.QUARANTINE).drop("load_id")
 
 
 def csv_lenient_load(spark: SparkSession, location: str) -> DataFrame:
     """Every record of the delivery, with nulls for the values that don't convert."""
-    return load.salvage_records(landing_of(spark, location), Scratch(spark))
+    with unpacked(spark, location) as landing:
+        return load.salvage_records(landing, Scratch(spark))
 
 
 def csv_layout_repair(spark: SparkSession, location: str) -> DataFrame:
     """Load each file in its true column order, and return the loaded records with what was repaired in their file."""
     store = working_copy(spark)
-    layout.load_repaired(landing_of(spark, location), Star.at(spark, location), store)
+    with unpacked(spark, location) as landing:
+        layout.load_repaired(landing, Star.at(spark, location), store)
     return layout.repaired_records(store)
 
 

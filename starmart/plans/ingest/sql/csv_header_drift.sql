@@ -1,6 +1,7 @@
 WITH first_lines AS (
     SELECT file_path,
-           list_filter(regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n'), lambda x: x <> '')[1] AS line
+           list_filter(regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n'),
+               lambda x: x <> '')[1] AS line
     FROM csv_files
     WHERE file_path NOT LIKE '%/%' AND file_path LIKE '%.csv'
 ), headers AS (
@@ -16,7 +17,8 @@ WITH first_lines AS (
 )
 SELECT file_path,
        len(fields)::INTEGER AS field_count,
-       list_filter(range(1, len(fields) + 2), lambda i: fields[i] IS DISTINCT FROM usual[i])[1]::INTEGER AS first_difference,
+       list_filter(range(1, len(fields) + 2), lambda i: fields[i] IS DISTINCT FROM usual[i])[1]::INTEGER
+           AS first_difference,
        list_sort(fields) = list_sort(usual) AS reordered
 FROM compared
 WHERE fields <> usual

@@ -1,7 +1,8 @@
 -- Every record of every invoice file, typed, with its fault if it has one.
 WITH files AS (
     SELECT file_path,
-           list_filter(regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n'), lambda line: line <> '') AS lines
+           list_filter(regexp_split_to_array(regexp_replace(file_text, '^\x{FEFF}', ''), '\r?\n'),
+               lambda line: line <> '') AS lines
     FROM csv_files
     WHERE file_path NOT LIKE '%/%' AND file_path LIKE '%.csv'
 ), lines AS (
@@ -17,11 +18,13 @@ WITH files AS (
 ), shaped AS (
     SELECT *,
            list_transform(f, lambda x: CASE
-               WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') THEN TRY_CAST(x AS DECIMAL(28, 10)) END) AS n
+               WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                   THEN TRY_CAST(x AS DECIMAL(28, 10)) END) AS n
     FROM split
 ), typed AS (
     SELECT file_path, record_no, line, f,
-           f[1] AS invoice_id, f[2] AS branch, f[3] AS city, f[4] AS customer_type, f[5] AS gender, f[6] AS product_line,
+           f[1] AS invoice_id, f[2] AS branch, f[3] AS city, f[4] AS customer_type,
+           f[5] AS gender, f[6] AS product_line,
            n[7] AS unit_price, TRY_CAST(n[8] AS INTEGER) AS quantity, n[9] AS tax_5_percent, n[10] AS sales_amount,
            CASE WHEN regexp_full_match(f[11], '\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}')
                 THEN try_strptime(f[11], ['%Y-%m-%d', '%m/%d/%Y'])::DATE END AS sale_date,
@@ -49,5 +52,6 @@ WITH files AS (
 )
 SELECT * EXCLUDE (f, failed),
        len(failed)::INTEGER AS coerced_fields,
-       CASE WHEN len(f) > 17 THEN 'too_many_fields' WHEN length(invoice_id) > 15 THEN 'invoice_id' ELSE failed[1] END AS fault
+       CASE WHEN len(f) > 17 THEN 'too_many_fields' WHEN length(invoice_id) > 15 THEN 'invoice_id'
+           ELSE failed[1] END AS fault
 FROM judged

@@ -18,6 +18,7 @@ from starmart.plans.star import Star
 from starmart.schema import BRANCH, CUSTOMER, PRODUCT, TAX_RATE, TIME
 from starmart.sources.scratch import Scratch
 
+_SHOWN = ("invoice_id", "branch_name", "city", "product_line", "customer_type", "sale_time", "quantity", "total")
 _SIZES = ("price", "quantity", "total")
 _LINE = ["product_id", "customer_type"]
 _PEERS = ["branch_id", *_LINE]
@@ -38,24 +39,25 @@ def _with_log_sizes(facts: DataFrame) -> DataFrame:
 
 def _peer_moments(facts: DataFrame) -> DataFrame:
     """Count, sum and sum of squares of each log size in each peer group."""
-    moments = []
-    for name in _SIZES:
-        size = F.col(f"log_{name}")
-        moments += [F.count(size).alias(f"{name}_0"), F.sum(size).alias(f"{name}_1"), F.sum(size * size).alias(f"{name}_2")]
+    moments = [F.sum(F.col(f"log_{name}") ** power).alias(f"{name}_{power}") for name in _SIZES for power in range(3)]
     return facts.groupBy(_PEERS).agg(*moments)
 
 
 def _size_score(name: str) -> Column:
     size = F.col(f"log_{name}")
 
-    def mean_power(power: int) -> Column:
-        """The mean of the size to this power among the peers, leaving the invoice itself out."""
-        chain = ratio(F.col(f"chain_{name}_{power}") - size**power, F.col(f"chain_{name}_0") - 1)
-        return (F.col(f"{name}_{power}") - size**power + chain * _PRIOR_INVOICES) / (F.col(f"{name}_0") - 1 + _PRIOR_INVOICES)
+    def others(moment: str, power: int) -> Column:
+        """A moment without the invoice itself, which would otherwise hide in its own small group."""
+        return F.col(f"{moment}_{power}") - size**power
 
+    def peer_mean(power: int) -> Column:
+        chain = ratio(others(f"chain_{name}", power), others(f"chain_{name}", 0))
+        return (others(name, power) + chain * _PRIOR_INVOICES) / (others(name, 0) + _PRIOR_INVOICES)
+
+    mean = peer_mean(1)
     # The spread is uncertain while the whole chain has seen only a few such invoices.
     floor = _MIN_SPREAD**2 + ratio(F.lit(1), F.col(f"chain_{name}_0"))
-    return F.abs(size - mean_power(1)) / F.sqrt(F.greatest(mean_power(2) - mean_power(1) ** 2, floor))
+    return F.abs(size - mean) / F.sqrt(F.greatest(peer_mean(2) - mean**2, floor))
 
 
 def _hour_scores(facts: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def _hour_scores(facts: DataFrame) -> DataFrame:
 def _arithmetic_score() -> Column:
     cost, tax, total = (F.col(name).cast("double") for name in ("cogs", "tax", "total"))
     error = F.greatest(F.abs(total - cost - tax), F.abs(tax - cost * float(TAX_RATE)))
-    return F.when(error > _TOLERANCE, _MISMATCH_SCORE + F.log1p(error / (F.least(F.abs(cost), F.abs(total)) + _TOLERANCE)))
+    scale = F.least(F.abs(cost), F.abs(total)) + _TOLERANCE
+    return F.when(error > _TOLERANCE, _MISMATCH_SCORE + F.log1p(error / scale))
 
 
 def score_invoices(star: Star) -> DataFrame:
@@ -79,17 +82,19 @@ def score_invoices(star: Star) -> DataFrame:
     scratch = Scratch(star.fact.sparkSession)
     facts = _with_log_sizes(star.facts_with(BRANCH, PRODUCT, CUSTOMER, TIME, how="left"))
     peers = scratch.keep(_peer_moments(facts))
-    chain = peers.groupBy(_LINE).agg(*[F.sum(name).alias(f"chain_{name}") for name in peers.columns if name not in _PEERS])
+    moments = peers.columns[len(_PEERS) :]
+    chain = peers.groupBy(_LINE).agg(*[F.sum(name).alias(f"chain_{name}") for name in moments])
     hours = scratch.keep(_hour_scores(facts))
     tables = (peers, _PEERS), (chain, _LINE), (hours, ["branch_id", "hour_num"])
-    signals = {**{name: _size_score(name) for name in _SIZES}, "time": F.col("hour_score"), "arithmetic": _arithmetic_score()}
-
-    described = lookup(facts, *tables, spread_by="invoice_id", how="left", null_safe=True).select(
-        *("invoice_id", "branch_name", "city", "product_line", "customer_type", "sale_time", "quantity", "total"),
-        # Rounding hides the noise of summing doubles in any order, which would reshuffle ties from run to run.
-        *[(F.rint(F.coalesce(score, F.lit(0.0)) * 1e4) / 1e4).alias(f"{name}_score") for name, score in signals.items()],
-    )
-    strongest = F.greatest(*[F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in signals])
+    signals = {name: _size_score(name) for name in _SIZES}
+    signals.update(time=F.col("hour_score"), arithmetic=_arithmetic_score())
+    # Rounding hides the noise of summing doubles in any order, which would reshuffle ties from run to run.
+    scores = {f"{name}_score": F.rint(F.coalesce(score, F.lit(0.0)) * 1e4) / 1e4 for name, score in signals.items()}
+    compared = lookup(facts, *tables, spread_by="invoice_id", how="left", null_safe=True)
+    described = compared.withColumns(scores).select(*_SHOWN, *scores)
+
+    named = [F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("name")) for name in signals]
+    strongest = F.greatest(*named)
     overall = F.sqrt(sum(F.col(f"{name}_score") ** 2 for name in signals))
     scored, row_count = scratch.keep_counted(
         described.withColumns({"anomaly_score": overall, "main_signal": F.when(overall > 0, strongest["name"])})

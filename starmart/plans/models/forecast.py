@@ -13,7 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import or_zero, rmse
+from starmart.functions.aggregates import rmse
+from starmart.functions.amounts import or_zero
 from starmart.functions.literals import numbers
 from starmart.plans.models.seasonality import MONTHS, SEASON_EFFECTS, maximise, season_of
 from starmart.plans.star import Star
@@ -89,9 +90,9 @@ def forecast_sales(branch_days: DataFrame, origin: date, horizon_days: int) -> D
     # A week of no sales is assumed before a branch's first, which tempers the rate of one that has only just opened.
     recent_days = exposure(day_factors * decay ** np.arange(len(day_factors)), F.col("days_known") + 7)
     rate = F.coalesce(F.try_divide("recent_invoices", recent_days), F.lit(0.0))
-    bill = F.greatest((F.col("revenue") + chain_bill * _PRIOR_BILL_INVOICES) / (invoices + _PRIOR_BILL_INVOICES), F.lit(0.0))
+    bill = (F.col("revenue") + chain_bill * _PRIOR_BILL_INVOICES) / (invoices + _PRIOR_BILL_INVOICES)
     open_yet_silent = (1 - _PRIOR_CLOSED) * F.exp(-rate * exposure(day_factors, F.col("days_silent")))
-    level = rate * bill * open_yet_silent / (open_yet_silent + _PRIOR_CLOSED)
+    level = rate * F.greatest(bill, F.lit(0.0)) * open_yet_silent / (open_yet_silent + _PRIOR_CLOSED)
 
     horizon = F.sequence(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), horizon_days))
     days = branches.withColumn("level", level).select("branch_id", "level", F.explode(horizon).alias("full_date"))
@@ -106,11 +107,12 @@ def backtest(star: Star, store: Store, horizon_days: int = 28) -> ForecastErrors
         origin = date(1970, 1, 1) + timedelta(days=(seen["latest"] or 0) - horizon_days)
         weekday = F.weekday("full_date").alias("weekday")
         last_week = days.where(F.datediff(F.lit(origin), "full_date").between(0, 6))
+        week_ago = last_week.select("branch_id", weekday, F.col("total_sales").alias("week_ago"))
         compared = (
             forecast_sales(days, origin, horizon_days)
             .join(days, ["branch_id", "full_date"], "left")
             .select("*", weekday)
-            .join(last_week.select("branch_id", weekday, F.col("total_sales").alias("week_ago")), ["branch_id", "weekday"], "left")
+            .join(week_ago, ["branch_id", "weekday"], "left")
             .select(
                 "branch_id",
                 "full_date",

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import rmse
+from starmart.functions.aggregates import rmse
 from starmart.plans.star import Star
 from starmart.schema import BRANCH, CUSTOMER, DATE, PRODUCT, TIME
 from starmart.sources.filesystem import FreshFolder
@@ -45,10 +45,10 @@ def train(facts: DataFrame, scratch: Scratch) -> PipelineModel:
     Facts with the same predictors are merged into one weighted row first, which leaves the fit unchanged.
     """
     rating, count = F.col("rating"), F.col("count")
-    grouped = facts.where(rating.isNotNull()).groupBy(*PREDICTORS)
+    groups = facts.where(rating.isNotNull()).groupBy(*PREDICTORS)
+    merged = groups.agg(*[function(rating).alias(function.__name__) for function in (F.count, F.sum, F.min, F.max)])
     cells, seen = scratch.keep_measured(
-        grouped.agg(F.count("*").alias("count"), F.sum(rating).alias("sum"), F.min(rating).alias("min"), F.max(rating).alias("max"))
-        .withColumn("label", F.col("sum").cast("double") / count),
+        merged.withColumn("label", F.col("sum").cast("double") / count),
         ratings=F.sum(count),
         mean=F.sum("sum").cast("double") / F.sum(count),
         lowest=F.min("min").cast("double"),
@@ -66,9 +66,9 @@ def train(facts: DataFrame, scratch: Scratch) -> PipelineModel:
 
 
 def _regression(ratings: int) -> list:
-    indexes, flags = ([f"{name}_{suffix}" for name in PREDICTORS] for suffix in ("index", "flags"))
+    names, indexes, flags = ([name + suffix for name in PREDICTORS] for suffix in ("", "_index", "_flags"))
     return [
-        StringIndexer(inputCols=list(PREDICTORS), outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCols=names, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
         OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False, handleInvalid="keep"),
         VectorAssembler(inputCols=flags, outputCol="features"),
         LinearRegression(weightCol="count", regParam=_PRIOR_RATINGS / ratings, standardization=False),

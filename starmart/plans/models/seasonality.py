@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import collect_map
 from starmart.functions.literals import numbers
 from starmart.plans.star import Star
 from starmart.sources.scratch import Scratch
@@ -17,7 +18,8 @@ SEASONS = WEEKDAYS * MONTHS
 SEASON_EFFECTS = np.hstack([np.repeat(np.eye(WEEKDAYS), MONTHS, axis=0), np.tile(np.eye(MONTHS), (WEEKDAYS, 1))])
 
 _MAX_STEPS = 200
-_CONVERGED = 1e-9
+# Close to the top each step squares the error, so after one this short it is far below 1e-9.
+_LAST_STEP = 3e-6
 
 
 def season_of(date: Column) -> Column:
@@ -35,7 +37,7 @@ def maximise(measure: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray
         strengths, directions = np.linalg.eigh(curvature)
         curved = strengths > max(strengths.max(), 1.0) * 1e-11
         step = directions[:, curved] @ (directions[:, curved].T @ gradient / strengths[curved])
-        if np.abs(step).max() ** 2 < _CONVERGED / 100:
+        if np.abs(step).max() < _LAST_STEP:
             return point + step
         move = damping * step / max(np.abs(step).max() / 4, 1.0)
         trial = measure(point + move)
@@ -67,10 +69,9 @@ def fit_season_factors(branch_days: DataFrame, scratch: Scratch) -> np.ndarray:
     cells = branch_days.groupBy("branch_id", season_of(F.col("full_date")).alias("season")).agg(
         F.array(F.count("*"), F.sum("invoices")).alias("figures")
     )
-    sparse = cells.groupBy("branch_id").agg(F.map_from_entries(F.collect_list(F.struct("season", "figures"))).alias("cells"))
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(SEASONS - 1)), lambda season: F.coalesce(F.try_element_at("cells", season), F.lit([0, 0]))
-    )
+    sparse = cells.groupBy("branch_id").agg(collect_map("season", "figures").alias("cells"))
+    seasons = F.sequence(F.lit(0), F.lit(SEASONS - 1))
+    dense = F.transform(seasons, lambda season: F.coalesce(F.try_element_at("cells", season), F.lit([0, 0])))
     branches = scratch.keep(sparse.select(F.flatten(dense).alias("figures")))
     size = WEEKDAYS + MONTHS
 

@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import collect_map
 from starmart.plans.reports.breakdowns import branch_lines
 from starmart.plans.star import Star
 from starmart.sources.scratch import Scratch
@@ -26,9 +27,10 @@ def _profiles(star: Star, min_invoices: int, scratch: Scratch) -> tuple[DataFram
     counts = scratch.keep(branch_lines(star).select("branch_id", "product_id", "invoices"))
     products = counts.agg(F.sort_array(F.collect_set("product_id")))
     branches = counts.groupBy("branch_id").agg(
-        F.sum("invoices").alias("invoices"), F.map_from_entries(F.collect_list(F.struct("product_id", "invoices"))).alias("mix")
+        F.sum("invoices").alias("invoices"), collect_map("product_id", "invoices").alias("mix")
     )
-    shares = F.transform("products", lambda product: F.coalesce(F.try_element_at("mix", product), F.lit(0)) / F.col("invoices"))
+    sold = F.transform("products", lambda product: F.coalesce(F.try_element_at("mix", product), F.lit(0)))
+    shares = F.transform(sold, lambda count: count / F.col("invoices"))
     large = branches.where(F.col("invoices") >= min_invoices).withColumn("products", products.scalar())
     return scratch.keep(large.select("branch_id", "invoices", shares.alias("profile"))), products
 
@@ -49,7 +51,8 @@ def _assign(profiles: DataFrame, segments: int, scratch: Scratch) -> DataFrame:
         centres = sorted(row.profile for row in distinct.collect())
     else:
         # The seeding samples by partition, so the same input must be laid out in the same way.
-        laid_out = distinct.repartition(math.ceil(count / _PROFILES_PER_TASK), "profile").sortWithinPartitions("profile")
+        tasks = math.ceil(count / _PROFILES_PER_TASK)
+        laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
         model = _settled_model(laid_out.withColumn("features", array_to_vector("profile")), segments)
         centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
@@ -59,7 +62,8 @@ def _assign(profiles: DataFrame, segments: int, scratch: Scratch) -> DataFrame:
         return F.struct(distance.alias("centre_distance"), (index + 1).alias("segment"))
 
     nearest = F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), scored))
-    return profiles.withColumn("nearest", nearest).select(*profiles.columns, "nearest.segment", "nearest.centre_distance")
+    placed = profiles.withColumn("nearest", nearest)
+    return placed.select(*profiles.columns, "nearest.segment", "nearest.centre_distance")
 
 
 def segment_branches(star: Star, store: Store, segments: int = 5, min_invoices: int = 20) -> None:
@@ -70,5 +74,5 @@ def segment_branches(star: Star, store: Store, segments: int = 5, min_invoices:
         change.replace(SEGMENTS, assigned.drop("profile"))
         mixes = assigned.withColumn("mix", F.map_from_arrays(products.scalar(), "profile"))
         shares = mixes.select("segment", F.explode("mix").alias("product_id", "share"))
-        centres = shares.groupBy("segment", "product_id").agg(F.avg("share").alias("share"), F.count("*").alias("branches"))
+        centres = shares.groupBy("segment", "product_id").agg(F.avg("share").alias("share"))
         change.replace(CENTRES, centres)

@@ -35,20 +35,26 @@ class BrokenConstraint(RuntimeError):
 
 def key_violations(tables: Snapshot, keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
     """The null and the repeated values in the key column of each table, with their number of rows."""
-    values = stack({table: tables.read(table).selectExpr(f"string(`{key}`) AS key_value") for table, key in keys.items()})
-    counted = values.groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
+    values = {table: tables.read(table).selectExpr(f"string(`{key}`) AS key_value") for table, key in keys.items()}
+    counted = stack(values).groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
     violation = F.when(F.isnull("key_value"), "null_key").when(F.col("row_count") > 1, "repeated_key")
-    return counted.where(violation.isNotNull()).select("table_name", "key_value", violation.alias("violation"), "row_count")
+    offending = counted.withColumn("violation", violation).where(F.isnotnull("violation"))
+    return offending.select("table_name", "key_value", "violation", "row_count")
 
 
-def orphans(facts: DataFrame, star: Star) -> DataFrame:
-    """Each non-null id in ``facts`` that its dimension lacks. All six ids are checked in one scan."""
+def with_known_ids(facts: DataFrame, star: Star) -> DataFrame:
+    """Add ``known_<id>`` for each of the six ids: the id if its dimension has that member, else null."""
     known = [
-        (star.members(dimension).select(dimension.id, F.lit(True).alias(f"has_{dimension.id}")), [dimension.id])
+        (star.members(dimension).selectExpr(dimension.id, f"{dimension.id} AS known_{dimension.id}"), [dimension.id])
         for dimension in DIMENSIONS
     ]
-    missing = [F.when(F.isnull(f"has_{name}"), F.col(name)).alias(name) for name in DIMENSION_IDS]
-    checked = lookup(facts, *known, spread_by="invoice_id", how="left").select("invoice_id", *missing)
+    return lookup(facts, *known, spread_by="invoice_id", how="left")
+
+
+def orphans(facts: DataFrame, star: Star) -> DataFrame:
+    """Each non-null id in ``facts`` that its dimension lacks. All six ids are checked in one scan."""
+    missing = [F.when(F.isnull(f"known_{name}"), F.col(name)).alias(name) for name in DIMENSION_IDS]
+    checked = with_known_ids(facts, star).select("invoice_id", *missing)
     broken = checked.dropna(how="all", subset=DIMENSION_IDS)
     return broken.unpivot("invoice_id", DIMENSION_IDS, "column_name", "missing_id").dropna(subset=["missing_id"])
 
@@ -64,7 +70,8 @@ def width_violations(raw: DataFrame) -> DataFrame:
     """Each raw value that is too long for its column: the invoice id as it is, and the labels once cleaned."""
 
     def measured(column: str, text: Column, width: int) -> Column:
-        return F.struct(F.lit(column).alias("column_name"), F.length(text).alias("text_length"), F.lit(width).alias("max_length"))
+        length = F.length(text).alias("text_length")
+        return F.struct(F.lit(column).alias("column_name"), length, F.lit(width).alias("max_length"))
 
     staged = {label: STAGED_NAMES.get(label, label) for label in RAW_LABELS}
     lengths = F.array(
@@ -97,7 +104,8 @@ def verify_load(warehouse: Snapshot, new_facts: DataFrame, last_ids_before: Mapp
         "new facts with a null id": new_facts.where(reduce(or_, map(F.isnull, DIMENSION_IDS))),
     }
     findings = {**fatal, "members with over-wide text": too_wide(members), "over-wide invoice ids": too_wide(new_facts)}
-    counts = dict(stack({name: rows.select() for name, rows in findings.items()}, "finding").groupBy("finding").count().collect())
+    found = stack({name: rows.select() for name, rows in findings.items()}, "finding")
+    counts = dict(found.groupBy("finding").count().collect())
     summary = "; ".join(f"{count} {finding}" for finding, count in sorted(counts.items()))
     if fatal.keys() & counts.keys():
         raise BrokenConstraint(summary)

@@ -14,6 +14,7 @@ from starmart.functions.labels import clean_label
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup, narrow_to
 from starmart.operators.pairs import pairs_within
+from starmart.operators.windows import OrderedGroups, Over, Running
 from starmart.plans.warehouse.staging import clean_labels, faults, is_complete, with_staged_names
 from starmart.schema import AMOUNT_SUM, INVOICE_COLUMNS, RAW_LABELS, TAX_RATE
 from starmart.sources.scratch import Scratch, materialize
@@ -83,7 +84,9 @@ def wrong_amounts(raw: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataF
         "tax_5_percent": F.col("cogs") * TAX_RATE,
         "sales_amount": F.col("cogs") + F.col("tax_5_percent"),
     }
-    is_wrong = {name: ~value.between(F.col(name) - tolerance, F.col(name) + tolerance) for name, value in expected.items()}
+    is_wrong = {
+        name: ~value.between(F.col(name) - tolerance, F.col(name) + tolerance) for name, value in expected.items()
+    }
     findings = [
         F.struct(
             F.when(is_wrong[name], name).alias("rule_name"),
@@ -97,14 +100,18 @@ def wrong_amounts(raw: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataF
     return suspects.select("raw_id", F.inline(F.array(*findings))).where(F.isnotnull("rule_name"))
 
 
+def _timed_invoices(raw: DataFrame, *columns: str) -> DataFrame:
+    """The first rows that have a valid date and time, with clean labels and the ``second`` of the sale since 1970."""
+    time = F.col("sale_time")
+    timed = first_rows(raw, *columns, "full_date", "sale_time").where(F.isnotnull("full_date") & is_clock_time(time))
+    second = F.unix_date("full_date").cast("long") * SECONDS_PER_DAY + second_of_day(time)
+    return clean_labels(timed.dropna(subset=columns).select("raw_id", "invoice_id", *columns, second.alias("second")))
+
+
 def double_charges(raw: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Pairs of invoices for the same positive amount and product line, rung up in one shop within a short time."""
     alike = ["branch_name", "city", "product_line", "total"]
-    time = F.col("sale_time")
-    invoices = first_rows(raw, *alike, "full_date", "sale_time")
-    timed = invoices.where((F.col("total") > 0) & F.isnotnull("full_date") & is_clock_time(time))
-    second = F.unix_date("full_date").cast("long") * SECONDS_PER_DAY + second_of_day(time)
-    sales = clean_labels(timed.select("raw_id", "invoice_id", *alike, second.alias("second")))
+    sales = _timed_invoices(raw, *alike).where(F.col("total") > 0)
     pairs = pairs_within(sales, alike, "second", max_gap_seconds, "raw_id", Scratch(raw.sparkSession))
     return pairs.select(
         F.col("earlier.invoice_id").alias("first_invoice_id"),
@@ -112,3 +119,25 @@ def double_charges(raw: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
         (F.col("later.second") - F.col("earlier.second")).cast("int").alias("gap_seconds"),
         F.col("total").alias("sales_amount"),
     )
+
+
+def match_refunds(raw: DataFrame, max_days: int = 30) -> DataFrame:
+    """Each refund with its shop's latest sale of the same product line and price, up to ``max_days`` before.
+
+    Tills don't record what a refund undoes, and one without any such sale may be an error or fraud. Sales and refunds
+    are put in one order of time and the last sale is carried forward, so no refund is joined to all its candidates.
+    """
+    alike = ["branch_name", "city", "product_line", "unit_price"]
+    total = F.col("total")
+    invoices, row_count = Scratch(raw.sparkSession).keep_counted(_timed_invoices(raw, *alike, "total"))
+    last_sale = Running(F.max, F.when(total > 0, F.struct("second", "raw_id", "invoice_id", "total")), Over.EARLIER)
+    refunds = OrderedGroups(invoices, alike, ["second", "raw_id"], row_count).scan(invoices, sale=last_sale)
+    sale = F.when(F.col("second") - F.col("sale.second") <= max_days * SECONDS_PER_DAY, F.col("sale"))
+    return refunds.where(total < 0).select(
+        F.col("invoice_id").alias("refund_invoice_id"),
+        *alike,
+        total.alias("refund_amount"),
+        sale["invoice_id"].alias("sale_invoice_id"),
+        sale["total"].alias("sale_amount"),
+        (F.col("second") - sale["second"]).alias("seconds_since_sale"),
+    )

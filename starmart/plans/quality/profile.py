@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType
 
+from starmart.functions.aggregates import sums
 from starmart.functions.amounts import ratio
 from starmart.functions.calendar import month_start
 from starmart.functions.labels import strip
@@ -25,17 +26,18 @@ def column_profile(raw: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
-    def profile(kind: type, *figures: Column) -> DataFrame:
+    def profile(kind: type, **figures: Column) -> DataFrame:
         names = [field.name for field in INVOICE if isinstance(field.dataType, kind)]
         counts = raw.unpivot([], names, "column_name", "value").groupBy("column_name", "value").count()
         # Keeps every column in the profile of an empty table.
         zeros = raw.sparkSession.range(1).select(F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("count"))
         by_column = counts.unionByName(zeros, allowMissingColumns=True).groupBy("column_name")
-        return by_column.agg(rows_where(value.isNull()).alias("null_count"), F.count(value).alias("distinct_count"), *figures)
+        figures = {"null_count": rows_where(value.isNull()), "distinct_count": F.count(value), **figures}
+        return by_column.agg(*[figure.alias(name) for name, figure in figures.items()])
 
     profiles = [
-        profile(StringType, rows_where(strip(value) == "").alias("blank_count"), F.max(F.length(value)).alias("max_length")),
-        profile(NumericType, F.min(value).cast(AMOUNT).alias("min_value"), F.max(value).cast(AMOUNT).alias("max_value")),
+        profile(StringType, blank_count=rows_where(strip(value) == ""), max_length=F.max(F.length(value))),
+        profile(NumericType, min_value=F.min(value).cast(AMOUNT), max_value=F.max(value).cast(AMOUNT)),
         profile(DateType),
     ]
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
@@ -73,14 +75,14 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
 def reconcile(raw: DataFrame, star: Star) -> DataFrame:
     """Invoices per date that only raw has, only the fact has, both have alike, or both have with different totals."""
     received = first_rows(raw, "full_date", "total").withColumnsRenamed({"full_date": "raw_date", "total": "raw_total"})
-    stored = star.fact.select("invoice_id", "date_id", F.col("total").alias("fact_total"), F.lit(True).alias("is_stored"))
+    stored = star.fact.selectExpr("invoice_id", "date_id", "total AS fact_total", "true AS is_stored")
     status = (
         F.when(F.isnull("is_stored"), "raw_only")
         .when(F.isnull("raw_id"), "fact_only")
         .when(F.col("raw_total").eqNullSafe(F.col("fact_total")), "matched")
         .otherwise("total_differs")
     )
-    totals = [F.sum(name).alias(name) for name in ("raw_total", "fact_total")]
+    totals = sums("raw_total", "fact_total")
     groups = (
         received.join(stored, "invoice_id", "full")
         .groupBy(status.alias("status"), "date_id", F.when(F.isnull("is_stored"), F.col("raw_date")).alias("raw_date"))

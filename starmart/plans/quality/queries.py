@@ -52,6 +52,11 @@ def suspected_double_charges(spark: SparkSession, location: str) -> DataFrame:
     return invoices.double_charges(read_table(spark, location, RAW))
 
 
+def refund_matches(spark: SparkSession, location: str) -> DataFrame:
+    """Each refund with the latest earlier sale that it could undo, or with none, which is worth a look."""
+    return invoices.match_refunds(read_table(spark, location, RAW))
+
+
 def raw_column_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, distinct values, blanks, lengths and ranges of every invoice column."""
     return profile.column_profile(read_table(spark, location, RAW))
@@ -79,4 +84,4 @@ def label_spelling_variants(spark: SparkSession, location: str) -> DataFrame:
 
 def branch_spelling_clusters(spark: SparkSession, location: str) -> DataFrame:
     """Misspelt branch names that split one shop into many members, with the spelling to keep."""
-    return spelling.branch_clusters(read_table(spark, location, RAW))
+    return spelling.raw_branch_clusters(read_table(spark, location, RAW))

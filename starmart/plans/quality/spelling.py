@@ -36,14 +36,20 @@ def _one_gap_patterns(name: Column) -> Column:
     return F.array_union(replaced, F.transform(gaps, lambda gap: pattern(gap, name)))
 
 
-def branch_clusters(raw: DataFrame) -> DataFrame:
+def raw_branch_clusters(raw: DataFrame) -> DataFrame:
+    """The clusters among the cleaned branch names of the raw table, weighted by their rows."""
+    scratch = Scratch(raw.sparkSession)
+    spellings = with_staged_names(raw).groupBy(*BRANCH.key).count()
+    shops = clean_labels(spellings).groupBy(*BRANCH.key).agg(F.sum("count").alias("row_count"))
+    return branch_clusters(scratch.keep(shops), scratch)
+
+
+def branch_clusters(shops: DataFrame, scratch: Scratch) -> DataFrame:
     """Group the branch names of each city that a chain of one-character edits connects; the commonest is canonical.
 
-    Names are never compared in pairs: each is linked to the first name that has the same pattern.
+    ``shops`` is a stored table of distinct ``branch_name`` and ``city`` with a ``row_count``; blank and over-wide
+    labels are left out. Names are never compared in pairs: each is linked to the first name with the same pattern.
     """
-    scratch = Scratch(raw.sparkSession)
-    spellings = with_staged_names(raw).groupBy(*BRANCH.key).count()
-    shops = scratch.keep(clean_labels(spellings).groupBy(*BRANCH.key).agg(F.sum("count").alias("row_count")))
     for label in BRANCH.key:
         shops = shops.where(F.length(label).between(1, LABEL_WIDTHS[label]))
 

@@ -14,7 +14,8 @@ WITH copies AS (
 SELECT invoice_id, copies, len(contents) AS versions,
        array_to_string(list_filter(
            ['branch', 'city', 'customer_type', 'gender', 'product_line', 'unit_price', 'quantity', 'tax_5_percent',
-            'sales_amount', 'sale_date', 'sale_time', 'payment', 'cogs', 'gross_margin_percentage', 'gross_income', 'rating'],
+            'sales_amount', 'sale_date', 'sale_time', 'payment', 'cogs', 'gross_margin_percentage',
+            'gross_income', 'rating'],
            lambda name, i: list_bool_or([other[i] IS DISTINCT FROM contents[1][i] FOR other IN contents])
        ), ',') AS differing_columns,
        first_raw_id, last_raw_id

@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT column_name, content
     FROM raw_sales_data
-    UNPIVOT (content FOR column_name IN (invoice_id, branch, city, customer_type, gender, product_line, sale_time, payment))
+    UNPIVOT (content FOR column_name IN (
+        invoice_id, branch, city, customer_type, gender, product_line, sale_time, payment))
 ), numbers AS (
     SELECT column_name, content
     FROM raw_sales_data
@@ -24,5 +25,6 @@ FROM invoice_columns LEFT JOIN numbers USING (column_name)
 WHERE column_type NOT IN ('VARCHAR', 'DATE')
 GROUP BY column_name
 UNION ALL BY NAME
-SELECT 'sale_date' AS column_name, count(*) - count(sale_date) AS null_count, count(DISTINCT sale_date) AS distinct_count
+SELECT 'sale_date' AS column_name, count(*) - count(sale_date) AS null_count,
+       count(DISTINCT sale_date) AS distinct_count
 FROM raw_sales_data

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import sums
 from starmart.functions.amounts import or_zero, ratio
 from starmart.functions.calendar import TIME_BUCKETS
 from starmart.operators.neighbours import nearest_by_cosine
@@ -11,10 +12,6 @@ from starmart.schema import BRANCH, CUSTOMER, DATE, PAYMENT, PRODUCT, TIME
 from starmart.sources.scratch import Scratch
 
 
-def _sums(*columns: str) -> list:
-    return [F.sum(name).alias(name) for name in columns]
-
-
 def branch_lines(star: Star) -> DataFrame:
     """Invoices, units, sales and income for each branch and product member. Labels are attached after summing."""
     by_id = star.fact.groupBy(BRANCH.id, PRODUCT.id).agg(
@@ -30,7 +27,7 @@ def rollup_by_place(star: Star) -> DataFrame:
     """Sales by city, branch and product line (level 0), with subtotals up to the grand total (level 3)."""
     place = ["city", "branch_name", "product_line"]
     figures = ["invoices", "units", "total_sales", "gross_income"]
-    levels = branch_lines(star).rollup(place).agg(F.bit_count(F.grouping_id()).alias("rollup_level"), *_sums(*figures))
+    levels = branch_lines(star).rollup(place).agg(F.bit_count(F.grouping_id()).alias("rollup_level"), *sums(*figures))
     return levels.select("rollup_level", *place, *figures)
 
 
@@ -54,7 +51,7 @@ def cube_by_segment(star: Star) -> DataFrame:
         F.grouping_id().cast("int").alias("grouping_mask"),
         F.count_distinct("branch_id").alias("branches"),
         ratio(F.sum("rating_sum"), F.sum("ratings")).alias("avg_rating"),
-        *_sums("invoices", "total_sales"),
+        *sums("invoices", "total_sales"),
     )
     return cells.select("grouping_mask", *segment, "invoices", "branches", "total_sales", "avg_rating")
 
@@ -71,7 +68,7 @@ def weekday_buckets(star: Star) -> DataFrame:
 
 def best_lines_per_branch(star: Star, lines: int = 5) -> DataFrame:
     """The best-selling product lines of each branch name, with their share of all its sales."""
-    sales = branch_lines(star).groupBy("branch_name", "product_line").agg(*_sums("total_sales"))
+    sales = branch_lines(star).groupBy("branch_name", "product_line").agg(*sums("total_sales"))
     branch = Window.partitionBy("branch_name")
     best_first = branch.orderBy(F.desc_nulls_first("total_sales"), F.asc_nulls_last("product_line"))
     ranked = sales.select(
@@ -96,9 +93,9 @@ def scorecard(star: Star) -> DataFrame:
         F.count("rating").alias("ratings"),
     )
     figures = per_line.groupBy(BRANCH.id).agg(
-        *_sums("invoices", "refunds"),
+        *sums("invoices", "refunds"),
         F.count(PRODUCT.id).alias("product_lines"),
-        *_sums("total_sales", "gross_income"),
+        *sums("total_sales", "gross_income"),
         ratio(F.sum("total_sales"), F.sum("totals")).alias("avg_total"),
         ratio(F.sum("rating_sum"), F.sum("ratings")).alias("avg_rating"),
     )

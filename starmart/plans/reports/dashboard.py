@@ -80,8 +80,8 @@ def refresh_dashboard(warehouse: Store, output: Store) -> dict[str, int]:
     star = Star(warehouse.snapshot().read)
     with output.change() as change, Scratch(output.spark, "dashboard") as scratch:
         totals = scratch.keep(member_totals(star.fact, *[report.dimension for report in REPORTS]))
-        written = side_by_side(output.spark, lambda report: change.replace(report.name, report.run(star, totals)), REPORTS)
-    row_counts = {report.name: table.row_count for report, table in written.items()}
+        tables = {report.name: report.run(star, totals) for report in REPORTS}
+        row_counts = side_by_side(output.spark, lambda name: change.replace(name, tables[name]).row_count, tables)
     log.info("published the dashboard: %s", row_counts)
     return row_counts
 

@@ -51,12 +51,15 @@ def audit_sample(fact: DataFrame, percent: int = 1, seed: int = 0) -> DataFrame:
     """
     scratch = Scratch(fact.sparkSession)
     lot = F.xxhash64(F.lit(seed), "invoice_id")
-    lots = fact.select("invoice_id", "branch_id", "total", lot.alias("lot"), F.shiftright(lot, 64 - _BIN_BITS).alias("bin"))
+    lots = fact.select("invoice_id", "branch_id", "total").withColumns(
+        {"lot": lot, "bin": F.shiftright(lot, 64 - _BIN_BITS)}
+    )
     stratum = Window.partitionBy("branch_id")
     bins = (
         lots.groupBy("branch_id", "bin")
         .count()
-        .withColumns({"stratum_size": F.sum("count").over(stratum), "so_far": F.sum("count").over(stratum.orderBy("bin"))})
+        .withColumn("stratum_size", F.sum("count").over(stratum))
+        .withColumn("so_far", F.sum("count").over(stratum.orderBy("bin")))
         .withColumn("sample_size", F.ceil(F.col("stratum_size") * percent / 100))
     )
     enough = bins.where(F.col("so_far") >= F.col("sample_size"))

@@ -9,7 +9,8 @@ WITH mixes AS (
     GROUP BY ALL
 )
 SELECT branch_id,
-       (row_number() OVER (PARTITION BY branch_id ORDER BY round(similarity, 9) DESC, peer_branch_id))::INTEGER AS sort_order,
+       (row_number() OVER (
+           PARTITION BY branch_id ORDER BY round(similarity, 9) DESC, peer_branch_id))::INTEGER AS sort_order,
        peer_branch_id, similarity
 FROM similarities
 QUALIFY sort_order <= 3

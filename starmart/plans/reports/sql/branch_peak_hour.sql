@@ -6,6 +6,8 @@ WITH sales AS (
     SELECT branch_id, date_trunc('month', moment)::DATE AS month_start, moment AS window_start,
            count(*) OVER stretch AS invoices, sum(total) OVER stretch AS total_sales
     FROM sales
-    WINDOW stretch AS (PARTITION BY branch_id ORDER BY moment RANGE BETWEEN CURRENT ROW AND INTERVAL 3599 SECOND FOLLOWING)
+    WINDOW stretch AS (
+        PARTITION BY branch_id ORDER BY moment RANGE BETWEEN CURRENT ROW AND INTERVAL 3599 SECOND FOLLOWING)
 )
-SELECT * FROM stretches QUALIFY row_number() OVER (PARTITION BY branch_id, month_start ORDER BY invoices DESC, window_start) = 1
+SELECT * FROM stretches
+QUALIFY row_number() OVER (PARTITION BY branch_id, month_start ORDER BY invoices DESC, window_start) = 1

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import collect_map, sums
 from starmart.functions.amounts import or_zero, ratio
 from starmart.functions.calendar import SECONDS_PER_DAY, is_clock_time, moment, month_start, second_of_day
 from starmart.plans.star import Star
@@ -14,30 +15,28 @@ def payment_mix(star: Star) -> DataFrame:
     """Each payment method's share of each month's invoices, with 0 for the months in which it wasn't used."""
     facts = star.dated_facts_with(PAYMENT)
     counts = materialize(facts.groupBy("payment_method", month_start("full_date").alias("month")).count())
-
-    def by_month(count: str) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct("month", count)))
-
-    months = counts.groupBy("month").agg(F.sum("count").alias("all_methods")).agg(by_month("all_methods")).scalar()
-    methods = counts.groupBy("payment_method").agg(by_month("count").alias("own")).withColumn("months", months)
+    month_totals = counts.groupBy("month").agg(*sums("count")).agg(collect_map("month", "count")).scalar()
+    methods = counts.groupBy("payment_method").agg(collect_map("month", "count").alias("own"))
+    grid = methods.withColumn("months", month_totals).select("*", F.explode("months").alias("month_start", "all"))
     own = F.coalesce(F.try_element_at("own", F.col("month_start")), F.lit(0))
-    return methods.select("*", F.explode("months").alias("month_start", "all_methods")).select(
-        "month_start", "payment_method", own.alias("num_transactions"), (own / F.col("all_methods")).alias("invoice_share")
-    )
+    share = (own / F.col("all")).alias("invoice_share")
+    return grid.select("month_start", "payment_method", own.alias("num_transactions"), share)
 
 
 def monthly_growth(star: Star) -> DataFrame:
     """Each branch name's monthly sales against the month before and the same month a year earlier."""
-    facts = star.dated_facts_with(BRANCH)
-    months = facts.groupBy("branch_name", month_start("full_date").alias("month_start")).agg(F.sum("total").alias("total_sales"))
+    facts = star.dated_facts_with(BRANCH).withColumn("month_start", month_start("full_date"))
+    months = facts.groupBy("branch_name", "month_start").agg(F.sum("total").alias("total_sales"))
     by_month = Window.partitionBy("branch_name").orderBy(F.year("month_start") * 12 + F.month("month_start"))
-    periods = {"month": 1, "year": 12}
-    prior = {f"prior_{name}_sales": F.max("total_sales").over(by_month.rangeBetween(-back, -back)) for name, back in periods.items()}
 
-    def growth(earlier: Column) -> Column:
-        return ratio(F.col("total_sales"), F.when(earlier > 0, earlier))
+    def sales_before(months_back: int) -> Column:
+        return F.max("total_sales").over(by_month.rangeBetween(-months_back, -months_back))
+
+    def growth(earlier: str) -> Column:
+        return ratio(F.col("total_sales"), F.when(F.col(earlier) > 0, F.col(earlier)))
 
-    return months.withColumns(prior).withColumns({f"{name}_ratio": growth(F.col(f"prior_{name}_sales")) for name in periods})
+    compared = months.withColumns({"prior_month_sales": sales_before(1), "prior_year_sales": sales_before(12)})
+    return compared.withColumns({"month_ratio": growth("prior_month_sales"), "year_ratio": growth("prior_year_sales")})
 
 
 def daily_moving_sales(star: Star) -> DataFrame:
@@ -78,7 +77,8 @@ def trading_gaps(star: Star, min_days: int = 3) -> DataFrame:
         )
     )
     by_date = Window.partitionBy("branch_id").orderBy("full_date")
-    resumed = days.join(calendar, "full_date").withColumn("next", F.lead(F.struct("days_left", "day_before")).over(by_date))
+    next_sale = F.lead(F.struct("days_left", "day_before")).over(by_date)
+    resumed = days.join(calendar, "full_date").withColumn("next", next_sale)
     gaps = resumed.select(
         "branch_id",
         F.col("day_after").alias("gap_start"),
@@ -142,6 +142,7 @@ def peak_hours(star: Star, window_seconds: int = 3600) -> DataFrame:
         in_window("invoices", "long").alias("invoices"),
         F.when(in_window("totals", "long") > 0, in_window("sales", "decimal(37,10)")).alias("total_sales"),
     ).where(second < SECONDS_PER_DAY)
-    busiest_first = F.struct(-F.col("invoices"), moment(F.col("day"), second).alias("window_start"), "invoices", "total_sales")
-    peaks = windows.groupBy("branch_id", month_start("day").alias("month_start")).agg(F.min(busiest_first).alias("peak"))
+    window_start = moment(F.col("day"), second).alias("window_start")
+    busiest = F.min(F.struct(-F.col("invoices"), window_start, "invoices", "total_sales"))
+    peaks = windows.groupBy("branch_id", month_start("day").alias("month_start")).agg(busiest.alias("peak"))
     return peaks.select("branch_id", "month_start", "peak.window_start", "peak.invoices", "peak.total_sales")

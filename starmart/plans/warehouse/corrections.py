@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import keep_first, keep_last
-from starmart.operators.joins import lookup, narrow_to
+from starmart.operators.joins import lookup
 from starmart.plans.warehouse.dimensions import extend_dimensions
 from starmart.plans.warehouse.facts import keyed_rows
 from starmart.plans.warehouse.staging import Incoming
@@ -34,7 +34,7 @@ def apply_corrections(store: Store, incoming: Incoming) -> Upsert:
     complete = incoming.complete_rows().select("raw_id", "invoice_id", *NATURAL_KEYS, "unit_price", *MEASURES)
     latest = keep_last(complete, ["invoice_id"], "raw_id")
     with store.change() as change, Scratch(store.spark, "corrections") as scratch:
-        stored = narrow_to(change.read(FACT), incoming.rows, "invoice_id").select(
+        stored = incoming.narrow(change.read(FACT)).select(
             "invoice_id", *DIMENSION_IDS, F.struct(*MEASURES).alias("stored")
         )
         differing = latest.join(stored, "invoice_id", "left").where(~F.struct(*MEASURES).eqNullSafe(F.col("stored")))
@@ -62,7 +62,7 @@ def repair_customer_keys(store: Store, incoming: Incoming) -> int:
     """
     first = keep_first(incoming.rows.select("raw_id", "invoice_id", *CUSTOMER.key), ["invoice_id"], "raw_id")
     with store.change() as change, Scratch(store.spark, "repairs") as scratch:
-        fact = narrow_to(change.read(FACT), incoming.rows, "invoice_id")
+        fact = incoming.narrow(change.read(FACT))
         known = fact.withColumnRenamed("customer_id", "old_customer_id").join(first, "invoice_id")
         segments = incoming.clean(known.dropna(subset=["customer_type"]))
         members = change.read(CUSTOMER.table).groupBy(*CUSTOMER.key).agg(F.min(CUSTOMER.id).alias(CUSTOMER.id))

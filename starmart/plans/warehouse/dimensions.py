@@ -76,10 +76,10 @@ def dimension_sizes(star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) ->
 
 
 def _first_sightings(incoming: Incoming, dimensions: Sequence[Dimension], keys: list[str]) -> DataFrame:
-    """Each ``spelling`` with its clean ``member``, the ``raw_id`` that brought it and, for products, that row's price."""
+    """Each ``spelling`` with its clean ``member``, its first ``raw_id`` and, for products, that row's price."""
     parts = {}
     for dimension in dimensions:
-        rows = incoming.rows_for(dimension)
+        rows = incoming.slice(dimension.staging_table)
         parts[dimension.table] = rows.select("raw_id", *(dimension.values if dimension == PRODUCT else dimension.key))
     if TIME in dimensions:
         parts[TIME.table] = parts[TIME.table].where(is_clock_time(F.col("sale_time")))
@@ -99,7 +99,8 @@ def assign_ids(
     keys = [name for dimension in dimensions for name in dimension.key]
     sizes = dimension_sizes(stored, dimensions)
     # Should a stored dimension hold a key twice, its lowest id is the one to use.
-    known = stored.all_members(dimensions).groupBy("table_name", F.struct(keys).alias("member")).agg(F.min("id").alias("id"))
+    by_key = stored.all_members(dimensions).groupBy("table_name", F.struct(keys).alias("member"))
+    known = by_key.agg(F.min("id").alias("id"))
     member = ["table_name", "member"]
     is_unseen = F.isnull("id") & ~F.col("too_wide")
     sightings, counts = scratch.keep_measured(

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import keep_first
-from starmart.operators.joins import lookup, narrow_to
+from starmart.operators.joins import lookup
 from starmart.operators.windows import OrderedGroups, Running
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.warehouse.dimensions import DimensionLoad, Spellings, extend_dimensions
 from starmart.plans.warehouse.staging import Incoming, is_complete
-from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, SCHEMAS, Dimension
+from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, SCHEMAS, STAGED_SALES, Dimension
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
 
@@ -37,7 +37,7 @@ class WarehouseLoad:
 
 def unstored(invoices: DataFrame, stored: DataFrame, incoming: Incoming) -> DataFrame:
     """Those of the invoices, one row each and taken from ``incoming``, whose id isn't in ``stored``."""
-    return invoices.join(narrow_to(stored.select("invoice_id"), incoming.rows, "invoice_id"), "invoice_id", "anti")
+    return invoices.join(incoming.narrow(stored.select("invoice_id")), "invoice_id", "anti")
 
 
 def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
@@ -47,13 +47,13 @@ def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
         found = lookup(rows, *map(spellings.ids, dimensions), spread_by="raw_id", null_safe=True)
         return found.select("raw_id", *[name for name in FACT_COLUMNS if name in found.columns])
 
-    if incoming.staging is None:
-        rows = with_ids(incoming.rows, *DIMENSIONS)
-    else:
+    if incoming.is_split:
         # Ids go through the shuffle that rejoins the staging tables, not labels.
-        rows = incoming.staging.read("stg_sales")
+        rows = incoming.slice(STAGED_SALES)
         for dimension in DIMENSIONS:
-            rows = rows.join(with_ids(incoming.rows_for(dimension).drop("invoice_id"), dimension), "raw_id")
+            rows = rows.join(with_ids(incoming.slice(dimension.staging_table).drop("invoice_id"), dimension), "raw_id")
+    else:
+        rows = with_ids(incoming.rows, *DIMENSIONS)
     return rows.where(F.isnotnull("invoice_id")).select("raw_id", *FACT_COLUMNS)
 
 
@@ -78,7 +78,7 @@ def load_warehouse(store: Store, incoming: Incoming, verify: bool = False) -> Wa
 
 
 def audit_loads(raw: DataFrame, fact: DataFrame) -> DataFrame:
-    """What merging raw into the fact one load at a time does: rows dropped, inserted and skipped, and the fact's size."""
+    """What merging raw into the fact load by load does: rows dropped, inserted and skipped, and the fact's size."""
     incoming = Incoming.from_raw(raw)
     received = incoming.rows.groupBy("load_id").agg(
         F.count("*").alias("raw_rows"), F.count_if(~is_complete()).alias("incomplete_rows")

@@ -2,28 +2,37 @@
 
 from dataclasses import dataclass
 
-from starmart.plans.ingest.load import RawLoad, load_files
+from starmart.plans.ingest.load import RawLoad, load_files, load_new_files
 from starmart.plans.reports.dashboard import refresh_dashboard
 from starmart.plans.warehouse.facts import WarehouseLoad, load_warehouse
 from starmart.plans.warehouse.staging import Incoming, StagingLoad, load_staging
+from starmart.schema import FACT
 from starmart.sources.landing import Landing
 from starmart.sources.store import Store
 
 
 @dataclass(frozen=True)
 class NightlyRun:
-    raw: RawLoad
+    raw: list[RawLoad]
     staging: StagingLoad
     warehouse: WarehouseLoad
     report_rows: dict[str, int]
 
 
-def run_nightly(landing: Landing, store: Store, dashboard: Store | None = None) -> NightlyRun:
-    """Append the files to raw, restage all of raw, merge it into the warehouse and, if given, refresh ``dashboard``.
+def run_nightly(landing: Landing, store: Store, dashboard: Store | None = None, new_only: bool = False) -> NightlyRun:
+    """Append the files to raw, restage raw, merge it into the warehouse and, if given, refresh ``dashboard``.
+
+    With ``new_only``, files and raw rows that an earlier such run has handled are skipped. The warehouse ends up the
+    same, but the work follows the night's delivery instead of the whole history.
 
     Absent tables are created. A stage that fails ends the run; the stages before it stay committed.
     """
-    raw = load_files(landing, store)
-    staging = load_staging(store, store)
+    raw = load_new_files(landing, store) if new_only else [load_files(landing, store)]
+    stored = store.snapshot()
+    merged = stored.marks(FACT).get("merged_raw_id") if new_only else None
+    staging = load_staging(store, store, after_raw_id=merged)
     warehouse = load_warehouse(store, Incoming.from_staging(store))
+    if new_only:
+        with store.change() as change:
+            change.mark(FACT, merged_raw_id=stored.marks(RAW).get("last_raw_id"))
     return NightlyRun(raw, staging, warehouse, refresh_dashboard(store, dashboard) if dashboard else {})

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.drills import stop_before_publishing, stop_before_writing
-from starmart.plans.ingest.queries import landing_of
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.reports.dashboard import published_reports
 from starmart.plans.star import Star
-from starmart.plans.warehouse import copies, corrections, dimensions, facts, nightly, staging, summary
+from starmart.plans.warehouse import copies, corrections, dimensions, facts, nightly, staging, summary, upkeep
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import (
     BRANCH,
@@ -27,6 +26,7 @@ from starmart.schema import (
     WAREHOUSE_TABLES,
     Dimension,
 )
+from starmart.sources.landing import unpacked
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Snapshot, Store, read_table, working_copy
 
@@ -56,6 +56,47 @@ def raw_to_staging(spark: SparkSession, location: str) -> DataFrame:
     return staging.rejoin(store.snapshot())
 
 
+def _staged(spark: SparkSession, location: str, table: str) -> DataFrame:
+    store = working_copy(spark)
+    staging.load_staging(Store(spark, location), store, [table])
+    return store.read(table)
+
+
+def stg_branch(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's cleaned branch name and city."""
+    return _staged(spark, location, "stg_branch")
+
+
+def stg_customer(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's cleaned customer type and gender, with its rating."""
+    return _staged(spark, location, "stg_customer")
+
+
+def stg_date(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's sale date with its calendar attributes. Null dates are kept."""
+    return _staged(spark, location, "stg_date")
+
+
+def stg_time(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's time with its clock attributes. Rows without a valid time are dropped."""
+    return _staged(spark, location, "stg_time")
+
+
+def stg_payment(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's cleaned payment method."""
+    return _staged(spark, location, "stg_payment")
+
+
+def stg_product(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's cleaned product line, with its unit price."""
+    return _staged(spark, location, "stg_product")
+
+
+def stg_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Each raw row's quantity and amounts, copied as they are."""
+    return _staged(spark, location, "stg_sales")
+
+
 def staging_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """Stage the raw table, build and verify a star schema from nothing, and return its fact."""
     store = working_copy(spark)
@@ -75,7 +116,8 @@ def warehouse_incremental_load(spark: SparkSession, location: str) -> DataFrame:
 def files_to_dashboard(spark: SparkSession, location: str) -> DataFrame:
     """Run everything from empty tables, and return the five reports as ``report``, ``label`` and ``measure``."""
     store = working_copy(spark)
-    nightly.run_nightly(landing_of(spark, location), store, dashboard=store)
+    with unpacked(spark, location) as landing:
+        nightly.run_nightly(landing, store, dashboard=store)
     return published_reports(store)
 
 
@@ -83,7 +125,8 @@ def new_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
     """The routine run on existing tables. Returns the rows of all fifteen tables before and after."""
     store = working_copy(spark, location, [RAW, *WAREHOUSE_TABLES])
     before = store.snapshot()
-    nightly.run_nightly(landing_of(spark, location), store)
+    with unpacked(spark, location) as landing:
+        nightly.run_nightly(landing, store)
     tables = [RAW, *STAGING_TABLES, *WAREHOUSE_TABLES]
     return _row_counts(spark, tables, rows_before=before, rows_after=store.snapshot())
 
@@ -182,6 +225,20 @@ def fact_customer_key_repair(spark: SparkSession, location: str) -> DataFrame:
     return store.read(corrections.KEY_REPAIRS)
 
 
+def fact_orphan_repair(spark: SparkSession, location: str) -> DataFrame:
+    """Point every null or unknown id in the fact at its dimension's blank member, and return the repaired ids."""
+    store = working_copy(spark, location, WAREHOUSE_TABLES)
+    upkeep.adopt_orphans(store)
+    return store.read(upkeep.ORPHAN_REPAIRS)
+
+
+def branch_member_merge(spark: SparkSession, location: str) -> DataFrame:
+    """Move the facts of misspelt branch members to their shop's main member, and return the moves."""
+    store = working_copy(spark, location, [BRANCH.table, FACT])
+    upkeep.merge_misspelt_branches(store)
+    return store.read(upkeep.BRANCH_MERGES)
+
+
 def daily_summary_backfill(spark: SparkSession, location: str) -> DataFrame:
     """Summarise the stored facts by day, fold in the raw table's new and late invoices, and return the summary."""
     store = working_copy(spark, location, [DATE.table, FACT])

@@ -1,6 +1,7 @@
 -- The facts that merging the raw table into the stored warehouse adds.
 SELECT invoice_id,
-       (SELECT min(branch_id) FROM $load_branch_dim d WHERE d.branch_name = i.branch_name AND d.city = i.city) AS branch_id,
+       (SELECT min(branch_id) FROM $load_branch_dim d
+        WHERE d.branch_name = i.branch_name AND d.city = i.city) AS branch_id,
        (SELECT min(customer_id) FROM $load_customer_dim d
         WHERE d.customer_type = i.customer_type AND d.gender IS NOT DISTINCT FROM i.gender) AS customer_id,
        (SELECT min(product_id) FROM $load_product_dim d WHERE d.product_line = i.product_line) AS product_id,

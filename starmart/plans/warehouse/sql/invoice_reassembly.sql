@@ -16,7 +16,8 @@ WITH staged AS (
 SELECT sources.invoice_id, b.branch_name, b.city, c.customer_type, c.gender, p.product_line, p.unit_price,
        d.full_date, t.sale_time, m.payment_method,
        s.quantity, s.tax, s.total, s.cogs, s.gross_income, s.gross_margin_percentage, c.rating,
-       list_unique([branch_row, customer_row, product_row, date_row, time_row, payment_row, sales_row])::INTEGER AS source_rows
+       list_unique([branch_row, customer_row, product_row, date_row, time_row, payment_row, sales_row])::INTEGER
+           AS source_rows
 FROM sources
 JOIN staged b ON b.raw_id = branch_row
 JOIN staged c ON c.raw_id = customer_row

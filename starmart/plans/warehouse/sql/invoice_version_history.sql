@@ -5,7 +5,8 @@ WITH compared AS (
     FROM raw_sales_data
     WHERE invoice_id IS NOT NULL
 ), numbered AS (
-    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY invoice_id ORDER BY raw_id))::INTEGER AS version_no FROM compared
+    SELECT *, (count(*) FILTER (opens) OVER (PARTITION BY invoice_id ORDER BY raw_id))::INTEGER AS version_no
+    FROM compared
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY invoice_id, version_no) AS copies FROM numbered
 )

@@ -8,4 +8,5 @@ UNION ALL
 SELECT (SELECT coalesce(max(customer_id), 0) FROM customer_dim) + row_number() OVER (ORDER BY raw_id),
        customer_type, gender, true
 FROM sightings s
-ANTI JOIN customer_dim d ON d.customer_type IS NOT DISTINCT FROM s.customer_type AND d.gender IS NOT DISTINCT FROM s.gender
+ANTI JOIN customer_dim d
+    ON d.customer_type IS NOT DISTINCT FROM s.customer_type AND d.gender IS NOT DISTINCT FROM s.gender

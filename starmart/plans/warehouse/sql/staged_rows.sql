@@ -1,7 +1,8 @@
 -- The cleaned rows under their warehouse names, with a null for an invalid time, and whether they can become facts.
 WITH renamed AS (
     SELECT * REPLACE (
-                 CASE WHEN regexp_full_match(sale_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d') THEN sale_time END AS sale_time)
+                 CASE WHEN regexp_full_match(sale_time, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+                     THEN sale_time END AS sale_time)
              RENAME (branch AS branch_name, tax_5_percent AS tax, sales_amount AS total, sale_date AS full_date,
                      payment AS payment_method),
            (length(branch) > 50 OR length(city) > 50 OR length(customer_type) > 20 OR length(gender) > 10

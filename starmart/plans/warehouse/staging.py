@@ -7,7 +7,7 @@ would turn an invoice with k copies into k^7 rows; ``raw_id`` puts each row back
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import date_attributes, is_clock_time, time_attributes
 from starmart.functions.labels import clean_label, is_too_wide
-from starmart.schema import LABEL_WIDTHS, RAW, STAGED_NAMES, STAGING_TABLES, TIME, Dimension
+from starmart.operators.joins import narrow_to
+from starmart.schema import LABEL_WIDTHS, RAW, STAGED_NAMES, STAGED_SALES, STAGING_TABLES, TIME
 from starmart.session import side_by_side
 from starmart.sources.store import Snapshot, Store
 
@@ -42,8 +43,8 @@ def with_attributes(rows: DataFrame) -> DataFrame:
 
 def has_wide_label(columns: Iterable[str] = LABEL_WIDTHS, is_clean: bool = False) -> Column:
     """Whether any label among ``columns`` is, or once cleaned will be, too long for its dimension."""
-    widths = {name: LABEL_WIDTHS[name] for name in columns if name in LABEL_WIDTHS}
-    too_wide = [F.length(name) > width if is_clean else is_too_wide(F.col(name), width) for name, width in widths.items()]
+    widths = [(name, LABEL_WIDTHS[name]) for name in columns if name in LABEL_WIDTHS]
+    too_wide = [F.length(name) > width if is_clean else is_too_wide(F.col(name), width) for name, width in widths]
     return reduce(or_, too_wide, F.lit(False)).eqNullSafe(True)
 
 
@@ -62,6 +63,7 @@ def faults() -> dict[str, Column]:
     }
 
 
+@cache
 def is_complete() -> Column:
     """Whether a row with staged names can become a fact. A null gender, price or measure is no obstacle."""
     return ~reduce(or_, faults().values())
@@ -85,16 +87,20 @@ class StagingLoad:
     rows_written: dict[str, int]
 
 
-def load_staging(source: Store, target: Store, tables: Iterable[str] = STAGING_TABLES) -> StagingLoad:
-    """Replace the staging tables of ``target``, or the named ones, from the raw table of ``source``.
+def load_staging(
+    source: Store, target: Store, tables: Iterable[str] = STAGING_TABLES, after_raw_id: int | None = None
+) -> StagingLoad:
+    """Replace the staging tables of ``target``, or the named ones, from the raw table of ``source`` or its later rows.
 
     All loads read one snapshot of raw, and fail if raw or any file of the snapshot is missing. The snapshot is a list
     of files, not a copy, so there is nothing to clean up. Absent tables are created, and all change together.
     """
     raw = source.snapshot().read(RAW)
+    if after_raw_id is not None:
+        raw = raw.where(F.col("raw_id") > after_raw_id)
     with target.change() as change:
-        written = side_by_side(source.spark, lambda name: change.replace(name, staging_rows(raw, name)).row_count, tables)
-    report = StagingLoad(raw.count(), written)
+        written = side_by_side(source.spark, lambda table: change.replace(table, staging_rows(raw, table)), tables)
+    report = StagingLoad(raw.count(), {table: load.row_count for table, load in written.items()})
     log.info("staged %d raw rows: %s", report.rows_extracted, report.rows_written)
     return report
 
@@ -107,11 +113,10 @@ def rejoin(staging: Snapshot) -> DataFrame:
 
 @dataclass(frozen=True)
 class Incoming:
-    """Invoice rows with staged names on their way into the warehouse: from the staging tables or straight from raw."""
+    """Invoice rows with staged names on their way into the warehouse: in one table, or in the staging tables."""
 
-    rows: DataFrame
+    source: DataFrame | Snapshot
     is_clean: bool = False
-    staging: Snapshot | None = None
 
     @classmethod
     def from_raw(cls, raw: DataFrame) -> "Incoming":
@@ -120,16 +125,27 @@ class Incoming:
 
     @classmethod
     def from_staging(cls, store: Store) -> "Incoming":
-        staging = store.snapshot()
-        return cls(rejoin(staging), is_clean=True, staging=staging)
+        return cls(store.snapshot(), is_clean=True)
+
+    @property
+    def is_split(self) -> bool:
+        return isinstance(self.source, Snapshot)
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return rejoin(self.source) if self.is_split else self.source
+
+    def slice(self, staging_table: str) -> DataFrame:
+        """The cheapest table to read that has the columns of that staging table."""
+        return self.source.read(staging_table) if self.is_split else self.source
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Clean the labels of a table derived from these rows, unless staging has done so."""
         return rows if self.is_clean else clean_labels(rows)
 
-    def rows_for(self, dimension: Dimension) -> DataFrame:
-        """The cheapest table to read that has the dimension's columns."""
-        return self.staging.read(dimension.staging_table) if self.staging else self.rows
-
     def complete_rows(self) -> DataFrame:
         return self.rows.where(is_complete())
+
+    def narrow(self, stored: DataFrame) -> DataFrame:
+        """A table of invoices, cut down to those among these rows where that saves shuffling it."""
+        return narrow_to(stored, self.slice(STAGED_SALES), "invoice_id")

@@ -96,6 +96,7 @@ NATURAL_KEYS = tuple(name for dimension in DIMENSIONS for name in dimension.key)
 
 FILES = "csv_files"
 RAW = "raw_sales_data"
+STAGED_SALES = "stg_sales"
 FACT = "sales_fact"
 RAW_COLUMNS = ("raw_id", "load_id", "loaded_at", *INVOICE_COLUMNS)
 FACT_COLUMNS = ("invoice_id", *DIMENSION_IDS, *MEASURES)
@@ -110,7 +111,7 @@ STAGING_TABLES = {
     "stg_time": TIME.values,
     "stg_payment": PAYMENT.values,
     "stg_product": PRODUCT.values,
-    "stg_sales": ("quantity", "tax", "total", "cogs", "gross_income", "gross_margin_percentage"),
+    STAGED_SALES: ("quantity", "tax", "total", "cogs", "gross_income", "gross_margin_percentage"),
 }
 
 # A column has the same type in every table that holds it.

@@ -15,6 +15,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets larger methods, which is slower than running without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load has more stages than the default 100, and a stream would compile them all again for each batch.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording Python line numbers takes eight extra calls to the JVM for every column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

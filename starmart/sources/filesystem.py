@@ -10,8 +10,7 @@ class Folder:
     """A folder on a local disk, HDFS or an object store. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         root = self._path_class(str(location))
         self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.location: str = self._fs.makeQualified(root).toString()
@@ -28,6 +27,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._resolve(name))
 
+    def names(self, subfolder: str) -> list[str]:
+        listed = self._fs.listStatus(self._resolve(subfolder)) if self.exists(subfolder) else []
+        return sorted(status.getPath().getName() for status in listed)
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._resolve(name))
         try:

@@ -1,6 +1,7 @@
 """The landing folder: where tills deliver their invoice files."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -10,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.sizing import use_all_cores
+from starmart.schema import FILES
 from starmart.sources.filesystem import Folder
+from starmart.sources.scratch import Scratch
+from starmart.sources.store import read_table
 
 # Recursive lookup keeps Spark from taking a subfolder named like ``day=1`` for a partition of the data.
 _LINE_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
@@ -97,6 +101,13 @@ def unpack(files: DataFrame, location: str) -> Landing:
     return Landing(spark, folder.location, escaped=True)
 
 
+@contextmanager
+def unpacked(spark: SparkSession, location: str) -> Iterator[Landing]:
+    """The ``csv_files`` table under ``location`` as a landing folder in the scratch area, for the ``with`` block."""
+    with Scratch(spark, "landing") as folder:
+        yield unpack(read_table(spark, location, FILES), folder.location)
+
+
 def _stored_name(path: str) -> tuple[str, str]:
     """A subfolder and file name that every file system accepts, Spark lists, and that can't leave the folder."""
     parts = path.split("/")

@@ -9,7 +9,7 @@ Model tables that lie in the folder as plain ``<name>.parquet`` are picked up as
 
 import json
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -76,7 +76,9 @@ class Store:
             stale = sorted(table for table in change.used if tables.get(table) != change.base.get(table))
             if stale:
                 raise ConcurrentChange(f"{', '.join(stale)} changed in {self.location} while the job ran")
-            self.folder.publish_text(_version_file(number + 1), json.dumps({**tables, **change.updates}))
+            # The store's own files are listed relative to it, so that it can be moved.
+            tables = _with_paths({**tables, **change.updates}, lambda path: path.removeprefix(f"{self.location}/"))
+            self.folder.publish_text(_version_file(number + 1), json.dumps(tables))
 
     def create_tables(self, tables: Iterable[str]) -> None:
         """Create those of the named model tables that are absent."""
@@ -84,6 +86,15 @@ class Store:
             for table in tables:
                 change.create(table, SCHEMAS[table])
 
+    def unused_folders(self) -> list[str]:
+        """The data folders that the current version doesn't use: replaced rows and leftovers of stopped jobs.
+
+        They can be deleted while no job runs on the store or on a copy of it. That is left to the operator.
+        """
+        paths = (path for entry in self._latest()[1].values() for path in entry["paths"])
+        used = {path.removeprefix(self.folder.path("data/")).split("/")[0] for path in paths}
+        return [self.folder.path(f"data/{name}") for name in self.folder.names("data") if name not in used]
+
     def _latest(self) -> tuple[int, dict]:
         # Versions are numbered without gaps, so the last is found by bisection instead of a long listing.
         present, absent = 0, 1
@@ -92,13 +103,18 @@ class Store:
         while absent - present > 1:
             middle = (present + absent) // 2
             present, absent = (middle, absent) if self.folder.exists(_version_file(middle)) else (present, middle)
-        return present, json.loads(self.folder.read_text(_version_file(present))) if present else {}
+        tables = json.loads(self.folder.read_text(_version_file(present))) if present else {}
+        return present, _with_paths(tables, lambda path: self.folder.path(path) if path.startswith("data/") else path)
 
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
+def _with_paths(tables: dict, convert: Callable[[str], str]) -> dict:
+    return {table: {**entry, "paths": list(map(convert, entry["paths"]))} for table, entry in tables.items()}
+
+
 def _entry(schema: StructType, paths: Sequence[str] = (), marks: dict | None = None) -> dict:
     return {"schema": schema.toNullable().jsonValue(), "paths": list(paths), "marks": marks or {}}
 

@@ -37,14 +37,11 @@ def _track_slots(
     time = F.col("sale_time")
     timed = with_staged_names(raw).dropna(subset=[*keys, "full_date"]).where(is_clock_time(time))
     sales = clean_labels(timed.select(*keys, moment(F.col("full_date"), second_of_day(time)).alias("moment"), "total"))
-    slots = (
-        sales.groupBy(*keys, F.window("moment", length)["start"].alias("slot"))
-        .agg(
-            F.min("moment").alias("first_sale"),
-            F.max("moment").alias("last_sale"),
-            F.count("*").alias("row_count"),
-            F.sum("total").alias("total_sales"),
-        )
+    slots = sales.groupBy(*keys, F.window("moment", length)["start"].alias("slot")).agg(
+        F.min("moment").alias("first_sale"),
+        F.max("moment").alias("last_sale"),
+        F.count("*").alias("row_count"),
+        F.sum("total").alias("total_sales"),
     )
 
     def merge(change: Change, updated: DataFrame) -> None:

@@ -26,8 +26,8 @@ def route_late_rows(raw: DataFrame, store: Store, interval: str | None = None, g
     rows = clean_labels(plausible.select("raw_id", "invoice_id", F.col("branch").alias("branch_name"), "sale_date"))
 
     def late(judged: DataFrame) -> DataFrame:
-        behind = judged.select(*rows.columns, "latest_seen", F.datediff("latest_seen", "sale_date").alias("days_behind"))
-        return behind.where(F.col("days_behind") > grace_days)
+        days_behind = F.datediff("latest_seen", "sale_date").alias("days_behind")
+        return judged.select(*rows.columns, "latest_seen", days_behind).where(F.col("days_behind") > grace_days)
 
     def reached(seen: DataFrame) -> DataFrame:
         return seen.select("branch_name", F.col("sale_date").alias("reached"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.functions.aggregates import sums
 from starmart.operators.dedup import keep_first, keep_last
 from starmart.operators.joins import narrow_to
 from starmart.plans.warehouse.staging import clean_labels
@@ -21,8 +22,8 @@ LINE_INVOICES = "live_line_invoices"
 
 def _add_to(change: Change, table: str, keys: Sequence[str], gains: DataFrame) -> None:
     """Add ``gains`` to a table of sums. Keys that are left without invoices drop out."""
-    sums = [F.sum(name).alias(name) for name in gains.columns if name not in keys]
-    totals = change.read(table).unionByName(gains).groupBy(*keys).agg(*sums)
+    figures = [name for name in gains.columns if name not in keys]
+    totals = change.read(table).unionByName(gains).groupBy(*keys).agg(*sums(*figures))
     change.replace(table, totals.where(F.col("invoices") > 0))
 
 
@@ -38,14 +39,14 @@ def track_branch_sales(raw: DataFrame, store: Store, interval: str | None = None
     however long the history is. Unlike ``dropDuplicates``, an aggregation picks the first row within a batch too, and
     reduces the copies of one invoice before the shuffle.
     """
+    # In a stream the current time is that of the batch, and stays the same when the batch is repeated.
     rows = raw.dropna(subset=["invoice_id", "branch", "sale_date"]).select(
         "raw_id", "invoice_id", "branch", "sale_date", "sales_amount", F.current_timestamp().alias("batch_time")
     )
-    invoices = keep_first(rows, ["invoice_id"], "raw_id", last_seen=F.max("batch_time"))
+    invoices = keep_first(rows, ["invoice_id"], "raw_id", is_new=F.min("batch_time") == F.max("batch_time"))
 
     def merge(change: Change, touched: DataFrame) -> None:
-        new = touched.where(F.col("batch_time") == F.col("last_seen"))
-        _add_to(change, BRANCH_SALES, ["branch_name", "sale_date"], _branch_gains(new))
+        _add_to(change, BRANCH_SALES, ["branch_name", "sale_date"], _branch_gains(touched.where("is_new")))
 
     with store.change() as change:
         change.create(BRANCH_SALES, _branch_gains(rows).schema)

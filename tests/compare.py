@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from starmart.definitions import sql_definition
 from starmart.schema import FILES, RAW, WAREHOUSE_TABLES
 
-_DUCKDB_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def database_of(location: str) -> duckdb.DuckDBPyConnection:
@@ -44,6 +44,6 @@ def assert_matches_definition(result: DataFrame, name: str, location: str) -> No
     """The result has the columns, types and rows of the SQL definition of that name."""
     with database_of(location) as database:
         expected = database.sql(sql_definition(name))
-        kinds = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(column, _DUCKDB_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, kinds)]
+        kinds = [_DUCKDB_TYPES.get(kind, kind.lower()) for kind in map(str, expected.types)]
+        assert result.dtypes == list(zip(expected.columns, kinds)), f"{result.dtypes} are not {kinds}"
         assert_same_rows(result.collect(), expected.fetchall())
