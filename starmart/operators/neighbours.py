@@ -86,7 +86,7 @@ def _search_other_blocks(blocks: DataFrame, home_matches: DataFrame, k: int) ->
         .withColumn("party", F.floor(F.col("block") / _HOME_BLOCKS_PER_VISIT))
         .select(*visit, "direction", "features", "shares")
     )
-    hosts = visitors.select(visit).distinct().join(blocks.withColumnRenamed("block", "target"), "target")
+    hosts = visitors.select(visit).distinct().toDF(*visit).join(blocks.withColumnRenamed("block", "target"), "target")
     width = shuffle_width(blocks.sparkSession)
     parties, visited = (side.repartition(width, *visit).groupBy(visit) for side in (visitors, hosts))
     return parties.cogroup(visited).applyInPandas(lambda party, block: _best_matches(party, block, k), _MATCHES)

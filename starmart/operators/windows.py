@@ -52,6 +52,7 @@ class OrderedGroups:
     """The groups of ``rows`` by ``keys``, each ascending by the ``order`` columns. No keys make one global order.
 
     Creating it counts and samples the key and order columns of ``rows``; a known ``row_count`` saves the count.
+    Where groups are cut, ``scan`` reads its input twice, so ``rows`` should be a plain scan or a stored table.
     """
 
     def __init__(
@@ -123,11 +124,6 @@ class OrderedGroups:
         return F.aggregate(steps, F.lit(0), advance)
 
 
-def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
-    """Add running aggregates to ``rows``, which is read more than once and so should be a scan or a stored table."""
-    return OrderedGroups(rows, keys, order).scan(rows, **columns)
-
-
 def _sample_cuts(positions: DataFrame, piece_rows: int) -> str:
     """Positions about ``piece_rows`` apart within each large group, sorted, as a JSON array."""
     every = min(_SAMPLES_PER_PIECE, piece_rows)

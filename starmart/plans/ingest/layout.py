@@ -183,6 +183,8 @@ def _positions(named_at: np.ndarray | None, ballot: np.ndarray, records: int) ->
     votes[:, np.searchsorted(fields, rows[:, 0])] = rows[:, 1:].T
     expected = np.searchsorted(fields, np.where(named_at >= 0, named_at, columns))
     votes[columns, expected] += _VOTES_TO_MOVE + _VOTES_TO_MOVE_PER_RECORD * records
+    # Tax and income usually hold the same amounts. Columns that the votes can't tell apart keep their usual order.
+    votes += 1e-5 * np.outer(columns, np.arange(len(fields)))
     return fields[best_assignment(votes)].astype(np.int32)
 
 

@@ -29,7 +29,8 @@ _MEMORY_DAYS = 3_653
 # A calendar effect is shrunk as if this many invoices had shown none, and a branch's bill towards the chain's.
 _PRIOR_SEASON_INVOICES = 200.0
 _PRIOR_BILL_INVOICES = 50.0
-_PRIOR_CLOSED = 0.05
+# The chance that a branch closes or pauses on any one day.
+_DAILY_CLOSING_RISK = 0.002
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +92,9 @@ def forecast_sales(branch_days: DataFrame, origin: date, horizon_days: int) -> D
     recent_days = exposure(day_factors * decay ** np.arange(len(day_factors)), F.col("days_known") + 7)
     rate = F.coalesce(F.try_divide("recent_invoices", recent_days), F.lit(0.0))
     bill = (F.col("revenue") + chain_bill * _PRIOR_BILL_INVOICES) / (invoices + _PRIOR_BILL_INVOICES)
-    open_yet_silent = (1 - _PRIOR_CLOSED) * F.exp(-rate * exposure(day_factors, F.col("days_silent")))
-    level = rate * F.greatest(bill, F.lit(0.0)) * open_yet_silent / (open_yet_silent + _PRIOR_CLOSED)
+    open_yet_silent = F.exp(-rate * exposure(day_factors, F.col("days_silent")))
+    closed = _DAILY_CLOSING_RISK * F.col("days_silent")
+    level = rate * F.greatest(bill, F.lit(0.0)) * open_yet_silent / (open_yet_silent + closed)
 
     horizon = F.sequence(F.date_add(F.lit(origin), 1), F.date_add(F.lit(origin), horizon_days))
     days = branches.withColumn("level", level).select("branch_id", "level", F.explode(horizon).alias("full_date"))

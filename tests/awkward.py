@@ -14,7 +14,7 @@ _DAYS = [date(2023, 1, 30), date(2023, 12, 30), *(date(2023, 12, 31) + timedelta
 _TIMES = ["00:00:00", "00:00:30", "00:30:00", "00:59:59", "01:00:00", "06:00:00", "17:00:00", "23:30:00", "23:59:30"]
 _AMOUNTS = ["21", "21", "21", "-21", "0", "0.0000000001", "123456789012.3456789012", "7.5", None]
 _RAW_VALUES = {
-    "branch": ["north"] * 4 + [" NORTH　", "nort", "norta", "o'neil\t", "élan", "", "x" * 50, "y" * 51, None],
+    "branch": ["north"] * 4 + [" NORTH\u3000", "nort", "norta", "o'neil\t", "élan", "", "x" * 50, "y" * 51, None],
     "city": ["port town"] * 6 + ["\xa0Port town", "тула", " ", None],
     "customer_type": ["member"] * 5 + ["WALK-IN", "3rd party", "z" * 21, None],
     "gender": ["female"] * 4 + ["MALE", "female" + " " * 20, "g" * 11, None],
@@ -108,7 +108,7 @@ def _files() -> list[dict]:
     texts = {
         "plain.csv": whole,
         "plain copy+%20.csv": whole,
-        "_hidden: тула [1].csv": "﻿\r\n" + "\r\n\r\n".join([HEADER.upper(), *good]) + "\r\n",
+        "_hidden: тула [1].csv": "\ufeff\r\n" + "\r\n\r\n".join([HEADER.upper(), *good]) + "\r\n",
         "broken.csv": "\n".join([HEADER, good[0], *bad]),
         "swapped.csv": "\n".join([HEADER.replace("branch,city", ' City ,"branch"'), good[1]]),
         "longer.csv": HEADER + ",till\n",

@@ -27,7 +27,8 @@ def test_distinct_invoices_are_within_five_percent(spark, medium_tables, awkward
 def test_sketches_are_added_for_new_rows_only_and_repeats_count_once(spark, store):
     first = [raw_row(1), raw_row(2, invoice_id="")]
     again = [{**row, "raw_id": row["raw_id"] + 10, "load_id": 2} for row in first]
-    added = [estimates.sketch_new_loads(frame(spark, RAW, rows), store) for rows in (first, first + again, first + again)]
+    nights = (first, first + again, first + again)
+    added = [estimates.sketch_new_loads(frame(spark, RAW, rows), store) for rows in nights]
     assert added == [1, 1, 0]
     result = estimates.distinct_invoices(store.read(estimates.INVOICE_SKETCHES))
     assert values(result, *result.columns) == [("2024-07", 4, 2), ("all", 4, 2)]

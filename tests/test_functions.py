@@ -28,8 +28,8 @@ def test_clean_label(spark):
         "o'neil": "O'Neil",
         "3rd street": "3Rd Street",
         "a_b": "A_B",
-        "\t\xa0élan  vital　\n": "Élan  Vital",
-        "crêpes": "CrêPes",
+        "\t\xa0élan  vital\u3000\n": "Élan  Vital",
+        "cre\u0302pes": "Cre\u0302Pes",
         "霧芽mart": "霧芽Mart",
         "ßeta": "Sseta",
         "ǆa": "ǅa",
@@ -48,7 +48,7 @@ def test_clean_label_agrees_with_python_on_the_latin_greek_and_cyrillic_letters(
 
 
 @hypothesis.settings(max_examples=10, deadline=None, database=None)
-@hypothesis.given(st.lists(st.text("aZ éÑßΐİ-'3\t\xa0\x85́​霧", max_size=8), min_size=50, max_size=200))
+@hypothesis.given(st.lists(st.text("aZ éÑßΐİ-'3\t\xa0\x85\u0301\u200b霧", max_size=8), min_size=50, max_size=200))
 def test_cleaning_and_its_width_agree_with_python(spark, texts):
     cleaned = [text.title().strip() for text in texts]
     found = apply(spark, lambda text: F.struct(labels.clean_label(text), labels.is_too_wide(text, 4)), texts)
@@ -77,7 +77,7 @@ def test_to_quantity_rounds_once_and_half_away_from_zero(spark):
 
 def test_to_date(spark):
     accepted = dict.fromkeys(["2024-02-29", "2/29/2024", "02/29/2024"], date(2024, 2, 29))
-    refused = dict.fromkeys(["2023-02-29", "19/10/2024", "31.10.2024", "2024-2-9", "2024-02-29T0", "0000-01-01", "2024"])
+    refused = dict.fromkeys("2023-02-29 19/10/2024 31.10.2024 2024-2-9 2024-02-29T0 0000-01-01 2024".split())
     check(spark, convert.to_date, {**accepted, **refused})
 
 

@@ -1,3 +1,5 @@
+import csv
+import io
 import itertools
 import random
 from datetime import datetime
@@ -69,13 +71,13 @@ def test_each_record_ends_in_raw_or_in_quarantine(landing, store):
 
 
 def test_the_file_report_works_on_a_folder_and_on_large_files(landing):
-    files = landing({"small.csv": invoices(1), "large.csv": invoices(1, 2, "x" * 16), "old/a b.csv": invoices(1)}).files()
+    folder = landing({"small.csv": invoices(1), "large.csv": invoices(1, 2, "x" * 16), "old/a b.csv": invoices(1)})
     expected = [("small.csv", "loaded", 1, 0, None), ("large.csv", "rejected", 3, 1, 3)]
-    report = delivery.file_report(files, large_file_bytes=350)
+    report = delivery.file_report(folder.files(), large_file_bytes=350)
     assert_same_rows(report.collect(), [*expected, ("old/a b.csv", "ignored", None, None, None)])
 
 
-def test_layout_repair_undoes_any_shuffling_of_the_columns(spark, landing, store, small_tables):
+def test_layout_repair_undoes_swapped_and_shuffled_columns(spark, landing, store, small_tables):
     rows = [row for row in read_rows(small_tables, RAW) if row["sale_time"] != "24:00:00"][:12]
     usual = list(INVOICE_COLUMNS)
 
@@ -83,11 +85,14 @@ def test_layout_repair_undoes_any_shuffling_of_the_columns(spark, landing, store
         return [{a: b, b: a}.get(name, name) for name in usual]
 
     def lines(order: list[str], header: list[str] | None) -> list[str]:
-        fields = [[row.get(name, 3) for name in order] for row in rows]
-        records = [['"{}"'.format(str(value).replace('"', '""')) * (value is not None) for value in row] for row in fields]
-        return [",".join(record) for record in ([header] if header else []) + records]
+        text = io.StringIO()
+        csv.writer(text).writerows([header or [], *([row.get(name, 3) for name in order] for row in rows)])
+        return text.getvalue().splitlines()
 
     shuffled = random.Random(4).sample(usual, len(usual))
+    # Tax and income hold the same amounts, so without a header nothing but their order tells them apart.
+    tax, income = sorted(map(shuffled.index, ("tax_5_percent", "gross_income")))
+    shuffled[tax], shuffled[income] = "tax_5_percent", "gross_income"
     files = {
         "usual.csv": lines(usual, usual),
         "named.csv": lines(swapped("branch", "city"), swapped("branch", "city")),

@@ -53,7 +53,8 @@ def test_segments_are_settled_and_repeatable(spark, store, settings, medium_tabl
     centres = profiles.groupby(result["segment"]).mean()
     distances = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
     assert list(centres.index) == [1, 2, 3, 4, 5]
-    np.testing.assert_allclose(result["centre_distance"], distances[range(len(result)), result["segment"] - 1], atol=1e-9)
+    to_own_centre = distances[range(len(result)), result["segment"] - 1]
+    np.testing.assert_allclose(result["centre_distance"], to_own_centre, atol=1e-9)
     np.testing.assert_allclose(result["centre_distance"], distances.min(axis=1), atol=1e-9)
     assert_same_rows(store.read(segments.CENTRES).collect(), [(*key, share) for key, share in centres.stack().items()])
 
@@ -157,6 +158,8 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
     assert top == {"price": "price", "bulk": "quantity", "night": "time", "typo": "arithmetic"}
 
 
-@pytest.mark.parametrize("query", [queries.seasonal_expected_invoices, queries.branch_segments, queries.branch_sales_forecast])
+@pytest.mark.parametrize(
+    "query", [queries.seasonal_expected_invoices, queries.branch_segments, queries.branch_sales_forecast]
+)
 def test_an_empty_warehouse_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []

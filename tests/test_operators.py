@@ -20,8 +20,10 @@ from tests.rows import values
 
 
 def test_dedup_keeps_rows_whole_and_takes_null_keys_as_equal(spark):
-    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")], "k string, n int, v string")
-    assert_same_rows(keep_first(rows, ["k"], "n", copies=F.count("*")).collect(), [("a", 1, None, 2), (None, 3, "z", 2)])
+    data = [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")]
+    rows = spark.createDataFrame(data, "k string, n int, v string")
+    first = keep_first(rows, ["k"], "n", copies=F.count("*"))
+    assert_same_rows(first.collect(), [("a", 1, None, 2), (None, 3, "z", 2)])
     assert_same_rows(keep_last(rows, ["k"], "n").collect(), [("a", 2, "x"), (None, 4, "y")])
 
 
@@ -52,7 +54,8 @@ def test_running_aggregates_are_exact_however_groups_are_cut(spark, scratch, key
         group = sorted((other for other in data if not keys or other[0] == row[0]), key=lambda other: other[1])
         place = group.index(row) + 1
         next_at = group[place][1] if place < len(group) else None
-        expected.append((*row, place, over(sum, group[:place]), over(max, group[: place - 1]), next_at, over(sum, group)))
+        so_far, highest_before = over(sum, group[:place]), over(max, group[: place - 1])
+        expected.append((*row, place, so_far, highest_before, next_at, over(sum, group)))
     assert_same_rows(result.collect(), expected)
 
 
@@ -108,7 +111,8 @@ def test_pairs_within_finds_each_close_pair_once(spark, scratch, crowded_slot_ro
 def test_components_follow_long_chains_and_stay_within_their_scope(spark, scratch, edges_per_task):
     chain = [("x", number, number + 1) for number in range(80)]
     star = [("x", 100, leaf) for leaf in range(101, 130)]
-    edges = spark.createDataFrame([*chain, *star, ("y", 0, 100), ("y", 7, 8), ("y", 8, 7)], "scope string, a int, b int")
+    elsewhere = [("y", 0, 100), ("y", 7, 8), ("y", 8, 7)]
+    edges = spark.createDataFrame([*chain, *star, *elsewhere], "scope string, a int, b int")
     found = connected_components(edges, scratch, edges_per_task).groupBy("scope", "component")
     groups = values(found.agg(F.sort_array(F.collect_list("node")).alias("nodes")), "scope", "nodes")
     assert groups == [("x", list(range(81))), ("x", list(range(100, 130))), ("y", [0, 100]), ("y", [7, 8])]
@@ -118,7 +122,7 @@ def test_components_follow_long_chains_and_stay_within_their_scope(spark, scratc
 def test_nearest_neighbours_equal_those_of_comparing_all_pairs(spark, scratch, block_vectors):
     draw = random.Random(3)
     features = [1, 2, 3, 4, 65, 66, 130]
-    vectors = {n: {feature: draw.randint(1, 9) for feature in draw.sample(features, draw.randint(1, 4))} for n in range(70)}
+    vectors = {n: {key: draw.randint(1, 9) for key in draw.sample(features, draw.randint(1, 4))} for n in range(70)}
     vectors.update({n: {1: n, 2: 2 * n} for n in range(70, 105)})
     vectors[200] = {999: 1}
 

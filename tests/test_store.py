@@ -78,7 +78,8 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
     before = set(store.read("numbers").inputFiles())
     with store.change() as change:
         change.upsert("numbers", spark.range(11, 13).withColumn("note", F.lit("new")), ["id"])
-    assert values(store.read("numbers"), "id", "note") == [(0, "old"), (1, "old"), (10, "old"), (11, "new"), (12, "new")]
+    notes = values(store.read("numbers"), "id", "note")
+    assert notes == [(0, "old"), (1, "old"), (10, "old"), (11, "new"), (12, "new")]
     assert len(before & set(store.read("numbers").inputFiles())) == 1
 
 

@@ -106,7 +106,8 @@ def test_verification_names_what_is_broken(awkward_store):
         repeated = change.append(FACT, change.read(FACT)).rows
         with pytest.raises(BrokenConstraint) as error:
             verify_load(change, repeated, dict.fromkeys(DIMENSIONS, 0))
-    assert all(finding in str(error.value) for finding in ("499 null or repeated", "stored twice", "orphaned", "null id"))
+    for finding in ("499 null or repeated", "stored twice", "orphaned", "null id"):
+        assert finding in str(error.value)
 
 
 def test_a_rebuild_needs_input_and_keeps_every_fact(awkward_store, incoming):
@@ -115,7 +116,7 @@ def test_a_rebuild_needs_input_and_keeps_every_fact(awkward_store, incoming):
     assert awkward_store.snapshot().base == before.base
     assert dimensions.rebuild_dimension(awkward_store, PRODUCT, incoming(raw_row(1))) == 1
     assert values(awkward_store.read(FACT).select("product_id").distinct(), "product_id") == [None, 9]
-    assert_same_rows(awkward_store.read(FACT).drop("product_id").collect(), before.read(FACT).drop("product_id").collect())
+    assert_same_rows(*(tables.read(FACT).drop("product_id").collect() for tables in (awkward_store, before)))
 
 
 def test_corrections_keep_ids_add_only_needed_members_and_apply_once(store, incoming):
