@@ -1,6 +1,6 @@
 """Decisions that depend on how large a table is. None of them reads any data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -8,21 +8,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _sql_settings(rows: DataFrame):
-    return rows.sparkSession._jsparkSession.sessionState().conf()
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
 
 
-def use_all_cores(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal out a scan that is too small to give each core a split, ahead of costly work on every row.
+def use_all_cores(rows: DataFrame, *by: Column | str, bytes_per_core: int = 4 << 20) -> DataFrame:
+    """Deal out a scan that is too small to give each core ``bytes_per_core``, ahead of costly work on every row.
 
     A larger scan is returned as it is, without a shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) >= cores * _sql_settings(rows).filesOpenCostInBytes():
-        return rows
-    return rows.repartition(cores, *by)
+    return rows if estimated_bytes(rows) >= cores * bytes_per_core else rows.repartition(cores, *by)

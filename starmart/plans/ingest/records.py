@@ -1,13 +1,17 @@
 """From lines of text to numbered, typed invoice records."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.convert import csv_fields, null_missing, to_amount, to_date, to_quantity, to_time
+from starmart.operators.sizing import use_all_cores
 from starmart.operators.windows import OrderedGroups, Running
 from starmart.schema import AMOUNT, INVOICE, INVOICE_COLUMNS, RAW_INVOICE_ID_WIDTH
 from starmart.sources.scratch import Scratch
 
+_FULL_SPLIT_BYTES = 128 << 20
 _AMOUNTS = [field.name for field in INVOICE if field.dataType == AMOUNT]
 _CONVERSIONS = {"quantity": to_quantity, "sale_date": to_date, "sale_time": to_time}
 
@@ -45,16 +49,19 @@ def convert_fields(lines: DataFrame, fields: Column) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store lines that are still in file order, and add their ``line_no`` from 0 and their ``arrival`` from 1.
+def number_lines(
+    lines: DataFrame, scratch: Scratch, convert: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Store lines that are still in file order, converted, with their ``line_no`` from 0 and ``arrival`` from 1.
 
     ``line_no`` counts within the file and ``arrival`` through all files in order of path. Each task numbers the block
     it reads, and only the blocks' sizes are added up, so lines are neither sorted nor gathered by file.
     """
     block = ["file_path", "block_start"]
-    stored, seen = scratch.keep_measured(
-        lines.withColumn("_seen", F.monotonically_increasing_id()), blocks=F.approx_count_distinct(F.xxhash64(*block))
-    )
+    seen_lines = lines.withColumn("_seen", F.monotonically_increasing_id())
+    # Spark packs the largest files into one task, which holds up a delivery that has no full split for every core.
+    dealt = use_all_cores(seen_lines, F.shiftright("_seen", 8), bytes_per_core=_FULL_SPLIT_BYTES)
+    stored, seen = scratch.keep_measured(convert(dealt), blocks=F.approx_count_distinct(F.xxhash64(*block)))
     blocks = stored.groupBy(block).agg(F.count("*").alias("lines"), F.max("_seen").alias("last_seen"))
     ends = OrderedGroups(blocks, [], block, seen["blocks"]).scan(blocks, end=Running(F.sum, F.col("lines")))
     end_in_file = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
@@ -69,7 +76,8 @@ def number_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
 
 def parse_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Convert and number the lines of a landing folder. ``record_no`` 0 is a file's header, whatever it says."""
-    return number_lines(convert_fields(lines, line_fields()), scratch).withColumnRenamed("line_no", "record_no")
+    numbered = number_lines(lines, scratch, lambda rows: convert_fields(rows, line_fields()))
+    return numbered.withColumnRenamed("line_no", "record_no")
 
 
 def is_record() -> Column:

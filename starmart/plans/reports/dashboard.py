@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import ratio
+from starmart.operators.sizing import fits_broadcast
+from starmart.operators.windows import OrderedGroups, row_number
 from starmart.plans.star import Star
 from starmart.schema import BRANCH, CUSTOMER, DATE, PAYMENT, PRODUCT, Dimension
 from starmart.session import side_by_side
-from starmart.sources.scratch import Scratch
+from starmart.sources.scratch import Scratch, materialize
 from starmart.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -54,15 +56,22 @@ class Report:
         """The report, from ``member_totals`` that cover its dimension if given, else from the fact."""
         if totals is None:
             totals = member_totals(star.fact, self.dimension)
-        labelled = totals.join(star.members(self.dimension), self.dimension.id)
+        members = star.members(self.dimension)
+        labelled = totals.join(members, self.dimension.id)
         rows = labelled.groupBy(self.label).agg(_MEASURES[self.measure]().alias(self.measure))
         if self.sort_by is None:
             return rows
-        order = [F.desc_nulls_first(self.measure)] if self.sort_by == self.measure else []
-        order.append(F.asc_nulls_last(self.label))
+
+        highest_first = [-F.col(self.measure)] if self.sort_by == self.measure else []
+        rows = rows.withColumn("place", F.struct(*highest_first, F.isnull(self.label), self.label))
         if self.limit is not None:
-            rows = rows.orderBy(order).limit(self.limit)
-        return rows.withColumn("sort_order", F.row_number().over(Window.orderBy(order)))
+            rows = rows.orderBy("place").limit(self.limit)
+        if self.limit is not None or fits_broadcast(members):
+            numbered = rows.withColumn("sort_order", F.row_number().over(Window.orderBy("place")))
+        else:
+            rows = materialize(rows)
+            numbered = OrderedGroups(rows, [], ["place"]).scan(rows, sort_order=row_number())
+        return numbered.select(self.label, self.measure, F.col("sort_order").cast("int")).orderBy("sort_order")
 
 
 SALES_PER_BRANCH = Report("sales_per_branch", BRANCH, "branch_name", "total_sales", sort_by="total_sales")

@@ -16,7 +16,7 @@ from starmart.operators.joins import lookup
 from starmart.operators.windows import OrderedGroups, Running
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.warehouse.dimensions import DimensionLoad, Spellings, extend_dimensions
-from starmart.plans.warehouse.staging import Incoming, is_complete
+from starmart.plans.warehouse.staging import Incoming, is_complete, join_slices
 from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, SCHEMAS, STAGED_SALES, Dimension
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
@@ -49,9 +49,8 @@ def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
 
     if incoming.is_split:
         # Ids go through the shuffle that rejoins the staging tables, not labels.
-        rows = incoming.slice(STAGED_SALES)
-        for dimension in DIMENSIONS:
-            rows = rows.join(with_ids(incoming.slice(dimension.staging_table).drop("invoice_id"), dimension), "raw_id")
+        keyed = [with_ids(incoming.slice(dimension.staging_table), dimension) for dimension in DIMENSIONS]
+        rows = join_slices([*(ids.drop("invoice_id") for ids in keyed), incoming.slice(STAGED_SALES)], "inner")
     else:
         rows = with_ids(incoming.rows, *DIMENSIONS)
     return rows.where(F.isnotnull("invoice_id")).select("raw_id", *FACT_COLUMNS)

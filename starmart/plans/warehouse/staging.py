@@ -105,10 +105,18 @@ def load_staging(
     return report
 
 
+def join_slices(slices: Iterable[DataFrame], how: str) -> DataFrame:
+    """Join slices of the same raw rows on ``raw_id``. Each join copies what came before, so wide ones go last.
+
+    Slices compress so well that Spark would take millions of rows for a table small enough to broadcast.
+    """
+    return reduce(lambda rows, more: rows.join(more.hint("merge"), "raw_id", how), slices)
+
+
 def rejoin(staging: Snapshot) -> DataFrame:
     """The seven staging tables side by side, one row per raw row. A row without a valid time has null time columns."""
-    first, *others = (staging.read(table) for table in STAGING_TABLES)
-    return reduce(lambda rows, table: rows.join(table.drop("invoice_id"), "raw_id", "left"), others, first)
+    first, *others = map(staging.read, STAGING_TABLES)
+    return join_slices([first, *(table.drop("invoice_id") for table in others)], "left")
 
 
 @dataclass(frozen=True)

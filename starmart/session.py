@@ -1,7 +1,8 @@
 """Building a Spark session and running independent jobs side by side in it."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,20 @@ def build_session(name: str = "starmart", settings: dict[str, str] | None = None
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a session setting for the ``with`` block. A stream started in the block keeps it."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks that a shuffle can keep busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -115,6 +115,18 @@ def _with_paths(tables: dict, convert: Callable[[str], str]) -> dict:
     return {table: {**entry, "paths": list(map(convert, entry["paths"]))} for table, entry in tables.items()}
 
 
+def _without_files(paths: Sequence[str], files: set[str], dropped: set[str]) -> list[str]:
+    """Paths that cover all ``files`` but the dropped ones. Only a folder that loses a file is listed file by file."""
+    listed = set(paths)
+
+    def owner(path: str) -> str:
+        return path if path in listed else owner(path[: path.rindex("/")])
+
+    opened = set(map(owner, dropped))
+    rest = sorted(file for file in files - dropped if owner(file) in opened)
+    return [path for path in paths if path not in opened] + rest
+
+
 def _entry(schema: StructType, paths: Sequence[str] = (), marks: dict | None = None) -> dict:
     return {"schema": schema.toNullable().jsonValue(), "paths": list(paths), "marks": marks or {}}
 
@@ -224,7 +236,7 @@ class Change(Snapshot):
         if not touched:
             self.append(table, rows.select(*stored.columns), split_by)
             return
-        untouched = sorted(set(map(uri_to_path, stored.inputFiles())) - touched)
+        untouched = _without_files(self.entry(table)["paths"], set(map(uri_to_path, stored.inputFiles())), touched)
         survivors = null_safe_join(self._scan(stored.schema, sorted(touched)), rows, keys, "anti")
         self._write(table, survivors.unionByName(rows), untouched, split_by)
 

@@ -9,15 +9,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators.sizing import use_all_cores
+from starmart.operators.sizing import estimated_bytes, use_all_cores
 from starmart.schema import FACT, FILES, INVOICE_COLUMNS, RAW, WAREHOUSE_TABLES
+from starmart.session import changed_setting
 from starmart.sources.landing import unpack
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store, read_table, working_copy
 from starmart.streaming import activity, lateness, loads, revenue
 from starmart.streaming.feed import RawFeed
 
+Job = Callable[[DataFrame, Store], StreamingQuery]
+
 DELIVERIES = 3
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_INPUT_BYTES_PER_PARTITION = 8 << 20
 
 
 def _in_order(rows: DataFrame, order: Column, deliveries: int) -> Iterator[DataFrame]:
@@ -30,18 +35,20 @@ def _in_order(rows: DataFrame, order: Column, deliveries: int) -> Iterator[DataF
         yield part if high is None else part.where(order <= high)
 
 
-def _raw_in_order(spark: SparkSession, location: str, deliveries: int) -> Iterator[DataFrame]:
-    return _in_order(read_table(spark, location, RAW), F.col("raw_id"), deliveries)
-
-
-def _raw_in_any_order(spark: SparkSession, location: str, deliveries: int) -> Iterator[DataFrame]:
-    raw = read_table(spark, location, RAW)
+def _in_any_order(raw: DataFrame, deliveries: int) -> Iterator[DataFrame]:
+    """Parts that together hold every row once, each drawn from all over the table."""
     return (raw.where(F.pmod(F.xxhash64("raw_id"), F.lit(deliveries)) == number) for number in range(deliveries))
 
 
-def _replay(parts: Iterator[DataFrame], job: Callable[[DataFrame, Store], StreamingQuery], store: Store) -> Store:
-    with Scratch(store.spark, "feed") as scratch:
-        feed = RawFeed(store.spark, scratch.location)
+def _replay(location: str, job: Job, store: Store, deliveries: int, in_order: bool) -> Store:
+    spark = store.spark
+    raw = read_table(spark, location, RAW)
+    parts = _in_order(raw, F.col("raw_id"), deliveries) if in_order else _in_any_order(raw, deliveries)
+    # A stream never merges small partitions, and each one costs a state store.
+    needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(raw) // _INPUT_BYTES_PER_PARTITION)
+    partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
+    with Scratch(spark, "feed") as scratch, changed_setting(spark, _PARTITIONS, partitions):
+        feed = RawFeed(spark, scratch.location)
         for part in parts:
             feed.deliver(use_all_cores(part, "raw_id"))
             job(feed.stream(), store).awaitTermination()
@@ -62,35 +69,35 @@ def stream_warehouse_load(spark: SparkSession, location: str, deliveries: int =
     """Keep the stored warehouse current from the stream of raw rows, and return the facts that were inserted."""
     store = working_copy(spark, location, WAREHOUSE_TABLES)
     before = store.snapshot()
-    _replay(_raw_in_order(spark, location, deliveries), loads.keep_warehouse_current, store)
+    _replay(location, loads.keep_warehouse_current, store, deliveries, in_order=True)
     return store.snapshot().split(FACT, before)[1]
 
 
 def stream_daily_branch_sales(spark: SparkSession, location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Live revenue per branch and day, counting each invoice once."""
-    store = _replay(_raw_in_order(spark, location, deliveries), revenue.track_branch_sales, working_copy(spark))
+    store = _replay(location, revenue.track_branch_sales, working_copy(spark), deliveries, in_order=True)
     return store.read(revenue.BRANCH_SALES)
 
 
 def stream_corrected_line_sales(spark: SparkSession, location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Live revenue per product line, in which a re-sent invoice replaces its earlier contribution."""
-    store = _replay(_raw_in_any_order(spark, location, deliveries), revenue.track_line_sales, working_copy(spark))
+    store = _replay(location, revenue.track_line_sales, working_copy(spark), deliveries, in_order=False)
     return revenue.line_sales(store)
 
 
 def stream_city_sliding_sales(spark: SparkSession, location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Till activity per city in one-hour windows that advance every fifteen minutes of sale time."""
-    store = _replay(_raw_in_any_order(spark, location, deliveries), activity.track_city_activity, working_copy(spark))
+    store = _replay(location, activity.track_city_activity, working_copy(spark), deliveries, in_order=False)
     return activity.city_windows(store.snapshot())
 
 
 def stream_trading_sessions(spark: SparkSession, location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Each shop's unbroken trading periods, which reveal opening hours and till outages."""
-    store = _replay(_raw_in_any_order(spark, location, deliveries), activity.track_shop_activity, working_copy(spark))
+    store = _replay(location, activity.track_shop_activity, working_copy(spark), deliveries, in_order=False)
     return activity.trading_sessions(store.snapshot())
 
 
 def stream_late_rows(spark: SparkSession, location: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The rows that arrive more than a week behind their branch's progress."""
-    store = _replay(_raw_in_order(spark, location, deliveries), lateness.route_late_rows, working_copy(spark))
+    store = _replay(location, lateness.route_late_rows, working_copy(spark), deliveries, in_order=True)
     return store.read(lateness.LATE_ROWS)

@@ -1,11 +1,11 @@
 """Writing a stream to a store exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.session import changed_setting
 from starmart.sources.store import Change, Store
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -18,10 +18,12 @@ def for_each_batch(
     """Start a query whose checkpoint lives in the store, next to the tables it describes.
 
     It looks for input every ``interval``, such as ``"1 minute"``; without one it handles what is waiting and stops.
+    State is kept off the heap, in RocksDB, unless the session names another state store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    return writer.option("checkpointLocation", store.folder.path(f"streams/{name}")).start()
+    with changed_setting(store.spark, _STATE_STORE, store.spark.conf.get(_STATE_STORE, None) or _ROCKSDB):
+        return writer.option("checkpointLocation", store.folder.path(f"streams/{name}")).start()
 
 
 def merge_into(
@@ -43,16 +45,3 @@ def merge_into(
             change.mark(table, stream_batch=number)
 
     return for_each_batch(rows, store, table, handle, interval)
-
-
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, off the heap, unless the session names a store."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    if chosen is None:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE)
