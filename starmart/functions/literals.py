@@ -1,12 +1,14 @@
 """Constant arrays for use in expressions."""
 
 import json
-from collections.abc import Iterable
 
+import numpy as np
+from numpy.typing import ArrayLike
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def numbers(values: Iterable[float]) -> Column:
-    """An array of doubles, handed to Spark in one piece; ``lit`` would make a call to the JVM for each element."""
-    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+def numbers(values: ArrayLike) -> Column:
+    """A vector or matrix of doubles, handed to Spark in one piece; ``lit`` would call the JVM for each element."""
+    array = np.asarray(values, dtype=float)
+    return F.from_json(F.lit(json.dumps(array.tolist())), "array<" * array.ndim + "double" + ">" * array.ndim)

@@ -34,7 +34,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to each ``(table, keys)``, where a table has one row per key and ``rows`` any number.
 
-    A table under the session's broadcast threshold is broadcast. For a larger one the rows of a key are salted by a
+    Spark broadcasts a table that is under the session's threshold. For a larger one the rows of a key are salted by a
     hash of ``spread_by``, and a table row is copied only to the salts that its key really has. So a key that holds a
     third of the rows is spread over all tasks, and a rare key costs nothing extra.
     """
@@ -46,7 +46,7 @@ def lookup(
     result = rows
     for table, keys in tables:
         if fits_broadcast(table):
-            result = join(result, F.broadcast(table), keys, how)
+            result = join(result, table, keys, how)
         else:
             copies = join(rows.select(*keys, salt.alias("_salt")).distinct(), table, keys, "inner")
             result = join(result.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
@@ -61,4 +61,4 @@ def narrow_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     wanted = batch.select(key)
     if fits_broadcast(stored) or not fits_broadcast(wanted):
         return stored
-    return stored.join(F.broadcast(wanted), key, "semi")
+    return stored.join(wanted, key, "semi")

@@ -69,18 +69,19 @@ def _values(records: DataFrame) -> DataFrame:
     rate = float(TAX_RATE)
 
     def occurs(value: Column) -> Column:
-        return F.exists("numbers", lambda number: _near(number, value))
+        return F.exists("figures", lambda number: _near(number, value))
 
-    costs = F.filter("numbers", lambda cost: (cost != 0) & occurs(cost * rate) & occurs(cost * (1 + rate)))
+    costs = F.filter("figures", lambda cost: (cost != 0) & occurs(cost * rate) & occurs(cost * (1 + rate)))
     largest_cost = F.array_max(F.transform(costs, lambda cost: F.struct(F.abs(cost), cost.alias("cost"))))["cost"]
 
     def is_count(number: Column) -> Column:
-        return _is_whole(number) & F.exists("numbers", lambda price: _near(price * number, F.col("cost")))
+        return _is_whole(number) & F.exists("figures", lambda price: _near(price * number, F.col("cost")))
 
     values = (
         records.withColumn("numbers", F.transform("fields", _number))
+        .withColumn("figures", F.array_distinct(F.array_compact("numbers")))
         .withColumn("cost", largest_cost)
-        .withColumn("counts", F.filter("numbers", is_count))
+        .withColumn("counts", F.filter("figures", is_count))
         .select("file_path", "line_no", "numbers", "cost", "counts", F.posexplode("fields").alias("position", "text"))
         .where(F.isnotnull("text"))
         .withColumn("number", F.get("numbers", "position"))

@@ -83,7 +83,7 @@ def load_new_files(landing: Landing, store: Store, files_per_load: int = 50_000)
 
     Rows and log entries are published together, so after a stop the next run carries on where this one ended.
     """
-    pending = landing.files().select("file_path").where(is_invoice_file(F.col("file_path")))
+    pending = landing.files().where(is_invoice_file(F.col("file_path")) & (F.col("size_bytes") > 0)).select("file_path")
     with store.change() as change:
         change.create(RAW, RAW_WITH_ORIGIN)
         if change.has(FILE_LOG):

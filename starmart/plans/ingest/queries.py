@@ -3,13 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans.drills import stop_before_publishing
 from starmart.plans.ingest import delivery, layout, load, transfer
 from starmart.plans.star import Star
 from starmart.schema import FILES, INVOICE_COLUMNS, RAW, RAW_COLUMNS
 from starmart.sources.database import Database, embedded_database
-from starmart.sources.landing import unpacked
+from starmart.sources.landing import is_invoice_file, unpacked
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store, read_table, working_copy
 
@@ -25,7 +26,8 @@ def source_to_raw(spark: SparkSession, location: str) -> DataFrame:
 def source_to_raw_restart(spark: SparkSession, location: str) -> DataFrame:
     """Stop a file load halfway, resume it, run it once more, and return what raw then holds of each file."""
     store = working_copy(spark)
-    half = max((read_table(spark, location, FILES).count() + 1) // 2, 1)
+    file_count = read_table(spark, location, FILES).where(is_invoice_file(F.col("file_path"))).count()
+    half = max((file_count + 1) // 2, 1)
     with unpacked(spark, location) as landing:
         job = partial(load.load_new_files, landing, files_per_load=half)
         stop_before_publishing(job, store, lambda change: load.FILE_LOG in change.base)

@@ -1,6 +1,5 @@
 """Store formats: branches grouped by k-means on the shares of their product lines."""
 
-import json
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.aggregates import collect_map
+from starmart.functions.literals import numbers
 from starmart.plans.reports.breakdowns import branch_lines
 from starmart.plans.star import Star
 from starmart.sources.scratch import Scratch
@@ -48,22 +48,23 @@ def _assign(profiles: DataFrame, segments: int, scratch: Scratch) -> DataFrame:
     """The profiles with their ``segment``, from 1, and the distance to its centre."""
     distinct, count = scratch.keep_counted(profiles.groupBy("profile").count())
     if count <= segments:
-        centres = sorted(row.profile for row in distinct.collect())
+        centres = numbers([row.profile for row in distinct.collect()] or [[]])
+        placed = profiles.withColumn("centre", F.col("profile"))
     else:
+        features = {"features": array_to_vector("profile")}
         # The seeding samples by partition, so the same input must be laid out in the same way.
         tasks = math.ceil(count / _PROFILES_PER_TASK)
         laid_out = distinct.repartition(tasks, "profile").sortWithinPartitions("profile")
-        model = _settled_model(laid_out.withColumn("features", array_to_vector("profile")), segments)
-        centres = sorted(centre.tolist() for centre in model.clusterCenters())
+        model = _settled_model(laid_out.withColumns(features), segments)
+        centres = numbers(model.clusterCenters())
+        placed = model.transform(profiles.withColumns(features)).withColumn("centre", F.get(centres, "prediction"))
 
-    def scored(centre: Column, index: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda share, middle: (share - middle) ** 2)
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        return F.struct(distance.alias("centre_distance"), (index + 1).alias("segment"))
-
-    nearest = F.array_min(F.transform(F.from_json(F.lit(json.dumps(centres)), "array<array<double>>"), scored))
-    placed = profiles.withColumn("nearest", nearest)
-    return placed.select(*profiles.columns, "nearest.segment", "nearest.centre_distance")
+    squares = F.zip_with("profile", "centre", lambda share, middle: (share - middle) ** 2)
+    return placed.select(
+        *profiles.columns,
+        F.array_position(F.sort_array(centres), F.col("centre")).cast("int").alias("segment"),
+        F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)).alias("centre_distance"),
+    )
 
 
 def segment_branches(star: Star, store: Store, segments: int = 5, min_invoices: int = 20) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.labels import clean_label
 from starmart.operators.joins import lookup, stack
-from starmart.plans.star import Star
+from starmart.plans.star import Size, Star, per_dimension
 from starmart.plans.warehouse.staging import has_wide_label, with_staged_names
 from starmart.schema import (
     DIMENSION_IDS,
@@ -62,8 +62,10 @@ def orphans(facts: DataFrame, star: Star) -> DataFrame:
 def unused_members(star: Star) -> DataFrame:
     """The members that no fact points to. Loads leave them behind, as members come from dropped rows too."""
     ids = star.fact.select(*[F.col(dimension.id).alias(dimension.table) for dimension in DIMENSIONS])
-    used = ids.unpivot([], ids.columns, "table_name", "member_id").distinct()
-    return star.all_members().select("table_name", "id").toDF(*used.columns).join(used, used.columns, "anti")
+    uses = ids.unpivot([], ids.columns, "table_name", "id").groupBy("table_name", "id").count()
+    # Spark would push an anti join into each of the six dimensions, and scan the fact for each.
+    unused = star.all_members().join(uses, ["table_name", "id"], "left").where(F.isnull("count"))
+    return unused.select("table_name", F.col("id").alias("member_id"))
 
 
 def width_violations(raw: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def width_violations(raw: DataFrame) -> DataFrame:
     return suspects.select("raw_id", F.inline(lengths)).where(F.col("text_length") > F.col("max_length"))
 
 
-def verify_load(warehouse: Snapshot, new_facts: DataFrame, last_ids_before: Mapping[Dimension, int]) -> None:
+def verify_load(warehouse: Snapshot, new_facts: DataFrame, old_sizes: Mapping[Dimension, Size]) -> None:
     """Raise ``BrokenConstraint`` unless the primary keys hold and a load's new members and facts are sound.
 
     Orphans and repeated natural keys that older loads left are not held against this one. Text beyond its width is
@@ -90,7 +92,7 @@ def verify_load(warehouse: Snapshot, new_facts: DataFrame, last_ids_before: Mapp
     """
     star = Star(warehouse.read)
     members = star.all_members()
-    last_id = F.coalesce(*[F.when(F.col("table_name") == name.table, last) for name, last in last_ids_before.items()])
+    last_id = per_dimension({dimension: size.last_id for dimension, size in old_sizes.items()})
     by_key = members.groupBy("table_name", *NATURAL_KEYS).agg(F.count("*").alias("copies"), F.max("id").alias("id"))
 
     def too_wide(rows: DataFrame) -> DataFrame:

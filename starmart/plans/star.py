@@ -1,9 +1,10 @@
 """Reading a star schema: the fact, its dimensions and the joins between them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, stack
@@ -11,6 +12,23 @@ from starmart.schema import BRANCH, DATE, DIMENSIONS, FACT, Dimension
 from starmart.sources.store import Store
 
 
+class Size(NamedTuple):
+    """A dimension's number of members and its greatest id; both are 0 if it is empty."""
+
+    rows: int = 0
+    last_id: int = 0
+
+
+def is_member_of(dimension: Dimension) -> Column:
+    """Picks one dimension's rows from a table that holds several by ``table_name``."""
+    return F.col("table_name") == dimension.table
+
+
+def per_dimension(values: Mapping[Dimension, int]) -> Column:
+    """The value for each row's dimension in such a table."""
+    return F.coalesce(*[F.when(is_member_of(dimension), value) for dimension, value in values.items()]).cast("long")
+
+
 class Star:
     """The seven warehouse tables, fetched by name through ``read`` when first needed.
 
@@ -34,7 +52,12 @@ class Star:
 
     def all_members(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
         """The members of several dimensions in one table, by ``table_name`` and ``id``."""
-        return stack({name.table: self.members(name).withColumnRenamed(name.id, "id") for name in dimensions})
+        return stack({each.table: self.members(each).withColumnRenamed(each.id, "id") for each in dimensions})
+
+    def sizes(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[Dimension, Size]:
+        figures = self.all_members(dimensions).groupBy("table_name").agg(F.count("*"), F.max("id")).collect()
+        found = {table: Size(rows, last_id) for table, rows, last_id in figures}
+        return {dimension: found.get(dimension.table, Size()) for dimension in dimensions}
 
     def facts_with(self, *dimensions: Dimension, how: str = "inner") -> DataFrame:
         """The facts with the columns of their members. An inner join leaves out facts with a null or unknown id."""

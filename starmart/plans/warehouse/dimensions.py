@@ -8,15 +8,15 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import is_clock_time
 from starmart.operators.joins import lookup, null_safe_join, stack
 from starmart.operators.windows import OrderedGroups, row_number
-from starmart.plans.star import Star
+from starmart.plans.star import Size, Star, is_member_of, per_dimension
 from starmart.plans.warehouse.staging import Incoming, has_wide_label, with_attributes
-from starmart.schema import DIMENSIONS, FACT, PRODUCT, SCHEMAS, TIME, Dimension
+from starmart.schema import DIMENSIONS, FACT, PRODUCT, TIME, Dimension
 from starmart.session import side_by_side
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Change, Store
@@ -32,13 +32,12 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class DimensionLoad:
-    rows_before: int
-    last_id_before: int
+    before: Size
     added: int
 
     @property
     def rows_after(self) -> int:
-        return self.rows_before + self.added
+        return self.before.rows + self.added
 
 
 @dataclass(frozen=True)
@@ -50,13 +49,13 @@ class Spellings:
     too_wide: int
 
     def new_members(self, dimension: Dimension) -> DataFrame:
-        first_sightings = self.table.where(_is_of(dimension) & F.col("is_new"))
+        first_sightings = self.table.where(is_member_of(dimension) & F.col("is_new"))
         members = first_sightings.select("*", *[f"member.{name}" for name in dimension.key])
         return with_attributes(members).select(F.col("id").alias(dimension.id), *dimension.values)
 
     def ids(self, dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
         """The ids that a fact may use, by key as it was spelt, in the form that ``lookup`` takes."""
-        spelt = self.table.where(_is_of(dimension)).select(*[f"spelling.{name}" for name in dimension.key], "id")
+        spelt = self.table.where(is_member_of(dimension)).select(*[f"spelling.{name}" for name in dimension.key], "id")
         usable = spelt.dropna(subset=[*dimension.required_key, "id"])
         return usable.withColumnRenamed("id", dimension.id), dimension.key
 
@@ -64,17 +63,6 @@ class Spellings:
         return self.table.where("too_wide").select("table_name", "raw_id", F.to_json("member").alias("natural_key"))
 
 
-def _is_of(dimension: Dimension) -> Column:
-    return F.col("table_name") == dimension.table
-
-
-def dimension_sizes(star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[Dimension, tuple[int, int]]:
-    """Each dimension's number of members and its greatest id; both are 0 if it is empty."""
-    sizes = star.all_members(dimensions).groupBy("table_name").agg(F.count("*"), F.max("id")).collect()
-    found = {table: (row_count, last_id) for table, row_count, last_id in sizes}
-    return {dimension: found.get(dimension.table, (0, 0)) for dimension in dimensions}
-
-
 def _first_sightings(incoming: Incoming, dimensions: Sequence[Dimension], keys: list[str]) -> DataFrame:
     """Each ``spelling`` with its clean ``member``, its first ``raw_id`` and, for products, that row's price."""
     parts = {}
@@ -97,7 +85,7 @@ def assign_ids(
     Without ``keep_members``, stored members are disregarded and every key gets a fresh id.
     """
     keys = [name for dimension in dimensions for name in dimension.key]
-    sizes = dimension_sizes(stored, dimensions)
+    sizes = stored.sizes(dimensions)
     # Should a stored dimension hold a key twice, its lowest id is the one to use.
     by_key = stored.all_members(dimensions).groupBy("table_name", F.struct(keys).alias("member"))
     known = by_key.agg(F.min("id").alias("id"))
@@ -114,14 +102,13 @@ def assign_ids(
     if counts["unseen"]:
         unseen = sightings.where(is_unseen).groupBy(member).agg(F.min("raw_id").alias("first_raw_id"))
         arrival = OrderedGroups(unseen, ["table_name"], ["first_raw_id"], counts["unseen"], _MEMBERS_PER_TASK)
-        last_id = F.coalesce(*[F.when(_is_of(dimension), last_id) for dimension, (_, last_id) in sizes.items()])
+        last_id = per_dimension({dimension: size.last_id for dimension, size in sizes.items()})
         numbered = sightings.join(arrival.scan(unseen, number=row_number()), member, "left").withColumns(
             {"id": F.coalesce("id", last_id + F.col("number")), "is_new": F.equal_null("raw_id", "first_raw_id")}
         )
-        spellings, added = scratch.keep_measured(
-            numbered, **{dimension.table: F.count_if(_is_of(dimension) & F.col("is_new")) for dimension in dimensions}
-        )
-    loads = {dimension: DimensionLoad(*sizes[dimension], added[dimension.table]) for dimension in dimensions}
+        gains = {dimension.table: F.count_if(is_member_of(dimension) & F.col("is_new")) for dimension in dimensions}
+        spellings, added = scratch.keep_measured(numbered, **gains)
+    loads = {dimension: DimensionLoad(sizes[dimension], added[dimension.table]) for dimension in dimensions}
     return Spellings(spellings.withColumn("id", F.when(~F.col("too_wide"), F.col("id"))), loads, counts["too_wide"])
 
 
@@ -136,10 +123,10 @@ def extend_dimensions(
 ) -> Spellings:
     """Append the natural keys that the dimensions lack, in one commit. A dimension that gains none is untouched."""
     with store.change() as change:
-        for dimension in dimensions:
-            change.create(dimension.table, SCHEMAS[dimension.table])
+        change.create_tables(dimension.table for dimension in dimensions)
         spellings = assign_ids(incoming, dimensions, Star(change.read), scratch)
-        gains = {name.table: spellings.new_members(name) for name, load in spellings.loads.items() if load.added}
+        growing = [dimension for dimension in dimensions if spellings.loads[dimension].added]
+        gains = {dimension.table: spellings.new_members(dimension) for dimension in growing}
         if spellings.too_wide:
             gains[REFUSED_KEYS] = _unreported(spellings, change)
         side_by_side(store.spark, lambda table: change.append(table, gains[table]), gains)

@@ -70,7 +70,8 @@ def load_warehouse(store: Store, incoming: Incoming, verify: bool = False) -> Wa
             first = keep_first(keyed_rows(incoming, spellings), ["invoice_id"], "raw_id").drop("raw_id")
             written = change.append(FACT, unstored(first, change.read(FACT), incoming))
             if verify:
-                verify_load(change, written.rows, {name: load.last_id_before for name, load in spellings.loads.items()})
+                old_sizes = {dimension: load.before for dimension, load in spellings.loads.items()}
+                verify_load(change, written.rows, old_sizes)
     report = WarehouseLoad(spellings.loads, facts_before, written.row_count)
     log.info("%s: %d rows before, %d inserted, %d after", FACT, facts_before, report.inserted, report.facts_after)
     return report

@@ -1,15 +1,16 @@
 """The warehouse jobs, run on working copies of a folder's tables."""
 
-from collections.abc import Iterable
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import stack
 from starmart.plans.drills import stop_before_publishing, stop_before_writing
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.reports.dashboard import published_reports
-from starmart.plans.star import Star
+from starmart.plans.star import Star, per_dimension
 from starmart.plans.warehouse import copies, corrections, dimensions, facts, nightly, staging, summary, upkeep
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import (
@@ -40,13 +41,15 @@ def _marking_new_rows(before: Snapshot, after: Snapshot, table: str) -> DataFram
     return kept.withColumn("is_new", F.lit(False)).unionByName(added.withColumn("is_new", F.lit(True)))
 
 
-def _row_counts(spark: SparkSession, tables: Iterable[str], **versions: Snapshot) -> DataFrame:
+def _row_counts(spark: SparkSession, tables: Sequence[str], **versions: Snapshot) -> DataFrame:
     """One row per table and one column per version, counted from the tables' files; 0 where a table is absent."""
-    parts = [spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"), F.lit("").alias("version"))]
-    for name, version in versions.items():
-        parts += [version.read(table).select(F.lit(table), F.lit(name)) for table in tables if version.has(table)]
+    rows = {
+        name: stack({table: version.read(table).select() for table in tables if version.has(table)})
+        for name, version in versions.items()
+    }
+    rows["listed"] = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     counts = [F.count_if(F.col("version") == name).alias(name) for name in versions]
-    return reduce(DataFrame.union, parts).groupBy("table_name").agg(*counts)
+    return stack(rows, "version").groupBy("table_name").agg(*counts)
 
 
 def raw_to_staging(spark: SparkSession, location: str) -> DataFrame:
@@ -146,14 +149,13 @@ def warehouse_load_restart(spark: SparkSession, location: str) -> DataFrame:
     job(store)
     after = store.snapshot()
 
-    old_sizes, sizes = (dimensions.dimension_sizes(Star(version.read)) for version in (before, after))
-    verify_load(after, after.split(FACT, before)[1], {name: last_id for name, (_, last_id) in old_sizes.items()})
-    greatest = [F.when(F.col("table_name") == name.table, last_id) for name, (_, last_id) in sizes.items()]
+    verify_load(after, after.split(FACT, before)[1], Star(before.read).sizes())
+    last_ids = {dimension: size.last_id for dimension, size in Star(after.read).sizes().items()}
     return _row_counts(spark, WAREHOUSE_TABLES, rows_before=before, finished=finished, rows_after=after).select(
         "table_name",
         "rows_before",
         "rows_after",
-        F.when(F.col("rows_after") > 0, F.coalesce(*greatest)).cast("long").alias("max_id"),
+        F.when(F.col("rows_after") > 0, per_dimension(last_ids)).alias("max_id"),
         (F.col("rows_after") - F.col("finished")).alias("added_by_rerun"),
     )
 

@@ -99,6 +99,7 @@ def load_staging(
     if after_raw_id is not None:
         raw = raw.where(F.col("raw_id") > after_raw_id)
     with target.change() as change:
+        change.create_tables(STAGING_TABLES)
         written = side_by_side(source.spark, lambda table: change.replace(table, staging_rows(raw, table)), tables)
     report = StagingLoad(raw.count(), {table: load.row_count for table, load in written.items()})
     log.info("staged %d raw rows: %s", report.rows_extracted, report.rows_written)

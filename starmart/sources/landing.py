@@ -38,12 +38,13 @@ class Landing:
         self._depth = self.location.count("/") + 1
 
     def files(self) -> DataFrame:
-        """``file_path``, ``arrived_at`` and ``file_text`` of every file. Files are opened only if the text is used."""
+        """Every file's ``file_path``, ``arrived_at``, ``size_bytes`` and ``file_text``, which is read only if used."""
         listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
         below = F.split("_metadata.file_path", "/", self._depth + 1)[self._depth]
         return listed.select(
             self._decode(below).alias("file_path"),
             F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
+            F.col("length").alias("size_bytes"),
             F.col("content").cast("string").alias("file_text"),
         )
 

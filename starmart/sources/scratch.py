@@ -30,7 +30,9 @@ def write_measured(rows: DataFrame, path: str, measures: dict[str, Column], spli
         rows = rows.withColumn("part", split_by).hint("rebalance", "part")
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
-    observed.write.parquet(path, partitionBy=None if split_by is None else "part")
+    # Nothing reads the folder before this call has returned, so it needs no _SUCCESS file.
+    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=None if split_by is None else "part")
     return observation.get
 
 

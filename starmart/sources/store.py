@@ -80,12 +80,6 @@ class Store:
             tables = _with_paths({**tables, **change.updates}, lambda path: path.removeprefix(f"{self.location}/"))
             self.folder.publish_text(_version_file(number + 1), json.dumps(tables))
 
-    def create_tables(self, tables: Iterable[str]) -> None:
-        """Create those of the named model tables that are absent."""
-        with self.change() as change:
-            for table in tables:
-                change.create(table, SCHEMAS[table])
-
     def unused_folders(self) -> list[str]:
         """The data folders that the current version doesn't use: replaced rows and leftovers of stopped jobs.
 
@@ -204,6 +198,11 @@ class Change(Snapshot):
         if not self.has(table):
             self.updates[table] = _entry(schema)
 
+    def create_tables(self, tables: Iterable[str]) -> None:
+        """Create those of the named model tables that are absent."""
+        for table in tables:
+            self.create(table, SCHEMAS[table])
+
     def mark(self, table: str, **marks) -> None:
         self.updates[table] = {**self.entry(table), "marks": {**self.marks(table), **marks}}
 

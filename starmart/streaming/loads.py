@@ -30,5 +30,6 @@ def keep_warehouse_current(raw: DataFrame, store: Store, interval: str | None =
         with Scratch(store.spark, "batch") as scratch:
             load_warehouse(store, Incoming.from_raw(scratch.keep(batch)))
 
-    store.create_tables(WAREHOUSE_TABLES)
+    with store.change() as change:
+        change.create_tables(WAREHOUSE_TABLES)
     return for_each_batch(raw, store, FACT, handle, interval)

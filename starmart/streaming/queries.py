@@ -26,7 +26,7 @@ _INPUT_BYTES_PER_PARTITION = 8 << 20
 
 
 def _in_order(rows: DataFrame, order: Column, deliveries: int) -> Iterator[DataFrame]:
-    """Parts of about equal size that follow each other in the numeric ``order``."""
+    """All rows, in parts of about equal size that follow each other in the numeric ``order``."""
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = rows.select(order.alias("order")).approxQuantile("order", shares, 0.01) if shares else []
     bounds = [None, *map(int, cuts), None]
@@ -35,15 +35,11 @@ def _in_order(rows: DataFrame, order: Column, deliveries: int) -> Iterator[DataF
         yield part if high is None else part.where(order <= high)
 
 
-def _in_any_order(raw: DataFrame, deliveries: int) -> Iterator[DataFrame]:
-    """Parts that together hold every row once, each drawn from all over the table."""
-    return (raw.where(F.pmod(F.xxhash64("raw_id"), F.lit(deliveries)) == number) for number in range(deliveries))
-
-
 def _replay(location: str, job: Job, store: Store, deliveries: int, in_order: bool) -> Store:
+    """Run ``job`` on the whole raw table, delivered in order of arrival or shuffled."""
     spark = store.spark
     raw = read_table(spark, location, RAW)
-    parts = _in_order(raw, F.col("raw_id"), deliveries) if in_order else _in_any_order(raw, deliveries)
+    parts = _in_order(raw, F.col("raw_id") if in_order else F.hash("raw_id"), deliveries)
     # A stream never merges small partitions, and each one costs a state store.
     needed = max(spark.sparkContext.defaultParallelism, estimated_bytes(raw) // _INPUT_BYTES_PER_PARTITION)
     partitions = min(needed, int(spark.conf.get(_PARTITIONS)))

@@ -14,12 +14,16 @@ TEST_SETTINGS = {
     # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "2",
-    "spark.sql.maxPlanStringLength": "100000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
 }
 
 
+def pytest_addoption(parser):
+    parser.addoption("--sample", help="compare all queries with their SQL on this folder of TEST_DATA_DIR")
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return build_session("starmart-tests", TEST_SETTINGS)

@@ -1,5 +1,7 @@
 """Every query with a fixed result against its SQL definition."""
 
+import os
+
 import pytest
 
 from starmart.catalog import QUERIES
@@ -38,13 +40,18 @@ STEPWISE = [
 ]
 
 
-@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, tables):
-    location = request.getfixturevalue(tables)
+def test_query_matches_its_definition(spark, pytestconfig, awkward_tables, name):
+    sample = pytestconfig.getoption("--sample")
+    location = os.path.join(os.environ["TEST_DATA_DIR"], sample) if sample else awkward_tables
     assert_matches_definition(QUERIES[name](spark, location), name, location)
 
 
+@pytest.mark.parametrize("name", ["files_to_dashboard", "warehouse_incremental_load", "dashboard_refresh"])
+def test_the_main_runs_on_the_sample_tables(spark, medium_tables, name):
+    assert_matches_definition(QUERIES[name](spark, medium_tables), name, medium_tables)
+
+
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_tables_give_the_same_rows(spark, awkward_tables, no_broadcasts, monkeypatch, name):
     monkeypatch.setattr(windows, "MIN_PIECE_ROWS", 2)

@@ -22,7 +22,8 @@ def append(store: Store, table: str, start: int, end: int) -> None:
 
 def test_tables_are_created_empty_and_only_if_absent(store):
     append(store, "sales_fact", 0, 2)
-    store.create_tables(SCHEMAS)
+    with store.change() as change:
+        change.create_tables(SCHEMAS)
     assert store.read("sales_fact").count() == 2
     assert store.read("stg_time").schema == SCHEMAS["stg_time"]
     assert store.read("stg_time").count() == 0

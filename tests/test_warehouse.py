@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starmart.plans.drills import stop_before_publishing, stop_before_writing
 from starmart.plans.quality.constraints import BrokenConstraint, orphans, verify_load
-from starmart.plans.star import Star
+from starmart.plans.star import Size, Star
 from starmart.plans.warehouse import copies, corrections, dimensions, summary, upkeep
 from starmart.plans.warehouse.facts import load_warehouse
 from starmart.plans.warehouse.nightly import run_nightly
@@ -105,7 +105,7 @@ def test_verification_names_what_is_broken(awkward_store):
     with awkward_store.change() as change:
         repeated = change.append(FACT, change.read(FACT)).rows
         with pytest.raises(BrokenConstraint) as error:
-            verify_load(change, repeated, dict.fromkeys(DIMENSIONS, 0))
+            verify_load(change, repeated, dict.fromkeys(DIMENSIONS, Size()))
     for finding in ("499 null or repeated", "stored twice", "orphaned", "null id"):
         assert finding in str(error.value)
 
