@@ -73,9 +73,9 @@ def stage(store: Store, tables: Sequence[str]) -> None:
     load_staging(store, store, tables)
 
 
-def warehouse(store: Store, from_raw: bool, verify: bool) -> None:
+def warehouse(store: Store, from_raw: bool, verify: bool, index_buckets: int | None) -> None:
     """Merge the staging tables into the star schema."""
-    load_warehouse(store, _raw_of(store) if from_raw else Incoming.from_staging(store), verify)
+    load_warehouse(store, _raw_of(store) if from_raw else Incoming.from_staging(store), verify, index_buckets)
 
 
 def dashboard(store: Store, output: str | None) -> None:
@@ -83,9 +83,9 @@ def dashboard(store: Store, output: str | None) -> None:
     refresh_dashboard(store, Store(store.spark, output) if output else store)
 
 
-def nightly(store: Store, landing: str, new_only: bool) -> None:
+def nightly(store: Store, landing: str, new_only: bool, index_buckets: int | None) -> None:
     """Run ingest, stage, warehouse and dashboard in order."""
-    for raw_load in run_nightly(Landing(store.spark, landing), store, dashboard=store, new_only=new_only).raw:
+    for raw_load in run_nightly(Landing(store.spark, landing), store, store, new_only, index_buckets).raw:
         _print_refused(raw_load)
 
 
@@ -156,11 +156,13 @@ def _parser() -> argparse.ArgumentParser:
         return {"action": "store_true", "help": meaning}
 
     interval = {"help": "such as '1 minute'; by default the job handles what is waiting and stops"}
+    index = {"--index-buckets": {"type": int, "help": "keep the fact's invoice ids in an index of this many buckets"}}
+    load_flags = {"--from-raw": flag("bypass the staging tables"), "--verify": flag("check keys and widths")}
     command(ingest, {"landing": {}, "--mode": {"choices": _FILE_LOADS, "default": "all"}})
     command(stage, {"--tables": {"nargs": "+", "choices": STAGING_TABLES, "default": list(STAGING_TABLES)}})
-    command(warehouse, {"--from-raw": flag("bypass the staging tables"), "--verify": flag("check keys and widths")})
+    command(warehouse, {**load_flags, **index})
     command(dashboard, {"--output": {"help": "another store for the reports"}})
-    command(nightly, {"landing": {}, "--new-only": flag("skip files and raw rows that earlier runs handled")})
+    command(nightly, {"landing": {}, "--new-only": flag("skip files and raw rows that earlier runs handled"), **index})
     command(maintain, {"job": {"choices": _MAINTENANCE}})
     command(rebuild, {"dimension": {"choices": _DIMENSIONS}})
     command(watch, {"landing": {}, "--interval": interval})

@@ -18,6 +18,7 @@ from starmart.plans.quality.constraints import verify_load
 from starmart.plans.warehouse.dimensions import DimensionLoad, Spellings, extend_dimensions
 from starmart.plans.warehouse.staging import Incoming, is_complete, join_slices
 from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, SCHEMAS, STAGED_SALES, Dimension
+from starmart.sources.key_index import not_yet_stored
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
 
@@ -56,11 +57,16 @@ def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
     return rows.where(F.isnotnull("invoice_id")).select("raw_id", *FACT_COLUMNS)
 
 
-def load_warehouse(store: Store, incoming: Incoming, verify: bool = False) -> WarehouseLoad:
+def load_warehouse(
+    store: Store, incoming: Incoming, verify: bool = False, index_buckets: int | None = None
+) -> WarehouseLoad:
     """Merge ``incoming`` into the warehouse in ``store``, creating it if absent. What is stored never changes.
 
     Members come from all rows, facts from the first complete row of each invoice. With ``verify``, keys and widths
     are checked on the written files, and the new facts are published only if the keys hold.
+
+    A fact that is much larger than its loads should be given ``index_buckets``, about one for every 50 million
+    invoices. Its ids are then kept in a bucketed index and never shuffled again.
     """
     with Scratch(store.spark, "warehouse") as scratch:
         spellings = extend_dimensions(store, incoming, scratch)
@@ -68,7 +74,10 @@ def load_warehouse(store: Store, incoming: Incoming, verify: bool = False) -> Wa
             change.create(FACT, SCHEMAS[FACT])
             facts_before = change.count(FACT)
             first = keep_first(keyed_rows(incoming, spellings), ["invoice_id"], "raw_id").drop("raw_id")
-            written = change.append(FACT, unstored(first, change.read(FACT), incoming))
+            if index_buckets:
+                written = change.append(FACT, not_yet_stored(first, change, FACT, "invoice_id", index_buckets))
+            else:
+                written = change.append(FACT, unstored(first, change.read(FACT), incoming))
             if verify:
                 old_sizes = {dimension: load.before for dimension, load in spellings.loads.items()}
                 verify_load(change, written.rows, old_sizes)

@@ -19,7 +19,13 @@ class NightlyRun:
     report_rows: dict[str, int]
 
 
-def run_nightly(landing: Landing, store: Store, dashboard: Store | None = None, new_only: bool = False) -> NightlyRun:
+def run_nightly(
+    landing: Landing,
+    store: Store,
+    dashboard: Store | None = None,
+    new_only: bool = False,
+    index_buckets: int | None = None,
+) -> NightlyRun:
     """Append the files to raw, restage raw, merge it into the warehouse and, if given, refresh ``dashboard``.
 
     With ``new_only``, files and raw rows that an earlier such run has handled are skipped. The warehouse ends up the
@@ -31,7 +37,7 @@ def run_nightly(landing: Landing, store: Store, dashboard: Store | None = None,
     stored = store.snapshot()
     merged = stored.marks(FACT).get("merged_raw_id") if new_only else None
     staging = load_staging(store, store, after_raw_id=merged)
-    warehouse = load_warehouse(store, Incoming.from_staging(store))
+    warehouse = load_warehouse(store, Incoming.from_staging(store), index_buckets=index_buckets)
     if new_only:
         with store.change() as change:
             change.mark(FACT, merged_raw_id=stored.marks(RAW).get("last_raw_id"))

@@ -85,8 +85,10 @@ class Store:
 
         They can be deleted while no job runs on the store or on a copy of it. That is left to the operator.
         """
-        paths = (path for entry in self._latest()[1].values() for path in entry["paths"])
-        used = {path.removeprefix(self.folder.path("data/")).split("/")[0] for path in paths}
+        entries = self._latest()[1].values()
+        paths = (path.removeprefix(self.folder.path("data/")) for entry in entries for path in entry["paths"])
+        used = {path.split("/")[0] for path in paths}
+        used.update(entry["marks"]["key_index"]["name"] for entry in entries if "key_index" in entry["marks"])
         return [self.folder.path(f"data/{name}") for name in self.folder.names("data") if name not in used]
 
     def _latest(self) -> tuple[int, dict]:
@@ -109,6 +111,11 @@ def _with_paths(tables: dict, convert: Callable[[str], str]) -> dict:
     return {table: {**entry, "paths": list(map(convert, entry["paths"]))} for table, entry in tables.items()}
 
 
+def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+    hits = null_safe_join(stored.select(*keys, F.col("_metadata.file_path").alias("_file")), rows, keys, "semi")
+    return {uri_to_path(uri) for (uri,) in hits.select("_file").distinct().collect()}
+
+
 def _without_files(paths: Sequence[str], files: set[str], dropped: set[str]) -> list[str]:
     """Paths that cover all ``files`` but the dropped ones. Only a folder that loses a file is listed file by file."""
     listed = set(paths)
@@ -157,13 +164,13 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         entry = self.entry(table)
-        return self._scan(StructType.fromJson(entry["schema"]), entry["paths"])
+        return self.scan(StructType.fromJson(entry["schema"]), entry["paths"])
 
     def split(self, table: str, earlier: "Snapshot") -> tuple[DataFrame, DataFrame]:
         """A table that has only been appended to, as the rows it had in ``earlier`` and the rows it has gained."""
         paths, known = self.entry(table)["paths"], set(earlier.entry(table)["paths"])
         old, new = [path for path in paths if path in known], [path for path in paths if path not in known]
-        return self._scan(self.schema(table), old), self._scan(self.schema(table), new)
+        return self.scan(self.schema(table), old), self.scan(self.schema(table), new)
 
     def count(self, table: str) -> int:
         return 0 if self.is_empty(table) else self.read(table).count()
@@ -172,7 +179,7 @@ class Snapshot:
         """Whether the table has no files, which is known without reading anything."""
         return not self.entry(table)["paths"]
 
-    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    def scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         spark = self.store.spark
         if not paths:
             nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
@@ -230,13 +237,12 @@ class Change(Snapshot):
         ``rows`` is read several times and should be a stored table.
         """
         stored = self.read(table)
-        hits = null_safe_join(stored.select(*keys, F.col("_metadata.file_path").alias("_file")), rows, keys, "semi")
-        touched = {uri_to_path(uri) for (uri,) in hits.select("_file").distinct().collect()}
+        touched = set() if self.is_empty(table) else _files_holding(stored, rows, keys)
         if not touched:
             self.append(table, rows.select(*stored.columns), split_by)
             return
         untouched = _without_files(self.entry(table)["paths"], set(map(uri_to_path, stored.inputFiles())), touched)
-        survivors = null_safe_join(self._scan(stored.schema, sorted(touched)), rows, keys, "anti")
+        survivors = null_safe_join(self.scan(stored.schema, sorted(touched)), rows, keys, "anti")
         self._write(table, survivors.unionByName(rows), untouched, split_by)
 
     def discard(self) -> None:
@@ -253,7 +259,7 @@ class Change(Snapshot):
         entry = _entry(rows.schema, kept + added, self.marks(table))
         if entry != self._find(table):
             self.updates[table] = entry
-        return Written(self._scan(rows.schema, added), count)
+        return Written(self.scan(rows.schema, added), count)
 
 
 def read_table(spark: SparkSession, location: str, table: str) -> DataFrame:

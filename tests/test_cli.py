@@ -11,7 +11,7 @@ def test_two_nights_from_the_command_line(spark, store, tmp_path, capsys):
     for night in (1, 2):
         lines = [HEADER, csv_line(invoice_id="every night"), csv_line(invoice_id=night)]
         landing = write_files(tmp_path / "landing", {f"{night}.csv": lines})
-        main(["nightly", store.location, landing, "--new-only"], spark)
+        main(["nightly", store.location, landing, "--new-only", "--index-buckets", "2"], spark)
         main(["feed", store.location, feed], spark)
     assert values(store.read("stg_sales"), "invoice_id") == ["2", "every night"]
     assert values(store.read(FACT), "invoice_id") == ["1", "2", "every night"]

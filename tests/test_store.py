@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.schema import SCHEMAS
+from starmart.sources.key_index import not_yet_stored
 from starmart.sources.scratch import Scratch, shared_root
 from starmart.sources.store import ConcurrentChange, MissingTable, Store, working_copy
 from tests.rows import values
@@ -84,6 +85,36 @@ def test_upsert_rewrites_only_the_files_that_hold_its_keys(spark, store):
     assert len(before & set(store.read("numbers").inputFiles())) == 1
 
 
+def test_upsert_into_an_empty_table(spark, store):
+    with store.change() as change:
+        change.create("numbers", spark.range(1).schema)
+        change.upsert("numbers", spark.range(2), ["id"])
+    assert values(store.read("numbers"), "id") == [0, 1]
+
+
+def test_the_key_index_follows_the_table_and_is_joined_without_a_shuffle(spark, store, no_broadcasts, capsys):
+    def new_ids(tables: Store = store) -> list[int]:
+        with tables.change() as change:
+            rows = not_yet_stored(spark.range(6), change, "numbers", "id", buckets=3)
+        rows.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        return values(rows, "id")
+
+    append(store, "numbers", 0, 2)
+    assert new_ids() == [2, 3, 4, 5]
+    append(store, "numbers", 2, 4)
+    # As in a new session, whose catalog hasn't heard of the index.
+    spark.sql(f"DROP TABLE {store.snapshot().marks('numbers')['key_index']['name']}")
+    assert new_ids() == [4, 5]
+    copy = working_copy(spark, store.location, ["numbers"])
+    append(copy, "numbers", 4, 5)
+    assert (new_ids(copy), new_ids()) == ([5], [4, 5])
+    assert store.unused_folders() == []
+    with store.change() as change:
+        change.replace("numbers", spark.range(1, 6))
+    assert new_ids() == [0]
+
+
 def test_a_working_copy_leaves_its_source_alone(spark, store):
     append(store, "numbers", 0, 2)
     copy = working_copy(spark, store.location, ["numbers"])
