@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Column) -> DataFrame:
-    """The row with the lowest ``order`` of each key, plus ``aggregates`` over the key's rows. Null keys are equal."""
+    """The row with the lowest ``order`` of each key, plus ``aggregates`` over the key's rows.
+
+    Null keys are equal. Without any ``keys`` no two rows are copies, and all are kept. ``order`` must be unique.
+    """
     return _keep(F.min_by, rows, keys, order, aggregates)
 
 
@@ -21,6 +24,7 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str, **aggregates: Co
 
 
 def _keep(pick: Callable, rows: DataFrame, keys: Sequence[str], order: str, aggregates: dict[str, Column]) -> DataFrame:
+    keys = keys or [order]
     others = [name for name in rows.columns if name not in keys]
     grouped = rows.groupBy(*keys).agg(
         pick(F.struct(*others), order).alias("_kept"), *[value.alias(name) for name, value in aggregates.items()]

@@ -16,7 +16,7 @@ from starmart.operators.joins import lookup, null_safe_join, stack
 from starmart.operators.windows import OrderedGroups, row_number
 from starmart.plans.star import Size, Star, is_member_of, per_dimension
 from starmart.plans.warehouse.staging import Incoming, has_wide_label, with_attributes
-from starmart.schema import DIMENSIONS, FACT, PRODUCT, TIME, Dimension
+from starmart.schema import DIMENSIONS, FACT, Dimension
 from starmart.session import side_by_side
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Change, Store
@@ -64,15 +64,13 @@ class Spellings:
 
 
 def _first_sightings(incoming: Incoming, dimensions: Sequence[Dimension], keys: list[str]) -> DataFrame:
-    """Each ``spelling`` with its clean ``member``, its first ``raw_id`` and, for products, that row's price."""
+    """Each ``spelling`` with its clean ``member``, its first ``raw_id`` and the attributes taken from that row."""
     parts = {}
     for dimension in dimensions:
-        rows = incoming.slice(dimension.staging_table)
-        parts[dimension.table] = rows.select("raw_id", *(dimension.values if dimension == PRODUCT else dimension.key))
-    if TIME in dimensions:
-        parts[TIME.table] = parts[TIME.table].where(is_clock_time(F.col("sale_time")))
-    prices = [F.min_by(name, "raw_id").alias(name) for name in PRODUCT.attributes if PRODUCT in dimensions]
-    seen = stack(parts).groupBy("table_name", *keys).agg(F.min("raw_id").alias("raw_id"), *prices)
+        rows = incoming.slice(dimension.staging_table).select("raw_id", *dimension.key, *dimension.first_seen)
+        parts[dimension.table] = rows.where(is_clock_time(F.col("sale_time"))) if "sale_time" in dimension.key else rows
+    first_seen = [F.min_by(name, "raw_id").alias(name) for dimension in dimensions for name in dimension.first_seen]
+    seen = stack(parts).groupBy("table_name", *keys).agg(F.min("raw_id").alias("raw_id"), *first_seen)
     cleaned = incoming.clean(seen.withColumn("spelling", F.struct(keys)))
     return cleaned.withColumns({"member": F.struct(keys), "too_wide": has_wide_label(keys, is_clean=True)}).drop(*keys)
 
@@ -121,9 +119,13 @@ def _unreported(spellings: Spellings, change: Change) -> DataFrame:
 def extend_dimensions(
     store: Store, incoming: Incoming, scratch: Scratch, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> Spellings:
-    """Append the natural keys that the dimensions lack, in one commit. A dimension that gains none is untouched."""
+    """Append the natural keys that the dimensions lack, in one commit. A dimension that gains none is untouched.
+
+    Any ``Dimension`` over staged columns will do, as long as those loaded together share no column.
+    """
     with store.change() as change:
-        change.create_tables(dimension.table for dimension in dimensions)
+        for dimension in dimensions:
+            change.create(dimension.table, dimension.schema)
         spellings = assign_ids(incoming, dimensions, Star(change.read), scratch)
         growing = [dimension for dimension in dimensions if spellings.loads[dimension].added]
         gains = {dimension.table: spellings.new_members(dimension) for dimension in growing}

@@ -7,7 +7,7 @@ would turn an invoice with k copies into k^7 rows; ``raw_id`` puts each row back
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cache, cached_property, reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -63,7 +63,6 @@ def faults() -> dict[str, Column]:
     }
 
 
-@cache
 def is_complete() -> Column:
     """Whether a row with staged names can become a fact. A null gender, price or measure is no obstacle."""
     return ~reduce(or_, faults().values())

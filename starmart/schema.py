@@ -66,17 +66,25 @@ WAREHOUSE_WIDTHS = {"invoice_id": 20, **LABEL_WIDTHS, "weekday": 15, "am_pm": 5,
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension table: a surrogate ``id`` for each natural ``key``, with the member's ``attributes``."""
+    """A dimension table: a surrogate ``id`` for each natural ``key`` found in a staging table.
+
+    ``first_seen`` attributes come from the row that brought the member; ``derived`` ones follow from its date or time.
+    """
 
     table: str
     staging_table: str
     id: str
     key: tuple[str, ...]
-    attributes: tuple[str, ...] = ()
+    first_seen: tuple[str, ...] = ()
+    derived: tuple[str, ...] = ()
 
     @property
     def values(self) -> tuple[str, ...]:
-        return self.key + self.attributes
+        return self.key + self.first_seen + self.derived
+
+    @property
+    def schema(self) -> T.StructType:
+        return _struct(**{self.id: _LONG}, **{name: _COLUMN_TYPES[name] for name in self.values})
 
     @property
     def required_key(self) -> tuple[str, ...]:
@@ -84,11 +92,14 @@ class Dimension:
         return tuple(name for name in self.key if name != "gender")
 
 
+_CALENDAR = ("day_num", "month_num", "year_num", "weekday")
+_CLOCK = ("hour_num", "minute_num", "am_pm", "time_bucket")
+
 BRANCH = Dimension("branch_dim", "stg_branch", "branch_id", ("branch_name", "city"))
 CUSTOMER = Dimension("customer_dim", "stg_customer", "customer_id", ("customer_type", "gender"))
-PRODUCT = Dimension("product_dim", "stg_product", "product_id", ("product_line",), ("unit_price",))
-DATE = Dimension("date_dim", "stg_date", "date_id", ("full_date",), ("day_num", "month_num", "year_num", "weekday"))
-TIME = Dimension("time_dim", "stg_time", "time_id", ("sale_time",), ("hour_num", "minute_num", "am_pm", "time_bucket"))
+PRODUCT = Dimension("product_dim", "stg_product", "product_id", ("product_line",), first_seen=("unit_price",))
+DATE = Dimension("date_dim", "stg_date", "date_id", ("full_date",), derived=_CALENDAR)
+TIME = Dimension("time_dim", "stg_time", "time_id", ("sale_time",), derived=_CLOCK)
 PAYMENT = Dimension("payment_dim", "stg_payment", "payment_id", ("payment_method",))
 DIMENSIONS = (BRANCH, CUSTOMER, PRODUCT, DATE, TIME, PAYMENT)
 DIMENSION_IDS = tuple(dimension.id for dimension in DIMENSIONS)
@@ -133,6 +144,6 @@ SCHEMAS = {
     FILES: _table("file_path", "arrived_at", "file_text"),
     RAW: _table(*RAW_COLUMNS),
     **{name: _table("raw_id", "invoice_id", *columns) for name, columns in STAGING_TABLES.items()},
-    **{dimension.table: _table(dimension.id, *dimension.values) for dimension in DIMENSIONS},
+    **{dimension.table: dimension.schema for dimension in DIMENSIONS},
     FACT: _table(*FACT_COLUMNS),
 }

@@ -25,6 +25,7 @@ def test_dedup_keeps_rows_whole_and_takes_null_keys_as_equal(spark):
     first = keep_first(rows, ["k"], "n", copies=F.count("*"))
     assert_same_rows(first.collect(), [("a", 1, None, 2), (None, 3, "z", 2)])
     assert_same_rows(keep_last(rows, ["k"], "n").collect(), [("a", 2, "x"), (None, 4, "y")])
+    assert_same_rows(keep_first(rows, [], "n").collect(), data)
 
 
 @pytest.mark.parametrize("keys", [["key"], []])

@@ -11,7 +11,18 @@ from starmart.plans.warehouse import copies, corrections, dimensions, summary, u
 from starmart.plans.warehouse.facts import load_warehouse
 from starmart.plans.warehouse.nightly import run_nightly
 from starmart.plans.warehouse.staging import Incoming, load_staging, staging_rows
-from starmart.schema import BRANCH, DIMENSION_IDS, DIMENSIONS, FACT, MEASURES, PRODUCT, RAW, SCHEMAS, WAREHOUSE_TABLES
+from starmart.schema import (
+    BRANCH,
+    DIMENSION_IDS,
+    DIMENSIONS,
+    FACT,
+    MEASURES,
+    PRODUCT,
+    RAW,
+    SCHEMAS,
+    WAREHOUSE_TABLES,
+    Dimension,
+)
 from starmart.sources.landing import Landing
 from starmart.sources.store import MissingTable, Store, working_copy
 from tests.compare import assert_same_rows
@@ -101,6 +112,13 @@ def test_many_new_members_are_numbered_in_pieces_without_gaps(store, incoming, s
     assert values(store.read(BRANCH.table), "branch_id", "branch_name") == [(n, str(200 - n)) for n in range(1, 201)]
 
 
+def test_a_dimension_of_ones_own_is_loaded_like_the_six(store, incoming, scratch):
+    cities = Dimension("city_dim", "stg_branch", "city_id", ("city",), first_seen=("branch_name",))
+    rows = incoming(raw_row(3, city="HILL", branch="b"), raw_row(2, city="hill", branch="a"), raw_row(4, city=None))
+    dimensions.extend_dimensions(store, rows, scratch, [cities])
+    assert values(store.read("city_dim"), *cities.schema.names) == [(1, "Hill", "A"), (2, None, "North")]
+
+
 def test_verification_names_what_is_broken(awkward_store):
     with awkward_store.change() as change:
         repeated = change.append(FACT, change.read(FACT)).rows
