@@ -24,31 +24,29 @@ def pairs_within(
     """All pairs with equal non-null ``keys`` whose integer ``time`` is at most ``max_gap`` apart.
 
     Returns the keys and the other columns as the structs ``earlier`` and ``later``; the unique ``tie_break`` orders
-    equal times. Time is cut into slots, and a row meets only its own slot and the next. Any two rows of one slot are
-    a pair, so the work is proportional to the result. A crowded slot is shared between several tasks.
+    equal times. Time is cut into slots, and a row visits only its own slot and the next. Any two rows of one slot are
+    a pair, so the work is proportional to the result. A narrow count first shows where rows meet at all, and which
+    slots are so crowded that several tasks should share them.
     """
     others = [name for name in rows.columns if name not in keys]
-    slot = [*keys, "_slot"]
-    slotted = scratch.keep(rows.withColumn("_slot", F.floor(F.col(time) / (max_gap + 1)))).dropna(subset=slot)
-    earlier = slotted.withColumn("_slot", F.explode(F.array(F.col("_slot"), F.col("_slot") + 1)))
-    later = slotted
-
-    shares = slotted.groupBy(slot).agg(F.ceil(F.count("*") / crowded_slot_rows).alias("_shares"))
-    crowded, crowded_count = scratch.keep_counted(shares.where(F.col("_shares") > 1))
-    if crowded_count:
-        earlier, later = (lookup(side, (crowded, slot), spread_by=tie_break, how="left") for side in (earlier, later))
-        share_count = F.coalesce("_shares", F.lit(1))
-        slot = [*slot, "_share"]
-        earlier = earlier.withColumn("_share", F.explode(F.sequence(F.lit(0), share_count - 1)))
-        later = later.withColumn("_share", F.pmod(F.xxhash64(tie_break), share_count))
-        # Few rows make many pairs here, so the tasks must not be merged for the sake of their small input.
-        earlier, later = (side.repartition(shuffle_width(scratch.spark), *slot) for side in (earlier, later))
+    slot = {"_hash": F.xxhash64(*keys), "_slot": F.floor(F.col(time) / (max_gap + 1))}
+    hosts = scratch.keep(rows.withColumns(slot)).dropna(subset=list(keys))
+    guests = hosts.withColumn("_step", F.explode(F.lit([0, 1]))).withColumn("_slot", F.col("_slot") + F.col("_step"))
+
+    counts = guests.groupBy(*slot).agg(F.count("*").alias("guests"), F.count_if(F.col("_step") == 0).alias("hosts"))
+    busy = counts.where((F.col("hosts") > 0) & (F.col("guests") > 1))
+    shares = scratch.keep(busy.select(*slot, F.ceil(F.col("hosts") / crowded_slot_rows).alias("_shares")))
+    place = [*keys, "_slot", "_share"]
+
+    def placed(side: DataFrame, name: str, share: Column) -> DataFrame:
+        meeting = lookup(side, (shares, list(slot)), spread_by=tie_break).withColumn("_share", share)
+        # Few rows can make many pairs, so tasks must not be merged for the sake of their small input.
+        return meeting.select(*place, F.struct(*others).alias(name)).repartition(shuffle_width(scratch.spark), *place)
 
     def position(side: str) -> Column:
         return F.struct(f"{side}.{time}", f"{side}.{tie_break}")
 
-    met = earlier.select(*slot, F.struct(*others).alias("earlier")).join(
-        later.select(*slot, F.struct(*others).alias("later")), slot
-    )
+    earlier = placed(guests, "earlier", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    met = earlier.join(placed(hosts, "later", F.pmod(F.xxhash64(tie_break), "_shares")), place)
     close = F.col(f"later.{time}") - F.col(f"earlier.{time}") <= max_gap
     return met.where((position("earlier") < position("later")) & close).select(*keys, "earlier", "later")
