@@ -1,25 +1,21 @@
 """Loading files whose columns are not where a load by position expects them.
 
-Each value votes for the invoice columns that it could belong to: a label by the dimension that knows it, a date or
-time by its form, a number by its part in the invoice's arithmetic. The votes are added up by file and position, and
-each file gets the column order with the most votes. A header is believed unless the values clearly contradict it.
+Each value votes for the invoice columns that it could belong to, and each file gets the column order with the most
+votes. A header is believed unless the values clearly contradict it.
 """
 
-from functools import reduce
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.convert import to_date, to_time
-from starmart.functions.labels import strip
 from starmart.operators.joins import lookup
 from starmart.plans.ingest.delivery import header_names, usual_header
 from starmart.plans.ingest.load import RawLoad, append_good_records, in_next_load
 from starmart.plans.ingest.records import convert_fields, line_fields, number_lines
+from starmart.plans.ingest.votes import count_votes, is_data
 from starmart.plans.star import Star
-from starmart.schema import BRANCH, CUSTOMER, INVOICE_COLUMNS, PAYMENT, PRODUCT, RAW, RAW_LABELS, STAGED_NAMES, TAX_RATE
+from starmart.schema import INVOICE_COLUMNS, RAW
 from starmart.sources.landing import Landing
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
@@ -29,109 +25,9 @@ LAYOUTS = "file_layouts"
 # The votes that a column needs to leave the place its header gives it: a fixed part and a part for every record.
 _VOTES_TO_MOVE = 0.6
 _VOTES_TO_MOVE_PER_RECORD = 0.25
-# Amounts may have been rounded to cents.
-_TOLERANCE = 0.011
 _WIDTH = len(INVOICE_COLUMNS)
 
 
-def _vocabulary(star: Star) -> DataFrame:
-    """Each label that the dimensions hold, in lower case, with the columns that it occurs in."""
-    labels = [
-        star.members(dimension).unpivot([], dimension.key, "column", "label")
-        for dimension in (BRANCH, CUSTOMER, PRODUCT, PAYMENT)
-    ]
-    words = reduce(DataFrame.union, labels).where(F.col("label") != "").groupBy(F.lower("label").alias("word"))
-    return words.agg(F.collect_set("column").alias("known_in"))
-
-
-def _number(field: Column) -> Column:
-    return F.when(field.rlike(r"\A[+-]?+[\d.]++(?:[eE]|\z)"), field.try_cast("double"))
-
-
-def _near(a: Column, b: Column | float) -> Column:
-    return F.abs(a - b) <= _TOLERANCE
-
-
-def _is_whole(number: Column) -> Column:
-    return number == F.rint(number)
-
-
-def _is_data(fields: Column) -> Column:
-    """Whether a first line is a record. No header holds a date, a time or a number with a fraction."""
-    return F.exists(
-        fields,
-        lambda field: to_date(field).isNotNull() | to_time(field).isNotNull() | ~_is_whole(_number(field)),
-    ).eqNullSafe(True)
-
-
-def _values(records: DataFrame) -> DataFrame:
-    """One row per non-missing value, with its record's ``cost``: the number whose tax and gross are there as well."""
-    rate = float(TAX_RATE)
-
-    def occurs(value: Column) -> Column:
-        return F.exists("figures", lambda number: _near(number, value))
-
-    costs = F.filter("figures", lambda cost: (cost != 0) & occurs(cost * rate) & occurs(cost * (1 + rate)))
-    largest_cost = F.array_max(F.transform(costs, lambda cost: F.struct(F.abs(cost), cost.alias("cost"))))["cost"]
-
-    def is_count(number: Column) -> Column:
-        return _is_whole(number) & F.exists("figures", lambda price: _near(price * number, F.col("cost")))
-
-    values = (
-        records.withColumn("numbers", F.transform("fields", _number))
-        .withColumn("figures", F.array_distinct(F.array_compact("numbers")))
-        .withColumn("cost", largest_cost)
-        .withColumn("counts", F.filter("figures", is_count))
-        .select("file_path", "line_no", "numbers", "cost", "counts", F.posexplode("fields").alias("position", "text"))
-        .where(F.isnotnull("text"))
-        .withColumn("number", F.get("numbers", "position"))
-    )
-    return values.withColumn("word", F.when(F.isnull("number"), F.lower(strip(F.col("text"))))).drop("numbers")
-
-
-def _votes(values: DataFrame) -> DataFrame:
-    """For each file and position, the votes for each column: 1 from a value that fits, -1 from one that can't."""
-    text, number, cost = F.col("text"), F.col("number"), F.col("cost")
-    rate = float(TAX_RATE)
-    kind = (
-        F.when(number.isNotNull(), "number")
-        .when(F.isnotnull("known_in"), "label")
-        .when(to_date(text).isNotNull(), "date")
-        .when(to_time(text).isNotNull(), "time")
-        .when(text.rlike(r"\d{3}") & (F.length(text) <= 20), "code")
-        .otherwise("text")
-    )
-
-    def is_a(*kinds: str) -> Column:
-        return F.col("kind").isin(*kinds)
-
-    def adds_up(condition: Column) -> Column:
-        return number.isNotNull() & (cost.isNull() | condition)
-
-    numeric = number.isNotNull()
-    fits_and_may_fit = {
-        "invoice_id": (is_a("code"), is_a("text") | _is_whole(number)),
-        **{
-            label: (F.array_contains("known_in", STAGED_NAMES.get(label, label)), is_a("text", "code"))
-            for label in RAW_LABELS
-        },
-        "unit_price": (adds_up(F.array_contains("counts", F.rint(F.try_divide(cost, number) * 100) / 100)), numeric),
-        "quantity": (_is_whole(number) & adds_up(F.array_contains("counts", number)), _is_whole(number)),
-        "tax_5_percent": (adds_up(_near(number, cost * rate)), numeric),
-        "sales_amount": (adds_up(_near(number, cost * (1 + rate))), numeric),
-        "sale_date": (is_a("date"), F.lit(False)),
-        "sale_time": (is_a("time"), F.lit(False)),
-        "cogs": (adds_up(_near(number, cost)), numeric),
-        "gross_margin_percentage": (_near(number, 100 * rate / (1 + rate)), numeric),
-        "gross_income": (adds_up(_near(number, cost * rate)), numeric),
-        "rating": (number.between(1, 10) & _near(number * 10, F.rint(number * 10)), numeric),
-    }
-    rules = map(fits_and_may_fit.get, INVOICE_COLUMNS)
-    votes = [F.sum(F.when(fits, 1).when(may_fit, 0).otherwise(-1)) for fits, may_fit in rules]
-    by_position = values.withColumn("kind", kind).groupBy("file_path", "position")
-    return by_position.agg(F.array(*votes).alias("votes"), F.count("*").alias("voters"))
-
-
 def infer_layouts(lines: DataFrame, star: Star) -> DataFrame:
     """The layout of each file, from its numbered lines and the labels that the warehouse knows.
 
@@ -140,22 +36,22 @@ def infer_layouts(lines: DataFrame, star: Star) -> DataFrame:
     """
     lines = lines.withColumn("fields", line_fields())
     is_first = F.col("line_no") == 0
-    names = F.when(~_is_data(F.col("fields")), header_names(F.col("line")))
+    names = F.when(~is_data(F.col("fields")), header_names(F.col("line")))
     files = lines.where(is_first).select("file_path", names.alias("names"))
     files = files.withColumn("usual", usual_header(files.where(F.size("names") == _WIDTH)))
 
-    values = _values(lines.where(F.when(is_first, _is_data(F.col("fields"))).otherwise(True)))
-    known = lookup(values, (_vocabulary(star), ["word"]), spread_by=F.struct("file_path", "line_no"), how="left")
+    records = lines.where(F.when(is_first, is_data(F.col("fields"))).otherwise(True))
     ballot = F.flatten(F.collect_list(F.array_prepend("votes", F.col("position"))))
-    ballots = _votes(known).groupBy("file_path").agg(ballot.alias("ballot"), F.max("voters").alias("records"))
+    by_file = count_votes(records, star).groupBy("file_path")
+    ballots = by_file.agg(ballot.alias("ballot"), F.max("voters").alias("records"))
 
     named_at = F.transform("usual", lambda name: F.array_position("names", name) - 1)
     choose = F.pandas_udf(_choose_positions, "array<int>")
     moved = F.filter(F.lit(list(INVOICE_COLUMNS)), lambda _, place: F.col("positions")[place] != place)
     header = F.when(F.isnull("names"), "absent").when(F.col("names") == F.col("usual"), "usual").otherwise("changed")
     return (
-        files.join(ballots, "file_path")
-        .withColumn("positions", choose(named_at, "ballot", "records"))
+        files.join(ballots, "file_path", "left")
+        .withColumn("positions", choose(named_at, F.coalesce("ballot", F.array()), F.zeroifnull("records")))
         .select(
             "file_path",
             header.alias("header"),
@@ -182,8 +78,10 @@ def _positions(named_at: np.ndarray | None, ballot: np.ndarray, records: int) ->
     rows = rows[np.isin(rows[:, 0], fields)]
     votes = np.zeros((_WIDTH, len(fields)))
     votes[:, np.searchsorted(fields, rows[:, 0])] = rows[:, 1:].T
+    # A column is expected where the header names it, or else in its usual place unless that names another.
     expected = np.searchsorted(fields, np.where(named_at >= 0, named_at, columns))
-    votes[columns, expected] += _VOTES_TO_MOVE + _VOTES_TO_MOVE_PER_RECORD * records
+    has_place = (named_at >= 0) | ~np.isin(columns, named_at)
+    votes[columns[has_place], expected[has_place]] += _VOTES_TO_MOVE + _VOTES_TO_MOVE_PER_RECORD * records
     # Tax and income usually hold the same amounts. Columns that the votes can't tell apart keep their usual order.
     votes += 1e-5 * np.outer(columns, np.arange(len(fields)))
     return fields[best_assignment(votes)].astype(np.int32)

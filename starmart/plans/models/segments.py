@@ -68,7 +68,7 @@ def _assign(profiles: DataFrame, segments: int, scratch: Scratch) -> DataFrame:
 
 
 def segment_branches(star: Star, store: Store, segments: int = 5, min_invoices: int = 20) -> None:
-    """Replace ``branch_segments`` and ``segment_centres``. Branches with too few invoices to judge are left out."""
+    """Replace ``branch_segments`` and ``segment_centres``. Branches with few invoices are left out."""
     with store.change() as change, Scratch(store.spark, "segments") as scratch:
         profiles, products = _profiles(star, min_invoices, scratch)
         assigned = _assign(profiles, segments, scratch)

@@ -94,6 +94,6 @@ def compact_raw(store: Store) -> DataFrame:
         last_ids(change)
         kept = keep_first(raw, INVOICE_COLUMNS, "raw_id", copies=F.count("*"), last_raw_id=F.max("raw_id"))
         written = change.replace(RAW, kept)
-        change.link(RAW, change.entry(RAW), columns=raw.columns)
+        change.keep_columns(RAW, raw.columns)
     log.info("%s: compacted from %d to %d rows", RAW, rows_before, written.row_count)
     return written.rows

@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.aggregates import sums
 from starmart.operators.dedup import keep_first
 from starmart.plans.warehouse.facts import unstored
 from starmart.plans.warehouse.staging import Incoming
@@ -24,8 +25,7 @@ def _month() -> Column:
 
 
 def _add_up(days: DataFrame) -> DataFrame:
-    figures = ("invoices", "added_invoices", "total_sales")
-    return days.groupBy("full_date").agg(*[F.sum(name).alias(name) for name in figures])
+    return days.groupBy("full_date").agg(*sums("invoices", "added_invoices", "total_sales"))
 
 
 def build_summary(store: Store) -> None:
@@ -39,7 +39,8 @@ def build_summary(store: Store) -> None:
             F.sum("total").alias("total_sales"),
         )
         change.replace(SUMMARY, _add_up(by_id.join(dates, "date_id")), split_by=_month())
-        change.link(COUNTED, change.entry(FACT), columns=["invoice_id"])
+        change.copy(change, FACT, name=COUNTED)
+        change.keep_columns(COUNTED, ["invoice_id"])
 
 
 def fold_into_summary(store: Store, incoming: Incoming) -> int:

@@ -24,7 +24,7 @@ def _current_index(change: Change, table: str, key: str, buckets: int) -> DataFr
     The index only ever holds stored keys, and may hold one twice, so a stop at any point does it no harm.
     """
     spark = change.store.spark
-    paths = change.entry(table)["paths"]
+    paths = change.paths(table)
     index = change.marks(table).get("key_index")
     if not _is_usable(index, change.store, buckets, paths):
         index = {"name": f"{table}_keys_{uuid4().hex}", "home": change.store.location, "buckets": buckets, "covers": []}

@@ -158,17 +158,20 @@ class Snapshot:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.entry(table)["schema"])
 
+    def paths(self, table: str) -> list[str]:
+        """The Parquet folders and files that make up the table."""
+        return self.entry(table)["paths"]
+
     def marks(self, table: str) -> dict:
         """Progress recorded together with the table's rows, such as the last id or stream batch written."""
         return self.entry(table)["marks"] if self.has(table) else {}
 
     def read(self, table: str) -> DataFrame:
-        entry = self.entry(table)
-        return self.scan(StructType.fromJson(entry["schema"]), entry["paths"])
+        return self.scan(self.schema(table), self.paths(table))
 
     def split(self, table: str, earlier: "Snapshot") -> tuple[DataFrame, DataFrame]:
         """A table that has only been appended to, as the rows it had in ``earlier`` and the rows it has gained."""
-        paths, known = self.entry(table)["paths"], set(earlier.entry(table)["paths"])
+        paths, known = self.paths(table), set(earlier.paths(table))
         old, new = [path for path in paths if path in known], [path for path in paths if path not in known]
         return self.scan(self.schema(table), old), self.scan(self.schema(table), new)
 
@@ -177,7 +180,7 @@ class Snapshot:
 
     def is_empty(self, table: str) -> bool:
         """Whether the table has no files, which is known without reading anything."""
-        return not self.entry(table)["paths"]
+        return not self.paths(table)
 
     def scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
         spark = self.store.spark
@@ -213,11 +216,15 @@ class Change(Snapshot):
     def mark(self, table: str, **marks) -> None:
         self.updates[table] = {**self.entry(table), "marks": {**self.marks(table), **marks}}
 
-    def link(self, table: str, entry: dict, columns: Sequence[str] | None = None) -> None:
-        """Make ``table`` a copy of the table that ``entry`` describes, or of some of its columns, sharing its files."""
-        fields = [field for field in StructType.fromJson(entry["schema"]) if columns is None or field.name in columns]
-        self.used.add(table)
-        self.updates[table] = _entry(StructType(fields), entry["paths"], entry["marks"])
+    def copy(self, source: Snapshot, table: str, name: str | None = None) -> None:
+        """Take over a table of ``source``, under another ``name`` if given. The two share their files."""
+        self.used.add(name or table)
+        self.updates[name or table] = source.entry(table)
+
+    def keep_columns(self, table: str, columns: Sequence[str]) -> None:
+        """Drop all other columns from a table, without rewriting its files."""
+        kept = StructType([self.schema(table)[name] for name in columns])
+        self.updates[table] = _entry(kept, self.paths(table), self.marks(table))
 
     def append(self, table: str, rows: DataFrame, split_by: Column | None = None) -> Written:
         """Add rows to a table, creating it if absent. New columns are added to it and are null in older rows."""
@@ -225,7 +232,7 @@ class Change(Snapshot):
         misfits = {(field.name, field.dataType.simpleString()) for field in self.schema(table)} - set(rows.dtypes)
         if misfits:
             raise ValueError(f"rows for {table} lack the columns {sorted(misfits)}")
-        return self._write(table, rows, self.entry(table)["paths"], split_by)
+        return self._write(table, rows, self.paths(table), split_by)
 
     def replace(self, table: str, rows: DataFrame, split_by: Column | None = None) -> Written:
         """Make ``rows`` the table's rows and schema. Rows that differ in ``split_by`` go to different files."""
@@ -241,7 +248,7 @@ class Change(Snapshot):
         if not touched:
             self.append(table, rows.select(*stored.columns), split_by)
             return
-        untouched = _without_files(self.entry(table)["paths"], set(map(uri_to_path, stored.inputFiles())), touched)
+        untouched = _without_files(self.paths(table), set(map(uri_to_path, stored.inputFiles())), touched)
         survivors = null_safe_join(self.scan(stored.schema, sorted(touched)), rows, keys, "anti")
         self._write(table, survivors.unionByName(rows), untouched, split_by)
 
@@ -274,5 +281,5 @@ def working_copy(spark: SparkSession, location: str | None = None, tables: Itera
         source = Store(spark, location).snapshot()
         with copy.change() as change:
             for table in tables:
-                change.link(table, source.entry(table))
+                change.copy(source, table)
     return copy

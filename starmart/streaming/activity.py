@@ -46,7 +46,7 @@ def _track_slots(
 
     def merge(change: Change, updated: DataFrame) -> None:
         change.append(table, updated)
-        if len(change.entry(table)["paths"]) > _BATCHES_BETWEEN_COMPACTIONS:
+        if len(change.paths(table)) > _BATCHES_BETWEEN_COMPACTIONS:
             change.replace(table, _current(change.read(table), keys))
 
     with store.change() as change:

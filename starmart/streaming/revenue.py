@@ -81,7 +81,7 @@ def track_line_sales(raw: DataFrame, store: Store, interval: str | None = None)
             compared = arrived.join(counted.select("invoice_id", F.struct(values).alias("old")), "invoice_id", "left")
             newer = compared.where(F.isnull("old") | (F.col("raw_id") > F.col("old.raw_id")))
             booked = change.append(LINE_INVOICES, newer).rows
-            change.link(LINE_INVOICES, change.entry(LINE_INVOICES), columns=rows.columns)
+            change.keep_columns(LINE_INVOICES, rows.columns)
         added = booked.select(*values, F.lit(1).alias("sign"))
         withdrawn = booked.where(F.isnotnull("old")).select("old.*", F.lit(-1).alias("sign"))
         _add_to(change, LINE_SALES, ["product_line"], _line_gains(added.union(withdrawn)))

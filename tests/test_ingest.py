@@ -113,6 +113,18 @@ def test_layout_repair_undoes_swapped_and_shuffled_columns(spark, landing, store
     assert found["headless.csv"][0] == "absent"
 
 
+def test_layout_repair_loses_no_record_of_odd_files(spark, landing, store, small_tables):
+    files = {
+        "usual.csv": [HEADER, csv_line(), csv_line() + ",surplus"],
+        "no gender.csv": [HEADER.replace("gender,", ""), csv_line().replace("female,", "")],
+        "no values.csv": [HEADER, ",NA,"],
+    }
+    report = layout.load_repaired(landing(files), Star.at(spark, small_tables), store)
+    loaded = values(store.read(RAW), "file_path", "gender", "rating")
+    assert loaded == [("no gender.csv", None, 7), ("no values.csv", None, None), ("usual.csv", "female", 7)]
+    assert values(report.refused, "file_path", "reason") == [("usual.csv", "too_many_fields")]
+
+
 def test_best_assignment_equals_trying_every_one():
     draw = np.random.default_rng(5)
     for _ in range(200):

@@ -39,7 +39,7 @@ def test_a_snapshot_keeps_its_rows_through_later_writes(spark, store):
         change.replace("numbers", change.read("numbers").select((F.col("id") + 10).alias("shifted")))
     assert values(before.read("numbers"), "id") == [0, 1]
     assert values(store.read("numbers"), "shifted") == [10, 11]
-    assert store.unused_folders() == before.entry("numbers")["paths"]
+    assert store.unused_folders() == before.paths("numbers")
 
 
 def test_a_failed_change_publishes_nothing_and_removes_only_its_own_files(spark, store):

@@ -74,7 +74,7 @@ def test_a_late_row_joins_two_sessions_also_after_compaction(store, send, monkey
     late = [raw_row(3, sale_time="10:30:00"), raw_row(4, sale_time="10:00:00"), raw_row(5, sale_time="11:30:01")]
     send(activity.track_shop_activity, store, *late)
     assert values(activity.trading_sessions(store.snapshot()), "row_count") == [1, 4]
-    assert len(store.snapshot().entry(activity.SHOP_SLOTS)["paths"]) == 1
+    assert len(store.snapshot().paths(activity.SHOP_SLOTS)) == 1
 
 
 def test_a_running_watcher_loads_new_files_and_logs_rejected_ones(spark, store, tmp_path):
