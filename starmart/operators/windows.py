@@ -104,6 +104,7 @@ class OrderedGroups:
             name: _merge(column, F.col(name), F.col(f"_carried_{name}"), local.schema[name].dataType)
             for name, column in columns.items()
         }
+        # One row per piece of a cut group, so at most about twice MAX_PIECES.
         joined = null_safe_join(local, F.broadcast(carried), piece_keys, "left").withColumns(merged)
         return joined.drop("_group", "_piece", *[f"_carried_{name}" for name in columns])
 

@@ -94,12 +94,13 @@ def load_new_files(landing: Landing, store: Store, files_per_load: int = 50_000)
         pending, file_count = scratch.keep_counted(pending)
         if not file_count:
             return loads
-        numbered = OrderedGroups(pending, [], ["file_path"], file_count).scan(pending, number=row_number())
+        by_path = OrderedGroups(pending, [], ["file_path"], file_count)
+        numbered = scratch.keep(by_path.scan(pending, number=row_number()))
         lines = landing.lines()
         for start in range(1, file_count + 1, files_per_load):
             paths = numbered.where(F.col("number").between(start, start + files_per_load - 1)).select("file_path")
             first, last = paths.agg(F.min("file_path"), F.max("file_path")).first()
-            # The range keeps other files from being opened at all.
+            # The range keeps other files from being opened; the broadcast holds at most files_per_load names.
             in_range = lines.where(F.col("file_path").between(first, last))
             with store.change() as change:
                 loads.append(append_whole_files(change, in_range.join(F.broadcast(paths), "file_path", "semi")))

@@ -64,6 +64,7 @@ def daily_moving_sales(star: Star) -> DataFrame:
 def trading_gaps(star: Star, min_days: int = 3) -> DataFrame:
     """Runs of days on which the chain traded but a branch reported nothing: closures or missing deliveries."""
     days = materialize(star.branch_days().select("branch_id", "full_date"))
+    # The calendar has one row per date, so one task can order all of it.
     in_order = Window.orderBy("full_date")
     calendar = (
         days.select("full_date")
