@@ -6,6 +6,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans.drills import stop_before_publishing
 from starmart.plans.ingest import delivery, layout, load, queries, transfer
@@ -63,6 +64,12 @@ def test_a_stopped_load_resumes_with_the_files_that_are_left(landing, store):
     assert values(store.read(load.FILE_LOG), "file_path") == ["a.csv", "b.csv", "c.csv", "d.csv"]
 
 
+def test_a_range_of_paths_keeps_other_files_from_being_read(landing):
+    lines = landing({f"{number}.csv": invoices(number) for number in range(4)}).lines()
+    assert lines.rdd.getNumPartitions() > 1
+    assert lines.where(F.col("file_path").between("8", "9")).rdd.getNumPartitions() == 0
+
+
 def test_each_record_ends_in_raw_or_in_quarantine(landing, store):
     bad = csv_line(sale_date="2/30/2024", rating="good")
     report = load.load_with_quarantine(landing({"a.csv": [*invoices(1), bad + "\r", csv_line(invoice_id=3)]}), store)

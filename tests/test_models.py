@@ -10,11 +10,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.definitions import sql_definition
 from starmart.plans.models import anomalies, forecast, payments, queries, ratings, segments
 from starmart.plans.star import Star
 from starmart.schema import BRANCH, DATE, FACT, PRODUCT, RAW
 from starmart.sources.store import Store, read_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, database_of
 from tests.rows import frame, raw_row, read_rows, values, write_tables
 
 
@@ -134,12 +135,22 @@ def test_the_forecast_follows_the_week_and_gives_up_on_a_closed_branch(spark):
         assert sales == pytest.approx((branch == 1) * (2_000 if day.weekday() == 5 else 1_000), rel=0.03, abs=1)
 
 
-def test_forecasts_and_anomaly_scores_stay_finite_on_awkward_facts(spark, awkward_tables):
-    forecasts = values(queries.branch_sales_forecast(spark, awkward_tables), "forecast_sales")
-    ranked = values(queries.invoice_anomaly_scores(spark, awkward_tables), "review_rank", "anomaly_score")
-    ranks, scores = zip(*ranked)
-    assert forecasts and all(math.isfinite(value) and value >= 0 for value in (*forecasts, *scores))
+def test_every_trained_branch_gets_its_actual_sales_and_a_finite_forecast(spark, awkward_tables):
+    with database_of(awkward_tables) as database:
+        days = database.sql(sql_definition("branch_days")).fetchall()
+    sales = {(branch, day): total for branch, _, day, _, total in days}
+    held_out = [max(day for _, day in sales) - timedelta(days=back) for back in range(28)]
+    trained = {branch for branch, day in sales if day < min(held_out)}
+    result = queries.branch_sales_forecast(spark, awkward_tables).collect()
+    expected = [(branch, day, sales.get((branch, day)) or 0) for branch in trained for day in held_out]
+    assert_same_rows([row[:3] for row in result], expected)
+    assert all(0 <= row.forecast_sales < math.inf for row in result)
+
+
+def test_every_fact_gets_a_finite_anomaly_score_and_a_rank(spark, awkward_tables):
+    ranks, scores = zip(*values(queries.invoice_anomaly_scores(spark, awkward_tables), "review_rank", "anomaly_score"))
     assert list(ranks) == list(range(1, 500)) and list(scores) == sorted(scores, reverse=True)
+    assert all(0 <= score < math.inf for score in scores)
 
 
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, tmp_path):
