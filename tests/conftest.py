@@ -25,8 +25,9 @@ def pytest_addoption(parser):
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return build_session("starmart-tests", TEST_SETTINGS)
+def spark(tmp_path_factory) -> SparkSession:
+    catalog = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    return build_session("starmart-tests", {**TEST_SETTINGS, **catalog})
 
 
 @pytest.fixture
