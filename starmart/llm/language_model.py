@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def _word_scores(texts: DataFrame, scratch: Scratch, head_keys: int) -> DataFram
 
 def _byte_grams(texts: pa.Array, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Every byte and end mark with the ``depth`` bytes before it, in blocks, so a huge text needs no huge array."""
-    data, offsets = flat_bytes(texts)
+    data, offsets = flat_bytes(pc.ascii_lower(texts))
     marks = depth + 1
     stream = np.append(np.insert(data, np.repeat(offsets, marks), END_MARK), np.zeros(8, np.uint8))
     grams = np.ndarray(len(stream) - 8, "<i8", stream, offset=1, strides=1)
