@@ -24,8 +24,6 @@ from starmart.sources.store import Store
 FORECASTS = "sales_forecasts"
 
 _HALF_LIFE_DAYS = 90
-# Ten years are over forty half-lives: older days have no weight left.
-_MEMORY_DAYS = 3_653
 # A calendar effect is shrunk as if this many invoices had shown none, and a branch's bill towards the chain's.
 _PRIOR_SEASON_INVOICES = 200.0
 _PRIOR_BILL_INVOICES = 50.0
@@ -49,7 +47,7 @@ def _calendar(history: DataFrame, origin: date) -> tuple[np.ndarray, np.ndarray]
 
     A Poisson regression on the chain's daily invoices, with a trend so that growth isn't mistaken for a season.
     """
-    days = history.where(F.col("age") < _MEMORY_DAYS).groupBy("age").agg(F.sum("invoices")).collect()
+    days = history.groupBy("age").agg(F.sum("invoices")).collect()
     ages, invoices = np.array(sorted(days), dtype=int).reshape(-1, 2).T
     dates = [origin - timedelta(days=int(age)) for age in ages]
     seasons = np.array([day.weekday() * MONTHS + day.month - 1 for day in dates], dtype=int)

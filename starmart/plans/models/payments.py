@@ -1,10 +1,9 @@
 """Guessing missing payment methods with naive Bayes on the shop, the customer type and the size of the bill."""
 
 import logging
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import strip
@@ -17,9 +16,7 @@ from starmart.sources.store import Store
 IMPUTED = "imputed_payments"
 PREDICTORS = ("branch_name", "customer_type", "bill_size")
 
-# Methods on a smaller share of the rows are taken for typing errors and never guessed.
-_MIN_METHOD_SHARE = 0.001
-# Each predictor value starts with this many rows of the chain's own mix, so rare values say little.
+# A predictor value or a method has only half its say with this many rows, so that a typing error wins nowhere.
 _PRIOR_ROWS = 20.0
 
 log = logging.getLogger(__name__)
@@ -35,27 +32,30 @@ class PaymentAccuracy:
 
 @dataclass(frozen=True)
 class PaymentModel:
-    """The ``shares`` of the methods, commonest first, and each predictor value's log ``lifts`` in that order."""
+    """The ``commonest`` method with its log share, and a table of ``lifts``.
 
-    shares: dict[str, float]
-    lifts: DataFrame | None
+    That has a row for each ``predictor``, ``value`` and ``payment_method`` seen together, with the method's
+    ``log_share`` and the ``lift`` that the value adds to it.
+    """
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``predicted_method`` to rows with clean predictors. Null and unseen values leave the odds as they are."""
-        if not self.shares:
-            return rows.withColumn("predicted_method", F.lit(None).cast("string"))
-        tables = [
-            (self.lifts.where(F.col("predictor") == name).drop("predictor").toDF(name, f"{name}_lifts"), [name])
-            for name in PREDICTORS
-        ]
+    commonest: str | None
+    commonest_log_share: float
+    lifts: DataFrame
 
-        def score(log_share: Column, index: Column) -> Column:
-            return log_share + sum(F.coalesce(F.get(f"{name}_lifts", index), F.lit(0.0)) for name in PREDICTORS)
+    def predict(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """Add ``predicted_method`` to rows with clean predictors. Null and unseen values leave the odds as they are.
 
-        scores = F.transform(F.lit([math.log(share) for share in self.shares.values()]), score)
-        best = F.element_at(F.lit(list(self.shares)), F.array_position("scores", F.array_max("scores")).cast("int"))
-        scored = lookup(rows, *tables, spread_by="raw_id", how="left").withColumn("scores", scores)
-        return scored.select(*rows.columns, best.alias("predicted_method"))
+        Each distinct combination of predictors is scored once. No lift is negative, so of the methods that none of
+        its values has been seen with, only the commonest can win.
+        """
+        cases = rows.withColumn("case", F.struct(*PREDICTORS))
+        values = cases.select("case", *PREDICTORS).distinct().unpivot("case", PREDICTORS, "predictor", "value")
+        lifted = lookup(values, (self.lifts, ["predictor", "value"]), spread_by="case")
+        scores = lifted.groupBy("case", "payment_method").agg((F.max("log_share") + F.sum("lift")).alias("score"))
+        best = F.max_by("payment_method", F.struct(F.round("score", 9), "payment_method")).alias("best")
+        winners = scratch.keep(scores.where(F.col("score") > self.commonest_log_share).groupBy("case").agg(best))
+        guessed = lookup(cases, (winners, ["case"]), spread_by="raw_id", how="left")
+        return guessed.select(*rows.columns, F.coalesce("best", F.lit(self.commonest)).alias("predicted_method"))
 
 
 def with_predictors(raw: DataFrame) -> DataFrame:
@@ -76,19 +76,21 @@ def train(rows: DataFrame, scratch: Scratch) -> PaymentModel:
     cells, seen = scratch.keep_measured(
         _clean(rows.groupBy(method, *PREDICTORS).count()), rows=F.sum(F.when(method.isNotNull(), count))
     )
-    if not seen["rows"]:
-        return PaymentModel({}, None)
     cells = cells.where(method.isNotNull())
-    by_method = cells.groupBy(method).agg((F.sum(count) / seen["rows"]).alias("share"))
-    commonest = by_method.orderBy(F.desc("share"), method).take(round(1 / _MIN_METHOD_SHARE))
-    shares = {name: share for name, share in commonest if share >= _MIN_METHOD_SHARE} or dict(commonest[:1])
-
-    def lift(name: str, share: float) -> Column:
-        with_method = F.sum(F.when(method == name, count).otherwise(0))
-        return F.log((with_method / share + _PRIOR_ROWS) / (F.sum(count) + _PRIOR_ROWS))
+    share = F.col("method_rows") / (seen["rows"] or 1)
+    methods = cells.groupBy(method).agg(F.sum(count).alias("method_rows"))
+    first = F.min(F.struct(-F.col("method_rows"), method, "log_share"))
+    methods, found = scratch.keep_measured(
+        methods.withColumn("log_share", F.log(share)), name=first["payment_method"], log_share=first["log_share"]
+    )
 
-    values = cells.unpivot([method, count], PREDICTORS, "predictor", "value").groupBy("predictor", "value")
-    return PaymentModel(shares, scratch.keep(values.agg(F.array(*map(lift, shares, shares.values())).alias("lifts"))))
+    values = cells.unpivot([method, count], PREDICTORS, "predictor", "value")
+    together = values.groupBy("predictor", "value", method).agg(F.sum(count).alias("count"))
+    trust = F.col("method_rows") / (F.col("method_rows") + _PRIOR_ROWS)
+    lift = F.log1p(trust * count / (share * _PRIOR_ROWS)).alias("lift")
+    described = lookup(together, (methods, ["payment_method"]), spread_by="value")
+    lifts = scratch.keep(described.select("predictor", "value", method, "log_share", lift))
+    return PaymentModel(found["name"], found["log_share"] or 0.0, lifts)
 
 
 def impute_payments(raw: DataFrame, store: Store, held_out_loads: int = 14) -> PaymentAccuracy:
@@ -98,10 +100,10 @@ def impute_payments(raw: DataFrame, store: Store, held_out_loads: int = 14) -> P
     rows, method = with_predictors(raw), F.col("payment_method")
     with store.change() as change, Scratch(store.spark, "payments") as scratch:
         model = train(rows.where(~held_out), scratch)
-        wanted = _clean(rows.where(held_out | method.isNull() | (strip(method) == "")))
-        written = change.replace(IMPUTED, model.predict(wanted).select("raw_id", method, "predicted_method"))
+        wanted = scratch.keep(_clean(rows.where(held_out | method.isNull() | (strip(method) == ""))))
+        written = change.replace(IMPUTED, model.predict(wanted, scratch).select("raw_id", method, "predicted_method"))
 
-    guesses = (F.col("predicted_method"), F.lit(next(iter(model.shares), None)))
+    guesses = (F.col("predicted_method"), F.lit(model.commonest))
     accuracy = PaymentAccuracy(*written.rows.agg(*[F.avg((method == guess).cast("int")) for guess in guesses]).first())
     log.info("held-out accuracy of the payment model: %s", accuracy)
     return accuracy

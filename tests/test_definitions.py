@@ -41,9 +41,9 @@ STEPWISE = [
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, pytestconfig, awkward_tables, name):
-    sample = pytestconfig.getoption("--sample")
-    location = os.path.join(os.environ["TEST_DATA_DIR"], sample) if sample else awkward_tables
+def test_query_matches_its_definition(spark, request, awkward_tables, name):
+    sample = request.config.getoption("--sample")
+    location = os.path.join(request.getfixturevalue("samples"), sample) if sample else awkward_tables
     assert_matches_definition(QUERIES[name](spark, location), name, location)
 
 

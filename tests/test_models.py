@@ -115,6 +115,32 @@ def test_payments_are_guessed_for_null_and_unseen_predictors(spark, store, payme
     assert values(store.read(payments.IMPUTED).where("raw_id = 2"), "predicted_method") == [guess]
 
 
+def test_a_method_that_is_rare_in_the_chain_is_guessed_in_the_shop_that_uses_it(spark, store):
+    template = frame(spark, RAW, [raw_row(0)]).drop("raw_id")
+    in_small_shop = F.col("raw_id") % 2_000 == 0
+    raw = template.withColumn("raw_id", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).withColumns({
+        "load_id": (F.col("raw_id") > 190_000).cast("long"),
+        "branch": F.when(in_small_shop, "kiosk").otherwise("north"),
+        "payment": F.when(in_small_shop, "voucher").when(F.col("raw_id") == 1, "csah").otherwise("cash"),
+    })
+    assert payments.impute_payments(raw, store, held_out_loads=1) == payments.PaymentAccuracy(1.0, 0.9995)
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    origin = date(2024, 6, 30)
+    history = [origin - timedelta(days=age) for age in range(7_306)]
+    invoices = {day: 300 if day.weekday() == 5 and day.year < 2014 else 100 for day in history}
+    rows = [(1, day, count, 10 * count) for day, count in invoices.items()]
+    days = spark.createDataFrame(rows, "branch_id long, full_date date, invoices long, total_sales long")
+    sales = {day.weekday(): amount for _, day, amount in forecast.forecast_sales(days, origin, 7).collect()}
+    assert sales[5] == pytest.approx(2 * sales[4], rel=0.05)
+
+
+def test_with_enough_facts_the_forecast_is_well_ahead_of_forecasting_nothing(spark, store, large_tables):
+    errors = forecast.backtest(Star.at(spark, large_tables), store)
+    assert errors.model < min(errors.last_week, 0.9 * errors.zero)
+
+
 def test_the_forecast_beats_both_baselines_without_seeing_held_out_totals(spark, store, medium_tables):
     errors = forecast.backtest(Star.at(spark, medium_tables), store)
     assert errors.model < min(errors.last_week, errors.zero)
