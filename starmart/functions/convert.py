@@ -1,5 +1,7 @@
 """From the text of a till export to typed values. Every conversion gives null for text it doesn't accept."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,14 +11,19 @@ from starmart.schema import AMOUNT
 # What tills and spreadsheets write in place of a missing value.
 MISSING_VALUES = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "<NA>", "#N/A")
 
+# How the chain's own tills write dates and times. These have fast, strict readers; other formats are left to Spark.
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
+TIME_FORMATS = ("H:mm[:ss[.fraction]]", "h:mm:ss AM/PM")
+
 _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
-_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE](?:\+?+\d++|-0*\d{1,4}))?+\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE](?:\+?+\d++|-0*\d{1,4}))?+ *+\z"
 # Zero times any power of ten, or a power so small that working it out would stall the task.
-_VANISHING = r"\A[+-]?(?:(?:0++\.?0*|\.0+)[eE]\+?|(?:\d++\.?\d*|\.\d+)[eE]-0*+\d{4})\d+\z"
+_VANISHING = r"\A *[+-]?(?:(?:0++\.?0*|\.0+)[eE]\+?|(?:\d++\.?\d*|\.\d+)[eE]-0*+\d{4})\d+ *\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _MONTH_FIRST_DATE = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
-_TIME_24_HOURS = r"\A(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?\z"
+_TIME_24_HOURS = r"\A(?:(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?|24:00(?::00(?:\.0+)?)?)\z"
 _TIME_12_HOURS = r"\A(?:0?[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AP]M\z"
+_FULL_TIME = "HH:mm:ss.SSSSSS"
 
 
 def _unquote(field: Column) -> Column:
@@ -47,7 +54,7 @@ def _to_decimal(text: Column, kind: str) -> Column:
 
 
 def to_amount(text: Column) -> Column:
-    """A decimal number with optional sign and exponent, rounded half away from zero to ten places."""
+    """A decimal number with optional sign, exponent and outer spaces, rounded half away from zero to ten places."""
     return _to_decimal(text, AMOUNT.simpleString())
 
 
@@ -56,21 +63,37 @@ def to_quantity(text: Column) -> Column:
     return _to_decimal(text, "decimal(10,0)").try_cast("int")
 
 
-def to_date(text: Column) -> Column:
-    """A date written as ``yyyy-MM-dd`` or ``M/d/yyyy``."""
-    month_first = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
-    return F.when(text.rlike(_ISO_DATE), text).when(text.rlike(_MONTH_FIRST_DATE), month_first).try_cast("date")
+def to_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """The date in the first of ``formats``, which are Spark's patterns, that fits. Months may be named in any case."""
+    iso = F.when(text.rlike(_ISO_DATE), text)
+    month_first = F.when(text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2"))
+    usual = dict(zip(DATE_FORMATS, (iso, month_first)))
+
+    def read(pattern: str) -> Column:
+        if pattern in usual:
+            return usual[pattern].try_cast("date")
+        day = F.try_to_date(text, pattern)
+        return F.when(F.year(day).between(1, 9999), day)
+
+    return F.coalesce(*map(read, formats))
+
 
+def to_time(text: Column, formats: Sequence[str] = TIME_FORMATS) -> Column:
+    """The time in the first of ``formats`` that fits, as ``HH:mm:ss`` followed by any non-zero fraction.
 
-def to_time(text: Column) -> Column:
-    """``H:mm``, ``H:mm:ss[.fraction]`` or ``h:mm:ss AM/PM`` as ``HH:mm:ss``, followed by any non-zero fraction."""
+    The 24-hour clock runs through ``24:00:00``. Formats beyond the usual two are Spark's patterns, in any case.
+    """
     hour = F.substring_index(text, ":", 1)
     rest = F.substr(text, F.instr(text, ":"))
     hour_of_day = hour.try_cast("int") % 12 + F.when(text.endswith("PM"), 12).otherwise(0)
     from_12_hours = F.concat(F.lpad(hour_of_day.cast("string"), 2, "0"), F.substring(rest, 1, 6))
     from_24_hours = F.concat(F.lpad(hour, 2, "0"), F.rpad(rest, 6, ":00"), F.regexp_extract(text, r"\.\d*[1-9]", 0))
-    return (
-        F.when(is_clock_time(text), text)
-        .when(text.rlike(_TIME_12_HOURS), from_12_hours)
-        .when(text.rlike(_TIME_24_HOURS), from_24_hours)
-    )
+    on_24_hours = F.when(is_clock_time(text), text).when(text.rlike(_TIME_24_HOURS), from_24_hours)
+    usual = dict(zip(TIME_FORMATS, (on_24_hours, F.when(text.rlike(_TIME_12_HOURS), from_12_hours))))
+
+    def read(pattern: str) -> Column:
+        if pattern in usual:
+            return usual[pattern]
+        return F.regexp_replace(F.date_format(F.try_to_timestamp(text, F.lit(pattern)), _FULL_TIME), r"\.?0+\z", "")
+
+    return F.coalesce(*map(read, formats))

@@ -5,6 +5,7 @@ Each row keeps its ``file_path`` and ``record_no``, and each file's outcome goes
 """
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.operators.joins import lookup
-from starmart.operators.windows import OrderedGroups, row_number
-from starmart.plans.ingest.records import file_verdicts, is_record, parse_lines
+from starmart.plans.ingest.records import file_verdicts, is_record, parse_lines, with_unread_files
 from starmart.schema import INVOICE_COLUMNS, RAW, SCHEMAS
-from starmart.sources.landing import Landing, is_invoice_file
+from starmart.sources.landing import File, Landing
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Change, Store
 
@@ -61,49 +61,45 @@ def append_to_raw(change: Change, records: DataFrame, refused: DataFrame) -> Raw
     return RawLoad(last_load_id + 1, written.row_count, refused)
 
 
-def append_whole_files(change: Change, lines: DataFrame) -> RawLoad:
-    """Append the files that have no bad record, and log every file as loaded or rejected."""
+def append_whole_files(change: Change, lines: DataFrame, landing: Landing, listed: Sequence[File] = ()) -> RawLoad:
+    """Append the files that have no bad record, and log those of ``lines`` and ``listed`` with their outcome."""
     with Scratch(change.store.spark, "files") as scratch:
-        parsed = parse_lines(lines, scratch)
-        verdicts = change.append(FILE_LOG, in_next_load(file_verdicts(parsed), change)).rows
-        is_sound = F.col("status") == "loaded"
-        sound = verdicts.where(is_sound).select("file_path")
+        parsed = parse_lines(lines, landing.dialect, scratch)
+        outcomes = with_unread_files(file_verdicts(parsed), landing.table(listed))
+        verdicts = change.append(FILE_LOG, in_next_load(outcomes, change)).rows
+        sound = verdicts.where(F.col("status") == "loaded").select("file_path")
         records = lookup(parsed.where(is_record()), (sound, ["file_path"]), spread_by="record_no")
-        return append_to_raw(change, records, refused=verdicts.where(~is_sound))
+        return append_to_raw(change, records, refused=verdicts.where(F.col("status") == "rejected"))
 
 
 def load_files(landing: Landing, store: Store) -> RawLoad:
     """Append every invoice file of the folder to raw, each whole or not at all, whether or not it was loaded before."""
+    listed = landing.listing()
     with store.change() as change:
-        return append_whole_files(change, landing.lines())
+        return append_whole_files(change, landing.lines(), landing, listed)
 
 
-def load_new_files(landing: Landing, store: Store, files_per_load: int = 50_000) -> list[RawLoad]:
+def load_new_files(
+    landing: Landing, store: Store, files_per_load: int = 50_000, only: Callable[[File], bool] | None = None
+) -> list[RawLoad]:
     """Load the files that the file log doesn't know yet, in order of path, committing every ``files_per_load``.
 
-    Rows and log entries are published together, so after a stop the next run carries on where this one ended.
+    Rows and log entries are published together, so after a stop the next run carries on where this one ended. No
+    other file is opened. ``only`` may narrow down the files to consider.
     """
-    pending = landing.files().where(is_invoice_file(F.col("file_path")) & (F.col("size_bytes") > 0)).select("file_path")
+    pending = list(filter(only, landing.listing()))
     with store.change() as change:
-        change.create(RAW, RAW_WITH_ORIGIN)
-        if change.has(FILE_LOG):
-            pending = pending.join(change.read(FILE_LOG), "file_path", "anti")
+        last_ids(change)
+        if pending and change.has(FILE_LOG):
+            unknown = landing.table(pending).join(change.read(FILE_LOG), "file_path", "anti")
+            pending = [File(*row) for row in unknown.toLocalIterator()]
 
+    pending.sort()
     loads = []
-    with Scratch(store.spark, "pending") as scratch:
-        pending, file_count = scratch.keep_counted(pending)
-        if not file_count:
-            return loads
-        by_path = OrderedGroups(pending, [], ["file_path"], file_count)
-        numbered = scratch.keep(by_path.scan(pending, number=row_number()))
-        lines = landing.lines()
-        for start in range(1, file_count + 1, files_per_load):
-            paths = numbered.where(F.col("number").between(start, start + files_per_load - 1)).select("file_path")
-            first, last = paths.agg(F.min("file_path"), F.max("file_path")).first()
-            # The range keeps other files from being opened; the broadcast holds at most files_per_load names.
-            in_range = lines.where(F.col("file_path").between(first, last))
-            with store.change() as change:
-                loads.append(append_whole_files(change, in_range.join(F.broadcast(paths), "file_path", "semi")))
+    for start in range(0, len(pending), files_per_load):
+        files = pending[start : start + files_per_load]
+        with store.change() as change:
+            loads.append(append_whole_files(change, landing.lines(files), landing, files))
     return loads
 
 
@@ -119,12 +115,12 @@ def append_good_records(change: Change, records: DataFrame) -> RawLoad:
 def load_with_quarantine(landing: Landing, store: Store) -> RawLoad:
     """Load record by record: a bad record goes to quarantine with its reason and doesn't hold up its file."""
     with store.change() as change, Scratch(store.spark, "files") as scratch:
-        return append_good_records(change, parse_lines(landing.lines(), scratch).where(is_record()))
+        return append_good_records(change, parse_lines(landing.lines(), landing.dialect, scratch).where(is_record()))
 
 
 def salvage_records(landing: Landing, scratch: Scratch) -> DataFrame:
     """Every record of the folder, with null for each value that doesn't convert and a count of those values."""
-    records = parse_lines(landing.lines(), scratch).where(is_record())
+    records = parse_lines(landing.lines(), landing.dialect, scratch).where(is_record())
     return records.select("file_path", "record_no", *INVOICE_COLUMNS, "coerced_fields")
 
 

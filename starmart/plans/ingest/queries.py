@@ -3,17 +3,25 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from starmart.functions.convert import DATE_FORMATS, TIME_FORMATS
+from starmart.operators.dedup import keep_last
 from starmart.plans.drills import stop_before_publishing
 from starmart.plans.ingest import delivery, layout, load, transfer
 from starmart.plans.star import Star
-from starmart.schema import FILES, INVOICE_COLUMNS, RAW, RAW_COLUMNS
+from starmart.schema import FILES, INVOICE_COLUMNS, PARTNER_FILES, RAW, RAW_COLUMNS
 from starmart.sources.database import Database, embedded_database
-from starmart.sources.landing import is_invoice_file, unpacked
+from starmart.sources.landing import Dialect, unpack, unpacked
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store, read_table, working_copy
 
+# What the partners' tills write besides the chain's own formats.
+PARTNER_DIALECT = Dialect(
+    date_formats=(*DATE_FORMATS, "yyyy/M/d", "d-MMM-yyyy", "MMMM d, yyyy"),
+    time_formats=(*TIME_FORMATS, "h:mm[:ss] a"),
+    multi_line=True,
+)
+
 
 def source_to_raw(spark: SparkSession, location: str) -> DataFrame:
     """Load the delivery into an empty raw table, each file whole or not at all, and return the loaded records."""
@@ -23,10 +31,19 @@ def source_to_raw(spark: SparkSession, location: str) -> DataFrame:
     return store.read(RAW).select("file_path", "record_no", *INVOICE_COLUMNS)
 
 
+def partner_folder_load(spark: SparkSession, location: str) -> DataFrame:
+    """Load the latest upload of each partner file, in the partners' own formats, and return the loaded records."""
+    store = working_copy(spark)
+    latest = keep_last(read_table(spark, location, PARTNER_FILES), ["file_path"], "file_id")
+    with Scratch(spark, "landing") as folder:
+        load.load_files(unpack(latest, folder.location, PARTNER_DIALECT), store)
+    return store.read(RAW).select("file_path", "record_no", *INVOICE_COLUMNS)
+
+
 def source_to_raw_restart(spark: SparkSession, location: str) -> DataFrame:
     """Stop a file load halfway, resume it, run it once more, and return what raw then holds of each file."""
     store = working_copy(spark)
-    file_count = read_table(spark, location, FILES).where(is_invoice_file(F.col("file_path"))).count()
+    file_count = read_table(spark, location, FILES).count()
     half = max((file_count + 1) // 2, 1)
     with unpacked(spark, location) as landing:
         job = partial(load.load_new_files, landing, files_per_load=half)

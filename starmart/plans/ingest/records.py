@@ -9,11 +9,11 @@ from starmart.functions.convert import csv_fields, null_missing, to_amount, to_d
 from starmart.operators.sizing import use_all_cores
 from starmart.operators.windows import OrderedGroups, Running
 from starmart.schema import AMOUNT, INVOICE, INVOICE_COLUMNS, RAW_INVOICE_ID_WIDTH
+from starmart.sources.landing import Dialect, is_invoice_file
 from starmart.sources.scratch import Scratch
 
 _FULL_SPLIT_BYTES = 128 << 20
 _AMOUNTS = [field.name for field in INVOICE if field.dataType == AMOUNT]
-_CONVERSIONS = {"quantity": to_quantity, "sale_date": to_date, "sale_time": to_time}
 
 
 def line_fields() -> Column:
@@ -21,7 +21,7 @@ def line_fields() -> Column:
     return null_missing(csv_fields(F.col("line")))
 
 
-def convert_fields(lines: DataFrame, fields: Column) -> DataFrame:
+def convert_fields(lines: DataFrame, fields: Column, dialect: Dialect = Dialect()) -> DataFrame:
     """Replace ``line`` by the 17 invoice columns, taken from ``fields`` by position, and say what is wrong with it.
 
     A value that doesn't convert becomes null and counts in ``coerced_fields``. ``fault`` is ``too_many_fields``, the
@@ -31,7 +31,9 @@ def convert_fields(lines: DataFrame, fields: Column) -> DataFrame:
     # Converting the amounts in a loop keeps the generated code small enough for the JVM to compile.
     amounts = F.transform(F.array(*map(texts.get, _AMOUNTS)), to_amount)
     values = {name: F.get("_amounts", index) for index, name in enumerate(_AMOUNTS)}
-    values.update({name: convert(texts[name]) for name, convert in _CONVERSIONS.items()})
+    values["quantity"] = to_quantity(texts["quantity"])
+    values["sale_date"] = to_date(texts["sale_date"], dialect.date_formats)
+    values["sale_time"] = to_time(texts["sale_time"], dialect.time_formats)
     failures = [F.when(F.isnotnull(text) & F.isnull(name), name) for name, text in texts.items() if name in values]
     fault = F.coalesce(
         F.when(F.size("_fields") > len(INVOICE_COLUMNS), "too_many_fields"),
@@ -74,9 +76,9 @@ def number_lines(
     return stored.join(scratch.keep(shifts), block).withColumns(numbers).drop("_seen", "block_start")
 
 
-def parse_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
+def parse_lines(lines: DataFrame, dialect: Dialect, scratch: Scratch) -> DataFrame:
     """Convert and number the lines of a landing folder. ``record_no`` 0 is a file's header, whatever it says."""
-    numbered = number_lines(lines, scratch, lambda rows: convert_fields(rows, line_fields()))
+    numbered = number_lines(lines, scratch, lambda rows: convert_fields(rows, line_fields(), dialect))
     return numbered.withColumnRenamed("line_no", "record_no")
 
 
@@ -98,3 +100,11 @@ def file_verdicts(parsed: DataFrame) -> DataFrame:
         F.min(first_bad).alias("first_bad_record"),
         F.min_by("fault", first_bad).alias("first_fault"),
     )
+
+
+def with_unread_files(verdicts: DataFrame, listed: DataFrame) -> DataFrame:
+    """Add the listed files that gave no line: an empty invoice file is ``loaded``, and any other file ``ignored``."""
+    wanted = is_invoice_file(F.col("file_path"))
+    counts = {name: F.when(wanted, F.zeroifnull(name)) for name in ("records", "bad_records")}
+    status = F.coalesce("status", F.when(wanted, "loaded").otherwise("ignored"))
+    return verdicts.join(listed.select("file_path"), "file_path", "full").withColumns({"status": status, **counts})

@@ -18,8 +18,8 @@ WITH files AS (
 ), shaped AS (
     SELECT *,
            list_transform(f, lambda x: CASE
-               WHEN regexp_full_match(x, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-                   THEN TRY_CAST(x AS DECIMAL(28, 10)) END) AS n
+               WHEN regexp_full_match(x, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+                   THEN TRY_CAST(trim(x) AS DECIMAL(28, 10)) END) AS n
     FROM split
 ), typed AS (
     SELECT file_path, record_no, line, f,
@@ -32,6 +32,7 @@ WITH files AS (
                 THEN strftime(try_strptime(f[12], '%I:%M:%S %p'), '%H:%M:%S')
                 WHEN regexp_full_match(f[12], '([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?')
                 THEN TRY_CAST(split_part(f[12], '.', 1) AS TIME)::VARCHAR || regexp_extract(f[12], '\.\d*[1-9]')
+                WHEN regexp_full_match(f[12], '24:00(:00(\.0+)?)?') THEN '24:00:00'
            END AS sale_time,
            f[13] AS payment, n[14] AS cogs, n[15] AS gross_margin_percentage, n[16] AS gross_income, n[17] AS rating
     FROM shaped

@@ -106,6 +106,7 @@ DIMENSION_IDS = tuple(dimension.id for dimension in DIMENSIONS)
 NATURAL_KEYS = tuple(name for dimension in DIMENSIONS for name in dimension.key)
 
 FILES = "csv_files"
+PARTNER_FILES = "partner_files"
 RAW = "raw_sales_data"
 STAGED_SALES = "stg_sales"
 FACT = "sales_fact"
@@ -129,7 +130,7 @@ STAGING_TABLES = {
 _COLUMN_TYPES = {
     **{field.name: field.dataType for field in INVOICE},
     **{staged: INVOICE[raw].dataType for raw, staged in STAGED_NAMES.items()},
-    **dict.fromkeys(("raw_id", "load_id", *DIMENSION_IDS), _LONG),
+    **dict.fromkeys(("raw_id", "load_id", "file_id", *DIMENSION_IDS), _LONG),
     **dict.fromkeys(("day_num", "month_num", "year_num", "hour_num", "minute_num"), _INT),
     **dict.fromkeys(("weekday", "am_pm", "time_bucket", "file_path", "file_text"), _TEXT),
     **dict.fromkeys(("arrived_at", "loaded_at"), _MOMENT),
@@ -142,6 +143,7 @@ def _table(*columns: str) -> T.StructType:
 
 SCHEMAS = {
     FILES: _table("file_path", "arrived_at", "file_text"),
+    PARTNER_FILES: _table("file_id", "file_path", "file_text"),
     RAW: _table(*RAW_COLUMNS),
     **{name: _table("raw_id", "invoice_id", *columns) for name, columns in STAGING_TABLES.items()},
     **{dimension.table: dimension.schema for dimension in DIMENSIONS},

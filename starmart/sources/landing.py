@@ -1,7 +1,10 @@
 """The landing folder: where tills deliver their invoice files."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -10,6 +13,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.convert import DATE_FORMATS, TIME_FORMATS
 from starmart.operators.sizing import use_all_cores
 from starmart.schema import FILES
 from starmart.sources.filesystem import Folder
@@ -18,6 +22,33 @@ from starmart.sources.store import read_table
 
 # Recursive lookup keeps Spark from taking a subfolder named like ``day=1`` for a partition of the data.
 _LINE_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "lineSep": "\n"}
+# Names that Spark's readers skip as hidden, can't open, or would take for a pattern.
+_ODD_NAME = r"^[._]|[:\\*?\[\]{}]"
+_FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
+_BYTES_PER_TASK = 64 << 20
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a folder's files spell dates and times (see ``functions.convert``), and whether quotes may span lines."""
+
+    date_formats: Sequence[str] = DATE_FORMATS
+    time_formats: Sequence[str] = TIME_FORMATS
+    multi_line: bool = False
+
+
+class File(NamedTuple):
+    file_path: str
+    size_bytes: int
+    arrival_micros: int
+
+    @property
+    def has_odd_name(self) -> bool:
+        return re.search(_ODD_NAME, self.file_path) is not None
+
+    @property
+    def holds_invoices(self) -> bool:
+        return "/" not in self.file_path and self.file_path.endswith(".csv")
 
 
 def is_invoice_file(path: Column) -> Column:
@@ -26,80 +57,123 @@ def is_invoice_file(path: Column) -> Column:
 
 
 class Landing:
-    """A landing folder. With ``escaped``, names in it are percent-encoded, as ``unpack`` writes them.
+    """A landing folder. A file must appear in it complete, so tills should upload under another ending and rename.
 
-    Spark never lists a name that starts with ``_`` or ``.``, so tills can use such names while they upload.
+    Spark reads the files in blocks. Those with a name that it can't handle, and all files whose records may span
+    lines, are read whole by one task each.
     """
 
-    def __init__(self, spark: SparkSession, location: str, escaped: bool = False):
+    def __init__(self, spark: SparkSession, location: str, dialect: Dialect = Dialect()):
         self.spark = spark
         self.location = Folder(spark, location).location
-        self.escaped = escaped
-        self._depth = self.location.count("/") + 1
-
-    def files(self) -> DataFrame:
-        """Every file's ``file_path``, ``arrived_at``, ``size_bytes`` and ``file_text``, which is read only if used."""
-        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.location)
-        below = F.split("_metadata.file_path", "/", self._depth + 1)[self._depth]
-        return listed.select(
-            self._decode(below).alias("file_path"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("arrived_at"),
-            F.col("length").alias("size_bytes"),
+        self.dialect = dialect
+
+    def listing(self) -> list[File]:
+        """Every file in or below the folder, whatever its name, as the file system lists it now."""
+        system, root = fs.FileSystem.from_uri(_arrow_uri(self.location))
+        found = system.get_file_info(fs.FileSelector(root, recursive=True))
+        return [File(one.path[len(root) + 1 :], one.size, one.mtime_ns // 1_000) for one in found if one.is_file]
+
+    def table(self, files: Sequence[File]) -> DataFrame:
+        """Files of the listing as a DataFrame with the same fields."""
+        schema = pa.schema(zip(File._fields, (pa.string(), pa.int64(), pa.int64())))
+        return self.spark.createDataFrame(pa.Table.from_pylist([file._asdict() for file in files], schema))
+
+    def files(self, only: Sequence[File] | None = None) -> DataFrame:
+        """The ``file_path``, ``arrived_at``, ``size_bytes`` and ``file_text`` of all files, or ``only`` of some."""
+        files, uri = self.listing() if only is None else only, _arrow_uri(self.location)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(uri)
+            for batch in batches:
+                for row, path in enumerate(batch["file_path"].to_pylist()):
+                    with system.open_input_stream(f"{root}/{path}", compression=None) as content:
+                        yield batch[row : row + 1].append_column("content", pa.array([content.read()], pa.binary()))
+
+        listed = self.table(files)
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(f.size_bytes for f in files) // _BYTES_PER_TASK)
+        dealt = listed.repartition(min(tasks, len(files) or 1), "file_path")
+        return dealt.mapInArrow(read, f"{listed.schema.toDDL()}, content binary").select(
+            "file_path",
+            F.timestamp_micros("arrival_micros").cast("timestamp_ntz").alias("arrived_at"),
+            "size_bytes",
             F.col("content").cast("string").alias("file_text"),
         )
 
-    def lines(self) -> DataFrame:
-        """The non-empty lines of all invoice files, in file order: ``file_path``, ``block_start`` and ``line``.
+    def lines(self, only: Iterable[File] | None = None) -> DataFrame:
+        """The non-empty records of all invoice files, in file order: ``file_path``, ``block_start`` and ``line``.
 
-        A large file is read by many tasks; ``block_start`` is the offset of the part that a line came from.
+        ``block_start`` is the offset of the block that a line came from. With ``only``, no other file is opened.
         """
-        return self._to_lines(self.spark.read.options(**_LINE_OPTIONS).text(self.location))
+        files = [file for file in (self.listing() if only is None else only) if file.holds_invoices]
+        plain = [] if self.dialect.multi_line else [file for file in files if not file.has_odd_name]
+        if not plain:
+            return self._split_whole(files)
+        paths = self.location if only is None else [f"{self.location}/{file.file_path}" for file in plain]
+        lines = self._to_lines(self.spark.read.options(**_LINE_OPTIONS).text(paths))
+        odd = [file for file in files if file.has_odd_name]
+        return lines.union(self._split_whole(odd)) if odd else lines
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
-        """Like ``lines``, for each file once as it arrives. A file is never divided between batches."""
-        reader = self.spark.readStream.options(**_LINE_OPTIONS, maxFileAge="36500d")
+        """Like ``lines``, for each file without an odd name once as it arrives. No file is divided between batches."""
+        reader = self.spark.readStream.options(**_LINE_OPTIONS, maxFileAge="36500d", wholetext=self.dialect.multi_line)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._to_lines(reader.text(self.location))
+        lines = self._to_lines(reader.text(self.location))
+        return self._split(lines.withColumnRenamed("line", "file_text")) if self.dialect.multi_line else lines
 
     def _to_lines(self, text: DataFrame) -> DataFrame:
-        uri, value = F.col("_metadata.file_path"), F.col("value")
-        at_top = F.substring_index(uri, "/", self._depth + 1) == uri
-        return text.where(at_top & ~value.isin("", "\r")).select(
-            self._decode(F.col("_metadata.file_name")).alias("file_path"),
+        uri, encoded, value = F.col("_metadata.file_path"), F.col("_metadata.file_name"), F.col("value")
+        at_top = F.substring_index(uri, "/", self.location.count("/") + 2) == uri
+        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+        return text.where(at_top & ~name.rlike(_ODD_NAME) & ~value.isin("", "\r")).select(
+            name.alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+            _without_return(value).alias("line"),
         )
 
-    def _decode(self, uri_part: Column) -> Column:
-        name = F.url_decode(F.replace(uri_part, F.lit("+"), F.lit("%2B")))
-        return F.when(uri_part.contains("%"), F.url_decode(name) if self.escaped else name).otherwise(uri_part)
+    def _split_whole(self, files: Sequence[File]) -> DataFrame:
+        return self._split(self.files(files))
+
+    def _split(self, files: DataFrame) -> DataFrame:
+        record = f"{_FIELD}(?:,{_FIELD})*+" if self.dialect.multi_line else r"[^\n]++"
+        records = F.regexp_extract_all(F.regexp_replace("file_text", r"\A\x{FEFF}", ""), F.lit(record), 0)
+        found = files.select("file_path", F.lit(0).cast("long").alias("block_start"), F.explode(records).alias("line"))
+        return found.where(~F.col("line").isin("", "\r")).withColumn("line", _without_return(F.col("line")))
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _arrow_uri(location: str) -> str:
+    return quote(location.replace("s3a://", "s3://", 1), safe=":/@")
 
 
-def unpack(files: DataFrame, location: str) -> Landing:
+def unpack(files: DataFrame, location: str, dialect: Dialect = Dialect()) -> Landing:
     """Write a table of ``file_path`` and ``file_text`` out as a landing folder, from the executors."""
     spark = files.sparkSession
     folder = Folder(spark, location)
     folder.create()
-    uri = quote(folder.location.replace("s3a://", "s3://", 1), safe=":/@")
+    uri = _arrow_uri(folder.location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
         # A retried or duplicated task must never expose a half-written file.
         draft = f"{root}/.{uuid4().hex}"
         for batch in batches:
-            for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-                subfolder, name = _stored_name(path)
-                if subfolder:
-                    system.create_dir(f"{root}/{subfolder}")
+            for path, text in zip(map(_inside_folder, batch["file_path"].to_pylist()), batch["file_text"]):
+                if "/" in path:
+                    system.create_dir(f"{root}/{path.rpartition('/')[0]}")
                 with system.open_output_stream(draft, compression=None) as output:
                     output.write(text.as_buffer())
-                system.move(draft, f"{root}/{subfolder}{name}")
+                system.move(draft, f"{root}/{path}")
         yield from ()
 
     contents = use_all_cores(files.select("file_path", "file_text"), "file_path")
     contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
-    return Landing(spark, folder.location, escaped=True)
+    return Landing(spark, folder.location, dialect)
 
 
 @contextmanager
@@ -109,9 +183,6 @@ def unpacked(spark: SparkSession, location: str) -> Iterator[Landing]:
         yield unpack(read_table(spark, location, FILES), folder.location)
 
 
-def _stored_name(path: str) -> tuple[str, str]:
-    """A subfolder and file name that every file system accepts, Spark lists, and that can't leave the folder."""
-    parts = path.split("/")
-    escaped = [quote(part, safe=" ") for part in (parts if all(parts) else [path or "/"])]
-    *subfolders, name = [f"%{ord(part[0]):X}{part[1:]}" if part[0] in "._" else part for part in escaped]
-    return "".join(f"{subfolder}/" for subfolder in subfolders), name
+def _inside_folder(path: str) -> str:
+    """The path as it is, unless it has a step that no file can be named by or that would leave the folder."""
+    return "/".join(f"%{step}" if step in ("", ".", "..") else step for step in path.split("/"))

@@ -3,23 +3,32 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.ingest.load import RAW_WITH_ORIGIN, append_whole_files
+from starmart.plans.ingest.load import append_whole_files, load_new_files
 from starmart.plans.warehouse.facts import load_warehouse
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import FACT, RAW, WAREHOUSE_TABLES
 from starmart.sources.landing import Landing
 from starmart.sources.scratch import Scratch
-from starmart.sources.store import Store
+from starmart.sources.store import Change, Store
 from starmart.streaming.sink import for_each_batch, merge_into
 
 
 def watch_landing(
     landing: Landing, store: Store, interval: str | None = None, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append each file that appears in the landing folder to raw once. Rejected files go to the file log."""
-    with store.change() as change:
-        change.create(RAW, RAW_WITH_ORIGIN)
-    return merge_into(landing.stream_lines(files_per_batch), store, RAW, append_whole_files, interval)
+    """Append each file that appears in the landing folder to raw once. Rejected files go to the file log.
+
+    Spark's file stream can't take files with odd names. Those are picked up at the start and after every batch.
+    """
+
+    def load_odd_files() -> None:
+        load_new_files(landing, store, only=lambda file: file.holds_invoices and file.has_odd_name)
+
+    def merge(change: Change, lines: DataFrame) -> None:
+        append_whole_files(change, lines, landing)
+
+    load_odd_files()
+    return merge_into(landing.stream_lines(files_per_batch), store, RAW, merge, interval, afterwards=load_odd_files)
 
 
 def keep_warehouse_current(

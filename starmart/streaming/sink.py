@@ -27,9 +27,14 @@ def for_each_batch(
 
 
 def merge_into(
-    rows: DataFrame, store: Store, table: str, merge: Callable[[Change, DataFrame], object], interval: str | None
+    rows: DataFrame,
+    store: Store,
+    table: str,
+    merge: Callable[[Change, DataFrame], object],
+    interval: str | None,
+    afterwards: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Start a query that applies ``merge`` to each batch exactly once.
+    """Start a query that applies ``merge`` to each batch exactly once, and calls ``afterwards`` when that is published.
 
     The batch number is published on ``table`` together with all that ``merge`` wrote, so when Spark repeats a batch
     after a stop, it is recognised and skipped.
@@ -43,5 +48,6 @@ def merge_into(
                 return
             merge(change, batch)
             change.mark(table, stream_batch=number)
+        afterwards()
 
     return for_each_batch(rows, store, table, handle, interval)

@@ -93,6 +93,7 @@ def _files() -> list[dict]:
         csv_line(invoice_id='"B-2"', branch='" Drenth, Upper "', product_line='"12"" records"', sale_time="9:05"),
         csv_line(invoice_id="B" * 15, gender='"N/A"', rating="#N/A", quantity="-0.5", sale_time="09:05:00.500"),
         csv_line(invoice_id="B-1", sales_amount="0.00000000005", cogs=".5", sale_time="9:05:00.000", city='""'),
+        csv_line(invoice_id="B-4", unit_price=" 10 ", sale_time="24:00"),
         "B-5,south",
         " ",
     ]
@@ -100,8 +101,8 @@ def _files() -> list[dict]:
         csv_line() + ",",
         csv_line(invoice_id="B" * 16, rating="good"),
         csv_line(quantity="2147483648", sale_date="2/30/2024"),
-        csv_line(unit_price="1e18", sale_time="24:00:00"),
-        csv_line(sales_amount=" 21", sale_time="13:00:00 PM"),
+        csv_line(unit_price="1e18", sale_time="24:00:01"),
+        csv_line(sales_amount="2 1", sale_time="13:00:00 PM"),
         csv_line(sale_date="2024-7-1"),
     ]
     whole = "\n".join([HEADER, *good])
@@ -123,6 +124,23 @@ def _files() -> list[dict]:
     return [{"file_path": path, "file_text": texts[path], "arrived_at": at} for path, at in zip(texts, arrivals)]
 
 
+def _uploads() -> list[dict]:
+    records = [
+        csv_line(branch='"Upper\r\n\n""Town"""', sale_date="05-oct-2024", sale_time="1:08 pm"),
+        csv_line(sale_date='"OCTOBER 5, 2024"', sale_time="12:00:01 am", payment='"cash\r"'),
+        csv_line(sale_date="2024/10/05"),
+    ]
+    whole = "\r\n".join(['\ufeff"Invoice\nNo",Branch', "", *records])
+    uploads = [
+        ("again.csv", "\n".join([HEADER, csv_line(invoice_id="replaced")])),
+        *((name, whole) for name in ("again.csv", "_a.csv", ".b.csv", "02:30 [1] 5%+.csv", "old/c.csv", "d.CSV")),
+        ("broken.csv", "\n".join([whole, csv_line(sale_date="31-Sep-2024")])),
+        ("empty.csv", ""),
+    ]
+    return [{"file_id": number, "file_path": path, "file_text": text} for number, (path, text) in enumerate(uploads)]
+
+
 def write_awkward_tables(folder: Path) -> str:
     draw = random.Random(7)
-    return write_tables(folder, csv_files=_files(), raw_sales_data=_raw(draw), sales_fact=_facts(draw), **_dimensions())
+    deliveries = {"csv_files": _files(), "partner_files": _uploads()}
+    return write_tables(folder, raw_sales_data=_raw(draw), sales_fact=_facts(draw), **deliveries, **_dimensions())

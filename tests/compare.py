@@ -8,7 +8,6 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from starmart.definitions import sql_definition
-from starmart.schema import FILES, RAW, WAREHOUSE_TABLES
 
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -16,9 +15,8 @@ _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_
 def database_of(location: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of the folder."""
     database = duckdb.connect()
-    for table in (FILES, RAW, *WAREHOUSE_TABLES):
-        path = Path(location, f"{table}.parquet")
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(location).glob("*.parquet"):
+        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 

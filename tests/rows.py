@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starmart.schema import AMOUNT, FILES, INVOICE_COLUMNS, RAW, SCHEMAS, WAREHOUSE_TABLES
+from starmart.schema import AMOUNT, FILES, INVOICE_COLUMNS, PARTNER_FILES, RAW, SCHEMAS, WAREHOUSE_TABLES
 
 HEADER = ",".join(INVOICE_COLUMNS)
 INVOICE = {
@@ -58,9 +58,9 @@ def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """A folder with the nine input tables; those that aren't given are empty."""
+    """A folder with the ten input tables; those that aren't given are empty."""
     folder.mkdir(exist_ok=True)
-    for table in (FILES, RAW, *WAREHOUSE_TABLES):
+    for table in (FILES, PARTNER_FILES, RAW, *WAREHOUSE_TABLES):
         pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
     return str(folder)
 

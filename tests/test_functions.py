@@ -66,8 +66,8 @@ def test_csv_fields_reads_what_the_csv_module_writes(spark, records):
 def test_to_amount(spark):
     accepted = {"7": 7, "+.5": Decimal("0.5"), "5.": 5, "1.25E1": Decimal("12.5"), "-0.00000000005": Decimal("-1e-10")}
     vanishing = dict.fromkeys(["0e50", "1e-50", "1e-999999999"], 0)
-    refused = dict.fromkeys(["1e18", "1e99999999999", "$7", "7,5", " 7", "٣", "7d", "inf", ".", "", None])
-    check(spark, convert.to_amount, {**accepted, **vanishing, **refused})
+    refused = dict.fromkeys(["1e18", "1e99999999999", "$7", "7,5", "\t7", "7 5", " ", "٣", "7d", "inf", ".", "", None])
+    check(spark, convert.to_amount, {**accepted, "  7 ": 7, **vanishing, **refused})
 
 
 def test_to_quantity_rounds_once_and_half_away_from_zero(spark):
@@ -90,9 +90,18 @@ def test_to_time(spark):
         "12:00:00 AM": "00:00:00",
         "12:00:00 PM": "12:00:00",
         "7:46:58 PM": "19:46:58",
+        **dict.fromkeys(["24:00", "24:00:00", "24:00:00.00"], "24:00:00"),
     }
-    refused = dict.fromkeys(["24:00:00", "25:61:00", "0:10:00 AM", "13:00:00 PM", "9:5", "9:05:10.", "noon", None])
-    check(spark, convert.to_time, {**accepted, **refused})
+    refused = ["24:00:01", "24:00:00.5", "25:61:00", "0:10:00 AM", "13:00:00 PM", "1:08 PM", "9:5", "9:05:10.", None]
+    check(spark, convert.to_time, {**accepted, **dict.fromkeys(refused)})
+
+
+def test_other_formats_of_dates_and_times(spark):
+    dates = dict.fromkeys(["5/10/2024", "05-OCT-2024", "october 5, 2024"], date(2024, 10, 5))
+    no_dates = dict.fromkeys(["2024-10-05", "31-Sep-2024", "5-Oct-24", "5-Oct-0000", "Oct 5, 2024"])
+    check(spark, lambda text: convert.to_date(text, ["d/M/yyyy", "d-MMM-yyyy", "MMMM d, yyyy"]), {**dates, **no_dates})
+    times = {"1:08 pm": "13:08:00", "12:00 Am": "00:00:00", "10.20.30,50": "10:20:30.5", "0:10 AM": None, "9:05": None}
+    check(spark, lambda text: convert.to_time(text, ["h:mm a", "HH.mm.ss,SS"]), times)
 
 
 def test_time_buckets_change_on_the_hour(spark):

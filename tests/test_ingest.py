@@ -2,18 +2,17 @@ import csv
 import io
 import itertools
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.plans.drills import stop_before_publishing
 from starmart.plans.ingest import delivery, layout, load, queries, transfer
 from starmart.plans.star import Star
 from starmart.schema import INVOICE_COLUMNS, RAW, RAW_COLUMNS
 from starmart.sources.database import embedded_database
-from starmart.sources.landing import Landing
+from starmart.sources.landing import Dialect, Landing
 from starmart.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.rows import HEADER, csv_line, raw_row, read_rows, values, write_files, write_tables
@@ -64,10 +63,42 @@ def test_a_stopped_load_resumes_with_the_files_that_are_left(landing, store):
     assert values(store.read(load.FILE_LOG), "file_path") == ["a.csv", "b.csv", "c.csv", "d.csv"]
 
 
-def test_a_range_of_paths_keeps_other_files_from_being_read(landing):
-    lines = landing({f"{number}.csv": invoices(number) for number in range(4)}).lines()
-    assert lines.rdd.getNumPartitions() > 1
-    assert lines.where(F.col("file_path").between("8", "9")).rdd.getNumPartitions() == 0
+def test_files_of_any_name_or_without_lines_are_loaded_and_logged_once(landing, store):
+    odd = ["_a.csv", ".b.csv", "_day=1.csv", "till 2024-10-01T02:30.csv", "c[1]*.csv", "plain 5%.csv"]
+    folder = landing({**dict.fromkeys(odd, invoices(1, 2)), "zero.csv": [], "blank.csv": ["", "\r", ""], "n.txt": ["x"]})
+    outcomes = [(name, "loaded", 2) for name in odd]
+    outcomes += [("zero.csv", "loaded", 0), ("blank.csv", "loaded", 0), ("n.txt", "ignored", None)]
+
+    assert [raw_load.rows_loaded for raw_load in load.load_new_files(folder, store)] == [12]
+    assert load.load_new_files(folder, store) == []
+    for report in (store.read(load.FILE_LOG), delivery.file_report(folder.files())):
+        assert values(report, "file_path", "status", "records") == sorted(outcomes)
+    assert load.load_files(folder, store).rows_loaded == 12
+    in_order = [row[1:] for row in values(store.read(RAW), "raw_id", "file_path", "record_no", "invoice_id")]
+    assert in_order == [(name, number, str(number)) for name in sorted(odd) for number in (1, 2)] * 2
+
+
+def test_old_files_between_new_ones_are_not_opened(landing, store, monkeypatch):
+    load.load_new_files(landing({"b.csv": invoices(1)}), store)
+    opened, parse_lines = [], load.parse_lines
+
+    def noting_files(lines, *rest):
+        opened.extend(path.rpartition("/")[2] for path in lines.inputFiles())
+        return parse_lines(lines, *rest)
+
+    monkeypatch.setattr(load, "parse_lines", noting_files)
+    load.load_new_files(landing({"a.csv": invoices(2), "c.csv": invoices(3)}), store)
+    assert sorted(opened) == ["a.csv", "c.csv"]
+
+
+def test_a_dialect_admits_other_formats_and_line_breaks_in_quotes(spark, landing, store):
+    record = csv_line(branch='"Upper\r\n\n""Town"""', sale_date="5.10.2024", sale_time="1:08 pm")
+    folder = landing({"a.csv": ['\ufeff"Invoice\nNo",Branch\r', "", record + "\r", record]})
+    assert load.load_files(folder, store).rows_loaded == 0
+    load.load_files(Landing(spark, folder.location, Dialect(["d.M.yyyy"], ["h:mm a"], multi_line=True)), store)
+    assert values(store.read(RAW), "record_no", "branch", "sale_date", "sale_time", "rating") == [
+        (number, 'Upper\r\n\n"Town"', date(2024, 10, 5), "13:08:00", 7) for number in (1, 2)
+    ]
 
 
 def test_each_record_ends_in_raw_or_in_quarantine(landing, store):

@@ -78,14 +78,16 @@ def test_a_late_row_joins_two_sessions_also_after_compaction(store, send, monkey
 
 
 def test_a_running_watcher_loads_new_files_and_logs_rejected_ones(spark, store, tmp_path):
-    folder = write_files(tmp_path / "landing", {"a.csv": [HEADER, csv_line()]})
+    folder = write_files(tmp_path / "landing", dict.fromkeys(["a.csv", "_a.csv"], [HEADER, csv_line()]))
     query = loads.watch_landing(Landing(spark, folder), store, interval="1 second")
     try:
         query.processAllAvailable()
-        write_files(tmp_path / "landing", {"_upload": [HEADER, csv_line(quantity="two")]})
+        write_files(tmp_path / "landing", dict.fromkeys(["_upload", "_next"], [HEADER, csv_line(quantity="two")]))
+        Path(folder, "_next").rename(Path(folder, "2:30.csv"))
         Path(folder, "_upload").rename(Path(folder, "b.csv"))
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(store.read(RAW), "file_path") == ["a.csv"]
-    assert values(store.read(FILE_LOG), "file_path", "status") == [("a.csv", "loaded"), ("b.csv", "rejected")]
+    assert values(store.read(RAW), "file_path") == ["_a.csv", "a.csv"]
+    outcomes = [("2:30.csv", "rejected"), ("_a.csv", "loaded"), ("a.csv", "loaded"), ("b.csv", "rejected")]
+    assert values(store.read(FILE_LOG), "file_path", "status") == outcomes
