@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType
 
 from starmart.operators.joins import null_safe_join
+from starmart.operators.ranges import cuts_passed
 from starmart.session import shuffle_width
 
 MIN_PIECE_ROWS = 10_000
@@ -82,8 +83,9 @@ class OrderedGroups:
 
         piece_keys = [*self.keys, "_piece"]
         is_cut = F.expr(f"_group IN ({', '.join(f'{group}L' for group in sorted(set(cut_groups)))})")
+        cuts = F.from_json(F.lit(self._cuts), ArrayType(self._position_type))
         pieces = rows.withColumn("_group", self._group).withColumn(
-            "_piece", F.when(is_cut, self._cuts_passed(len(cut_groups))).otherwise(0)
+            "_piece", F.when(is_cut, cuts_passed(cuts, len(cut_groups), self._position)).otherwise(0)
         )
         summaries = (
             pieces.where(is_cut)
@@ -114,16 +116,6 @@ class OrderedGroups:
             for name, (function, value, over) in columns.items()
         }
 
-    def _cuts_passed(self, cut_count: int) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-        cuts = F.from_json(F.lit(self._cuts), ArrayType(self._position_type))
-        steps = F.lit([1 << power for power in reversed(range(cut_count.bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= self._position, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
 
 def _sample_cuts(positions: DataFrame, piece_rows: int) -> str:
     """Positions about ``piece_rows`` apart within each large group, sorted, as a JSON array."""

@@ -5,8 +5,9 @@ As after a crash, whatever the load had written stays behind unpublished.
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
+from starmart.sources.scratch import Split
 from starmart.sources.store import Change, Store, Written
 
 Job = Callable[[Store], object]
@@ -32,7 +33,7 @@ def stop_before_writing(job: Job, store: Store, tables: Collection[str]) -> bool
     """Run ``job`` until it is about to append to one of ``tables``. Returns whether it was stopped."""
 
     class StoppingChange(Change):
-        def append(self, table: str, rows: DataFrame, split_by: Column | None = None) -> Written:
+        def append(self, table: str, rows: DataFrame, split_by: Split = None) -> Written:
             if table in tables:
                 raise _Stop
             return super().append(table, rows, split_by)

@@ -15,6 +15,7 @@ from starmart.plans.warehouse.staging import has_wide_label, with_staged_names
 from starmart.schema import (
     DIMENSION_IDS,
     DIMENSIONS,
+    FACT,
     LABEL_WIDTHS,
     NATURAL_KEYS,
     PRIMARY_KEYS,
@@ -35,7 +36,11 @@ class BrokenConstraint(RuntimeError):
 
 def key_violations(tables: Snapshot, keys: Mapping[str, str] = PRIMARY_KEYS) -> DataFrame:
     """The null and the repeated values in the key column of each table, with their number of rows."""
-    values = {table: tables.read(table).selectExpr(f"string(`{key}`) AS key_value") for table, key in keys.items()}
+    return _violations({table: tables.read(table).select(key) for table, key in keys.items()})
+
+
+def _violations(keys: Mapping[str, DataFrame]) -> DataFrame:
+    values = {table: column.select(column[0].cast("string").alias("key_value")) for table, column in keys.items()}
     counted = stack(values).groupBy("table_name", "key_value").agg(F.count("*").alias("row_count"))
     violation = F.when(F.isnull("key_value"), "null_key").when(F.col("row_count") > 1, "repeated_key")
     offending = counted.withColumn("violation", violation).where(F.isnotnull("violation"))
@@ -84,11 +89,14 @@ def width_violations(raw: DataFrame) -> DataFrame:
     return suspects.select("raw_id", F.inline(lengths)).where(F.col("text_length") > F.col("max_length"))
 
 
-def verify_load(warehouse: Snapshot, new_facts: DataFrame, old_sizes: Mapping[Dimension, Size]) -> None:
-    """Raise ``BrokenConstraint`` unless the primary keys hold and a load's new members and facts are sound.
+def verify_load(
+    warehouse: Snapshot, new_facts: DataFrame, old_ids: DataFrame, old_sizes: Mapping[Dimension, Size]
+) -> None:
+    """Raise ``BrokenConstraint`` unless a load's new members and facts keep the primary and foreign keys.
 
-    Orphans and repeated natural keys that older loads left are not held against this one. Text beyond its width is
-    only logged, since Parquet stores it unharmed.
+    ``old_ids`` need only hold those stored invoice ids that the new facts might repeat. Orphans and repeated natural
+    keys that older loads left are not held against this one. Text beyond its width is only logged, since Parquet
+    stores it unharmed.
     """
     star = Star(warehouse.read)
     members = star.all_members()
@@ -99,8 +107,10 @@ def verify_load(warehouse: Snapshot, new_facts: DataFrame, old_sizes: Mapping[Di
         widths = {name: WAREHOUSE_WIDTHS[name] for name in rows.columns if name in WAREHOUSE_WIDTHS}
         return rows.where(" OR ".join(f"length({name}) > {width}" for name, width in widths.items()))
 
+    keys = {dimension.table: star.members(dimension).select(dimension.id) for dimension in DIMENSIONS}
+    keys[FACT] = new_facts.select("invoice_id").union(old_ids.select("invoice_id"))
     fatal = {
-        "null or repeated primary keys": key_violations(warehouse),
+        "null or repeated primary keys": _violations(keys),
         "natural keys stored twice": by_key.where((F.col("copies") > 1) & (F.col("id") > last_id)),
         "orphaned ids in new facts": orphans(new_facts, star),
         "new facts with a null id": new_facts.where(reduce(or_, map(F.isnull, DIMENSION_IDS))),

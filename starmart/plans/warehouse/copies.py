@@ -11,6 +11,7 @@ from starmart.operators.windows import OrderedGroups, Over, Running, row_number
 from starmart.plans.ingest.load import last_ids
 from starmart.plans.warehouse.staging import clean_labels, with_staged_names
 from starmart.schema import INVOICE_COLUMNS, MEASURES, RAW, STAGING_TABLES
+from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
 
 HISTORY = "invoice_history"
@@ -50,7 +51,7 @@ def reassemble(raw: DataFrame) -> DataFrame:
     return clean_labels(whole.select("invoice_id", *map(values.get, ordered), source_rows.alias("source_rows")))
 
 
-def version_history(raw: DataFrame) -> DataFrame:
+def version_history(raw: DataFrame, scratch: Scratch) -> DataFrame:
     """One row per version of each invoice, valid from the load that brought it until the load that replaced it."""
     rows = raw.dropna(subset=["invoice_id"]).select("invoice_id", "raw_id", "loaded_at", *VERSIONED)
     invoices = OrderedGroups(rows, ["invoice_id"], ["raw_id"])
@@ -62,7 +63,7 @@ def version_history(raw: DataFrame) -> DataFrame:
         row_count=Running(F.sum, F.lit(1), Over.ALL),
     )
     versions = invoices.scan(
-        compared.where(~values.eqNullSafe(F.col("previous.values"))),
+        scratch.keep(compared.where(~values.eqNullSafe(F.col("previous.values"))).drop("previous")),
         version_no=row_number(),
         successor=Running(F.min, F.struct("position", "loaded_at"), Over.LATER),
     )
@@ -79,8 +80,8 @@ def version_history(raw: DataFrame) -> DataFrame:
 
 def write_history(raw: DataFrame, store: Store) -> int:
     """Replace the ``invoice_history`` table. Returns the number of versions."""
-    with store.change() as change:
-        return change.replace(HISTORY, version_history(raw)).row_count
+    with store.change() as change, Scratch(store.spark, "history") as scratch:
+        return change.replace(HISTORY, version_history(raw, scratch)).row_count
 
 
 def compact_raw(store: Store) -> DataFrame:

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from starmart.operators.dedup import keep_first, keep_last
 from starmart.operators.joins import lookup
 from starmart.plans.warehouse.dimensions import extend_dimensions
-from starmart.plans.warehouse.facts import keyed_rows
+from starmart.plans.warehouse.facts import insert_facts, keyed_rows
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import CUSTOMER, DIMENSION_IDS, FACT, FACT_COLUMNS, MEASURES, NATURAL_KEYS
 from starmart.sources.scratch import Scratch
-from starmart.sources.store import Store
+from starmart.sources.store import FILE, Store
 
 FACT_CHANGES = "fact_changes"
 KEY_REPAIRS = "customer_key_repairs"
@@ -34,8 +34,8 @@ def apply_corrections(store: Store, incoming: Incoming) -> Upsert:
     complete = incoming.complete_rows().select("raw_id", "invoice_id", *NATURAL_KEYS, "unit_price", *MEASURES)
     latest = keep_last(complete, ["invoice_id"], "raw_id")
     with store.change() as change, Scratch(store.spark, "corrections") as scratch:
-        stored = incoming.narrow(change.read(FACT)).select(
-            "invoice_id", *DIMENSION_IDS, F.struct(*MEASURES).alias("stored")
+        stored = incoming.narrow(change.read_with_files(FACT)).select(
+            "invoice_id", FILE, *DIMENSION_IDS, F.struct(*MEASURES).alias("stored")
         )
         differing = latest.join(stored, "invoice_id", "left").where(~F.struct(*MEASURES).eqNullSafe(F.col("stored")))
         kind = F.when(F.isnull("stored"), "inserted").otherwise("updated")
@@ -47,8 +47,8 @@ def apply_corrections(store: Store, incoming: Incoming) -> Upsert:
         )
         inserts = Incoming(changes.where(is_insert).drop(*DIMENSION_IDS), incoming.is_clean)
         spellings = extend_dimensions(store, inserts, scratch)
-        change.upsert(FACT, changes.where(~is_insert).select(*FACT_COLUMNS), ["invoice_id"])
-        change.append(FACT, keyed_rows(inserts, spellings).drop("raw_id"))
+        change.upsert(FACT, changes.where(~is_insert).select(*FACT_COLUMNS, FILE), ["invoice_id"])
+        insert_facts(change, keyed_rows(inserts, spellings))
         change.replace(FACT_CHANGES, changes.select("invoice_id", "change_kind"))
     log.info("%s: %d rows inserted, %d updated", FACT, counts["inserted"], counts["updated"])
     return Upsert(**counts)
@@ -62,14 +62,14 @@ def repair_customer_keys(store: Store, incoming: Incoming) -> int:
     """
     first = keep_first(incoming.rows.select("raw_id", "invoice_id", *CUSTOMER.key), ["invoice_id"], "raw_id")
     with store.change() as change, Scratch(store.spark, "repairs") as scratch:
-        fact = incoming.narrow(change.read(FACT))
+        fact = incoming.narrow(change.read_with_files(FACT))
         known = fact.withColumnRenamed("customer_id", "old_customer_id").join(first, "invoice_id")
         segments = incoming.clean(known.dropna(subset=["customer_type"]))
         members = change.read(CUSTOMER.table).groupBy(*CUSTOMER.key).agg(F.min(CUSTOMER.id).alias(CUSTOMER.id))
         matched = lookup(segments, (members, CUSTOMER.key), spread_by="invoice_id", null_safe=True)
         wrong = matched.where(~F.col("customer_id").eqNullSafe(F.col("old_customer_id")))
-        repaired, row_count = scratch.keep_counted(wrong.select(*FACT_COLUMNS, "old_customer_id"))
-        change.upsert(FACT, repaired.drop("old_customer_id"), ["invoice_id"])
+        repaired, row_count = scratch.keep_counted(wrong.select(*FACT_COLUMNS, FILE, "old_customer_id"))
+        change.upsert(FACT, repaired, ["invoice_id"])
         change.append(KEY_REPAIRS, repaired.select("invoice_id", "old_customer_id", "customer_id"))
     log.info("%s: repaired the customer key of %d rows", FACT, row_count)
     return row_count

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import is_clock_time
+from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup, null_safe_join, stack
+from starmart.operators.sizing import fits_broadcast
 from starmart.operators.windows import OrderedGroups, row_number
 from starmart.plans.star import Size, Star, is_member_of, per_dimension
 from starmart.plans.warehouse.staging import Incoming, has_wide_label, with_attributes
@@ -47,6 +49,7 @@ class Spellings:
     table: DataFrame
     loads: Mapping[Dimension, DimensionLoad]
     too_wide: int
+    scratch: Scratch
 
     def new_members(self, dimension: Dimension) -> DataFrame:
         first_sightings = self.table.where(is_member_of(dimension) & F.col("is_new"))
@@ -54,10 +57,13 @@ class Spellings:
         return with_attributes(members).select(F.col("id").alias(dimension.id), *dimension.values)
 
     def ids(self, dimension: Dimension) -> tuple[DataFrame, Sequence[str]]:
-        """The ids that a fact may use, by key as it was spelt, in the form that ``lookup`` takes."""
+        """The ids that a fact may use, by key as it was spelt, in the form that ``lookup`` takes.
+
+        If all spellings together are too many to broadcast, these are stored on their own and judged by their size.
+        """
         spelt = self.table.where(is_member_of(dimension)).select(*[f"spelling.{name}" for name in dimension.key], "id")
-        usable = spelt.dropna(subset=[*dimension.required_key, "id"])
-        return usable.withColumnRenamed("id", dimension.id), dimension.key
+        usable = spelt.dropna(subset=[*dimension.required_key, "id"]).withColumnRenamed("id", dimension.id)
+        return usable if fits_broadcast(self.table) else self.scratch.keep(usable.hint("rebalance")), dimension.key
 
     def refused(self) -> DataFrame:
         return self.table.where("too_wide").select("table_name", "raw_id", F.to_json("member").alias("natural_key"))
@@ -107,7 +113,8 @@ def assign_ids(
         gains = {dimension.table: F.count_if(is_member_of(dimension) & F.col("is_new")) for dimension in dimensions}
         spellings, added = scratch.keep_measured(numbered, **gains)
     loads = {dimension: DimensionLoad(sizes[dimension], added[dimension.table]) for dimension in dimensions}
-    return Spellings(spellings.withColumn("id", F.when(~F.col("too_wide"), F.col("id"))), loads, counts["too_wide"])
+    usable_id = F.when(~F.col("too_wide"), F.col("id"))
+    return Spellings(spellings.withColumn("id", usable_id), loads, counts["too_wide"], scratch)
 
 
 def _unreported(spellings: Spellings, change: Change) -> DataFrame:
@@ -156,3 +163,23 @@ def rebuild_dimension(store: Store, dimension: Dimension, incoming: Incoming) ->
             change.replace(FACT, moved.withColumn(dimension.id, F.col("successor")).select(*fact.columns))
     log.info("%s: rebuilt with %d members", dimension.table, member_count)
     return member_count
+
+
+def load_custom_dimension(
+    store: Store, source: DataFrame, name: str, columns: Sequence[str], unique: Sequence[str] = (), order: str = "raw_id"
+) -> int:
+    """Replace the table ``name`` by any ``columns`` of ``source``, with a ``member_id`` from 1 in the unique ``order``.
+
+    Of the rows that agree in the ``unique`` columns, nulls included, the first is taken whole. Without such columns
+    every row is a member. An empty source leaves the table as it is. Returns the number of members written.
+    """
+    rows = source.select(*dict.fromkeys([order, *columns, *unique]))
+    with store.change() as change, Scratch(store.spark, name) as scratch:
+        rows, row_count = scratch.keep_counted(keep_first(rows, unique, order)) if unique else (rows, rows.count())
+        numbered = OrderedGroups(rows, [], [order], row_count).scan(rows, member_id=row_number())
+        members = numbered.select("member_id", *columns)
+        change.create(name, members.schema)
+        if row_count:
+            change.replace(name, members)
+    log.info("%s: wrote %d members", name, row_count)
+    return row_count

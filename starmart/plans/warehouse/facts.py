@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from starmart.operators.dedup import keep_first
 from starmart.operators.joins import lookup
+from starmart.operators.ranges import KeyRanges
 from starmart.operators.windows import OrderedGroups, Running
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.warehouse.dimensions import DimensionLoad, Spellings, extend_dimensions
 from starmart.plans.warehouse.staging import Incoming, is_complete, join_slices
 from starmart.schema import DIMENSIONS, FACT, FACT_COLUMNS, SCHEMAS, STAGED_SALES, Dimension
-from starmart.sources.key_index import not_yet_stored
+from starmart.session import side_by_side
+from starmart.sources.key_index import KeyIndex
 from starmart.sources.scratch import Scratch
-from starmart.sources.store import Store
+from starmart.sources.store import Change, Store, Written
+
+# The raw row that each fact was inserted from, by which a load can be undone.
+FACT_ORIGINS = "fact_origins"
+_BEFORE_ALL_ROWS = -(2**63)
 
 log = logging.getLogger(__name__)
 
@@ -43,13 +49,14 @@ def unstored(invoices: DataFrame, stored: DataFrame, incoming: Incoming) -> Data
 
 def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
     """The complete rows as facts, with their ``raw_id``. An incomplete row finds no id for some key and drops out."""
+    tables = side_by_side(spellings.table.sparkSession, spellings.ids, DIMENSIONS)
 
     def with_ids(rows: DataFrame, *dimensions: Dimension) -> DataFrame:
-        found = lookup(rows, *map(spellings.ids, dimensions), spread_by="raw_id", null_safe=True)
+        found = lookup(rows, *map(tables.get, dimensions), spread_by="raw_id", null_safe=True)
         return found.select("raw_id", *[name for name in FACT_COLUMNS if name in found.columns])
 
     if incoming.is_split:
-        # Ids go through the shuffle that rejoins the staging tables, not labels.
+        # The staging tables are rejoined as ids, which are narrower than labels.
         keyed = [with_ids(incoming.slice(dimension.staging_table), dimension) for dimension in DIMENSIONS]
         rows = join_slices([*(ids.drop("invoice_id") for ids in keyed), incoming.slice(STAGED_SALES)], "inner")
     else:
@@ -57,30 +64,60 @@ def keyed_rows(incoming: Incoming, spellings: Spellings) -> DataFrame:
     return rows.where(F.isnotnull("invoice_id")).select("raw_id", *FACT_COLUMNS)
 
 
+def unseen_facts(incoming: Incoming, spellings: Spellings, fact: DataFrame, fact_count: int) -> DataFrame:
+    """The first complete row of each invoice that ``fact`` lacks, as facts with their ``raw_id``, in ranges of ids.
+
+    Stored ids enter the deduplication as rows that came before all others, so one shuffle does the whole job.
+    """
+    ids, stored = incoming.slice(STAGED_SALES).select("invoice_id"), fact.select("invoice_id")
+    rivals = incoming.narrow(stored)
+    if rivals is stored:
+        ranges = KeyRanges(ids.union(stored), incoming.count() + fact_count)
+    else:
+        ranges = KeyRanges(ids, incoming.count())
+    earlier = rivals.withColumn("raw_id", F.lit(_BEFORE_ALL_ROWS))
+    rows = keyed_rows(incoming, spellings).unionByName(earlier, allowMissingColumns=True)
+    return ranges.keep_first(rows, "raw_id").where(F.col("raw_id") != _BEFORE_ALL_ROWS)
+
+
+def insert_facts(change: Change, facts: DataFrame) -> Written:
+    """Append facts that carry their ``raw_id``, and note that as their origin."""
+    columns = change.schema(FACT).names
+    written = change.append(FACT, facts)
+    change.keep_columns(FACT, columns)
+    if written.row_count:
+        change.append(FACT_ORIGINS, written.rows.select("invoice_id", "raw_id"))
+    return written
+
+
 def load_warehouse(
-    store: Store, incoming: Incoming, verify: bool = False, index_buckets: int | None = None
+    store: Store, incoming: Incoming, verify: bool = False, indexed: bool = False, index_buckets: int | None = None
 ) -> WarehouseLoad:
     """Merge ``incoming`` into the warehouse in ``store``, creating it if absent. What is stored never changes.
 
-    Members come from all rows, facts from the first complete row of each invoice. With ``verify``, keys and widths
-    are checked on the written files, and the new facts are published only if the keys hold.
+    Members come from all rows, facts from the first complete row of each invoice. With ``verify``, the keys and widths
+    of the new rows are checked on the written files, and the new facts are published only if the keys hold.
 
-    A fact that is much larger than its loads should be given ``index_buckets``, about one for every 50 million
-    invoices. Its ids are then kept in a bucketed index and never shuffled again.
+    A fact that is much larger than its loads should be ``indexed``. Its ids are then kept in buckets and never
+    shuffled again. ``index_buckets``, about one for every 50 million invoices expected, also turns that on.
     """
     with Scratch(store.spark, "warehouse") as scratch:
         spellings = extend_dimensions(store, incoming, scratch)
         with store.change() as change:
             change.create(FACT, SCHEMAS[FACT])
-            facts_before = change.count(FACT)
-            first = keep_first(keyed_rows(incoming, spellings), ["invoice_id"], "raw_id").drop("raw_id")
-            if index_buckets:
-                written = change.append(FACT, not_yet_stored(first, change, FACT, "invoice_id", index_buckets))
+            fact, facts_before = change.read(FACT), change.count(FACT)
+            if indexed or index_buckets:
+                index = KeyIndex(change, FACT, "invoice_id", index_buckets)
+                first = keep_first(keyed_rows(incoming, spellings), ["invoice_id"], "raw_id")
+                written = insert_facts(change, index.join(first, "anti"))
+                index.add(written.rows)
+                old_ids = index.join(written.rows.select("invoice_id"), "semi")
             else:
-                written = change.append(FACT, unstored(first, change.read(FACT), incoming))
+                written = insert_facts(change, unseen_facts(incoming, spellings, fact, facts_before))
+                old_ids = incoming.narrow(fact.select("invoice_id"))
             if verify:
                 old_sizes = {dimension: load.before for dimension, load in spellings.loads.items()}
-                verify_load(change, written.rows, old_sizes)
+                verify_load(change, written.rows, old_ids, old_sizes)
     report = WarehouseLoad(spellings.loads, facts_before, written.row_count)
     log.info("%s: %d rows before, %d inserted, %d after", FACT, facts_before, report.inserted, report.facts_after)
     return report

@@ -1,15 +1,18 @@
 """The whole run, from the landing folder to the dashboard."""
 
+import logging
 from dataclasses import dataclass
 
 from starmart.plans.ingest.load import RawLoad, load_files, load_new_files
 from starmart.plans.reports.dashboard import refresh_dashboard
 from starmart.plans.warehouse.facts import WarehouseLoad, load_warehouse
-from starmart.plans.warehouse.staging import Incoming, StagingLoad, load_staging
+from starmart.plans.warehouse.staging import Incoming, StagingLoad, load_staging, rows_after
 from starmart.schema import FACT, RAW
 from starmart.sources.landing import Landing
 from starmart.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class NightlyRun:
@@ -17,6 +20,7 @@ class NightlyRun:
     staging: StagingLoad
     warehouse: WarehouseLoad
     report_rows: dict[str, int]
+    unused_folders: list[str]
 
 
 def run_nightly(
@@ -28,17 +32,21 @@ def run_nightly(
 ) -> NightlyRun:
     """Append the files to raw, restage raw, merge it into the warehouse and, if given, refresh ``dashboard``.
 
-    With ``new_only``, files and raw rows that an earlier such run has handled are skipped. The warehouse ends up the
-    same, but the work follows the night's delivery instead of the whole history.
+    With ``new_only``, files and raw rows that earlier runs have handled are skipped. All tables end up the same, but
+    the work follows the night's delivery instead of the whole history.
 
+    The warehouse takes the staged rows straight from raw, which saves rejoining them, and its new rows are verified.
     Absent tables are created. A stage that fails ends the run; the stages before it stay committed.
     """
     raw = load_new_files(landing, store) if new_only else [load_files(landing, store)]
     stored = store.snapshot()
-    merged = stored.marks(FACT).get("merged_raw_id") if new_only else None
-    staging = load_staging(store, store, after_raw_id=merged)
-    warehouse = load_warehouse(store, Incoming.from_staging(store), index_buckets=index_buckets)
-    if new_only:
-        with store.change() as change:
-            change.mark(FACT, merged_raw_id=stored.marks(RAW).get("last_raw_id"))
-    return NightlyRun(raw, staging, warehouse, refresh_dashboard(store, dashboard) if dashboard else {})
+    staging = load_staging(store, store, new_only=new_only, bucketed=False)
+    unmerged = rows_after(stored.read(RAW), stored.marks(RAW).get("merged_raw_id") if new_only else None)
+    warehouse = load_warehouse(store, Incoming.from_raw(unmerged), verify=True, index_buckets=index_buckets)
+    with store.change() as change:
+        change.mark(RAW, merged_raw_id=stored.marks(RAW)["last_raw_id"])
+    report_rows = refresh_dashboard(store, dashboard) if dashboard else {}
+    unused = store.unused_folders()
+    if unused:
+        log.info("%d data folders are no longer used and can be deleted; the unused command lists them", len(unused))
+    return NightlyRun(raw, staging, warehouse, report_rows, unused)

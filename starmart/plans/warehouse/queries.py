@@ -1,6 +1,7 @@
 """The warehouse jobs, run on working copies of a folder's tables."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,15 @@ from starmart.plans.drills import stop_before_publishing, stop_before_writing
 from starmart.plans.quality.constraints import verify_load
 from starmart.plans.reports.dashboard import published_reports
 from starmart.plans.star import Star, per_dimension
-from starmart.plans.warehouse import copies, corrections, dimensions, facts, nightly, staging, summary, upkeep
+from starmart.plans.warehouse import copies, corrections, dimensions, facts, nightly, rollback, staging, summary, upkeep
 from starmart.plans.warehouse.staging import Incoming
 from starmart.schema import (
     BRANCH,
     CUSTOMER,
     DATE,
     FACT,
+    FACT_COLUMNS,
+    FILES,
     MEASURES,
     PAYMENT,
     PRODUCT,
@@ -27,7 +30,8 @@ from starmart.schema import (
     WAREHOUSE_TABLES,
     Dimension,
 )
-from starmart.sources.landing import unpacked
+from starmart.session import side_by_side
+from starmart.sources.landing import unpack, unpacked
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Snapshot, Store, read_table, working_copy
 
@@ -61,7 +65,7 @@ def raw_to_staging(spark: SparkSession, location: str) -> DataFrame:
 
 def _staged(spark: SparkSession, location: str, table: str) -> DataFrame:
     store = working_copy(spark)
-    staging.load_staging(Store(spark, location), store, [table])
+    staging.load_staging(Store(spark, location), store, [table], bucketed=False)
     return store.read(table)
 
 
@@ -134,6 +138,31 @@ def new_files_to_warehouse(spark: SparkSession, location: str) -> DataFrame:
     return _row_counts(spark, tables, rows_before=before, rows_after=store.snapshot())
 
 
+def nightly_new_only(spark: SparkSession, location: str) -> DataFrame:
+    """Two nightly runs, of which the second handles only the files of the last day. Returns each fact with its run."""
+    store = working_copy(spark, location, [RAW, *WAREHOUSE_TABLES])
+    files, day = read_table(spark, location, FILES), F.to_date("arrived_at")
+    last_day = F.lit(files.agg(F.max(day)).first()[0])
+    facts_by_run = [store.read(FACT)]
+    with Scratch(spark, "landing") as folder:
+        for delivery in (files.where(day < last_day), files.where(day == last_day)):
+            before = store.snapshot()
+            nightly.run_nightly(unpack(delivery, folder.location), store, new_only=True)
+            facts_by_run.append(store.snapshot().split(FACT, before)[1])
+    return stack(dict(enumerate(facts_by_run)), "run_no").select(*FACT_COLUMNS, "run_no")
+
+
+def load_rollback(
+    spark: SparkSession, location: str, start: datetime = datetime(2024, 8, 1), end: datetime = datetime(2024, 8, 8)
+) -> DataFrame:
+    """Merge raw into the warehouse, undo the loads of a week, and return the fact with ``is_replaced``."""
+    store = working_copy(spark, location, [RAW, *WAREHOUSE_TABLES])
+    facts.load_warehouse(store, _incoming(spark, location))
+    rollback.withdraw_loads(store, start, end)
+    outcomes = store.read(rollback.WITHDRAWN_FACTS).select("invoice_id", "is_replaced")
+    return store.read(FACT).join(outcomes, "invoice_id", "left").fillna({"is_replaced": False})
+
+
 def warehouse_load_restart(spark: SparkSession, location: str) -> DataFrame:
     """Stop a warehouse load among the dimensions and again before the fact, finish it, and run it once more.
 
@@ -149,7 +178,8 @@ def warehouse_load_restart(spark: SparkSession, location: str) -> DataFrame:
     job(store)
     after = store.snapshot()
 
-    verify_load(after, after.split(FACT, before)[1], Star(before.read).sizes())
+    old_facts, new_facts = after.split(FACT, before)
+    verify_load(after, new_facts, old_facts, Star(before.read).sizes())
     last_ids = {dimension: size.last_id for dimension, size in Star(after.read).sizes().items()}
     return _row_counts(spark, WAREHOUSE_TABLES, rows_before=before, finished=finished, rows_after=after).select(
         "table_name",
@@ -203,6 +233,18 @@ def load_payment_dim(spark: SparkSession, location: str) -> DataFrame:
     return _extended(spark, location, PAYMENT)
 
 
+def load_custom_dim(spark: SparkSession, location: str) -> DataFrame:
+    """Two dimensions beyond the six: one of distinct price points, and one with a member for every receipt."""
+    store = working_copy(spark)
+    source = staging.clean_labels(staging.with_staged_names(read_table(spark, location, RAW)))
+    wanted = {
+        "price_point_dim": (["product_line", "unit_price", "branch_name"], ["product_line", "unit_price"]),
+        "receipt_dim": (["invoice_id", "payment_method"], []),
+    }
+    side_by_side(spark, lambda name: dimensions.load_custom_dimension(store, source, name, *wanted[name]), wanted)
+    return stack({name: store.read(name) for name in wanted}, "dim_name")
+
+
 def dimension_full_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Rebuild the product dimension from raw, re-point the fact, and return each member with its number of facts."""
     store = working_copy(spark, location, [PRODUCT.table, FACT])
@@ -235,7 +277,7 @@ def fact_orphan_repair(spark: SparkSession, location: str) -> DataFrame:
 
 
 def branch_member_merge(spark: SparkSession, location: str) -> DataFrame:
-    """Move the facts of misspelt branch members to their shop's main member, and return the moves."""
+    """Move the facts of misspelt branch members to their shop's main member, and return all candidates' outcomes."""
     store = working_copy(spark, location, [BRANCH.table, FACT])
     upkeep.merge_misspelt_branches(store)
     return store.read(upkeep.BRANCH_MERGES)

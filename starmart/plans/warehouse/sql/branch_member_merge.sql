@@ -3,10 +3,26 @@ WITH members AS (
     FROM branch_dim LEFT JOIN sales_fact USING (branch_id)
     GROUP BY ALL
 ), counted_shops AS (
-    SELECT branch_name, city, sum(facts) AS row_count, min(branch_id) AS main_id FROM members GROUP BY ALL
+    SELECT branch_name, city, sum(facts) AS row_count, min(branch_id) AS shop_id FROM members GROUP BY ALL
+), clustered AS (
+    SELECT branch_name, city, canonical_name, counted_shops.row_count, shop_id,
+           list_filter(regexp_extract_all(branch_name, '\pN+|[\pL\pM]+'),
+               lambda token: regexp_full_match(token, '\pN+|.')) AS numbering
+    FROM $shop_clusters JOIN counted_shops USING (branch_name, city)
 )
-SELECT branch_id, members.branch_name, members.city, main_id, canonical_name AS main_name, facts
+SELECT branch_id, members.branch_name, members.city, main.shop_id AS main_id, main.branch_name AS main_name, facts,
+       CASE WHEN main.numbering <> own.numbering THEN 'other_number'
+            WHEN NOT list_bool_or([
+                left(own.branch_name, i - 1) = left(main_name, i - 1) AND (
+                    own.branch_name[i + 1:] IN (main_name[i + 1:], main_name[i:])
+                    OR own.branch_name[i:] = main_name[i + 1:])
+                FOR i IN range(1, length(main_name) + 2)]) THEN 'too_distant'
+            WHEN own.branch_name <> main_name AND 10 * facts > main.row_count THEN 'too_large'
+            ELSE 'merged' END AS status
 FROM members
-JOIN $shop_clusters USING (branch_name, city)
-JOIN counted_shops kept ON kept.city = members.city AND kept.branch_name = canonical_name
-WHERE branch_id <> main_id AND facts > 0
+JOIN clustered own USING (branch_name, city)
+JOIN clustered main ON main.city = own.city AND main.canonical_name = own.canonical_name
+    AND (-main.row_count, main.branch_name, main.shop_id) < (-own.row_count, own.branch_name, branch_id)
+WHERE facts > 0
+QUALIFY row_number() OVER (
+    PARTITION BY branch_id ORDER BY main.numbering <> own.numbering, main.row_count DESC, main.branch_name) = 1

@@ -5,7 +5,7 @@ would turn an invoice with k copies into k^7 rows; ``raw_id`` puts each row back
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import date_attributes, is_clock_time, time_attributes
 from starmart.functions.labels import clean_label, is_too_wide
 from starmart.operators.joins import narrow_to
-from starmart.schema import LABEL_WIDTHS, RAW, STAGED_NAMES, STAGED_SALES, STAGING_TABLES, TIME
+from starmart.schema import INVOICE_COLUMNS, LABEL_WIDTHS, RAW, STAGED_NAMES, STAGED_SALES, STAGING_TABLES, TIME
 from starmart.session import side_by_side
+from starmart.sources.buckets import Buckets
+from starmart.sources.scratch import Scratch
 from starmart.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
@@ -87,24 +89,43 @@ class StagingLoad:
 
 
 def load_staging(
-    source: Store, target: Store, tables: Iterable[str] = STAGING_TABLES, after_raw_id: int | None = None
+    source: Store,
+    target: Store,
+    tables: Collection[str] = STAGING_TABLES,
+    new_only: bool = False,
+    bucketed: bool = True,
 ) -> StagingLoad:
-    """Replace the staging tables of ``target``, or the named ones, from the raw table of ``source`` or its later rows.
+    """Replace the staging tables of ``target``, or the named ones, from the raw table of ``source``.
 
-    All loads read one snapshot of raw, and fail if raw or any file of the snapshot is missing. The snapshot is a list
-    of files, not a copy, so there is nothing to clean up. Absent tables are created, and all change together.
+    With ``new_only``, tables that are known to be complete up to some raw id just gain the later rows. ``bucketed``
+    tables are written alike from one shuffle, and are rejoined without any.
+
+    All loads read one snapshot of raw, and fail if raw or any file of the snapshot is missing. Absent tables are
+    created, and all change together.
     """
-    raw = source.snapshot().read(RAW)
-    if after_raw_id is not None:
-        raw = raw.where(F.col("raw_id") > after_raw_id)
-    with target.change() as change:
+    snapshot = source.snapshot()
+    raw = snapshot.read(RAW).select("raw_id", *INVOICE_COLUMNS)
+    with target.change() as change, Scratch(source.spark, "staging") as scratch:
         change.create_tables(STAGING_TABLES)
-        written = side_by_side(source.spark, lambda table: change.replace(table, staging_rows(raw, table)), tables)
-    report = StagingLoad(raw.count(), {table: load.row_count for table, load in written.items()})
+        reached = {change.marks(table).get("staged_raw_id") for table in tables}
+        staged = reached.pop() if new_only and len(reached) == 1 else None
+        raw = rows_after(raw, staged)
+        buckets = Buckets.fitting(raw, "raw_id") if bucketed else None
+        raw, extracted = scratch.keep_counted(buckets.deal(raw)) if bucketed else (raw, raw.count())
+        write = change.replace if staged is None else change.append
+        written = side_by_side(source.spark, lambda table: write(table, staging_rows(raw, table), buckets), tables)
+        for table in tables:
+            change.mark(table, staged_raw_id=snapshot.marks(RAW).get("last_raw_id"))
+    report = StagingLoad(extracted, {table: load.row_count for table, load in written.items()})
     log.info("staged %d raw rows: %s", report.rows_extracted, report.rows_written)
     return report
 
 
+def rows_after(raw: DataFrame, raw_id: int | None) -> DataFrame:
+    """The rows that came after ``raw_id``, or all."""
+    return raw if raw_id is None else raw.where(F.col("raw_id") > raw_id)
+
+
 def join_slices(slices: Iterable[DataFrame], how: str) -> DataFrame:
     """Join slices of the same raw rows on ``raw_id``. Each join copies what came before, so wide ones go last.
 
@@ -115,7 +136,7 @@ def join_slices(slices: Iterable[DataFrame], how: str) -> DataFrame:
 
 def rejoin(staging: Snapshot) -> DataFrame:
     """The seven staging tables side by side, one row per raw row. A row without a valid time has null time columns."""
-    first, *others = map(staging.read, STAGING_TABLES)
+    first, *others = map(staging.read_bucketed, STAGING_TABLES)
     return join_slices([first, *(table.drop("invoice_id") for table in others)], "left")
 
 
@@ -143,9 +164,16 @@ class Incoming:
     def rows(self) -> DataFrame:
         return rejoin(self.source) if self.is_split else self.source
 
+    @cached_property
+    def _slices(self) -> dict[str, DataFrame]:
+        return side_by_side(self.source.store.spark, self.source.read_bucketed, STAGING_TABLES)
+
     def slice(self, staging_table: str) -> DataFrame:
         """The cheapest table to read that has the columns of that staging table."""
-        return self.source.read(staging_table) if self.is_split else self.source
+        return self._slices[staging_table] if self.is_split else self.source
+
+    def count(self) -> int:
+        return self.source.count(STAGED_SALES) if self.is_split else self.source.count()
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """Clean the labels of a table derived from these rows, unless staging has done so."""

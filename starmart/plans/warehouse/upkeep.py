@@ -1,21 +1,24 @@
 """Mending what years of loads leave in a warehouse. Each job logs its changes in the commit that makes them."""
 
 import logging
+from collections.abc import Mapping
 from functools import reduce
 from operator import or_
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.plans.quality.constraints import with_known_ids
 from starmart.plans.quality.spelling import branch_clusters
 from starmart.plans.star import Star
-from starmart.schema import BRANCH, DIMENSION_IDS, DIMENSIONS, FACT, FACT_COLUMNS, NATURAL_KEYS
+from starmart.schema import BRANCH, DIMENSIONS, FACT, NATURAL_KEYS
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Change, Store
 
 ORPHAN_REPAIRS = "orphan_repairs"
 BRANCH_MERGES = "branch_merges"
+BRANCH_MOVES = "branch_moves"
 
 log = logging.getLogger(__name__)
 
@@ -44,45 +47,79 @@ def adopt_orphans(store: Store) -> int:
     Reports join by id and silently leave such facts out, each report different ones. Afterwards they show up under
     a null label, and all reports add up to the same total.
     """
-    with store.change() as change, Scratch(store.spark, "orphans") as scratch:
+    with store.change() as change:
         checked = with_known_ids(change.read(FACT), Star(change.read))
-        blank_ids = _blank_member_ids(change)
-        known = {name: F.col(f"known_{name}") for name in DIMENSION_IDS}
-        broken, row_count = scratch.keep_counted(checked.where(reduce(or_, map(F.isnull, known.values()))))
-        mended = broken.withColumns({name: F.coalesce(known[name], F.lit(blank_ids[name])) for name in known})
-        change.upsert(FACT, mended.select(*FACT_COLUMNS), ["invoice_id"])
-        repairs = [
-            F.struct(
-                F.when(known[name].isNull(), name).alias("column_name"),
-                F.col(name).alias("old_id"),
-                F.lit(blank_ids[name]).cast("long").alias("new_id"),
-            )
-            for name in known
-        ]
-        listed = broken.select("invoice_id", F.inline(F.array(*repairs)))
-        change.append(ORPHAN_REPAIRS, listed.where(F.isnotnull("column_name")))
+        new_ids = {name: F.when(F.isnull(f"known_{name}"), blank) for name, blank in _blank_member_ids(change).items()}
+        row_count = _repoint(change, checked, new_ids, ORPHAN_REPAIRS)
     log.info("%s: %d rows now point to blank members", FACT, row_count)
     return row_count
 
 
-def merge_misspelt_branches(store: Store) -> int:
-    """Move the facts of each misspelt branch member to the member of its cluster that has the most facts.
+def _repoint(change: Change, facts: DataFrame, new_ids: Mapping[str, Column], log_table: str) -> int:
+    """Rewrite the fact, in one pass without a shuffle, with those ``new_ids`` that aren't null. Returns the rows changed.
 
-    The emptied members stay, so their ids are never reused. Returns the number of facts moved.
+    ``log_table`` gains the ``invoice_id``, ``column_name``, ``old_id`` and ``new_id`` of every change.
+    """
+
+    def entry(name: str, new: Column) -> Column:
+        fields = F.lit(name).alias("column_name"), F.col(name).alias("old_id"), new.cast("long").alias("new_id")
+        return F.when(new.isNotNull(), F.struct(*fields))
+
+    columns, is_changed = change.schema(FACT).names, F.size("changes") > 0
+    facts = facts.withColumn("changes", F.array_compact(F.array(*map(entry, new_ids, new_ids.values()))))
+    if facts.where(is_changed).isEmpty():
+        facts = facts.limit(0)
+    else:
+        mended = facts.withColumns({name: F.coalesce(new, name) for name, new in new_ids.items()})
+        facts = change.replace(FACT, mended.select(*columns, "changes")).rows
+        change.keep_columns(FACT, columns)
+    change.append(log_table, facts.select("invoice_id", F.inline("changes")))
+    return facts.where(is_changed).count()
+
+
+def merge_misspelt_branches(store: Store, max_share: float = 0.1) -> int:
+    """Move the facts of misspelt branch members to their shop's main member. Returns the number of facts moved.
+
+    ``branch_merges`` is replaced by all members with facts whose name resembles a busier one of their city, each with
+    a ``status``. A member is ``merged`` unless the names differ in a number or a lone letter, as those of sister shops
+    do (``other_number``), or by more than one edit (``too_distant``), or it has over ``max_share`` of the main member's
+    facts (``too_large``). ``branch_moves`` gains the old id of every moved invoice. Emptied members stay, so their ids
+    are never reused.
     """
     with store.change() as change, Scratch(store.spark, "merges") as scratch:
         fact = change.read(FACT)
         uses = fact.groupBy(BRANCH.id).agg(F.count("*").alias("facts"))
         members = scratch.keep(change.read(BRANCH.table).join(uses, BRANCH.id, "left").fillna({"facts": 0}))
-        shops = members.groupBy(*BRANCH.key).agg(F.sum("facts").alias("row_count"), F.min(BRANCH.id).alias("main_id"))
-        clusters = branch_clusters(shops, scratch).select(*BRANCH.key, F.col("canonical_name").alias("main_name"))
-        mains = shops.select("city", F.col("branch_name").alias("main_name"), "main_id")
-        placed = lookup(members.join(clusters, list(BRANCH.key)), (mains, ["city", "main_name"]), spread_by=BRANCH.id)
-        misspelt = placed.where((F.col(BRANCH.id) != F.col("main_id")) & (F.col("facts") > 0))
-        merges = change.append(BRANCH_MERGES, misspelt.select(BRANCH.id, *BRANCH.key, "main_id", "main_name", "facts"))
-
-        affected = lookup(fact, (merges.rows, [BRANCH.id]), spread_by="invoice_id")
-        moved, row_count = scratch.keep_counted(affected.withColumn(BRANCH.id, F.col("main_id")).select(*FACT_COLUMNS))
-        change.upsert(FACT, moved, ["invoice_id"])
-    log.info("%s: moved %d rows away from %d misspelt branches", FACT, row_count, merges.row_count)
+        candidates = change.replace(BRANCH_MERGES, _merge_candidates(members, max_share, scratch)).rows
+        merges = candidates.where(F.col("status") == "merged").select(BRANCH.id, "main_id")
+        marked = lookup(fact, (merges, [BRANCH.id]), spread_by="invoice_id", how="left")
+        row_count = _repoint(change, marked, {BRANCH.id: F.col("main_id")}, BRANCH_MOVES)
+    log.info("%s: moved %d rows away from misspelt branches", FACT, row_count)
     return row_count
+
+
+def _merge_candidates(members: DataFrame, max_share: float, scratch: Scratch) -> DataFrame:
+    name, key = F.col("branch_name"), list(BRANCH.key)
+    shops = members.groupBy(key).agg(F.sum("facts").alias("row_count"), F.min(BRANCH.id).alias("shop_id"))
+    tokens = F.regexp_extract_all(name, F.lit(r"\p{N}+|[\p{L}\p{M}]+"), 0)
+    numbering = F.filter(tokens, lambda token: token.rlike(r"^(?:\p{N}+|.)$"))
+    clustered = branch_clusters(shops, scratch).select(*key, "canonical_name", numbering.alias("numbering"))
+    clustered = scratch.keep(clustered.join(shops, key))
+
+    def busiest(alias: str, *group: str) -> tuple[DataFrame, tuple[str, ...]]:
+        shop = F.min(F.struct(-F.col("row_count"), name, "shop_id", "row_count"))
+        return clustered.groupBy(*group).agg(shop.alias(alias)), group
+
+    cluster = "city", "canonical_name"
+    rivals = busiest("of_cluster", *cluster), busiest("of_number", *cluster, "numbering")
+    placed = lookup(members.where(F.col("facts") > 0).join(clustered, key), *rivals, spread_by=BRANCH.id)
+    leads_its_number = F.col(BRANCH.id) == F.col("of_number.shop_id")
+    main = F.when(leads_its_number, F.col("of_cluster")).otherwise(F.col("of_number"))
+    status = (
+        F.when(leads_its_number, "other_number")
+        .when(F.levenshtein(name, main["branch_name"]) > 1, "too_distant")
+        .when((name != main["branch_name"]) & (F.col("facts") > max_share * main["row_count"]), "too_large")
+        .otherwise("merged")
+    )
+    described = main["shop_id"].alias("main_id"), main["branch_name"].alias("main_name"), "facts", status.alias("status")
+    return placed.select(BRANCH.id, *key, *described).where(F.col(BRANCH.id) != F.col("main_id"))

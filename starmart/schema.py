@@ -69,6 +69,7 @@ class Dimension:
     """A dimension table: a surrogate ``id`` for each natural ``key`` found in a staging table.
 
     ``first_seen`` attributes come from the row that brought the member; ``derived`` ones follow from its date or time.
+    A fact may lack the ``optional`` parts of the key.
     """
 
     table: str
@@ -77,6 +78,7 @@ class Dimension:
     key: tuple[str, ...]
     first_seen: tuple[str, ...] = ()
     derived: tuple[str, ...] = ()
+    optional: tuple[str, ...] = ()
 
     @property
     def values(self) -> tuple[str, ...]:
@@ -88,15 +90,14 @@ class Dimension:
 
     @property
     def required_key(self) -> tuple[str, ...]:
-        """The part of the key that a fact can't do without. Buyers need not give their gender."""
-        return tuple(name for name in self.key if name != "gender")
+        return tuple(name for name in self.key if name not in self.optional)
 
 
 _CALENDAR = ("day_num", "month_num", "year_num", "weekday")
 _CLOCK = ("hour_num", "minute_num", "am_pm", "time_bucket")
 
 BRANCH = Dimension("branch_dim", "stg_branch", "branch_id", ("branch_name", "city"))
-CUSTOMER = Dimension("customer_dim", "stg_customer", "customer_id", ("customer_type", "gender"))
+CUSTOMER = Dimension("customer_dim", "stg_customer", "customer_id", ("customer_type", "gender"), optional=("gender",))
 PRODUCT = Dimension("product_dim", "stg_product", "product_id", ("product_line",), first_seen=("unit_price",))
 DATE = Dimension("date_dim", "stg_date", "date_id", ("full_date",), derived=_CALENDAR)
 TIME = Dimension("time_dim", "stg_time", "time_id", ("sale_time",), derived=_CLOCK)

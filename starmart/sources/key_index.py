@@ -4,45 +4,36 @@ Finding out which rows of a batch are new takes a join with all stored keys. Aga
 every stored key for every batch. Against the buckets, only the batch is shuffled.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 
-from starmart.sources.store import Change, Store
-
+from starmart.sources.buckets import Buckets
+from starmart.sources.store import Change
 
-def _is_usable(index: dict | None, store: Store, buckets: int, paths: list[str]) -> bool:
-    """A copy of a store must not add to the original's index, and rewritten files may have lost keys."""
-    if index is None or index["home"] != store.location or not store.folder.exists(f"data/{index['name']}"):
-        return False
-    return index["buckets"] == buckets and set(index["covers"]) <= set(paths)
 
+class KeyIndex:
+    """The keys of ``table`` as the table ``<table>_keys``, brought up to date as part of ``change``.
 
-def _current_index(change: Change, table: str, key: str, buckets: int) -> DataFrame:
-    """Add the keys of the table's newer files to its index, starting a new index where that is needed.
-
-    The index only ever holds stored keys, and may hold one twice, so a stop at any point does it no harm.
+    Without a number of ``buckets``, an existing index keeps its own and a new one is sized for the table.
     """
-    spark = change.store.spark
-    paths = change.paths(table)
-    index = change.marks(table).get("key_index")
-    if not _is_usable(index, change.store, buckets, paths):
-        index = {"name": f"{table}_keys_{uuid4().hex}", "home": change.store.location, "buckets": buckets, "covers": []}
-    # Spark learns of buckets only from its catalog. Any catalog will do, also one that ends with the session.
-    location = change.store.folder.path(f"data/{index['name']}").replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {index['name']} ({key} {change.schema(table)[key].dataType.simpleString()}) "
-        f"USING parquet CLUSTERED BY ({key}) INTO {buckets} BUCKETS LOCATION '{location}'"
-    )
-    missing = sorted(set(paths) - set(index["covers"]))
-    if missing:
-        change.scan(change.schema(table), missing).select(key).repartition(buckets, key).write.insertInto(index["name"])
-        change.mark(table, key_index={**index, "covers": paths})
-    return spark.table(index["name"])
-
-
-def not_yet_stored(rows: DataFrame, change: Change, table: str, key: str, buckets: int) -> DataFrame:
-    """Those of ``rows``, one per key, that ``table`` lacks. Call it before ``change`` writes to the table."""
-    if change.is_empty(table):
-        return rows
-    return rows.repartition(buckets, key).join(_current_index(change, table, key, buckets), key, "anti")
+
+    def __init__(self, change: Change, table: str, key: str, buckets: int | None = None):
+        self._change, self._table, self.name = change, table, f"{table}_keys"
+        existing = change.buckets(self.name)
+        self._buckets = Buckets(key, buckets) if buckets else existing or Buckets.fitting(change.read(table), key)
+        covered, paths = set(change.marks(self.name).get("covers", [])), set(change.paths(table))
+        # Rewritten files may have lost keys.
+        if existing != self._buckets or not covered <= paths:
+            change.replace(self.name, self._buckets.deal(change.read(table).select(key)), self._buckets)
+            change.mark(self.name, covers=change.paths(table))
+        elif covered != paths:
+            self.add(change.scan(change.schema(table), sorted(paths - covered)))
+        self._keys = change.read_bucketed(self.name)
+
+    def join(self, rows: DataFrame, how: str) -> DataFrame:
+        """A semi or anti join of ``rows``, one per key, with the keys as they were when the index was opened."""
+        return self._buckets.deal(rows).join(self._keys, self._buckets.key, how)
+
+    def add(self, rows: DataFrame) -> None:
+        """Take in the rows that the table has gained since."""
+        self._change.append(self.name, self._buckets.deal(rows.select(self._buckets.key)), self._buckets)
+        self._change.mark(self.name, covers=self._change.paths(self._table))

@@ -1,13 +1,22 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.sources.buckets import Buckets
 from starmart.sources.filesystem import FreshFolder
 
+# How rows are spread over files: by the value of a column, in buckets, or as they come.
+Split = Column | Buckets | None
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single-machine session may fall back to a temporary one."""
@@ -21,25 +30,28 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def write_measured(rows: DataFrame, path: str, measures: dict[str, Column], split_by: Column | None = None) -> dict:
+def write_measured(rows: DataFrame, path: str, measures: dict[str, Column], split_by: Split = None) -> dict:
     """Write rows to a new Parquet folder and return the aggregates in ``measures``, taken on the way.
 
     Rows that differ in ``split_by`` go to different files.
     """
-    if split_by is not None:
+    if isinstance(split_by, Column):
         rows = rows.withColumn("part", split_by).hint("rebalance", "part")
     observation = Observation()
     observed = rows.observe(observation, *[value.alias(name) for name, value in measures.items()])
     # Nothing reads the folder before this call has returned, so it needs no _SUCCESS file.
     writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=None if split_by is None else "part")
+    if isinstance(split_by, Buckets):
+        split_by.write(rows.sparkSession, writer, path)
+    else:
+        writer.parquet(path, partitionBy=None if split_by is None else "part")
     return observation.get
 
 
 class Scratch(FreshFolder):
     """Holds a job's intermediate tables, which outlive any executor.
 
-    It is removed at the end of its ``with`` block, or else when the application ends.
+    It is removed at the end of its ``with`` block or of the enclosing ``scratch_scope``, or else with the application.
     """
 
     def __init__(self, spark: SparkSession, label: str = "work"):
@@ -47,6 +59,8 @@ class Scratch(FreshFolder):
         self.spark = spark
         self.create()
         self.remove_at_exit()
+        if scope := _SCOPE.get():
+            scope.callback(self.remove)
 
     def __enter__(self) -> "Scratch":
         return self
@@ -70,6 +84,17 @@ class Scratch(FreshFolder):
         return self.spark.read.schema(rows.schema).parquet(path), values
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release all scratch tables and working copies made in the ``with`` block at its end.
+
+    A query's result reads such tables, so write or collect it within the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them until the application ends."""
+    """Compute ``rows`` once and keep them until the ``scratch_scope`` or the application ends."""
     return Scratch(rows.sparkSession).keep(rows)

@@ -19,8 +19,15 @@ from pyspark.sql.types import StructType
 
 from starmart.operators.joins import null_safe_join
 from starmart.schema import SCHEMAS
+from starmart.sources.buckets import Buckets
 from starmart.sources.filesystem import Folder, FreshFolder, uri_to_path
-from starmart.sources.scratch import Scratch, write_measured
+from starmart.sources.scratch import Scratch, Split, write_measured
+
+# The column in which ``read_with_files`` names each row's file.
+FILE = "_file"
+# Once a table ends in this many folders of under _SMALL_ROWS rows, the latest of them are merged.
+MOST_SMALL_FOLDERS = 16
+_SMALL_ROWS = 50_000_000
 
 _PUBLISHING = threading.Lock()
 
@@ -88,7 +95,6 @@ class Store:
         entries = self._latest()[1].values()
         paths = (path.removeprefix(self.folder.path("data/")) for entry in entries for path in entry["paths"])
         used = {path.split("/")[0] for path in paths}
-        used.update(entry["marks"]["key_index"]["name"] for entry in entries if "key_index" in entry["marks"])
         return [self.folder.path(f"data/{name}") for name in self.folder.names("data") if name not in used]
 
     def _latest(self) -> tuple[int, dict]:
@@ -111,11 +117,6 @@ def _with_paths(tables: dict, convert: Callable[[str], str]) -> dict:
     return {table: {**entry, "paths": list(map(convert, entry["paths"]))} for table, entry in tables.items()}
 
 
-def _files_holding(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-    hits = null_safe_join(stored.select(*keys, F.col("_metadata.file_path").alias("_file")), rows, keys, "semi")
-    return {uri_to_path(uri) for (uri,) in hits.select("_file").distinct().collect()}
-
-
 def _without_files(paths: Sequence[str], files: set[str], dropped: set[str]) -> list[str]:
     """Paths that cover all ``files`` but the dropped ones. Only a folder that loses a file is listed file by file."""
     listed = set(paths)
@@ -128,8 +129,9 @@ def _without_files(paths: Sequence[str], files: set[str], dropped: set[str]) ->
     return [path for path in paths if path not in opened] + rest
 
 
-def _entry(schema: StructType, paths: Sequence[str] = (), marks: dict | None = None) -> dict:
-    return {"schema": schema.toNullable().jsonValue(), "paths": list(paths), "marks": marks or {}}
+def _entry(schema: StructType, paths: Sequence[str] = ()) -> dict:
+    """A table as a version lists it. Writes add its ``rows``, its ``buckets`` and the sizes of its ``small`` tail."""
+    return {"schema": schema.toNullable().jsonValue(), "paths": list(paths), "marks": {}}
 
 
 class Snapshot:
@@ -169,14 +171,38 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self.scan(self.schema(table), self.paths(table))
 
+    def read_with_files(self, table: str) -> DataFrame:
+        """The table with each row's file, which saves ``upsert`` and ``rewrite`` a search."""
+        file = F.lit(None).cast("string") if self.is_empty(table) else F.col("_metadata.file_path")
+        return self.read(table).withColumn(FILE, file)
+
+    def buckets(self, table: str) -> Buckets | None:
+        """The buckets that all of the table was written in, if it exists and was."""
+        found = self.entry(table).get("buckets") if self.has(table) else None
+        return Buckets(*found) if found else None
+
+    def read_bucketed(self, table: str) -> DataFrame:
+        """Like ``read``, but a join on the key of the table's buckets, if it has any, leaves its rows in place."""
+        buckets, paths = self.buckets(table), self.paths(table)
+        if buckets is None or len({path.rpartition("/")[0] for path in paths}) != 1:
+            return self.read(table)
+        return buckets.read(self.store.spark, self.schema(table), paths)
+
     def split(self, table: str, earlier: "Snapshot") -> tuple[DataFrame, DataFrame]:
-        """A table that has only been appended to, as the rows it had in ``earlier`` and the rows it has gained."""
+        """A table that still has all files of ``earlier``, as the rows it had then and the rows it has gained."""
         paths, known = self.paths(table), set(earlier.paths(table))
+        if not known <= set(paths):
+            raise ValueError(f"{table} has been rewritten since that snapshot")
         old, new = [path for path in paths if path in known], [path for path in paths if path not in known]
         return self.scan(self.schema(table), old), self.scan(self.schema(table), new)
 
     def count(self, table: str) -> int:
-        return 0 if self.is_empty(table) else self.read(table).count()
+        """The number of rows. Writes keep track of it, so the table is seldom read."""
+        known = self._known_count(table)
+        return self.read(table).count() if known is None else known
+
+    def _known_count(self, table: str) -> int | None:
+        return 0 if self.is_empty(table) else self.entry(table).get("rows")
 
     def is_empty(self, table: str) -> bool:
         """Whether the table has no files, which is known without reading anything."""
@@ -198,11 +224,21 @@ class Change(Snapshot):
         self.updates: dict[str, dict] = {}
         self.used: set[str] = set()
         self._folders: list[FreshFolder] = []
+        self._counted: dict[str, int] = {}
 
     def _find(self, table: str) -> dict | None:
         self.used.add(table)
         return self.updates.get(table) or super()._find(table)
 
+    def _update(self, table: str, **fields) -> None:
+        self.updates[table] = {**self.entry(table), **fields}
+        if self.updates[table] == self.base.get(table):
+            del self.updates[table]
+
+    def count(self, table: str) -> int:
+        self._counted[table] = super().count(table)
+        return self._counted[table]
+
     def create(self, table: str, schema: StructType) -> None:
         """Create an empty table unless it exists."""
         if not self.has(table):
@@ -214,58 +250,89 @@ class Change(Snapshot):
             self.create(table, SCHEMAS[table])
 
     def mark(self, table: str, **marks) -> None:
-        self.updates[table] = {**self.entry(table), "marks": {**self.marks(table), **marks}}
+        self._update(table, marks={**self.marks(table), **marks})
 
     def copy(self, source: Snapshot, table: str, name: str | None = None) -> None:
         """Take over a table of ``source``, under another ``name`` if given. The two share their files."""
         self.used.add(name or table)
-        self.updates[name or table] = source.entry(table)
+        self.updates[name or table] = {**source.entry(table), "small": []}
 
     def keep_columns(self, table: str, columns: Sequence[str]) -> None:
         """Drop all other columns from a table, without rewriting its files."""
         kept = StructType([self.schema(table)[name] for name in columns])
-        self.updates[table] = _entry(kept, self.paths(table), self.marks(table))
+        self._update(table, schema=kept.jsonValue())
 
-    def append(self, table: str, rows: DataFrame, split_by: Column | None = None) -> Written:
+    def append(self, table: str, rows: DataFrame, split_by: Split = None) -> Written:
         """Add rows to a table, creating it if absent. New columns are added to it and are null in older rows."""
         self.create(table, rows.schema)
         misfits = {(field.name, field.dataType.simpleString()) for field in self.schema(table)} - set(rows.dtypes)
         if misfits:
             raise ValueError(f"rows for {table} lack the columns {sorted(misfits)}")
-        return self._write(table, rows, self.paths(table), split_by)
-
-    def replace(self, table: str, rows: DataFrame, split_by: Column | None = None) -> Written:
+        small, rows_before = self.entry(table).get("small", []), self._counted.get(table, self._known_count(table))
+        written = self._write(table, rows, self.paths(table), split_by)
+        if written.row_count:
+            small = [*small, written.row_count] if written.row_count < _SMALL_ROWS else []
+            if len(small) >= MOST_SMALL_FOLDERS and not isinstance(split_by, Column):
+                small = self._merge_latest(table, small)
+            self._update(table, small=small, rows=None if rows_before is None else rows_before + written.row_count)
+        return written
+
+    def replace(self, table: str, rows: DataFrame, split_by: Split = None) -> Written:
         """Make ``rows`` the table's rows and schema. Rows that differ in ``split_by`` go to different files."""
+        self.create(table, rows.schema)
         return self._write(table, rows, [], split_by)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], split_by: Column | None = None) -> None:
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], split_by: Split = None) -> None:
         """Add ``rows`` in place of the stored rows with the same keys, rewriting only the files that hold those.
 
-        ``rows`` is read several times and should be a stored table.
+        ``rows`` is read several times and should be a stored table. If it has no ``FILE`` column, the files are
+        searched for. Without ``split_by``, the new files hold a range of keys each.
         """
+        stored = self.read_with_files(table)
+        hits = rows if FILE in rows.columns else null_safe_join(stored.select(*keys, FILE), rows, keys, "semi")
+
+        def merged(old: DataFrame) -> DataFrame:
+            both = null_safe_join(old, rows.select(*keys), keys, "anti").union(rows.select(*old.columns))
+            return both.repartitionByRange(*keys) if split_by is None else both
+
+        self.rewrite(table, hits, merged, split_by)
+
+    def rewrite(
+        self, table: str, hits: DataFrame, change: Callable[[DataFrame], DataFrame], split_by: Split = None
+    ) -> None:
+        """Replace the files named in the ``FILE`` column of ``hits`` by what ``change`` makes of their rows."""
         stored = self.read(table)
-        touched = set() if self.is_empty(table) else _files_holding(stored, rows, keys)
-        if not touched:
-            self.append(table, rows.select(*stored.columns), split_by)
-            return
+        touched = {uri_to_path(uri) for (uri,) in hits.select(FILE).dropna().distinct().collect()}
         untouched = _without_files(self.paths(table), set(map(uri_to_path, stored.inputFiles())), touched)
-        survivors = null_safe_join(self.scan(stored.schema, sorted(touched)), rows, keys, "anti")
-        self._write(table, survivors.unionByName(rows), untouched, split_by)
+        self._write(table, change(self.scan(stored.schema, sorted(touched))), untouched, split_by)
 
     def discard(self) -> None:
         for folder in self._folders:
             folder.remove()
 
-    def _write(self, table: str, rows: DataFrame, kept: list[str], split_by: Column | None) -> Written:
+    def _merge_latest(self, table: str, small: list[int]) -> list[int]:
+        """Merge the latest folders, back to one that is larger than all after it, so a row is seldom rewritten."""
+        merged = 2
+        while merged < len(small) and small[-merged - 1] <= sum(small[-merged:]):
+            merged += 1
+        paths, buckets, size = self.paths(table), self.buckets(table), sum(small[-merged:])
+        rows = self.scan(self.schema(table), paths[-merged:])
+        self._write(table, buckets.deal(rows) if buckets else rows, paths[:-merged], buckets)
+        return [*small[:-merged], size] if size < _SMALL_ROWS else []
+
+    def _write(self, table: str, rows: DataFrame, kept: list[str], split_by: Split) -> Written:
         folder = FreshFolder(self.store.spark, self.store.folder.path("data"), table)
         self._folders.append(folder)
         count = write_measured(rows, folder.location, {"rows": F.count("*")}, split_by)["rows"]
         if not count:
             folder.remove()
         added = [folder.location] if count else []
-        entry = _entry(rows.schema, kept + added, self.marks(table))
-        if entry != self._find(table):
-            self.updates[table] = entry
+        if kept + added != self.paths(table):
+            self._counted.pop(table, None)
+            is_bucketed = isinstance(split_by, Buckets) and (not kept or split_by == self.buckets(table))
+            buckets = list(split_by) if is_bucketed else None
+            self._update(table, paths=kept + added, rows=None if kept else count, small=[], buckets=buckets)
+        self._update(table, schema=_entry(rows.schema)["schema"])
         return Written(self.scan(rows.schema, added), count)
 
 

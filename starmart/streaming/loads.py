@@ -34,12 +34,15 @@ def watch_landing(
 def keep_warehouse_current(
     raw: DataFrame, store: Store, interval: str | None = None, index_buckets: int | None = None
 ) -> StreamingQuery:
-    """Merge each batch of raw rows into the warehouse, members first. A repeated batch finds nothing left to add."""
+    """Merge each batch of raw rows into the warehouse, members first. A repeated batch finds nothing left to add.
+
+    The stored invoice ids are bucketed once, by the first batch, and no later batch shuffles or counts them.
+    """
 
     def handle(batch: DataFrame, _number: int) -> None:
         # The load makes seven passes, each over a few columns; a stream's batch would be read whole every time.
         with Scratch(store.spark, "batch") as scratch:
-            load_warehouse(store, Incoming.from_raw(scratch.keep(batch)), index_buckets=index_buckets)
+            load_warehouse(store, Incoming.from_raw(scratch.keep(batch)), indexed=True, index_buckets=index_buckets)
 
     with store.change() as change:
         change.create_tables(WAREHOUSE_TABLES)

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.aggregates import sums
 from starmart.operators.dedup import keep_first, keep_last
-from starmart.operators.joins import narrow_to
 from starmart.plans.warehouse.staging import clean_labels
+from starmart.session import shuffle_width
+from starmart.sources.buckets import Buckets
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Change, Store
 from starmart.streaming.sink import merge_into
@@ -66,21 +67,26 @@ def _line_gains(entries: DataFrame) -> DataFrame:
     return clean_labels(gains)
 
 
-def track_line_sales(raw: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def track_line_sales(
+    raw: DataFrame, store: Store, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Keep sales per product line current, where a re-sent invoice replaces its earlier copy. Rows come in any order.
 
-    A newer copy is booked as two entries: the old contribution taken out and the new one put in.
+    A newer copy is booked as two entries: the old contribution taken out and the new one put in. The invoices so far
+    are kept in ``buckets``, by default one per shuffle task at the first batch, so that only the batch is shuffled.
     """
     values = ["raw_id", "product_line", "quantity", "sales_amount"]
     rows = raw.dropna(subset=["invoice_id"]).select("invoice_id", *values)
 
     def merge(change: Change, batch: DataFrame) -> None:
+        layout = change.buckets(LINE_INVOICES) or Buckets("invoice_id", buckets or shuffle_width(store.spark))
         with Scratch(store.spark, "batch") as scratch:
-            arrived = scratch.keep(keep_last(batch, ["invoice_id"], "raw_id"))
-            counted = keep_last(narrow_to(change.read(LINE_INVOICES), arrived, "invoice_id"), ["invoice_id"], "raw_id")
+            arrived = layout.deal(scratch.keep(keep_last(batch, ["invoice_id"], "raw_id")))
+            earlier = change.read_bucketed(LINE_INVOICES).join(arrived, "invoice_id", "semi")
+            counted = keep_last(earlier, ["invoice_id"], "raw_id")
             compared = arrived.join(counted.select("invoice_id", F.struct(values).alias("old")), "invoice_id", "left")
             newer = compared.where(F.isnull("old") | (F.col("raw_id") > F.col("old.raw_id")))
-            booked = change.append(LINE_INVOICES, newer).rows
+            booked = change.append(LINE_INVOICES, newer, layout).rows
             change.keep_columns(LINE_INVOICES, rows.columns)
         added = booked.select(*values, F.lit(1).alias("sign"))
         withdrawn = booked.where(F.isnotnull("old")).select("old.*", F.lit(-1).alias("sign"))

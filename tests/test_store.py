@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.schema import SCHEMAS
-from starmart.sources.key_index import not_yet_stored
-from starmart.sources.scratch import Scratch, shared_root
+from starmart.sources import store as store_module
+from starmart.sources.buckets import Buckets
+from starmart.sources.key_index import KeyIndex
+from starmart.sources.scratch import Scratch, materialize, scratch_scope, shared_root
 from starmart.sources.store import ConcurrentChange, MissingTable, Store, working_copy
 from tests.rows import values
 
@@ -95,7 +97,7 @@ def test_upsert_into_an_empty_table(spark, store):
 def test_the_key_index_follows_the_table_and_is_joined_without_a_shuffle(spark, store, no_broadcasts, capsys):
     def new_ids(tables: Store = store) -> list[int]:
         with tables.change() as change:
-            rows = not_yet_stored(spark.range(6), change, "numbers", "id", buckets=3)
+            rows = KeyIndex(change, "numbers", "id", buckets=3).join(spark.range(6), "anti")
         rows.explain()
         assert capsys.readouterr().out.count("Exchange") == 1
         return values(rows, "id")
@@ -103,9 +105,8 @@ def test_the_key_index_follows_the_table_and_is_joined_without_a_shuffle(spark,
     append(store, "numbers", 0, 2)
     assert new_ids() == [2, 3, 4, 5]
     append(store, "numbers", 2, 4)
-    # As in a new session, whose catalog hasn't heard of the index.
-    spark.sql(f"DROP TABLE {store.snapshot().marks('numbers')['key_index']['name']}")
     assert new_ids() == [4, 5]
+    assert spark.catalog.listTables() == []
     copy = working_copy(spark, store.location, ["numbers"])
     append(copy, "numbers", 4, 5)
     assert (new_ids(copy), new_ids()) == ([5], [4, 5])
@@ -115,6 +116,26 @@ def test_the_key_index_follows_the_table_and_is_joined_without_a_shuffle(spark,
     assert new_ids() == [0]
 
 
+@pytest.mark.parametrize("buckets", [None, Buckets("id", 2)])
+def test_small_appends_are_merged_and_counted(spark, store, monkeypatch, buckets):
+    monkeypatch.setattr(store_module, "MOST_SMALL_FOLDERS", 3)
+    for start in range(0, 14, 2):
+        with store.change() as change:
+            change.append("numbers", spark.range(start, start + 2), buckets)
+        assert len(store.snapshot().paths("numbers")) < 3
+    tables = store.snapshot()
+    assert values(tables.read_bucketed("numbers").join(spark.range(20), "id"), "id") == list(range(14))
+    assert (tables.entry("numbers")["rows"], tables.buckets("numbers")) == (14, buckets)
+
+
+def test_a_scope_releases_the_scratch_tables_made_in_it(spark):
+    lasting = materialize(spark.range(1))
+    with scratch_scope():
+        (file, *_) = materialize(spark.range(1)).inputFiles()
+        assert local(file).exists()
+    assert not local(file).exists() and lasting.count() == 1
+
+
 def test_a_working_copy_leaves_its_source_alone(spark, store):
     append(store, "numbers", 0, 2)
     copy = working_copy(spark, store.location, ["numbers"])

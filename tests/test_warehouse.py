@@ -121,9 +121,10 @@ def test_a_dimension_of_ones_own_is_loaded_like_the_six(store, incoming, scratch
 
 def test_verification_names_what_is_broken(awkward_store):
     with awkward_store.change() as change:
-        repeated = change.append(FACT, change.read(FACT)).rows
+        stored = change.read(FACT)
+        repeated = change.append(FACT, stored).rows
         with pytest.raises(BrokenConstraint) as error:
-            verify_load(change, repeated, dict.fromkeys(DIMENSIONS, Size()))
+            verify_load(change, repeated, stored, dict.fromkeys(DIMENSIONS, Size()))
     for finding in ("499 null or repeated", "stored twice", "orphaned", "null id"):
         assert finding in str(error.value)
 
