@@ -5,7 +5,7 @@ from decimal import Decimal
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import times_quantity
@@ -100,18 +100,22 @@ def wrong_amounts(raw: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataF
     return suspects.select("raw_id", F.inline(F.array(*findings))).where(F.isnotnull("rule_name"))
 
 
-def _timed_invoices(raw: DataFrame, *columns: str) -> DataFrame:
-    """The first rows that have a valid date and time, with clean labels and the ``second`` of the sale since 1970."""
+def _second_of_sale() -> Column:
+    """The seconds since 1970, or null without a valid date and time."""
     time = F.col("sale_time")
-    timed = first_rows(raw, *columns, "full_date", "sale_time").where(F.isnotnull("full_date") & is_clock_time(time))
-    second = F.unix_date("full_date").cast("long") * SECONDS_PER_DAY + second_of_day(time)
-    return clean_labels(timed.dropna(subset=columns).select("raw_id", "invoice_id", *columns, second.alias("second")))
+    return F.when(is_clock_time(time), F.unix_date("full_date").cast("long") * SECONDS_PER_DAY + second_of_day(time))
+
+
+def _timed_invoices(raw: DataFrame, *columns: str) -> DataFrame:
+    """The first row of each invoice, with clean labels and the ``second`` of the sale."""
+    rows = first_rows(raw, *columns, "full_date", "sale_time")
+    return clean_labels(rows.select("raw_id", "invoice_id", *columns, _second_of_sale().alias("second")))
 
 
 def double_charges(raw: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Pairs of invoices for the same positive amount and product line, rung up in one shop within a short time."""
     alike = ["branch_name", "city", "product_line", "total"]
-    sales = _timed_invoices(raw, *alike).where(F.col("total") > 0)
+    sales = _timed_invoices(raw, *alike).where(F.col("total") > 0).dropna()
     pairs = pairs_within(sales, alike, "second", max_gap_seconds, "raw_id", Scratch(raw.sparkSession))
     return pairs.select(
         F.col("earlier.invoice_id").alias("first_invoice_id"),
@@ -124,20 +128,42 @@ def double_charges(raw: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
 def match_refunds(raw: DataFrame, max_days: int = 30) -> DataFrame:
     """Each refund with its shop's latest sale of the same product line and price, up to ``max_days`` before.
 
-    Tills don't record what a refund undoes, and one without any such sale may be an error or fraud. Sales and refunds
-    are put in one order of time and the last sale is carried forward, so no refund is joined to all its candidates.
+    Tills don't record what a refund undoes, so every ``status`` but ``matched`` may be an error or fraud. A refund is
+    ``unmatchable`` without its labels, price, date or time, and has ``no_sale`` if none is found. It ``exceeds_sale``
+    if it pays out more, and is ``sale_reused`` if an earlier refund was matched to the same sale.
+
+    Sales and refunds are put in one order of time and the last sale is carried forward, so no refund is joined to all
+    its candidates.
     """
-    alike = ["branch_name", "city", "product_line", "unit_price"]
-    total = F.col("total")
-    invoices, row_count = Scratch(raw.sparkSession).keep_counted(_timed_invoices(raw, *alike, "total"))
-    last_sale = Running(F.max, F.when(total > 0, F.struct("second", "raw_id", "invoice_id", "total")), Over.EARLIER)
-    refunds = OrderedGroups(invoices, alike, ["second", "raw_id"], row_count).scan(invoices, sale=last_sale)
-    sale = F.when(F.col("second") - F.col("sale.second") <= max_days * SECONDS_PER_DAY, F.col("sale"))
-    return refunds.where(total < 0).select(
+    alike, in_time = ["branch_name", "city", "product_line", "unit_price"], ["second", "raw_id"]
+    total, scratch = F.col("total"), Scratch(raw.sparkSession, "refunds")
+    unmatchable = reduce(or_, map(F.isnull, [*alike, "second"]))
+    with Scratch(raw.sparkSession, "invoices") as large:
+        invoices, row_count = large.keep_counted(_timed_invoices(raw, *alike, "total"))
+        usable = invoices.where(~unmatchable)
+        last_sale = Running(F.max, F.when(total > 0, F.struct(*in_time, "invoice_id", "total")), Over.EARLIER)
+        scanned = OrderedGroups(usable, alike, in_time, row_count).scan(usable, sale=last_sale)
+        recent = F.when(F.col("second") - F.col("sale.second") <= max_days * SECONDS_PER_DAY, F.col("sale"))
+        found = scanned.withColumn("sale", recent).unionByName(invoices.where(unmatchable), allowMissingColumns=True)
+        refunds, refund_count = scratch.keep_counted(found.where(total < 0))
+
+    fits = -total <= F.col("sale.total")
+    refunds = refunds.withColumn("claim", F.coalesce("sale.raw_id", "raw_id"))
+    earlier_matches = Running(F.sum, fits.cast("long"), Over.EARLIER)
+    status = (
+        F.when(unmatchable, "unmatchable")
+        .when(F.isnull("sale"), "no_sale")
+        .when(~fits, "exceeds_sale")
+        .when(F.col("earlier_matches") > 0, "sale_reused")
+        .otherwise("matched")
+    )
+    claims = OrderedGroups(refunds, ["claim"], in_time, refund_count).scan(refunds, earlier_matches=earlier_matches)
+    return claims.select(
         F.col("invoice_id").alias("refund_invoice_id"),
         *alike,
         total.alias("refund_amount"),
-        sale["invoice_id"].alias("sale_invoice_id"),
-        sale["total"].alias("sale_amount"),
-        (F.col("second") - sale["second"]).alias("seconds_since_sale"),
+        status.alias("status"),
+        F.col("sale.invoice_id").alias("sale_invoice_id"),
+        F.col("sale.total").alias("sale_amount"),
+        (F.col("second") - F.col("sale.second")).alias("seconds_since_sale"),
     )
