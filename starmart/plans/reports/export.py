@@ -1,10 +1,14 @@
 """One wide invoice table for analysts who don't want to join."""
 
 import logging
+from uuid import uuid4
+
+from pyspark.sql import functions as F
 
 from starmart.plans.star import Star
 from starmart.schema import BRANCH, CUSTOMER, DIMENSIONS, MEASURES, PRODUCT
-from starmart.sources.store import Store
+from starmart.sources.filesystem import Folder, FreshFolder
+from starmart.sources.scratch import write_measured
 
 FLAT_INVOICES = "flat_invoices"
 _COLUMNS = (
@@ -23,10 +27,19 @@ _COLUMNS = (
 log = logging.getLogger(__name__)
 
 
-def export_flat_invoices(star: Star, output: Store) -> int:
-    """Replace ``flat_invoices`` by the facts with all their members. Returns how many lack one and were left out."""
-    with output.change() as change:
-        exported = change.replace(FLAT_INVOICES, star.facts_with(*DIMENSIONS).select(*_COLUMNS)).row_count
+def export_flat_invoices(star: Star, location: str) -> int:
+    """Make the plain Parquet folder ``flat_invoices`` under ``location`` hold the facts with all their members.
+
+    It is written under a hidden name and renamed when it is complete. A former export is not deleted: it is given a
+    name that starts with ``_former``, which readers skip. Returns how many facts lack a member and were left out.
+    """
+    spark = star.fact.sparkSession
+    folder, draft = Folder(spark, location), FreshFolder(spark, location, "_draft")
+    flat = star.facts_with(*DIMENSIONS).select(*_COLUMNS)
+    exported = write_measured(flat, draft.location, {"rows": F.count("*")})["rows"]
+    if folder.exists(FLAT_INVOICES):
+        folder.publish(FLAT_INVOICES, f"_former-{uuid4().hex}")
+    folder.publish(draft.name, FLAT_INVOICES)
     left_out = star.fact.count() - exported
     log.info("%s: exported %d facts, left out %d with a null or unknown id", FLAT_INVOICES, exported, left_out)
     return left_out

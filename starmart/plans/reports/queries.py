@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.plans.reports import breakdowns, dashboard, distributions, estimates, export, trends
 from starmart.plans.star import Star
 from starmart.schema import FACT, RAW
+from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store, read_table, working_copy
 
 
@@ -42,9 +43,9 @@ def dashboard_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 def star_flat_export(spark: SparkSession, location: str) -> DataFrame:
     """Publish and return one wide row per invoice, with the labels of all six dimensions."""
-    output = working_copy(spark)
-    export.export_flat_invoices(Star.at(spark, location), output)
-    return output.read(export.FLAT_INVOICES)
+    output = Scratch(spark, "export")
+    export.export_flat_invoices(Star.at(spark, location), output.location)
+    return spark.read.parquet(output.path(export.FLAT_INVOICES))
 
 
 def sales_rollup_by_place(spark: SparkSession, location: str) -> DataFrame:
