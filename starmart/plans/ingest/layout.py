@@ -6,7 +6,7 @@ votes. A header is believed unless the values clearly contradict it.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -28,7 +28,7 @@ _VOTES_TO_MOVE_PER_RECORD = 0.25
 _WIDTH = len(INVOICE_COLUMNS)
 
 
-def infer_layouts(lines: DataFrame, star: Star) -> DataFrame:
+def infer_layouts(lines: DataFrame, star: Star, scratch: Scratch) -> DataFrame:
     """The layout of each file, from its numbered lines and the labels that the warehouse knows.
 
     ``header`` is ``usual``, ``changed`` or ``absent``. ``positions`` says which field, from 0, holds each invoice
@@ -41,27 +41,40 @@ def infer_layouts(lines: DataFrame, star: Star) -> DataFrame:
     files = files.withColumn("usual", usual_header(files.where(F.size("names") == _WIDTH)))
 
     records = lines.where(F.when(is_first, is_data(F.col("fields"))).otherwise(True))
-    ballot = F.flatten(F.collect_list(F.array_prepend("votes", F.col("position"))))
+    ballot = F.sort_array(F.collect_list(F.array_prepend("votes", F.col("position"))))
     by_file = count_votes(records, star).groupBy("file_path")
     ballots = by_file.agg(ballot.alias("ballot"), F.max("voters").alias("records"))
 
     named_at = F.transform("usual", lambda name: F.array_position("names", name) - 1)
+    counted = {"named_at": named_at, "ballot": F.coalesce("ballot", F.array()), "records": F.zeroifnull("records")}
+    files = scratch.keep(files.join(ballots, "file_path", "left").withColumns(counted).withColumn("stays", _stays()))
     choose = F.pandas_udf(_choose_positions, "array<int>")
+    in_place = files.where("stays").withColumn("positions", F.col("named_at").cast("array<int>"))
+    in_doubt = files.where("NOT stays").withColumn("positions", choose("named_at", F.flatten("ballot"), "records"))
+
     moved = F.filter(F.lit(list(INVOICE_COLUMNS)), lambda _, place: F.col("positions")[place] != place)
     header = F.when(F.isnull("names"), "absent").when(F.col("names") == F.col("usual"), "usual").otherwise("changed")
-    return (
-        files.join(ballots, "file_path", "left")
-        .withColumn("positions", choose(named_at, F.coalesce("ballot", F.array()), F.zeroifnull("records")))
-        .select(
-            "file_path",
-            header.alias("header"),
-            F.greatest(F.array_size("names"), F.array_max("positions") + 1).alias("field_count"),
-            "positions",
-            F.array_join(moved, ",").alias("moved_columns"),
-        )
+    return in_place.union(in_doubt).select(
+        "file_path",
+        header.alias("header"),
+        F.greatest(F.array_size("names"), F.array_max("positions") + 1).alias("field_count"),
+        "positions",
+        F.array_join(moved, ",").alias("moved_columns"),
     )
 
 
+def _stays() -> Column:
+    """Whether a file has the usual header and no column has the votes to move, as is true of nearly all."""
+
+    def holds_its_place(column: Column) -> Column:
+        own = F.zeroifnull(F.get(F.filter("ballot", lambda row: row[0] == column), 0)[column + 1])
+        needed = own + _VOTES_TO_MOVE + _VOTES_TO_MOVE_PER_RECORD * F.col("records")
+        return F.forall("ballot", lambda row: row[column + 1] < needed) & (needed > 0)
+
+    columns = F.sequence(F.lit(0), F.lit(_WIDTH - 1))
+    return F.col("named_at").eqNullSafe(columns.cast("array<long>")) & F.forall(columns, holds_its_place)
+
+
 def _choose_positions(named_at: pd.Series, ballots: pd.Series, records: pd.Series) -> pd.Series:
     return pd.Series([_positions(*file) for file in zip(named_at, ballots, records)], dtype=object)
 
@@ -122,14 +135,14 @@ def load_repaired(landing: Landing, star: Star, store: Store) -> RawLoad:
     """
     with store.change() as change, Scratch(store.spark, "layouts") as scratch:
         lines = number_lines(landing.lines(), scratch)
-        layouts = change.append(LAYOUTS, in_next_load(infer_layouts(lines, star), change)).rows
+        layouts = change.append(LAYOUTS, in_next_load(infer_layouts(lines, star, scratch), change)).rows
         placed = lookup(lines, (layouts, ["file_path"]), spread_by="line_no").withColumns(
             {"record_no": F.col("line_no") + (F.col("header") == "absent").cast("long"), "fields": line_fields()}
         )
         surplus = F.slice("fields", F.col("field_count") + 1, 1)
         fields = F.concat(F.transform("positions", lambda position: F.get("fields", position)), surplus)
-        records = convert_fields(placed.where(F.col("record_no") > 0), fields).drop("fields", "positions")
-        return append_good_records(change, scratch.keep(records))
+        records = convert_fields(placed.where(F.col("record_no") > 0), fields, landing.dialect)
+        return append_good_records(change, scratch.keep(records.drop("fields", "positions")))
 
 
 def repaired_records(store: Store) -> DataFrame:

@@ -183,6 +183,22 @@ def test_a_database_table_is_appended_to_or_replaced(spark, store, tmp_path, set
     assert store.read(RAW).collect() == source.read(RAW).collect()
 
 
+def test_the_round_trip_through_a_database_changes_nothing(spark, awkward_tables):
+    expected = [tuple(row.values()) for row in read_rows(awkward_tables, RAW)]
+    assert_same_rows(queries.database_round_trip(spark, awkward_tables).collect(), expected)
+
+
+def test_layout_repair_reports_what_it_moved_in_a_delivery(spark, tmp_path):
+    swapped = [HEADER, *[csv_line(sale_date="12:00:00", sale_time="2024-07-01")] * 2]
+    texts = {"usual.csv": invoices("A-1"), "swapped.csv": swapped}
+    files = [{"file_path": path, "file_text": "\n".join(lines)} for path, lines in texts.items()]
+    repaired = queries.csv_layout_repair(spark, write_tables(tmp_path, csv_files=files))
+    assert values(repaired, "file_path", "moved_columns", "sale_time") == [
+        *[("swapped.csv", "sale_date,sale_time", "12:00:00")] * 2,
+        ("usual.csv", "", "12:00:00"),
+    ]
+
+
 def test_the_preview_shows_five_whole_rows(spark, awkward_tables):
     stored = {row["raw_id"]: row for row in read_rows(awkward_tables, RAW)}
     preview = queries.raw_preview(spark, awkward_tables)
