@@ -4,23 +4,28 @@ import argparse
 import json
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from starmart.catalog import QUERIES
+from starmart.functions.convert import DATE_FORMATS, TIME_FORMATS
 from starmart.plans.ingest import layout, load, transfer
 from starmart.plans.reports.dashboard import refresh_dashboard
+from starmart.plans.reports.export import export_flat_invoices
 from starmart.plans.star import Star
 from starmart.plans.warehouse import copies, corrections, summary, upkeep
 from starmart.plans.warehouse.dimensions import rebuild_dimension
 from starmart.plans.warehouse.facts import load_warehouse
 from starmart.plans.warehouse.nightly import run_nightly
+from starmart.plans.warehouse.rollback import withdraw_loads
 from starmart.plans.warehouse.staging import Incoming, load_staging
 from starmart.schema import DIMENSIONS, RAW, STAGING_TABLES
 from starmart.session import build_session
 from starmart.sources.database import Database
-from starmart.sources.landing import Landing
+from starmart.sources.landing import Dialect, Landing
+from starmart.sources.scratch import scratch_scope
 from starmart.sources.store import Store
 from starmart.streaming import activity, lateness, loads, revenue
 from starmart.streaming.feed import RawFeed
@@ -62,9 +67,9 @@ def _print_refused(raw_load: load.RawLoad) -> None:
         print("refused:", refused.asDict())
 
 
-def ingest(store: Store, landing: str, mode: str) -> None:
+def ingest(store: Store, landing: str, mode: str, **dialect) -> None:
     """Append the invoice files of a landing folder to the raw table."""
-    for raw_load in _FILE_LOADS[mode](Landing(store.spark, landing), store):
+    for raw_load in _FILE_LOADS[mode](Landing(store.spark, landing, Dialect(**dialect)), store):
         _print_refused(raw_load)
 
 
@@ -75,7 +80,8 @@ def stage(store: Store, tables: Sequence[str]) -> None:
 
 def warehouse(store: Store, from_raw: bool, verify: bool, index_buckets: int | None) -> None:
     """Merge the staging tables into the star schema."""
-    load_warehouse(store, _raw_of(store) if from_raw else Incoming.from_staging(store), verify, index_buckets)
+    incoming = _raw_of(store) if from_raw else Incoming.from_staging(store)
+    load_warehouse(store, incoming, verify, index_buckets=index_buckets)
 
 
 def dashboard(store: Store, output: str | None) -> None:
@@ -83,9 +89,10 @@ def dashboard(store: Store, output: str | None) -> None:
     refresh_dashboard(store, Store(store.spark, output) if output else store)
 
 
-def nightly(store: Store, landing: str, new_only: bool, index_buckets: int | None) -> None:
+def nightly(store: Store, landing: str, new_only: bool, index_buckets: int | None, **dialect) -> None:
     """Run ingest, stage, warehouse and dashboard in order."""
-    for raw_load in run_nightly(Landing(store.spark, landing), store, store, new_only, index_buckets).raw:
+    folder = Landing(store.spark, landing, Dialect(**dialect))
+    for raw_load in run_nightly(folder, store, store, new_only, index_buckets).raw:
         _print_refused(raw_load)
 
 
@@ -99,9 +106,19 @@ def rebuild(store: Store, dimension: str) -> None:
     rebuild_dimension(store, _DIMENSIONS[dimension], _raw_of(store))
 
 
-def watch(store: Store, landing: str, interval: str | None) -> None:
+def rollback(store: Store, start: datetime, end: datetime) -> None:
+    """Undo the loads from start until before end."""
+    withdraw_loads(store, start, end)
+
+
+def export(store: Store, folder: str) -> None:
+    """Replace the wide invoice table for analysts in a plain Parquet folder."""
+    export_flat_invoices(Star(store.snapshot().read), folder)
+
+
+def watch(store: Store, landing: str, interval: str | None, **dialect) -> None:
     """Append each file that appears in a landing folder to the raw table, once."""
-    loads.watch_landing(Landing(store.spark, landing), store, interval).awaitTermination()
+    loads.watch_landing(Landing(store.spark, landing, Dialect(**dialect)), store, interval).awaitTermination()
 
 
 def feed(store: Store, folder: str) -> None:
@@ -158,14 +175,22 @@ def _parser() -> argparse.ArgumentParser:
     interval = {"help": "such as '1 minute'; by default the job handles what is waiting and stops"}
     index = {"--index-buckets": {"type": int, "help": "keep the fact's invoice ids in an index of this many buckets"}}
     load_flags = {"--from-raw": flag("bypass the staging tables"), "--verify": flag("check keys and widths")}
-    command(ingest, {"landing": {}, "--mode": {"choices": _FILE_LOADS, "default": "all"}})
+    landing = {
+        "landing": {},
+        "--date-formats": {"nargs": "+", "default": DATE_FORMATS, "help": "by default %(default)s"},
+        "--time-formats": {"nargs": "+", "default": TIME_FORMATS, "help": "by default %(default)s"},
+        "--multi-line": flag("let quoted fields span lines"),
+    }
+    command(ingest, {**landing, "--mode": {"choices": _FILE_LOADS, "default": "all"}})
     command(stage, {"--tables": {"nargs": "+", "choices": STAGING_TABLES, "default": list(STAGING_TABLES)}})
     command(warehouse, {**load_flags, **index})
     command(dashboard, {"--output": {"help": "another store for the reports"}})
-    command(nightly, {"landing": {}, "--new-only": flag("skip files and raw rows that earlier runs handled"), **index})
+    command(nightly, {**landing, "--new-only": flag("skip files and raw rows that earlier runs handled"), **index})
     command(maintain, {"job": {"choices": _MAINTENANCE}})
     command(rebuild, {"dimension": {"choices": _DIMENSIONS}})
-    command(watch, {"landing": {}, "--interval": interval})
+    command(rollback, dict.fromkeys(("start", "end"), {"type": datetime.fromisoformat}))
+    command(export, {"folder": {}})
+    command(watch, {**landing, "--interval": interval})
     command(feed, {"folder": {}})
     command(stream, {"job": {"choices": _STREAMS}, "folder": {}, "--interval": interval})
     command(
@@ -187,4 +212,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = vars(_parser().parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    arguments.pop("run")(Store(spark or build_session(), arguments.pop("store")), **arguments)
+    with scratch_scope():
+        arguments.pop("run")(Store(spark or build_session(), arguments.pop("store")), **arguments)

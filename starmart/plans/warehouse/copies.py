@@ -96,5 +96,8 @@ def compact_raw(store: Store) -> DataFrame:
         kept = keep_first(raw, INVOICE_COLUMNS, "raw_id", copies=F.count("*"), last_raw_id=F.max("raw_id"))
         written = change.replace(RAW, kept)
         change.keep_columns(RAW, raw.columns)
+        # Staging still has the repeats, so its next load must start over.
+        for table in filter(change.has, STAGING_TABLES):
+            change.mark(table, staged_raw_id=None)
     log.info("%s: compacted from %d to %d rows", RAW, rows_before, written.row_count)
     return written.rows

@@ -13,16 +13,24 @@ def test_two_nights_from_the_command_line(spark, store, tmp_path, capsys):
         landing = write_files(tmp_path / "landing", {f"{night}.csv": lines})
         main(["nightly", store.location, landing, "--new-only", "--index-buckets", "2"], spark)
         main(["feed", store.location, feed], spark)
-    assert values(store.read("stg_sales"), "invoice_id") == ["2", "every night"]
+    assert values(store.read("stg_sales"), "invoice_id") == ["1", "2", "every night", "every night"]
     assert values(store.read(FACT), "invoice_id") == ["1", "2", "every night"]
 
     main(["stream", store.location, "branch-sales", feed], spark)
     assert values(store.read(BRANCH_SALES), "invoices") == [3]
     main(["maintain", store.location, "compact-raw"], spark)
-    assert store.read("raw_sales_data").count() == 3
+    main(["nightly", store.location, landing, "--new-only"], spark)
+    assert store.read("raw_sales_data").count() == store.read("stg_sales").count() == 3
     main(["show", store.location, "sales_per_branch"], spark)
     assert "|North      |63.0000000000|" in capsys.readouterr().out
 
+    for _ in range(2):
+        main(["export", store.location, str(tmp_path / "analysts")], spark)
+    exported = spark.read.parquet(str(tmp_path / "analysts"), recursiveFileLookup=True)
+    assert values(exported, "invoice_id") == ["1", "2", "every night"]
+    main(["rollback", store.location, "2000-01-01", "3000-01-01"], spark)
+    assert store.read(FACT).count() == store.read("stg_sales").count() == 0
+
 
 def test_the_help_describes_every_query(capsys):
     with pytest.raises(SystemExit):
