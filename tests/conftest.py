@@ -3,10 +3,12 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from starmart.catalog import QUERIES
 from starmart.session import build_session
 from starmart.sources.scratch import Scratch
 from starmart.sources.store import Store
 from tests.awkward import write_awkward_tables
+from tests.rows import values, write_tables
 
 TEST_SETTINGS = {
     "spark.master": "local[2]",
@@ -62,6 +64,16 @@ def scratch(spark):
         yield folder
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on the given tables and returns the named columns, sorted."""
+
+    def run(name: str, columns: str, **tables: list[dict]) -> list:
+        return values(QUERIES[name](spark, write_tables(tmp_path, **tables)), *columns.split())
+
+    return run
+
+
 @pytest.fixture(scope="session")
 def samples() -> str:
     if "TEST_DATA_DIR" not in os.environ:

@@ -6,7 +6,7 @@ import pytest
 
 from starmart.catalog import QUERIES
 from starmart.definitions import has_sql_definition
-from starmart.operators import windows
+from starmart.operators import ranges, windows
 from tests.compare import assert_matches_definition
 from tests.rows import write_tables
 
@@ -15,7 +15,9 @@ DEFINED = [name for name in QUERIES if has_sql_definition(name)]
 SIZE_DEPENDENT = [
     "source_to_raw",
     "csv_resent_files",
+    "staging_to_warehouse",
     "warehouse_incremental_load",
+    "load_custom_dim",
     "fact_load_audit",
     "invoice_version_history",
     "check_foreign_keys",
@@ -31,6 +33,9 @@ SIZE_DEPENDENT = [
 # These write tables or decide on the figures of an earlier step, so input without rows is a case of its own.
 STEPWISE = [
     "files_to_dashboard",
+    "partner_folder_load",
+    "nightly_new_only",
+    "load_rollback",
     "dimension_full_refresh",
     "daily_summary_backfill",
     "raw_column_profile",
@@ -55,6 +60,7 @@ def test_the_main_runs_on_the_sample_tables(spark, medium_tables, name):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_paths_for_large_tables_give_the_same_rows(spark, awkward_tables, no_broadcasts, monkeypatch, name):
     monkeypatch.setattr(windows, "MIN_PIECE_ROWS", 2)
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 2)
     assert_matches_definition(QUERIES[name](spark, awkward_tables), name, awkward_tables)
 
 

@@ -1,10 +1,19 @@
 """Properties of the physical plans that results alone don't show."""
 
+import random
 import re
+from collections import defaultdict
 
 import pytest
 
 from starmart.catalog import QUERIES
+from starmart.operators import ranges, windows
+from starmart.plans.warehouse.facts import load_warehouse
+from starmart.plans.warehouse.staging import Incoming
+from starmart.schema import FACT, RAW
+from starmart.sources import scratch as scratch_module
+from starmart.sources import store as store_module
+from tests.rows import frame, raw_row, write_tables
 
 
 @pytest.fixture
@@ -46,3 +55,81 @@ def test_dimensions_are_broadcast_only_while_they_are_small(plan, settings):
     assert "SortMergeJoin" not in plan("weekday_time_bucket_sales")
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     assert "Broadcast" not in plan("weekday_time_bucket_sales")
+
+
+@pytest.fixture
+def writes(monkeypatch) -> dict[str, list[str]]:
+    """The plans of all writes during the test, by table. Scratch tables go by the empty name."""
+    plans, write = defaultdict(list), scratch_module.write_measured
+
+    def noting_plan(rows, path, *rest):
+        plans[path.rpartition("/")[2].rpartition("-")[0]].append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows, path, *rest)
+
+    for module in (scratch_module, store_module):
+        monkeypatch.setattr(module, "write_measured", noting_plan)
+    return plans
+
+
+def shuffles(plan: str) -> int:
+    return len(re.findall(r"\bExchange ", plan))
+
+
+def is_shuffled(plan: str, scan: str) -> bool:
+    """Whether an exchange lies above the first line that has ``scan`` in it."""
+    lines = plan.splitlines()
+    (position, *_) = (number for number, line in enumerate(lines) if scan in line)
+    depth = len(lines[position])
+    for line in lines[position::-1]:
+        node = line.lstrip(" :+-")
+        if len(line) - len(node) < depth:
+            depth = len(line) - len(node)
+            if "Exchange" in node.split()[0]:
+                return True
+    return False
+
+
+@pytest.mark.parametrize("name", ["files_to_dashboard", "new_files_to_warehouse"])
+def test_the_nightly_facts_take_one_shuffle(spark, small_tables, writes, monkeypatch, name):
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 10)
+    QUERIES[name](spark, small_tables)
+    (facts,) = writes[FACT]
+    assert shuffles(facts) == 1 and "SortMergeJoin" not in facts
+
+
+def test_staging_tables_are_rejoined_where_they_lie(spark, small_tables, plan, writes):
+    assert "Exchange" not in plan("raw_to_staging")
+    assert sum(shuffles(write) for plans in writes.values() for write in plans) == 1
+    QUERIES["staging_to_warehouse"](spark, small_tables)
+    assert shuffles(writes[FACT][0]) == 1
+
+
+def test_a_flood_of_junk_labels_costs_no_dimension_its_broadcast(spark, store, settings, writes):
+    settings({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+    junk = [raw_row(number, branch=random.Random(number).randbytes(200).hex()) for number in range(1, 500)]
+    load_warehouse(store, Incoming.from_raw(frame(spark, RAW, [raw_row(0), *junk])))
+    (facts,) = writes[FACT]
+    assert (facts.count("BroadcastHashJoin"), shuffles(facts)) == (6, 1)
+
+
+@pytest.mark.parametrize(
+    "name, table", [("stream_warehouse_load", FACT), ("stream_corrected_line_sales", "live_line_invoices")]
+)
+def test_a_stream_batch_leaves_its_history_in_place(spark, small_tables, no_broadcasts, writes, name, table):
+    QUERIES[name](spark, small_tables, deliveries=2)
+    last_batch = writes[table][-1]
+    assert not is_shuffled(last_batch, "Bucketed: true") and "sales_fact.parquet" not in last_batch
+
+
+@pytest.mark.parametrize("name", ["fact_orphan_repair", "branch_member_merge"])
+def test_ids_are_repaired_without_a_shuffle(spark, awkward_tables, writes, name):
+    QUERIES[name](spark, awkward_tables)
+    assert list(map(shuffles, writes[FACT])) == [0]
+
+
+def test_the_history_of_a_hot_invoice_computes_its_first_windows_once(spark, tmp_path, writes, monkeypatch):
+    monkeypatch.setattr(windows, "MIN_PIECE_ROWS", 2)
+    location = write_tables(tmp_path, raw_sales_data=[raw_row(n, invoice_id="hot", quantity=n % 3) for n in range(90)])
+    QUERIES["invoice_version_history"](spark, location)
+    (openings,), (versions,) = writes[""], writes["invoice_history"]
+    assert openings.count("FileScan") == versions.count("FileScan") == 2 and "previous" not in versions

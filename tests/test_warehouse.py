@@ -1,13 +1,14 @@
-from datetime import date
+from datetime import date, datetime
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.operators import ranges
 from starmart.plans.drills import stop_before_publishing, stop_before_writing
 from starmart.plans.quality.constraints import BrokenConstraint, orphans, verify_load
 from starmart.plans.star import Size, Star
-from starmart.plans.warehouse import copies, corrections, dimensions, summary, upkeep
+from starmart.plans.warehouse import copies, corrections, dimensions, rollback, summary, upkeep
 from starmart.plans.warehouse.facts import load_warehouse
 from starmart.plans.warehouse.nightly import run_nightly
 from starmart.plans.warehouse.staging import Incoming, load_staging, staging_rows
@@ -76,10 +77,91 @@ def test_a_delivery_worked_out_by_hand_and_loaded_twice(spark, store, tmp_path):
     assert dict(store.read("avg_rating_by_customer_type").collect()) == {"Member": 7.0, "Normal": 6.5}
 
     before = store.snapshot()
-    assert run_nightly(landing, store).staging.rows_extracted == 24
+    again = run_nightly(landing, store)
+    assert (again.staging.rows_extracted, len(again.unused_folders)) == (24, 7)
     assert all(store.snapshot().entry(table) == before.entry(table) for table in WAREHOUSE_TABLES)
 
 
+def test_a_night_without_new_files_changes_nothing_and_a_broken_key_inserts_no_fact(spark, store, tmp_path):
+    landing = Landing(spark, write_files(tmp_path / "landing", {"1.csv": DELIVERY.splitlines()[:3]}))
+    run_nightly(landing, store, new_only=True)
+    before = store.snapshot()
+    assert run_nightly(landing, store, new_only=True).staging.rows_extracted == 0
+    assert store.snapshot().base == before.base
+
+    with store.change() as change:
+        change.append(BRANCH.table, change.read(BRANCH.table).withColumn("city", F.lit("Elsewhere")))
+    write_files(tmp_path / "landing", {"2.csv": DELIVERY.splitlines()})
+    with pytest.raises(BrokenConstraint, match="repeated primary keys"):
+        run_nightly(landing, store, new_only=True)
+    assert store.read(FACT).count() == 2
+
+
+def test_a_rollback_replaces_or_deletes_just_the_facts_of_its_period(spark, store, incoming):
+    def loaded(raw_id: int, invoice_id: str, day: int, **changes) -> dict:
+        return raw_row(raw_id, invoice_id=invoice_id, loaded_at=datetime(2024, 8, day), quantity=raw_id, **changes)
+
+    load_warehouse(store, incoming(loaded(1, "earlier", 1)))
+    rows = [loaded(2, "earlier", 2), loaded(3, "copied", 2), loaded(4, "lone", 7), loaded(5, "copied", 8, city=None)]
+    rows += [loaded(6, "copied", 8), loaded(7, "copied", 9), loaded(8, "later", 8)]
+    with store.change() as change:
+        change.append(RAW, frame(spark, RAW, rows))
+    load_warehouse(store, Incoming.from_raw(store.read(RAW)))
+
+    period = datetime(2024, 8, 2), datetime(2024, 8, 8)
+    assert rollback.withdraw_loads(store, *period) == rollback.Rollback(3, facts_deleted=1, facts_replaced=1)
+    assert values(store.read(FACT), "invoice_id", "quantity") == [("copied", 6), ("earlier", 1), ("later", 8)]
+    assert values(store.read(rollback.WITHDRAWN_ROWS), "raw_id") == [2, 3, 4]
+    assert values(store.read(RAW), "raw_id") == [5, 6, 7, 8]
+    before = store.snapshot()
+    assert rollback.withdraw_loads(store, *period) == rollback.Rollback(0, 0, 0)
+    assert store.snapshot().base == before.base
+
+
+def test_a_custom_dimension_takes_any_columns_and_outlasts_empty_input(spark, store):
+    source = spark.createDataFrame([(3, "a", 1), (1, None, 2), (2, None, 3)], "seen long, colour string, size int")
+    load = partial(dimensions.load_custom_dimension, store, name="look_dim", columns=["colour", "size"], order="seen")
+    assert load(source) == 3
+    assert (load(source, unique=["colour"]), load(source.limit(0))) == (2, 0)
+    assert values(store.read("look_dim"), "member_id", "colour", "size") == [(1, None, 2), (2, "a", 1)]
+
+
+def test_corrections_to_neighbouring_ids_leave_the_other_files_alone(store, incoming, settings, monkeypatch):
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 10)
+    settings({"spark.sql.shuffle.partitions": 8})
+    placeholders = [raw_row(number, invoice_id="A-0", quantity=number) for number in range(900, 1_000)]
+    load_warehouse(store, incoming(*(raw_row(number) for number in range(100, 300)), *placeholders))
+    before = set(store.read(FACT).inputFiles())
+    corrections.apply_corrections(store, incoming(*(raw_row(number, quantity=9) for number in range(295, 300))))
+    assert len(before) > 4 and len(before - set(store.read(FACT).inputFiles())) == 1
+    assert dict(store.read(FACT).groupBy("quantity").count().collect()) == {2: 195, 9: 5, 900: 1}
+
+
+def test_typing_errors_are_merged_and_sister_shops_are_not(spark, tmp_path):
+    sizes = {"Terminal 1": 51, "Terminal 2": 49, "Terminal 3": 1, "Termnal 2": 4, "Gate A": 30, "Gate B": 1}
+    sizes |= {"Harbor": 20, "Harbour": 3, "Harbon": 2, "Harbours": 1}
+    members = [{"branch_id": number, "branch_name": name, "city": "Port"} for number, name in enumerate(sizes)]
+    facts = [
+        {"invoice_id": f"{name}/{n}", "branch_id": number}
+        for number, name in enumerate(sizes)
+        for n in range(sizes[name])
+    ]
+    store = working_copy(spark, write_tables(tmp_path, branch_dim=members, sales_fact=facts), [BRANCH.table, FACT])
+    assert upkeep.merge_misspelt_branches(store) == 6
+    assert values(store.read(upkeep.BRANCH_MERGES), "branch_name", "main_name", "status") == [
+        ("Gate B", "Gate A", "other_number"),
+        ("Harbon", "Harbor", "merged"),
+        ("Harbour", "Harbor", "too_large"),
+        ("Harbours", "Harbor", "too_distant"),
+        ("Terminal 2", "Terminal 1", "other_number"),
+        ("Terminal 3", "Terminal 1", "other_number"),
+        ("Termnal 2", "Terminal 2", "merged"),
+    ]
+    moves = [*((f"Harbon/{n}", 8, 6) for n in range(2)), *((f"Termnal 2/{n}", 3, 1) for n in range(4))]
+    assert values(store.read(upkeep.BRANCH_MOVES), "invoice_id", "old_id", "new_id") == moves
+    assert store.read(FACT).where("branch_id = 1").count() == 53
+
+
 def test_staging_replaces_only_the_named_tables_and_needs_raw(spark, store, tmp_path):
     with pytest.raises(MissingTable):
         load_staging(store, store)
