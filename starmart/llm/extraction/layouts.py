@@ -15,7 +15,7 @@ _PARTS = {
     "body": ([], ["entry-content", "article-body", "post-text", "prose"]),
     "column": (["main"], ["main", "content", "primary", "container", "col"]),
     "title": (["header"], ["entry-header", "post-title", "article-header"]),
-    "wrapper": ([], ["page", "wrapper", "site", "has-sidebar", "content-sidebar-wrap", "page-content", "layout no-ads"]),
+    "wrapper": ([], ["page", "wrapper", "site", "has-sidebar", "content-sidebar-wrap", "page-content", "no-ads"]),
     "menu": (["nav"], ["nav", "menu", "navbar", "main-menu", "breadcrumbs", "pagination"]),
     "header": (["header"], ["header", "masthead", "site-header", "topbar", "main-header"]),
     "footer": (["footer"], ["footer", "site-footer", "copyright", "legal", "entry-footer"]),
@@ -191,8 +191,9 @@ class _Layout(random.Random):
         return self.part("comment", head + text + self.maybe(0.4, self.link))
 
     def comments(self) -> str:
-        if self.random() < 0.2:
-            return self.part("comments", self.several(1, 8, lambda: self.block(self.words(3, 200))), evident=True)
+        if self.random() < 0.3:
+            bare = self.maybe(0.7, self.heading) + self.several(1, 8, lambda: self.block(self.words(3, 150)))
+            return self.choice([self.part("comments", bare, evident=True), f"<section>{bare}</section>"])
         listed = self.several(1, 8, self.comment)
         listed = f"<ol><li>{listed}</li></ol>" if self.random() < 0.2 else listed
         return self.part("comments", self.maybe(0.7, self.heading) + listed + self.maybe(0.3, self.form))

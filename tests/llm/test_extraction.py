@@ -34,6 +34,11 @@ PAGES = {
         f"<div class=x3><h3>More</h3><ul>{LINKS}</ul></div><div class=x4>{JUNK}</div>",
         f"Title {A} {B} {C}",
     ),
+    "unnamed comments": (
+        f"<nav><ul>{LINKS}</ul></nav><main><article><h1>Title</h1><p>{A}</p><p>{C}</p></article>"
+        f"<section><h2>Your say</h2><p>{B}</p><p>{JUNK}</p><p>{B}</p></section></main>",
+        f"Title {A} {C}",
+    ),
     "a table": (
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{A}<br><br>{B}</table><div>{JUNK}</div>",
         f"Title {A} {B}",
