@@ -35,9 +35,9 @@ _APACHE_HEADER_END = """ http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an
 "as is" basis, without warranties or conditions of any kind, either express or implied. See the License for the specific
 language governing permissions and limitations under the License."""
-_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
-version."""
+_GNU_HEADER = """This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+later version."""
 
 # The standard wording of short licences and of file headers, by SPDX identifier.
 _TEXTS = {

@@ -41,7 +41,7 @@ _USER_KEYS = "user(?:_?name|_?id)?|login|uid|account(?:_?name|_?id)?|(?:client|a
 _PASSWORD_KEYS = "pass(?:word|wd|phrase|code)?|pwd?|pin|secret|(?:secret|access|account|auth|private)_?key"
 _KEY_START = r"(?i)(?:\b|_)"
 
-# The patterns keep to the syntax that Python and RE2 have in common. Spans that start together are listed in this order.
+# The patterns keep to the syntax that Python and RE2 share. Spans that start together are listed in this order.
 RULES = (
     Rule("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_GETS}([A-Za-z0-9+/_.=-]+)", 6),
     Rule("access", IDENTIFIER, r"AKIA[A-Z0-9]{16,}"),

@@ -12,7 +12,8 @@ WITH texts AS (
   FROM (SELECT id, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts WHERE NOT is_item)
 ), hits AS (
   SELECT id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS place
-  FROM (SELECT id, place, size, array_to_string(ahead[1:size], ' ') AS run FROM places, (SELECT DISTINCT size FROM windows))
+  FROM (SELECT id, place, size, array_to_string(ahead[1:size], ' ') AS run
+        FROM places, (SELECT DISTINCT size FROM windows))
   JOIN windows USING (size, run)
 ), found AS (
   SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,

@@ -35,7 +35,8 @@ def mine_lexicons(
         return {}
     drawn = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id")).limit(examples_per_class) for c in (0, 1)]
     sizes = {name: F.count_if(F.col("toxic") == c) for c, name in enumerate(("clean", "toxic"))}
-    examples, sizes = work.keep_measured(_examples(texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")), **sizes)
+    sample = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
+    examples, sizes = work.keep_measured(_examples(sample), **sizes)
     if not all(sizes.values()):
         return {}
 
