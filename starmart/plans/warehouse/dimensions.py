@@ -166,7 +166,12 @@ def rebuild_dimension(store: Store, dimension: Dimension, incoming: Incoming) ->
 
 
 def load_custom_dimension(
-    store: Store, source: DataFrame, name: str, columns: Sequence[str], unique: Sequence[str] = (), order: str = "raw_id"
+    store: Store,
+    source: DataFrame,
+    name: str,
+    columns: Sequence[str],
+    unique: Sequence[str] = (),
+    order: str = "raw_id",
 ) -> int:
     """Replace the table ``name`` by any ``columns`` of ``source``, with a ``member_id`` from 1 in the unique ``order``.
 

@@ -56,7 +56,7 @@ def adopt_orphans(store: Store) -> int:
 
 
 def _repoint(change: Change, facts: DataFrame, new_ids: Mapping[str, Column], log_table: str) -> int:
-    """Rewrite the fact, in one pass without a shuffle, with those ``new_ids`` that aren't null. Returns the rows changed.
+    """Rewrite the fact, in one pass without a shuffle, with the non-null ``new_ids``. Returns the rows changed.
 
     ``log_table`` gains the ``invoice_id``, ``column_name``, ``old_id`` and ``new_id`` of every change.
     """
@@ -121,5 +121,6 @@ def _merge_candidates(members: DataFrame, max_share: float, scratch: Scratch) ->
         .when((name != main["branch_name"]) & (F.col("facts") > max_share * main["row_count"]), "too_large")
         .otherwise("merged")
     )
-    described = main["shop_id"].alias("main_id"), main["branch_name"].alias("main_name"), "facts", status.alias("status")
-    return placed.select(BRANCH.id, *key, *described).where(F.col(BRANCH.id) != F.col("main_id"))
+    target = main["shop_id"].alias("main_id"), main["branch_name"].alias("main_name")
+    judged = placed.select(BRANCH.id, *key, *target, "facts", status.alias("status"))
+    return judged.where(F.col(BRANCH.id) != F.col("main_id"))

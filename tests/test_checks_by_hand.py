@@ -1,4 +1,4 @@
-"""The checks on deliveries and raw rows, each on a few rows at the edges of its rules, with answers worked out by hand."""
+"""The checks on deliveries and raw rows, each at the edges of its rules, with answers worked out by hand."""
 
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -9,7 +9,7 @@ from tests.rows import HEADER, csv_line, raw_row
 def files(**texts: str) -> list[dict]:
     """Files that arrive a second and a half apart."""
     arrivals = (datetime(2024, 10, 1) + timedelta(seconds=1.5 * number) for number in range(len(texts)))
-    return [{"file_path": f"{name}.csv", "file_text": texts[name], "arrived_at": at} for name, at in zip(texts, arrivals)]
+    return [{"file_path": f"{key}.csv", "file_text": texts[key], "arrived_at": at} for key, at in zip(texts, arrivals)]
 
 
 def raw(*changes: dict) -> list[dict]:
@@ -19,9 +19,8 @@ def raw(*changes: dict) -> list[dict]:
 
 def test_a_lenient_load_counts_only_values_that_fail(answer):
     records = [csv_line(quantity="2.5", rating="NA") + ",extra", csv_line(quantity="two", sale_time="25:00"), "x" * 16]
-    found = answer(
-        "csv_lenient_load", "record_no quantity sale_time coerced_fields", csv_files=files(a="\n\n".join([HEADER, *records]))
-    )
+    delivery = files(a="\n\n".join([HEADER, *records]))
+    found = answer("csv_lenient_load", "record_no quantity sale_time coerced_fields", csv_files=delivery)
     assert found == [(1, 3, "12:00:00", 0), (2, None, None, 2), (3, None, None, 0)]
 
 
@@ -60,7 +59,8 @@ def test_reassembly_takes_each_slice_whole_from_its_first_usable_copy(answer):
         {"invoice_id": "x", "sale_time": "09:00:00"},
         {"invoice_id": "y", "payment": None},
     )
-    found = answer("invoice_reassembly", "invoice_id branch_name gender sale_time quantity source_rows", raw_sales_data=rows)
+    columns = "invoice_id branch_name gender sale_time quantity source_rows"
+    found = answer("invoice_reassembly", columns, raw_sales_data=rows)
     assert found == [("x", "", None, "09:00:00", None, 3)]
 
 
@@ -139,7 +139,8 @@ def test_every_refund_gets_a_status(answer):
         {"sale_time": "24:00:00"},
     ]
     rows = raw({}, *({"sales_amount": -21, **change} for change in refunds))
-    assert answer("refund_matches", "refund_invoice_id status sale_invoice_id seconds_since_sale", raw_sales_data=rows) == [
+    columns = "refund_invoice_id status sale_invoice_id seconds_since_sale"
+    assert answer("refund_matches", columns, raw_sales_data=rows) == [
         ("A-2", "no_sale", None, None),
         ("A-3", "exceeds_sale", "A-1", 0),
         ("A-4", "matched", "A-1", 86_400),
@@ -209,7 +210,8 @@ def test_price_drift_takes_first_rows_before_it_drops_those_without_a_price(answ
 
 def test_spellings_are_counted_per_column(answer):
     rows = raw(*({"branch": name, "city": "o'neil"} for name in ("o'neil", "o'neil", " O'NEIL", "o'  neil", None)))
-    found = answer("label_spelling_variants", "column_name raw_value clean_value row_count spellings", raw_sales_data=rows)
+    columns = "column_name raw_value clean_value row_count spellings"
+    found = answer("label_spelling_variants", columns, raw_sales_data=rows)
     assert found[:4] == [
         ("branch", " O'NEIL", "O'Neil", 1, 2),
         ("branch", "o'  neil", "O'  Neil", 1, 1),
@@ -221,7 +223,8 @@ def test_spellings_are_counted_per_column(answer):
 def test_clusters_follow_chains_of_edits_within_a_city(answer):
     names = ["mill", "mill", "mile", "mile", "miles", "lime", " "]
     rows = raw(*({"branch": name} for name in names), {"branch": "mills", "city": "hill"})
-    assert answer("branch_spelling_clusters", "branch_name canonical_name cluster_size cluster_rows", raw_sales_data=rows) == [
+    columns = "branch_name canonical_name cluster_size cluster_rows"
+    assert answer("branch_spelling_clusters", columns, raw_sales_data=rows) == [
         ("Lime", "Lime", 1, 1),
         ("Mile", "Mile", 3, 5),
         ("Miles", "Mile", 3, 5),

@@ -65,7 +65,7 @@ def test_a_stopped_load_resumes_with_the_files_that_are_left(landing, store):
 
 def test_files_of_any_name_or_without_lines_are_loaded_and_logged_once(landing, store):
     odd = ["_a.csv", ".b.csv", "_day=1.csv", "till 2024-10-01T02:30.csv", "c[1]*.csv", "plain 5%.csv"]
-    folder = landing({**dict.fromkeys(odd, invoices(1, 2)), "zero.csv": [], "blank.csv": ["", "\r", ""], "n.txt": ["x"]})
+    folder = landing({**dict.fromkeys([*odd, "n.txt"], invoices(1, 2)), "zero.csv": [], "blank.csv": ["", "\r", ""]})
     outcomes = [(name, "loaded", 2) for name in odd]
     outcomes += [("zero.csv", "loaded", 0), ("blank.csv", "loaded", 0), ("n.txt", "ignored", None)]
 

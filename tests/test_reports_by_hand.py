@@ -48,7 +48,8 @@ def test_the_export_keeps_null_labels_and_leaves_out_orphans(answer):
 
 def test_the_rollup_tells_a_null_label_from_a_subtotal(answer):
     tables = star({}, {"product_line": None, "total": None}, {"branch_name": "South", "total": -4}, {"product_id": 9})
-    assert answer("sales_rollup_by_place", "rollup_level city branch_name product_line invoices total_sales", **tables) == [
+    columns = "rollup_level city branch_name product_line invoices total_sales"
+    assert answer("sales_rollup_by_place", columns, **tables) == [
         (0, "Port", "North", None, 1, None),
         (0, "Port", "North", "Toys", 1, 10),
         (0, "Port", "South", "Toys", 1, -4),
@@ -81,7 +82,8 @@ def test_top_lines_put_null_sums_first_and_null_names_last(answer):
 
 def test_the_scorecard_shares_ranks_and_lists_branches_without_sales(answer):
     sales = [("A", 14), ("A", -4), ("B", 10), ("C", 9)]
-    tables = star(*({"branch_name": name, "total": total} for name, total in sales), {"branch_name": "D", "branch_id": 9})
+    orphan = {"branch_name": "D", "branch_id": 9}
+    tables = star(*({"branch_name": name, "total": total} for name, total in sales), orphan)
     assert answer("branch_scorecard", "branch_name invoices refunds product_lines avg_total city_rank", **tables) == [
         ("A", 2, 1, 1, 5, 1),
         ("B", 1, 0, 1, 10, 1),
@@ -134,12 +136,13 @@ def test_a_day_is_flagged_beyond_three_deviations_of_seven_recent_days(answer):
         for name, last_day in last_days.items()
         for number, total in [*enumerate([9, 9, 9, 10, 11, 11, 11]), last_day]
     ]
-    found = answer("branch_sales_anomalies", "branch_id baseline_days baseline_mean baseline_sd z_score", **star(*sales))
+    columns = "branch_id baseline_days baseline_mean baseline_sd z_score"
+    found = answer("branch_sales_anomalies", columns, **star(*sales))
     assert [tuple(round(value, 9) for value in row) for row in found] == [(1, 7, 10, 1, 4), (4, 7, 10, 1, -4)]
 
 
 def test_a_peak_hour_crosses_the_months_end_and_stops_short_of_sixty_minutes(answer):
-    moments = [(30, "23:30:00"), (30, "23:30:00"), (31, "00:29:59"), (31, "00:30:00"), (40, "09:00:00"), (40, "09:10:00")]
+    moments = [(30, "23:30:00")] * 2 + [(31, "00:29:59"), (31, "00:30:00"), (40, "09:00:00"), (40, "09:10:00")]
     tables = star(*({"full_date": day(number), "sale_time": time} for number, time in moments))
     assert answer("branch_peak_hour", "month_start window_start invoices total_sales", **tables) == [
         (DAY, datetime(2024, 1, 31, 23, 30), 3, 30),
