@@ -5,7 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _BINS = 32
-_RIDGE = 1.0
+_RIDGE = 5.0
 
 
 @dataclass(frozen=True)
@@ -30,9 +30,9 @@ class BoostedTrees:
 def fit_trees(
     rows: np.ndarray,
     labels: np.ndarray,
-    trees: int = 80,
+    trees: int = 100,
     depth: int = 5,
-    learning_rate: float = 0.3,
+    learning_rate: float = 0.25,
     rows_per_tree: int = 6_000,
 ) -> BoostedTrees:
     """Newton boosting of the logistic loss on quantile bins. Each tree sees rows drawn in proportion to their error."""

@@ -71,14 +71,18 @@ class Forest:
         self.parent: list[int] = []
         self.end: list[int] = []
         self.traits: list[int] = []
+        # Nodes with the same tag and class have the same style.
+        self.style: list[int] = []
+        self._styles: dict[str, int] = {}
         self.leaves: list[int] = []
         # For each of the leaves: its text, the number of its block, its linked characters, inline tags and label.
         self.runs: list[tuple[str, int, int, int, bool]] = []
         for html in pages:
             _PageReader(self).read(html)
 
-    def add(self, parent: int, traits: int) -> int:
+    def add(self, parent: int, traits: int, style: str = "") -> int:
         self.parent.append(parent)
+        self.style.append(self._styles.setdefault(style, len(self._styles)))
         self.traits.append(traits)
         self.end.append(len(self.parent))
         return len(self.parent) - 1
@@ -133,9 +137,10 @@ class _PageReader(HTMLParser):
 
     def _push(self, tag: str, traits: int, attributes: list[tuple[str, str | None]]) -> None:
         _, node, block_depth, label = self._open[-1]
-        hints = 0
+        hints, style = 0, tag
         for name, value in attributes:
             if name in _NAMING_ATTRIBUTES:
+                style = f"{tag}.{value}" if name == "class" else style
                 for word in map(str.lower, _NAME_WORD.findall(value or "")):
                     hints |= _HINT_BITS.get(word) or _HINT_BITS.get(word.removesuffix("s"), 0)
             elif name == "hidden" or name == "style" and _HIDING_STYLE.search(value or ""):
@@ -145,7 +150,7 @@ class _PageReader(HTMLParser):
         self._muted += tag in _NEVER_TEXT
         if (traits or hints) and not self._muted:
             self._end_run(ends_block=bool(traits))
-            node = self._forest.add(node, hints | (traits or BIT["inline"]))
+            node = self._forest.add(node, hints | (traits or BIT["inline"]), style)
             block_depth = len(self._open) if traits else block_depth
         else:
             self._inline_tags += 1

@@ -17,7 +17,7 @@ class Nodes:
     def __init__(self, forest: Forest):
         self.parent, self.end, self.traits = (np.array(column) for column in (forest.parent, forest.end, forest.traits))
         self.index = np.arange(len(self.parent))
-        self.roots = np.array(forest.roots)
+        self.roots, self.style = np.array(forest.roots), np.array(forest.style)
         self.page = np.searchsorted(self.roots, self.index, "right") - 1
         self.root = self.roots[self.page]
         self.up = np.where(self.parent < 0, self.index, self.parent)
@@ -85,8 +85,9 @@ def node_features(nodes: Nodes) -> np.ndarray:
     flags += [fenced, inherited & _CHROME & ~_HEADER != 0, fenced[nodes.up], wraps]
 
     depth = nodes.along_path(np.ones(len(chars)), np.add)
-    # A run of text is placed among its siblings by its element if it is that element's only child.
-    block = np.where(nodes.end[nodes.up] - nodes.up == 2, nodes.up, nodes.index)
+    # A run of text is placed among siblings by the outermost element that holds nothing else.
+    is_only_child = (nodes.parent == nodes.index - 1) & (nodes.end == nodes.end[nodes.up]) & (counts["text"] == 1)
+    block = np.maximum.accumulate(np.where(is_only_child, 0, nodes.index))
     siblings = [column[block] for column in _sibling_features(nodes, chars, link_density)]
     place = _place_features(nodes, block, inherited, depth)
     return np.stack([*density, *flags, depth, *siblings, *place], dtype=np.float32).T
@@ -97,7 +98,7 @@ def _sibling_features(nodes: Nodes, chars: np.ndarray, link_density: np.ndarray)
     following = np.where((nodes.parent >= 0) & (nodes.end < nodes.end[nodes.up]), nodes.end, size)
     preceding = np.full(size + 1, size)
     preceding[following] = nodes.index
-    _, kind, alike = np.unique(nodes.up << len(TRAITS) | nodes.traits, return_inverse=True, return_counts=True)
+    _, kind, alike = np.unique(nodes.up << 32 | nodes.style, return_inverse=True, return_counts=True)
     children = np.bincount(nodes.up, nodes.parent >= 0, size)
     direct_text = np.bincount(nodes.up, nodes.own_chars, size)
     sides = (preceding[:-1], following)
@@ -132,6 +133,12 @@ def _place_features(nodes: Nodes, block: np.ndarray, inherited: np.ndarray, dept
         return after - np.maximum(running[other] - running[nodes.end], 0)
 
     all_prose, chars_before = nodes.within(prose), nodes.before(nodes.own_chars)
+    # The lead is the smallest element in which the headline has prose beside it.
+    lead = nodes.best_of_page(np.where(nodes.holds(headline) & (all_prose > all_prose[headline]), depth, 0))
+    article = nodes.best_of_page(np.where(nodes.holds(headline) & nodes.has(BIT["article"]), depth, 0))
+    # An article often goes on in further boxes like its first, whereas a box with its own heading starts something new.
+    is_twin = (nodes.up == nodes.up[lead]) & (nodes.style == nodes.style[lead])
+    opens_with_heading = np.roll(nodes.has(BIT["heading"]), -1) & (nodes.end > nodes.index + 1)
     return [
         all_prose,
         all_prose / np.maximum(all_prose[nodes.root], 1),
@@ -145,6 +152,11 @@ def _place_features(nodes: Nodes, block: np.ndarray, inherited: np.ndarray, dept
         nodes.up[block] == core,
         nodes.up == nodes.up[core],
         nodes.inside(story),
+        nodes.inside(lead) | nodes.holds(lead),
+        nodes.inside(article) | nodes.holds(article),
+        all_prose[lead],
+        nodes.along_path(is_twin, np.add),
+        nodes.along_path(opens_with_heading & ~nodes.holds(lead) & ~nodes.inside(lead), np.add),
         nodes.inside(headline) & has_headline,
         nodes.holds(headline) & has_headline,
         np.sign(nodes.index - core),

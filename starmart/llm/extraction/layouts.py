@@ -40,14 +40,18 @@ class _Layout(random.Random):
     def page(self) -> str:
         # How likely a part is to have its semantic tag, and to have a telling name.
         self.tagged, self.named = self.choice([(1, 0.2), (1, 1), (0, 1), (0, 1), (0.5, 0.6), (0, 0.5), (0, 0), (0, 0)])
-        self.paragraph_tag = self.choice(["p"] * 7 + ["div"])
+        self.paragraph = self.choice(["<p>{}</p>"] * 8 + ["<div>{}</div>", "<div><p>{}</p></div>"])
+        # Some sites give each kind of part a generated class name, which tells nothing by itself.
+        self.generated_names = self.random() < 0.6
         column = self.maybe(0.2, self.menu) + self.maybe(0.2, self.advert) + self.story()
         column += self.some(0.25, self.aside, self.advert, self.form) + self.maybe(0.5, self.comments)
         column = self.part("column", column) if self.random() < 0.5 else column
         middle = self.maybe(0.25, self.aside) + column + self.maybe(0.4, self.aside)
         if self.random() < 0.08:
-            middle = f"<table><tr><td>{self.menu()}</td><td>{column}</td><td>{self.aside()}</td></tr></table>"
+            beside = self.choice([self.aside(), self.blurb(3, 30)])
+            middle = f"<table><tr><td>{self.menu()}</td><td>{column}</td><td>{beside}</td></tr></table>"
         middle = self.part("wrapper", middle) if self.random() < 0.3 else middle
+        middle = self.story() + self.maybe(0.3, self.menu) if self.random() < 0.15 else middle
         top = self.maybe(0.25, self.notice) + self.maybe(0.6, self.header) + self.maybe(0.6, self.menu)
         body = top + self.maybe(0.4, self.advert) + middle + self.maybe(0.9, self.footer) + self.maybe(0.2, self.notice)
         body = self.choice([body, body, body, self.part("wrapper", body)] * 5 + [f"<form>{body}</form>"])
@@ -58,7 +62,8 @@ class _Layout(random.Random):
         tags, names = _PARTS[kind]
         tag = self.choice(tags) if tags and self.random() < self.tagged else self.choice(["div"] * 6 + ["section"])
         needs_name = tag not in tags and (evident or self.tagged == 1 and self.random() < 0.8)
-        name = f' class="{self.choice(names)}"' if needs_name or self.random() < self.named else ""
+        generated = f" class=c{list(_PARTS).index(kind)}" if self.generated_names else ""
+        name = f' class="{self.choice(names)}"' if needs_name or self.random() < self.named else generated
         mark = "" if label is None else f' {LABEL_ATTRIBUTE}="{label}"'
         return f"<{tag}{name}{mark}>{inner}</{tag}>"
 
@@ -87,7 +92,7 @@ class _Layout(random.Random):
         return self.several(2, 8, lambda: self.link(most_words), self.choice([" ", " | "]))
 
     def block(self, inner: str) -> str:
-        return f"<{self.paragraph_tag}>{inner}</{self.paragraph_tag}>"
+        return self.paragraph.format(inner)
 
     def blurb(self, least: int, most: int) -> str:
         text = self.words(least, most) + self.maybe(0.3, self.link)
@@ -99,9 +104,13 @@ class _Layout(random.Random):
 
     def story(self) -> str:
         level = self.choice([1] * 6 + [2])
-        title = self.maybe(0.9, lambda: f"<h{level}>{self.words(1, 16)}</h{level}>") + self.maybe(0.25, self.byline)
+        title = self.maybe(0.85, lambda: f"<h{level}>{self.words(1, 16)}</h{level}>") + self.maybe(0.25, self.byline)
         title = self.part("title", title) if self.random() < 0.2 else title
-        longest = self.choice([4, 30, 80, 80, 200, 200, 600])
+        longest = self.choice([4 if "<h" in title else 50, 30, 80, 80, 200, 200, 600])
+        if self.random() < 0.1:
+            box = self.part("body", "{}", label=1)
+            rest = self.several(1, 3, lambda: self.maybe(0.7, self.insert) + box.format(self.prose(longest)))
+            return box.format(title + self.prose(longest)) + rest
         if self.random() < 0.08:
             body = self.several(1, 8, lambda: self.words(10, 200), "<br><br>")
         elif self.random() < 0.15:
@@ -110,7 +119,7 @@ class _Layout(random.Random):
         else:
             body = self.prose(longest)
         body = self.part("body", body) if self.random() < 0.3 else body
-        return self.part("story", title + body + self.some(0.08, self.share, self.byline, self.afterword), label=1)
+        return self.part("story", title + body + self.some(0.12, self.share, self.byline, self.afterword), label=1)
 
     def prose(self, longest: int) -> str:
         def paragraph() -> str:
@@ -146,7 +155,8 @@ class _Layout(random.Random):
         return self.choice([self.part(kind, self.blurb(1, 80), label=0, evident=True)] * 4 + [related, hidden])
 
     def afterword(self) -> str:
-        kind, inner = self.choice([("footer", self.blurb(2, 40)), ("comments", self.several(1, 5, self.comment))])
+        remarks = self.several(1, 8, self.choice([self.comment, lambda: self.block(self.words(10, 250))]))
+        kind, inner = self.choice([("footer", self.blurb(2, 40)), ("comments", remarks)])
         return self.part(kind, inner, label=0, evident=True)
 
     def byline(self) -> str:
@@ -192,8 +202,9 @@ class _Layout(random.Random):
 
     def comments(self) -> str:
         if self.random() < 0.3:
-            bare = self.maybe(0.7, self.heading) + self.several(1, 8, lambda: self.block(self.words(3, 150)))
-            return self.choice([self.part("comments", bare, evident=True), f"<section>{bare}</section>"])
+            bare = self.several(1, 8, lambda: self.block(self.words(3, 150)))
+            named = self.part("comments", self.maybe(0.5, self.heading) + bare, evident=True)
+            return self.choice([named, f"<section>{self.heading()}{bare}</section>"])
         listed = self.several(1, 8, self.comment)
         listed = f"<ol><li>{listed}</li></ol>" if self.random() < 0.2 else listed
         return self.part("comments", self.maybe(0.7, self.heading) + listed + self.maybe(0.3, self.form))

@@ -19,7 +19,7 @@ from starmart.llm.extraction.dom import Forest
 from starmart.llm.extraction.features import Nodes, node_features
 from starmart.llm.extraction.layouts import labelled_pages
 
-TRAINING_PAGES = 1_000
+TRAINING_PAGES = 1_500
 _PAGES_AT_ONCE = 100
 
 

@@ -39,6 +39,11 @@ PAGES = {
         f"<section><h2>Your say</h2><p>{B}</p><p>{JUNK}</p><p>{B}</p></section></main>",
         f"Title {A} {C}",
     ),
+    "two boxes": (
+        f"<div><ul>{LINKS}</ul></div><div><div class=k><h1>Title</h1><p>{A}</p></div><div class=ad>{JUNK}</div>"
+        f"<div class=k><p>{B}</p><p>{C}</p></div></div><div>{JUNK}</div>",
+        f"Title {A} {B} {C}",
+    ),
     "a table": (
         f"<table><tr><td><ul>{LINKS}</ul><td><h1>Title</h1>{A}<br><br>{B}</table><div>{JUNK}</div>",
         f"Title {A} {B}",
