@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.columns import doc_id, whole_text
 from starmart.llm.toxicity.label_model import LabelModel, fit_label_model
-from starmart.llm.toxicity.lexicon_mining import EXAMPLES_PER_CLASS, mine_lexicons
+from starmart.llm.toxicity.lexicon_mining import EXAMPLES_PER_CLASS, refine_lexicons
 from starmart.llm.toxicity.voters import Voters
 from starmart.llm.workspace import workspace
 
@@ -49,7 +49,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from all documents, of which ``labels`` (``doc_id``, ``toxic``) may cover any part, or none.
 
-    Labelled rows add lexicons to the voters, mined from at most ``examples_per_class`` of them, and they anchor the
+    At most ``examples_per_class`` labelled rows of each class refine the voters' lexicons, and all of them anchor the
     label model. That model is fitted on the votes of the whole corpus and gives every other document a posterior label.
     The classifier learns from all of these, with finer features than the votes.
 
@@ -61,7 +61,7 @@ def fit_toxicity(
     with workspace(docs.sparkSession, "toxicity") as work:
         labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         labels = work.keep(labels.join(texts.select("doc_id"), "doc_id", "semi"))
-        voters = replace(voters, lexicons={**voters.lexicons, **mine_lexicons(texts, labels, work, examples_per_class)})
+        voters = replace(voters, lexicons=refine_lexicons(voters.lexicons, texts, labels, work, examples_per_class))
         if not 0 < len(voters.votes) <= MOST_VOTERS:
             raise ValueError(f"there must be 1 to {MOST_VOTERS} votes, learnt ones included")
 

@@ -1,8 +1,10 @@
 """Learning lexicons from labelled documents, for the languages and slang that no given list covers."""
 
 import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,52 +17,50 @@ EXAMPLES_PER_CLASS = 4_000
 CANDIDATE_RULES = 3_000
 _STEM_LETTERS = range(3, 9)
 _LONGEST_TERM = 40
+_SIGNIFICANCE = 0.05
 
 
-def mine_lexicons(
+def refine_lexicons(
+    lexicons: Mapping[str, Sequence[str]],
     texts: DataFrame,
     labels: DataFrame,
     work: Scratch,
     examples_per_class: int = EXAMPLES_PER_CLASS,
     candidate_rules: int = CANDIDATE_RULES,
-) -> dict[str, list[str]]:
-    """Words and stems that mark toxic texts: ``learnt_markers`` by occurring, ``learnt_refrains`` by being dense.
+) -> dict[str, Sequence[str]]:
+    """The lexicons without the terms that clean texts use as freely as toxic ones, and with newly learnt ones.
 
+    ``learnt_markers`` are words and stems that mark toxic texts by occurring, ``learnt_refrains`` by being dense.
     ``labels`` has one ``toxic`` 0 or 1 per ``doc_id``. The rules are fitted on at most ``examples_per_class`` labelled
-    rows of each class. From the best ``candidate_rules``, the rule that best tells the toxic examples which no earlier
-    rule covers from the clean ones is taken, for as long as chance can't explain it.
+    rows of each class, and the best ``candidate_rules`` are looked at closely.
     """
     class_sizes = dict(labels.groupBy("toxic").count().collect())
     if len(class_sizes) < 2:
-        return {}
+        return dict(lexicons)
     drawn = [labels.where(F.col("toxic") == c).orderBy(F.xxhash64("doc_id")).limit(examples_per_class) for c in (0, 1)]
     sizes = {name: F.count_if(F.col("toxic") == c) for c, name in enumerate(("clean", "toxic"))}
     sample = texts.join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
     examples, sizes = work.keep_measured(_examples(sample), **sizes)
-    if not all(sizes.values()):
-        return {}
 
-    # How many toxic examples one clean example outweighs, now that the classes are drawn at different rates.
-    clean_weight = class_sizes[0] / sizes["clean"] / (class_sizes[1] / sizes["toxic"])
     toxic, clean = F.col("toxic_hits"), F.col("clean_hits")
     counts = F.sum("toxic").alias("toxic_hits"), F.sum(1 - F.col("toxic")).alias("clean_hits")
-    rules, tried = work.keep_counted(_firings(examples).groupBy("term", "is_dense").agg(*counts).where(toxic > 1))
+    is_known = F.col("term").isin([term for terms in lexicons.values() for term in terms])
+    is_innocent = is_known & ~F.col("is_dense") & (clean > 2) & (toxic / sizes["toxic"] < 3 * clean / sizes["clean"])
+    rules, seen = work.keep_measured(
+        _firings(examples).groupBy("term", "is_dense").agg(*counts).where((toxic > 1) | is_known),
+        tried=F.count("*"),
+        innocent=F.collect_set(F.when(is_innocent, F.col("term"))),
+    )
+
+    # How many toxic examples one clean example outweighs, now that the classes are drawn at different rates.
+    clean_weight = class_sizes[0] / sizes["clean"] / (class_sizes[1] / sizes["toxic"])
     merit = toxic * toxic / (toxic + clean_weight * (clean + 1))
     best = rules.where(toxic > clean_weight * clean).orderBy(merit.desc(), "term", "is_dense").limit(candidate_rules)
-
     covered = _firings(examples.where("toxic = 1")).join(F.broadcast(best), ["term", "is_dense"])
     covered = covered.groupBy("term", "is_dense", "clean_hits").agg(F.collect_list("example").alias("examples"))
-    # Among equally good rules, the first and so the most specific one is taken.
-    order = [("length", "descending"), ("term", "ascending"), ("is_dense", "ascending")]
-    candidates = covered.withColumn("length", F.length("term")).toArrow().sort_by(order)
-
-    lists = candidates["examples"].combine_chunks()
-    rule, example = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-    lexicons = {}
-    for chosen in _cover(rule, example, candidates["clean_hits"].to_numpy(), sizes["toxic"], sizes["clean"], tried):
-        name = "learnt_refrains" if candidates["is_dense"][chosen].as_py() else "learnt_markers"
-        lexicons.setdefault(name, []).append(candidates["term"][chosen].as_py())
-    return lexicons
+    candidates = covered.withColumns({"length": F.length("term"), "is_known": is_known}).toArrow()
+    kept = {name: [term for term in terms if term not in seen["innocent"]] for name, terms in lexicons.items()}
+    return kept | _cover(candidates, sizes["toxic"], sizes["clean"], seen["tried"])
 
 
 def _examples(labelled: DataFrame) -> DataFrame:
@@ -88,23 +88,31 @@ def _firings(examples: DataFrame) -> DataFrame:
     return hits.select("example", "toxic", "term", F.explode(ways).alias("is_dense"))
 
 
-def _cover(
-    rule: np.ndarray, example: np.ndarray, clean_hits: np.ndarray, uncovered: int, clean: int, tried: int
-) -> list[int]:
-    """Sequential covering over pairs of a rule and a toxic example for which it holds."""
-    chosen, significant = [], 2 * math.log(20 * max(tried, 1))
-    while len(rule):
+def _cover(candidates: pa.Table, uncovered: int, clean: int, tried: int) -> dict[str, list[str]]:
+    """Sequential covering of the toxic examples, beginning with those that known terms explain.
+
+    The rule that best tells the remaining ones from the clean examples is taken, for as long as chance can't explain
+    it among all the rules ``tried``. Of equally good rules, the most specific is taken.
+    """
+    candidates = candidates.sort_by([("length", "descending"), ("term", "ascending"), ("is_dense", "ascending")])
+    lists, clean_hits = candidates["examples"].combine_chunks(), candidates["clean_hits"].to_numpy()
+    rule, example = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
+    learnt, taken = {}, np.flatnonzero(candidates["is_known"].to_numpy())
+    while True:
+        explained = np.unique(example[np.isin(rule, taken)])
+        remains = ~np.isin(example, explained)
+        rule, example, uncovered = rule[remains], example[remains], uncovered - len(explained)
+        if not len(rule):
+            return learnt
         toxic_hits = np.bincount(rule, minlength=len(clean_hits))
         pooled = _log_likelihood(toxic_hits + clean_hits, uncovered + clean)
-        evidence = 2 * (_log_likelihood(toxic_hits, uncovered) + _log_likelihood(clean_hits, clean) - pooled)
+        evidence = _log_likelihood(toxic_hits, uncovered) + _log_likelihood(clean_hits, clean) - pooled
         evidence[toxic_hits <= 2 * clean_hits] = 0
-        best = int(evidence.argmax())
-        if evidence[best] < significant:
-            break
-        chosen.append(best)
-        remains = ~np.isin(example, example[rule == best])
-        rule, example, uncovered = rule[remains], example[remains], uncovered - toxic_hits[best]
-    return chosen
+        taken = int(evidence.argmax())
+        if evidence[taken] < math.log(tried / _SIGNIFICANCE):
+            return learnt
+        name = "learnt_refrains" if candidates["is_dense"][taken].as_py() else "learnt_markers"
+        learnt.setdefault(name, []).append(candidates["term"][taken].as_py())
 
 
 def _log_likelihood(hits: np.ndarray, trials: int) -> np.ndarray:

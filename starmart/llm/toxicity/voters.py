@@ -31,6 +31,7 @@ PATTERNS = {
     "exclaiming": r"[!?]{3}",
 }
 
+_POOLED = "all_lexicons"
 _HIT_STEPS = (1, 2, 4)
 # Steps of a lexicon's hits per thousand words. They count only from two hits on.
 _DENSITY_STEPS = (2, 5, 10, 20)
@@ -39,14 +40,14 @@ DENSE = 5
 
 @dataclass(frozen=True)
 class Voters:
-    """Each pattern votes if it matches. Each lexicon votes twice: for any hit, and for a high density of hits."""
+    """Each pattern votes if it matches. Each lexicon, and all together, vote for any hit and for dense hits."""
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
 
     @property
     def lexicon_votes(self) -> list[str]:
-        return [f"{name}:{vote}" for name in self.lexicons for vote in ("hits>=1", f"per_mille>={DENSE}")]
+        return [f"{name}:{vote}" for name in (*self.lexicons, _POOLED) for vote in ("hits>=1", f"per_mille>={DENSE}")]
 
     @property
     def votes(self) -> list[str]:
@@ -61,7 +62,7 @@ class Voters:
         lexicons_of, matcher = {}, ahocorasick.Automaton()
         for name, terms in self.lexicons.items():
             for term in terms:
-                lexicons_of.setdefault(term, set()).add(name)
+                lexicons_of.setdefault(term, {_POOLED}).add(name)
                 matcher.add_word(term.removesuffix("*"), term.removesuffix("*"))
         matcher.make_automaton()
 

@@ -51,7 +51,7 @@ def test_unlabelled_posts_are_judged_right_and_clean_rows_stay_whole(spark):
     docs = documents(spark, [(i, post(i)) for i in range(800)] + odd + [(903, f"{prose(0, 50_000)} {post(8) * 200}")])
     given = [(i, int(i % 8 < 2)) for i in range(300)] + [(0, 0), (2, 0), (400, None), (None, 1), (5_000, 1), (402, 7)]
     model = fit_toxicity(docs, labels(spark, given))
-    assert {"grux*"} < set(model.voters.lexicons["learnt_markers"]) <= {"grux*", "idiot*", "stupid*", "scum*", "loser*"}
+    assert model.voters.lexicons["learnt_markers"] == ["grux*"]
 
     kept = drop_toxic(docs, model)
     assert kept.dtypes == docs.dtypes
