@@ -6,7 +6,8 @@
    follows its original as a few long pieces. Identical pieces are counted and travel on once.
 3. Each shard is suffix-sorted, and interval expansion on its Burrows-Wheeler transform finds the common prefixes that
    reach the minimum length (``bwt``).
-4. A shard that is too large is dealt out again by single anchors, and what is still crowded by whole windows.
+4. A shard that is too large is dealt out again by single anchors. What is still crowded gets longer anchors, and in
+   the end is dealt by whole windows.
 
 Hashes only decide where windows meet. Whether they are equal is decided on their bytes.
 """
@@ -20,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.anchors import anchored_segments
+from starmart.llm.anchors import Segments, anchored_segments
 from starmart.llm.batches import chunks, flat_bytes, run_starts
 from starmart.llm.bwt import repeated_windows
 from starmart.llm.columns import let, merge_spans, row_key, whole_text
@@ -33,6 +34,7 @@ SHARD_BYTES = 1 << 18
 # A long document gives its name to one shard for every so many bytes.
 _HOME_BYTES = 1 << 13
 _ROW_KEY = "row_key struct<doc_id: long, text_hash: int>"
+_SPAN = f"{_ROW_KEY}, start int, end int"
 
 
 def remove_repeats(
@@ -51,14 +53,16 @@ def remove_repeats(
     texts = docs.select(row_key(), whole_text().cast("binary").alias("text"))
     anchor_length = (min_length + 1) // 2
     with workspace(docs.sparkSession, "repeats") as work:
-        pieces = _candidate_pieces(texts, work, min_length, anchor_length)
+        pieces = work.keep(_candidate_pieces(texts, work, min_length, anchor_length))
         found = []
-        for finer_anchor in (anchor_length, min_length, None):
+        for finer_anchor in (anchor_length, min_length - min_length // 8, min_length, None):
             spans, crowded = _search_shards(pieces, work, min_length, shard_bytes, can_split=finer_anchor is not None)
             found.append(spans)
             if crowded is None:
                 break
-            pieces = _cut_finer(crowded, min_length, finer_anchor)
+            finer = work.keep(_cut_finer(crowded, min_length, finer_anchor))
+            found.append(finer.select(F.inline("copies")))
+            pieces = finer.drop("copies")
         by_row = reduce(DataFrame.unionByName, found).groupBy("row_key")
         spans = scratch.keep(by_row.agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
@@ -108,17 +112,19 @@ def _candidate_pieces(texts: DataFrame, work: Scratch, window: int, anchor_lengt
         return F.struct(route["shard"].alias("shard"), route["start"].alias("start"), stretch.alias("text"))
 
     pieces = let(F.col("text"), lambda text: F.transform("routes", lambda route: piece(text, route)))
-    return texts.join(routes, "row_key").select("row_key", F.inline(pieces))
+    return _described(texts.join(routes, "row_key").select("row_key", F.lit(1).alias("uses"), F.inline(pieces)))
+
+
+def _described(pieces: DataFrame) -> DataFrame:
+    return pieces.withColumns({"digest": F.unhex(F.sha2("text", 256)), "size": F.length("text")})
 
 
 def _search_shards(
     pieces: DataFrame, work: Scratch, window: int, shard_bytes: int, can_split: bool
 ) -> tuple[DataFrame, DataFrame | None]:
     """The repeated spans in these pieces, and the distinct pieces of the shards that were too large, if any."""
-    described = {"digest": F.unhex(F.sha2("text", 256)), "size": F.length("text")}
-    pieces = work.keep(pieces.withColumns(described))
     one = F.min(F.struct("row_key", "start", "shard", "size", "text")).alias("one")
-    distinct = pieces.groupBy("digest").agg(F.count("*").alias("count"), one).select("digest", "count", "one.*")
+    distinct = pieces.groupBy("digest").agg(F.sum("uses").alias("count"), one).select("digest", "count", "one.*")
     distinct, measures = work.keep_measured(distinct, size=F.sum("size"))
 
     copied = distinct.where(F.col("count") > 1).select("digest", "count")
@@ -139,7 +145,7 @@ def _search_shards(
     # Small shards are sorted together. No window is in two pieces, so a match between shards would be as true as any.
     bundle = F.pmod(F.xxhash64("shard"), F.lit(2 * (measures["size"] or 0) // shard_bytes + 1)).alias("bundle")
     bundles = distinct.select(bundle, "shard", "count", "row_key", "start", "text").groupBy("bundle")
-    return whole.unionByName(bundles.applyInArrow(search, f"{_ROW_KEY}, start int, end int")), crowded
+    return whole.unionByName(bundles.applyInArrow(search, _SPAN)), crowded
 
 
 def _repeated_spans(pieces: pa.Table, window: int) -> pa.Table:
@@ -160,19 +166,41 @@ def _repeated_spans(pieces: pa.Table, window: int) -> pa.Table:
 
 
 def _cut_finer(pieces: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """The same windows in smaller pieces, each in the shard of its own anchor."""
+    """The same windows in smaller pieces, each in the shard of its own anchor.
+
+    Crowded pieces are much alike, so a task counts the smaller ones that it meets together and sends each on once.
+    The spans that their ``copies`` cover are repeats, and are reported with the first piece of every lot.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             data, offsets = flat_bytes(chunk["text"])
-            flat, shift = data.tobytes(), chunk["start"].to_numpy() - offsets[:-1]
             for found in anchored_segments(data, offsets, window, anchor_length):
-                bounds = zip(found.start.tolist(), (found.end + window - 1).tolist())
-                yield pa.record_batch({
-                    "row_key": chunk["row_key"].take(found.text),
-                    "shard": found.anchor,
-                    "start": (found.start + shift[found.text]).astype(np.int32),
-                    "text": pa.array([flat[start:end] for start, end in bounds], chunk["text"].type),
-                })
-
-    return pieces.select("row_key", "start", "text").mapInArrow(cut, f"{_ROW_KEY}, shard long, start int, text binary")
+                yield _counted_pieces(chunk, data, offsets, found, window)
+
+    schema = f"{_ROW_KEY}, shard long, start int, uses long, text binary, copies array<struct<{_SPAN}>>"
+    return _described(pieces.select("row_key", "start", "text").mapInArrow(cut, schema))
+
+
+def _counted_pieces(
+    chunk: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, found: Segments, window: int
+) -> pa.RecordBatch:
+    ends = found.end + window - 1
+    texts = pa.array([data[start:end].tobytes() for start, end in zip(found.start, ends)], chunk["text"].type)
+    kind = texts.dictionary_encode().indices.to_numpy()
+    _, first, uses = np.unique(kind, return_index=True, return_counts=True)
+    shift = (chunk["start"].to_numpy() - offsets[:-1])[found.text]
+    keys, starts, ends = chunk["row_key"].take(found.text), np.int32(found.start + shift), np.int32(ends + shift)
+
+    is_copied = uses[kind] > 1
+    heads = run_starts(found.text, is_copied)
+    heads, tails = heads[is_copied[heads]], np.append(heads[1:], len(kind))[is_copied[heads]] - 1
+    copies = pa.StructArray.from_arrays([keys.take(heads), starts[heads], ends[tails]], ["row_key", "start", "end"])
+    return pa.record_batch({
+        "row_key": keys.take(first),
+        "shard": found.anchor[first],
+        "start": starts[first],
+        "uses": uses,
+        "text": texts.take(first),
+        "copies": pa.ListArray.from_arrays([0] + [len(copies)] * len(first), copies),
+    })
