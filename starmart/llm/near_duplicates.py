@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import chunks
+from starmart.llm.bit_filter import with_may_match
 from starmart.llm.columns import doc_id, whole_text
 from starmart.llm.sketches import band_keys, bands_needed, fast_sketches, shingle_sets, similar_groups
 from starmart.llm.workspace import join_summary, workspace
@@ -124,7 +125,8 @@ def _near_links(texts: DataFrame, sets: DataFrame, work: Scratch, similarity: Si
     leaders = buckets.groupBy("bucket").agg(F.count("*").alias("count"), F.min("doc_id").alias("leader"))
     members = join_summary(buckets, leaders.where(F.col("count") > 1), "bucket", work)
     members = work.keep(members.drop("bucket").distinct())
-    candidates = texts.join(members.select("doc_id"), "doc_id", "semi").distinct()
+    likely = with_may_match(texts, members, F.xxhash64("doc_id")).where("may_match").drop("may_match")
+    candidates = likely.join(members.select("doc_id"), "doc_id", "semi").distinct()
     shingles = work.keep(_shingle(candidates, similarity.shingle_words))
 
     sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
