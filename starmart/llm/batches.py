@@ -6,6 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,12 +47,13 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def flat_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words between ASCII white space, with A to Z lower-cased, and the index of each word's text."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word between ASCII white space, with A to Z lower-cased, and the words per text."""
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    words = pieces.flatten()
-    is_word = pc.not_equal(words, "")
-    return words.filter(is_word), pc.list_parent_indices(pieces).filter(is_word).to_numpy()
+    is_word = pc.not_equal(pieces.flatten(), "")
+    words = pieces.flatten().filter(is_word).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    counts = np.bincount(pc.list_parent_indices(pieces).filter(is_word), minlength=len(texts))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)), counts
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:

@@ -3,10 +3,12 @@
 Both models learn from all rows for which the condition ``training`` is true, and score every row. They return a row
 per input row, whatever its id, and a repeated row is learnt from as often as it occurs. A to Z are lower-cased. Every
 text ends in an end mark, which is all that a null or empty one has. Without training rows the models are uniform.
+Words are told apart by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,16 +16,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import CHUNK_BYTES, flat_bytes, flat_words
+from starmart.llm.batches import flat_bytes, word_hashes
 from starmart.llm.columns import row_key, whole_text
 from starmart.llm.context_tree import MAX_DEPTH, gram_log_probabilities
-from starmart.llm.tallies import HEAD_KEYS, Keys, count_keys, sum_values
+from starmart.llm.tallies import HEAD_KEYS, count_keys, sum_values
 from starmart.llm.workspace import workspace
 from starmart.sources.scratch import Scratch
 
 DEPTH = 4
 # No UTF-8 text holds this byte. It ends each text and fills the context before its start.
 END_MARK = 0xFF
+_BLOCK_GRAMS = 1 << 19
 
 
 def score_documents(
@@ -45,7 +48,7 @@ def score_documents(
 
 
 def _byte_scores(texts: DataFrame, scratch: Scratch, depth: int, head_keys: int) -> DataFrame:
-    grams = Keys("long", lambda chunk: _byte_grams(chunk, depth))
+    grams = partial(_byte_grams, depth=depth)
     with workspace(texts.sparkSession, "context-tree") as work:
         table = work.keep(gram_log_probabilities(work.keep(count_keys(texts, grams)), depth, work))
         scores = sum_values(texts, grams, table, work, head_keys).select(
@@ -59,13 +62,12 @@ def _byte_scores(texts: DataFrame, scratch: Scratch, depth: int, head_keys: int)
 
 
 def _word_scores(texts: DataFrame, scratch: Scratch, head_keys: int) -> DataFrame:
-    tokens = Keys("string", _word_tokens)
     with workspace(texts.sparkSession, "word-counts") as work:
         sizes = {"total": F.sum("trained"), "distinct": F.count_if(F.col("trained") > 0)}
-        counts, measures = work.keep_measured(count_keys(texts, tokens), **sizes)
+        counts, measures = work.keep_measured(count_keys(texts, _word_tokens), **sizes)
         total = measures["total"] or 0
         table = counts.withColumn("value", F.log10((F.col("trained") + 1) / (total + measures["distinct"] + 1)))
-        scores = sum_values(texts, tokens, table, work, head_keys).select(
+        scores = sum_values(texts, _word_tokens, table, work, head_keys).select(
             "row_key",
             F.col("total").alias("base_score"),
             F.col("n_keys").alias("n_tokens"),
@@ -75,24 +77,24 @@ def _word_scores(texts: DataFrame, scratch: Scratch, head_keys: int) -> DataFram
         return scratch.keep(scores)
 
 
-def _byte_grams(texts: pa.Array, depth: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _byte_grams(texts: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Every byte and end mark with the ``depth`` bytes before it, in blocks, so a huge text needs no huge array."""
     data, offsets = flat_bytes(pc.ascii_lower(texts))
     marks = depth + 1
     stream = np.append(np.insert(data, np.repeat(offsets, marks), END_MARK), np.zeros(8, np.uint8))
     grams = np.ndarray(len(stream) - 8, "<i8", stream, offset=1, strides=1)
-    # A text of n bytes has n + 1 grams. Before it lie ``depth`` further positions for each earlier text.
-    bounds = offsets + np.arange(len(offsets))
-    for first in range(0, bounds[-1], CHUNK_BYTES):
-        last = min(first + CHUNK_BYTES, bounds[-1])
-        owner = np.repeat(np.arange(len(texts)), np.diff(np.clip(bounds, first, last)))
-        yield pa.array(grams[np.arange(first, last) + owner * depth] & ((1 << 8 * marks) - 1)), owner
-
-
-def _word_tokens(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
-    """The words of each text and then its end mark, the empty word."""
-    words, owner = flat_words(texts)
-    rows = np.arange(len(texts))
-    ends = np.searchsorted(owner, rows, "right")
-    with_mark = pa.concat_arrays([words, pa.array([""], words.type)])
-    yield with_mark.take(np.insert(np.arange(len(words)), ends, len(words))), np.insert(owner, ends, rows)
+    # A text of n bytes has n + 1 grams. The next ``depth`` positions only lead up to the next text.
+    sizes = np.diff(offsets) + 1
+    starts = offsets[:-1] + marks * np.arange(len(texts))
+    is_gram = np.ones(len(grams), bool)
+    is_gram[(starts + sizes)[:, None] + np.arange(depth)] = False
+    for first in range(0, starts[-1] + sizes[-1], _BLOCK_GRAMS):
+        last = min(first + _BLOCK_GRAMS, starts[-1] + sizes[-1])
+        block = (grams[first:last] & ((1 << 8 * marks) - 1))[is_gram[first:last]]
+        yield block, np.clip(starts + sizes, first, last) - np.clip(starts, first, last)
+
+
+def _word_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The words of each text and then its end mark, which has the hash 0."""
+    words, sizes = word_hashes(texts)
+    yield np.insert(words.view(np.int64), np.cumsum(sizes), 0), sizes + 1

@@ -6,9 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from starmart.llm.batches import flat_words, run_starts, scramble, unroll
+from starmart.llm.batches import run_starts, scramble, unroll, word_hashes
 
 _EMPTY = np.iinfo(np.uint64).max
 _VALUE_BITS = 40
@@ -20,16 +19,13 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
     A text with fewer words has them as its one shingle, and a text without words has none.
     """
-    words, owner = flat_words(texts)
-    spelled = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    words, word_counts = word_hashes(texts)
     # Every text is followed by blanks, which fill up the shingle of a short one.
-    padded = np.zeros(len(words) + len(texts) * width, np.uint64)
-    padded[np.arange(len(words)) + owner * width] = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
+    padded = np.insert(words, np.repeat(np.cumsum(word_counts), width), 0)
     hashes = padded[: len(padded) - width + 1]
     for shift in range(1, width):
         hashes = scramble(hashes) + padded[shift : shift + len(hashes)]
 
-    word_counts = np.bincount(owner, minlength=len(texts))
     counts = np.maximum(word_counts - width + 1, np.minimum(word_counts, 1))
     owner, positions = unroll(np.cumsum(word_counts + width) - word_counts - width, counts)
     shingles = hashes[positions]

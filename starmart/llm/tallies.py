@@ -1,58 +1,63 @@
-"""Counting the keys of all texts, such as words or byte grams, and summing a value per key over each text."""
+"""Counting the 64-bit keys of all texts, such as words or byte grams, and summing a value per key over each text."""
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import chunks
+from starmart.llm.batches import chunks, run_starts
 from starmart.sources.scratch import Scratch
 
 HEAD_KEYS = 1 << 18
-# Longer keys are never broadcast, so the broadcast is bounded in bytes as well as in rows.
-_HEAD_KEY_BYTES = 32
-# A task adds up its counts, and sends them on, whenever it holds so many rows.
-_HELD_ROWS = 1 << 20
+# A task adds up its counts whenever it holds so many rows, and sends them on unless that halves them.
+_HELD_ROWS = 600_000
+_CHUNK_BYTES = 1 << 20
 
+# Yields the keys of some texts, in order and in blocks, each block with the number of keys it has of each text.
+KeysOf = Callable[[pa.Array], Iterable[tuple[np.ndarray, np.ndarray]]]
 
-@dataclass(frozen=True)
-class Keys:
-    """How texts fall into keys: ``of(texts)`` yields keys of the SQL type ``kind``, each with its text's index."""
 
-    kind: str
-    of: Callable[[pa.Array], Iterable[tuple[pa.Array, np.ndarray]]]
-
-
-def count_keys(texts: DataFrame, keys: Keys) -> DataFrame:
+def count_keys(texts: DataFrame, keys_of: KeysOf) -> DataFrame:
     """Every ``key`` in ``text``, how often it is ``seen``, and how often ``trained`` in rows marked ``training``."""
-
-    def added_up(tables: list[pa.Table]) -> pa.Table:
-        by_key = pa.concat_tables(tables).group_by("key", use_threads=False)
-        sums = by_key.aggregate([("seen", "sum"), ("trained", "sum")])
-        return sums.select(["key", "seen_sum", "trained_sum"]).rename_columns(["key", "seen", "trained"])
+    names = ["key", "seen", "trained"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
-        for chunk in chunks(batches):
-            is_training = chunk["training"].cast(pa.int8()).to_numpy()
-            for found, owner in keys.of(chunk["text"]):
-                once = np.ones(len(owner), np.int8)
-                held.append(added_up([pa.table({"key": found, "seen": once, "trained": is_training[owner]})]))
-                if sum(map(len, held)) > _HELD_ROWS:
-                    yield from added_up(held).to_batches(1 << 16)
-                    held = []
+        for counts in _block_counts(batches, keys_of):
+            held.append(counts)
+            if sum(part.shape[1] for part in held) > _HELD_ROWS:
+                held = [_added_up(held)]
+                if held[0].shape[1] > _HELD_ROWS // 2:
+                    yield from pa.table(list(held.pop()), names).to_batches(1 << 16)
         if held:
-            yield from added_up(held).to_batches(1 << 16)
+            yield from pa.table(list(_added_up(held)), names).to_batches(1 << 16)
+
+    counted = texts.select("text", "training").mapInArrow(count, "key long, seen long, trained long")
+    return counted.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+
+
+def _block_counts(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[np.ndarray]:
+    for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
+        for is_training in pc.unique(chunk["training"]).to_pylist():
+            for keys, _ in keys_of(chunk["text"].filter(pc.equal(chunk["training"], is_training))):
+                distinct, seen = np.unique(keys, return_counts=True)
+                yield np.stack([distinct, seen, seen * is_training])
+
 
-    counts = texts.select("text", "training").mapInArrow(count, f"key {keys.kind}, seen long, trained long")
-    return counts.groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("trained").alias("trained"))
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    keys, *counts = np.concatenate(parts, axis=1)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return np.stack([keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in counts)])
 
 
-def sum_values(texts: DataFrame, keys: Keys, table: DataFrame, work: Scratch, head_keys: int = HEAD_KEYS) -> DataFrame:
+def sum_values(
+    texts: DataFrame, keys_of: KeysOf, table: DataFrame, work: Scratch, head_keys: int = HEAD_KEYS
+) -> DataFrame:
     """A row per row of ``texts``: its ``row_key`` and ``training``, ``n_keys``, ``n_trained`` and the ``total`` value.
 
     ``table`` is what ``count_keys`` gave for these texts, with a ``value`` per key. Up to ``head_keys`` of the most
@@ -61,30 +66,32 @@ def sum_values(texts: DataFrame, keys: Keys, table: DataFrame, work: Scratch, he
     head = texts.sparkSession.sparkContext.broadcast(_most_frequent(table, head_keys))
 
     def add_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = head.value["key"].combine_chunks()
-        # A key outside the head is sent to one more entry, which adds nothing.
-        values, trained = (np.append(head.value[name].to_numpy(), 0.0) for name in ("value", "is_trained"))
-        for chunk in chunks(batches):
-            sums, rare, rare_counts = np.zeros((3, len(chunk))), [], np.zeros(len(chunk) + 1, np.int64)
-            for found, owner in keys.of(chunk["text"]):
-                entry = pc.index_in(found, known).fill_null(len(known)).to_numpy()
-                sums += [np.bincount(owner, weights, len(chunk)) for weights in (None, trained[entry], values[entry])]
-                missing = np.flatnonzero(entry == len(known))
-                rare.append(found.take(missing))
-                rare_counts[1:] += np.bincount(owner[missing], minlength=len(chunk))
+        known = pd.Index(head.value["key"].to_numpy())
+        # A key outside the head has the entry -1, which adds nothing.
+        values, trained = (np.append(head.value[name].to_numpy(), False) for name in ("value", "is_trained"))
+        for chunk in chunks(batches, chunk_bytes=_CHUNK_BYTES):
+            sums, rare = np.zeros((4, len(chunk))), []
+            for keys, sizes in keys_of(chunk["text"]):
+                entry = known.get_indexer(keys)
+                starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+                parts = trained[entry], values[entry], entry < 0
+                sums[0] += sizes
+                sums[1:, sizes > 0] += [np.add.reduceat(part, starts) for part in parts]
+                rare.append(keys[entry < 0])
             yield pa.record_batch({
                 "row_key": chunk["row_key"],
                 "training": chunk["training"],
                 "n_keys": sums[0].astype(np.int64),
                 "n_trained": sums[1].astype(np.int64),
                 "total": sums[2],
-                "rare": pa.ListArray.from_arrays(np.cumsum(rare_counts), pa.concat_arrays(rare)),
+                "rare": pa.ListArray.from_arrays(np.append(0, sums[3]).cumsum(dtype=int), np.concatenate(rare)),
             })
 
     carried = texts.select("row_key", "training").schema.toDDL()
-    begun = texts.mapInArrow(add_head, f"{carried}, n_keys long, n_trained long, total double, rare array<{keys.kind}>")
+    begun = texts.mapInArrow(add_head, f"{carried}, n_keys long, n_trained long, total double, rare array<long>")
     # The numbers are arbitrary, but fixed once they are written.
     begun = work.keep(begun.withColumn("row", F.monotonically_increasing_id()))
+    head.destroy()
     rare = begun.select("row", F.explode("rare").alias("key")).join(table, "key").groupBy("row")
     rest = rare.agg(F.count_if(F.col("trained") > 0).alias("more_trained"), F.sum("value").alias("more_total"))
     return begun.drop("rare").join(rest, "row", "left").select(
@@ -98,12 +105,11 @@ def sum_values(texts: DataFrame, keys: Keys, table: DataFrame, work: Scratch, he
 
 def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     """At most ``limit`` rows: all above a frequency that a histogram with some hundred classes shows to be enough."""
-    short = table.where(F.octet_length(F.col("key").cast("string")) <= _HEAD_KEY_BYTES)
     frequency_class = F.floor(F.log2("seen") * 8)
     lowest_class, room = float("inf"), limit
-    for number, size in sorted(short.groupBy(frequency_class).count().collect(), reverse=True):
+    for number, size in sorted(table.groupBy(frequency_class).count().collect(), reverse=True):
         if size > room:
             break
         lowest_class, room = number, room - size
-    is_trained = (F.col("trained") > 0).cast("double").alias("is_trained")
-    return short.where(frequency_class >= lowest_class).select("key", "value", is_trained).toArrow()
+    is_trained = (F.col("trained") > 0).alias("is_trained")
+    return table.where(frequency_class >= lowest_class).select("key", "value", is_trained).toArrow()

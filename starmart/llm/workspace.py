@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import CHUNK_BYTES
 from starmart.session import changed_setting
 from starmart.sources.scratch import Scratch
 
@@ -14,10 +15,16 @@ HOT_KEYS = 20_000
 
 @contextmanager
 def workspace(spark: SparkSession, label: str) -> Iterator[Scratch]:
-    """A scratch area for one operator's steps. Each step's shuffle files go as soon as its table is written."""
-    with changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        with Scratch(spark, label) as work:
-            yield work
+    """A scratch area for one operator's steps, which take little disk and memory while it is open.
+
+    A step's shuffle files go as soon as its table is written, and texts reach Python in small batches.
+    """
+    with (
+        changed_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        changed_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", 4 * CHUNK_BYTES),
+        Scratch(spark, label) as work,
+    ):
+        yield work
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, work: Scratch, hot_keys: int = HOT_KEYS) -> DataFrame:
