@@ -12,12 +12,17 @@ WITH members AS (
 )
 SELECT branch_id, members.branch_name, members.city, main.shop_id AS main_id, main.branch_name AS main_name, facts,
        CASE WHEN main.numbering <> own.numbering THEN 'other_number'
-            WHEN NOT list_bool_or([
+            WHEN own.branch_name <> main_name AND 10 * own.row_count > main.row_count THEN 'too_large'
+            WHEN EXISTS (
+                FROM clustered other
+                WHERE other.city = own.city AND other.canonical_name = own.canonical_name
+                  AND other.numbering = own.numbering
+                  AND other.branch_name <> main.branch_name AND 10 * other.row_count > main.row_count
+            ) AND NOT list_bool_or([
                 left(own.branch_name, i - 1) = left(main_name, i - 1) AND (
                     own.branch_name[i + 1:] IN (main_name[i + 1:], main_name[i:])
                     OR own.branch_name[i:] = main_name[i + 1:])
-                FOR i IN range(1, length(main_name) + 2)]) THEN 'too_distant'
-            WHEN own.branch_name <> main_name AND 10 * facts > main.row_count THEN 'too_large'
+                FOR i IN range(1, length(main_name) + 2)]) THEN 'ambiguous'
             ELSE 'merged' END AS status
 FROM members
 JOIN clustered own USING (branch_name, city)

@@ -82,9 +82,9 @@ def merge_misspelt_branches(store: Store, max_share: float = 0.1) -> int:
 
     ``branch_merges`` is replaced by all members with facts whose name resembles a busier one of their city, each with
     a ``status``. A member is ``merged`` unless the names differ in a number or a lone letter, as those of sister shops
-    do (``other_number``), or by more than one edit (``too_distant``), or it has over ``max_share`` of the main member's
-    facts (``too_large``). ``branch_moves`` gains the old id of every moved invoice. Emptied members stay, so their ids
-    are never reused.
+    do (``other_number``), or it has over ``max_share`` of the main member's facts (``too_large``), or it is several
+    edits away and may belong to such a large neighbour instead (``ambiguous``). ``branch_moves`` gains the old id of
+    every moved invoice. Emptied members stay, so their ids are never reused.
     """
     with store.change() as change, Scratch(store.spark, "merges") as scratch:
         fact = change.read(FACT)
@@ -106,19 +106,23 @@ def _merge_candidates(members: DataFrame, max_share: float, scratch: Scratch) ->
     clustered = branch_clusters(shops, scratch).select(*key, "canonical_name", numbering.alias("numbering"))
     clustered = scratch.keep(clustered.join(shops, key))
 
-    def busiest(alias: str, *group: str) -> tuple[DataFrame, tuple[str, ...]]:
-        shop = F.min(F.struct(-F.col("row_count"), name, "shop_id", "row_count"))
-        return clustered.groupBy(*group).agg(shop.alias(alias)), group
-
-    cluster = "city", "canonical_name"
-    rivals = busiest("of_cluster", *cluster), busiest("of_number", *cluster, "numbering")
-    placed = lookup(members.where(F.col("facts") > 0).join(clustered, key), *rivals, spread_by=BRANCH.id)
-    leads_its_number = F.col(BRANCH.id) == F.col("of_number.shop_id")
-    main = F.when(leads_its_number, F.col("of_cluster")).otherwise(F.col("of_number"))
+    cluster = ["city", "canonical_name"]
+    namesakes = [*cluster, "numbering"]
+    busiest = F.min(F.struct(-F.col("row_count"), name, "shop_id", "row_count"))
+    groups = {"of_cluster": cluster, "of_number": namesakes}
+    leaders = [(clustered.groupBy(group).agg(busiest.alias(alias)), group) for alias, group in groups.items()]
+    namesake = F.col("of_number")
+    is_large = (name != namesake["branch_name"]) & (F.col("row_count") > max_share * namesake["row_count"])
+    led = scratch.keep(lookup(clustered, *leaders, spread_by="shop_id").withColumn("is_large", is_large))
+    contested = led.groupBy(namesakes).agg(F.bool_or("is_large").alias("is_contested"))
+    placed = lookup(members.where(F.col("facts") > 0).join(led, key), (contested, namesakes), spread_by=BRANCH.id)
+
+    leads_its_number = F.col(BRANCH.id) == namesake["shop_id"]
+    main = F.when(leads_its_number, F.col("of_cluster")).otherwise(namesake)
     status = (
         F.when(leads_its_number, "other_number")
-        .when(F.levenshtein(name, main["branch_name"]) > 1, "too_distant")
-        .when((name != main["branch_name"]) & (F.col("facts") > max_share * main["row_count"]), "too_large")
+        .when(F.col("is_large"), "too_large")
+        .when(F.col("is_contested") & (F.levenshtein(name, main["branch_name"]) > 1), "ambiguous")
         .otherwise("merged")
     )
     target = main["shop_id"].alias("main_id"), main["branch_name"].alias("main_name")

@@ -138,8 +138,8 @@ def test_corrections_to_neighbouring_ids_leave_the_other_files_alone(store, inco
 
 
 def test_typing_errors_are_merged_and_sister_shops_are_not(spark, tmp_path):
-    sizes = {"Terminal 1": 51, "Terminal 2": 49, "Terminal 3": 1, "Termnal 2": 4, "Gate A": 30, "Gate B": 1}
-    sizes |= {"Harbor": 20, "Harbour": 3, "Harbon": 2, "Harbours": 1}
+    sizes = {"Terminal 1": 51, "Terminal 2": 49, "Terminal 3": 1, "Termnal 2": 3, "Gate A": 30, "Gate B": 1}
+    sizes |= {"Harbor": 20, "Harbour": 3, "Harbon": 2, "Harbours": 1, "Termnl 2": 1}
     members = [{"branch_id": number, "branch_name": name, "city": "Port"} for number, name in enumerate(sizes)]
     facts = [
         {"invoice_id": f"{name}/{n}", "branch_id": number}
@@ -152,12 +152,14 @@ def test_typing_errors_are_merged_and_sister_shops_are_not(spark, tmp_path):
         ("Gate B", "Gate A", "other_number"),
         ("Harbon", "Harbor", "merged"),
         ("Harbour", "Harbor", "too_large"),
-        ("Harbours", "Harbor", "too_distant"),
+        ("Harbours", "Harbor", "ambiguous"),
         ("Terminal 2", "Terminal 1", "other_number"),
         ("Terminal 3", "Terminal 1", "other_number"),
         ("Termnal 2", "Terminal 2", "merged"),
+        ("Termnl 2", "Terminal 2", "merged"),
     ]
-    moves = [*((f"Harbon/{n}", 8, 6) for n in range(2)), *((f"Termnal 2/{n}", 3, 1) for n in range(4))]
+    moves = [*((f"Harbon/{n}", 8, 6) for n in range(2)), *((f"Termnal 2/{n}", 3, 1) for n in range(3))]
+    moves.append(("Termnl 2/0", 10, 1))
     assert values(store.read(upkeep.BRANCH_MOVES), "invoice_id", "old_id", "new_id") == moves
     assert store.read(FACT).where("branch_id = 1").count() == 53
 
