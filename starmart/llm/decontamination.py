@@ -7,11 +7,12 @@ documents are joined to those of the benchmark. Each hit is extended to the wind
 compared word by word.
 """
 
-from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.bit_filter import FILTER_SLOTS, with_may_match
 from starmart.llm.columns import ascii_lower, let, merge_spans, row_key, whole_text
 from starmart.llm.workspace import workspace
 from starmart.operators.joins import lookup
@@ -19,7 +20,6 @@ from starmart.sources.scratch import Scratch
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
-FILTER_SLOTS = 1 << 20
 # Runs of anything but ASCII punctuation, white space, control characters and capitals.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Long texts are winnowed in overlapping passages, so that no fingerprint's row carries a whole document.
@@ -62,14 +62,13 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: in
     with workspace(docs.sparkSession, "decontamination") as work:
         windows, measures = work.keep_measured(_item_windows(benchmark, window), seeds=F.collect_set("seed"))
         seeds = sorted(measures["seeds"]) or [window]
-        own_print = F.coalesce(*[F.when(F.col("seed") == seed, _winnow(F.col("words"), seed, gram)) for seed in seeds])
-        prints = windows.groupBy(own_print[0]["hash"].alias("hash"))
+        own_print = F.element_at("prints", F.array_position(F.lit(seeds), F.col("seed")).cast("int"))
+        prints = _winnow(windows, seeds, gram).where(F.col("first") == 0).groupBy(own_print.alias("hash"))
         prints = work.keep(prints.agg(F.collect_set(F.size("words")).alias("lengths")))
 
         scanned = work.keep(_scan(docs, prints, seeds, window, gram, slots))
-        hits = scanned.where(F.col("context").isNotNull())
-        hits = lookup(hits, (prints, ["hash"]), spread_by="row_key")
-        matches = lookup(_extend(hits), (windows.drop("seed"), ["words"]), spread_by="row_key")
+        hits = lookup(scanned.where(F.isnotnull("context")), (prints, ["hash"]), spread_by="row_key")
+        matches = lookup(_extend(hits, window, gram), (windows.drop("seed"), ["words"]), spread_by="row_key")
         found = matches.groupBy("row_key").agg(
             merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
@@ -101,45 +100,34 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return rows.where(length > 0).distinct().withColumn("seed", seed)
 
 
-def _sliding(values: Column, width: int, combine: Callable[..., Column]) -> Column:
-    """``combine`` applied to every ``width`` consecutive values."""
+def _winnow(texts: DataFrame, seeds: list[int], gram: int) -> DataFrame:
+    """A row for each offset ``first`` into ``words``, with the ``prints`` of the windows there, one per seed length.
 
-    def slide(bound: Column) -> Column:
-        firsts = F.slice(bound, 1, F.greatest(F.size(bound) - width + 1, F.lit(0)))
-        return F.transform(firsts, lambda first, i: combine(first, *[bound[i + step] for step in range(1, width)]))
-
-    return values if width == 1 else let(values, slide)
-
-
-def _winnow(words: Column, window: int, gram: int) -> Column:
-    """A ``hash`` for each run of windows with the same least k-gram, and the offsets of its ``first`` and ``last``."""
-    gram = min(gram, window)
-    grams = _sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64)
-
-    def runs(least: Column) -> Column:
-        def described(firsts: Column) -> Column:
-            def run(first: Column, i: Column) -> Column:
-                last = F.coalesce(F.get(firsts, i + 1), F.size(least)) - 1
-                key = F.xxhash64(least[first], F.lit(window))
-                return F.struct(key.alias("hash"), first.alias("first"), last.alias("last"))
-
-            return F.transform(firsts, run)
+    A fingerprint is null where the window doesn't fit, or where the window before it has picked the same k-gram. Rows,
+    unlike lambdas over arrays, let Spark compile all of this into one loop.
+    """
+    first = F.col("first")
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    rows = hashed.withColumn("first", F.explode_outer(F.sequence(F.lit(0), F.greatest(F.size("hashes") - 1, F.lit(0)))))
+    rows = rows.withColumns({f"word_{step + 1}": F.get("hashes", first + step) for step in range(-1, max(seeds))})
 
-        changes = F.transform(least, lambda value, i: F.when(~value.eqNullSafe(F.get(least, i - 1)), i))
-        return let(F.array_compact(changes), described)
+    def fingerprint(seed: int) -> Column:
+        k = min(gram, seed)
+        before, *grams = (F.xxhash64(*[f"word_{at + step}" for step in range(k)]) for at in range(seed - k + 2))
+        least, is_new = grams[-1], F.lit(True)
+        if len(grams) > 1:
+            shared = reduce(F.least, grams[:-1])
+            least, is_new = F.least(shared, grams[-1]), (first == 0) | (before <= shared) | (grams[-1] < shared)
+        return F.when(is_new & F.isnotnull(f"word_{seed}"), F.xxhash64(least, F.lit(seed)))
 
-    return let(_sliding(grams, window - gram + 1, F.least), runs)
+    return rows.select(*texts.columns, "first", F.array(*map(fingerprint, seeds)).alias("prints"))
 
 
 def _scan(docs: DataFrame, prints: DataFrame, seeds: list[int], window: int, gram: int, slots: int) -> DataFrame:
     """One pass without a shuffle: a row that opens each document, and the fingerprints that the benchmark may have.
 
-    These come with their ``context``, the words of their windows. They are picked by a bit filter of at most ``slots``
-    rows, so the benchmark may have any size.
+    These come with their ``context``, the words of their windows.
     """
-    slot = F.pmod(F.shiftright("hash", 6), F.lit(slots)).alias("slot")
-    bit = F.expr("shiftleft(1L, int(hash & 63))")
-    bit_filter = prints.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
 
     def passages(words: Column) -> Column:
         def passage(offset: Column) -> Column:
@@ -150,28 +138,23 @@ def _scan(docs: DataFrame, prints: DataFrame, seeds: list[int], window: int, gra
         return F.transform(F.sequence(F.lit(0), last_offset, F.lit(_PASSAGE_WORDS)), passage)
 
     cut = docs.select(row_key(), F.inline_outer(let(_words(), passages)))
-    winnowed = cut.withColumn("prints", F.concat(*[_winnow(F.col("words"), seed, gram) for seed in seeds]))
-    each = winnowed.select(*cut.columns, F.posexplode_outer("prints")).select(*cut.columns, "pos", "col.*")
-    tested = each.withColumn("slot", slot).join(F.broadcast(bit_filter), "slot", "left")
-
-    opens_row = (F.col("offset") == 0) & (F.coalesce("pos", F.lit(0)) == 0)
-    may_match = F.col("bits").bitwiseAND(bit) != 0
-    run_length = F.col("last") - F.col("first") + 1
-    return tested.where(opens_row | may_match).select(
+    each = _winnow(cut, seeds, gram).select("*", F.posexplode_outer("prints").alias("tier", "hash"))
+    opens_row = (F.col("offset") == 0) & (F.col("first") == 0) & (F.col("tier") == 0)
+    context = F.slice("words", F.col("first") + 1, 2 * window - min(gram, window))
+    return with_may_match(each, prints, F.col("hash"), slots).where(opens_row | F.col("may_match")).select(
         "row_key",
         "n_words",
         opens_row.alias("opens_row"),
         "hash",
         (F.col("offset") + F.col("first")).alias("offset"),
-        run_length.alias("run_length"),
-        F.when(may_match, F.slice("words", F.col("first") + 1, run_length + window - 1)).alias("context"),
+        F.when(F.col("may_match"), context).alias("context"),
     )
 
 
-def _extend(hits: DataFrame) -> DataFrame:
-    """The document's ``words`` in every window that a hit stands for, at each length that its items have."""
+def _extend(hits: DataFrame, window: int, gram: int) -> DataFrame:
+    """The document's ``words`` in every window that a hit can stand for, at each length that its items have."""
     by_length = hits.withColumn("length", F.explode("lengths"))
-    shifted = by_length.withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("run_length") - 1)))
+    shifted = by_length.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(max(window - gram, 0)))))
     words = F.slice("context", F.col("shift") + 1, F.col("length"))
     start = F.col("offset") + F.col("shift")
     return shifted.select("row_key", words.alias("words"), start.alias("start"), (start + F.size(words)).alias("end"))
