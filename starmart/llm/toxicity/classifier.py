@@ -18,7 +18,7 @@ from starmart.llm.toxicity.voters import Voters
 from starmart.llm.workspace import workspace
 
 THRESHOLD = 0.3
-# The label model reads one row per combination of votes and label, so this bounds what the driver holds.
+# The label model reads one row per combination of votes and label, so this bounds what is collected.
 MOST_VOTERS = 20
 # The weight of the classifier's penalty on squared coefficients, in documents.
 _PENALTY_DOCUMENTS = 0.5

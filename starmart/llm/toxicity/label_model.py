@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MOST_ROUNDS = 200
+_MOST_ITERATIONS = 200
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, g
     """
     known = ~np.isnan(labels)
     belief = np.where(known, labels, guess)
-    for _ in range(_MOST_ROUNDS):
+    for _ in range(_MOST_ITERATIONS):
         model = _most_likely(votes, np.stack([1 - belief, belief]) * counts)
         before, belief = belief, np.where(known, labels, model.posterior(votes))
         if np.abs(belief - before).max(initial=0) < 1e-6:
