@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import chunks
+from starmart.llm.batches import chunks, text_udf
 from starmart.llm.bit_filter import with_may_match
 from starmart.llm.columns import doc_id, whole_text
 from starmart.llm.sketches import band_keys, bands_needed, fast_sketches, shingle_sets, similar_groups
@@ -109,16 +109,6 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _shingle(texts: DataFrame, shingle_words: int) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            shingles, offsets = shingle_sets(chunk["text"], shingle_words)
-            sets = pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "shingles": sets})
-
-    return texts.mapInArrow(shingle, "doc_id long, shingles array<long>").where(F.size("shingles") > 0)
-
-
 def _near_links(texts: DataFrame, sets: DataFrame, work: Scratch, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets which share a band."""
     buckets = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
@@ -126,8 +116,8 @@ def _near_links(texts: DataFrame, sets: DataFrame, work: Scratch, similarity: Si
     members = join_summary(buckets, leaders.where(F.col("count") > 1), "bucket", work)
     members = work.keep(members.drop("bucket").distinct())
     likely = with_may_match(texts, members, F.xxhash64("doc_id")).where("may_match").drop("may_match")
-    candidates = likely.join(members.select("doc_id"), "doc_id", "semi").distinct()
-    shingles = work.keep(_shingle(candidates, similarity.shingle_words))
+    # Candidates travel as text, which is half the size of its shingles.
+    candidates = work.keep(likely.join(members.select("doc_id"), "doc_id", "semi").distinct())
 
     sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
     crowded, crowded_count = work.keep_counted(sizes.where(F.col("blocks") > 1))
@@ -135,16 +125,16 @@ def _near_links(texts: DataFrame, sets: DataFrame, work: Scratch, similarity: Si
     blocks = F.coalesce("blocks", F.lit(1))
     all_blocks, own_block = F.sequence(F.lit(0), blocks - 1), F.array(_block_among(blocks))
     tile = F.explode(F.when(F.col("doc_id") == F.col("leader"), all_blocks).otherwise(own_block))
-    links = _verify(members.select("doc_id", "leader", tile.alias("tile")), shingles, similarity)
+    links = _verify(members.select("doc_id", "leader", tile.alias("tile")), candidates, similarity)
     if not crowded_count:
         return links
 
     links = work.keep(links)
     crowd = members.where(F.col("blocks").isNotNull()).drop("blocks")
-    shingles = work.keep(_sharing_enough(shingles.join(crowd.select("doc_id"), "doc_id", "semi"), similarity))
-    crowd = crowd.join(shingles.select("doc_id"), "doc_id", "semi").join(_components(links, work), "doc_id", "left")
+    candidates = work.keep(_sharing_enough(candidates.join(crowd.select("doc_id"), "doc_id", "semi"), similarity))
+    crowd = crowd.join(candidates.select("doc_id"), "doc_id", "semi").join(_components(links, work), "doc_id", "left")
     crowd = work.keep(crowd.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-    return links.unionByName(_verify(_stray_tiles(crowd, work, similarity), shingles, similarity))
+    return links.unionByName(_verify(_stray_tiles(crowd, work, similarity), candidates, similarity))
 
 
 def _blocks_for(counted: Column, similarity: Similarity) -> Column:
@@ -156,18 +146,25 @@ def _block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "leader"), blocks)
 
 
-def _sharing_enough(shingles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the sets with too many shingles that no other set has, as they can't reach the threshold with any.
+def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Leave out the texts with too many shingles that no other has, as they can't reach the threshold with any.
 
     In one pass, that clears a bucket whose documents have only a passage in common.
     """
-    sets = shingles.withColumns({"set_id": F.xxhash64("doc_id", "shingles"), "size": F.size("shingles").cast("long")})
-    held = sets.select("set_id", "size", F.explode("shingles").alias("shingle")).groupBy("shingle")
+
+    def shingle(chunk: pa.Array) -> pa.Array:
+        shingles, offsets = shingle_sets(chunk, similarity.shingle_words)
+        return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
+
+    texts = texts.withColumn("set_id", F.xxhash64("doc_id", "text"))
+    sets = texts.select("set_id", text_udf(shingle, "array<long>")("text").alias("shingles"))
+    sets = sets.withColumn("size", F.size("shingles").cast("long"))
+    held = sets.select("set_id", "size", F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
     holders = held.agg(F.count("*").alias("count"), F.min("set_id").alias("set_id"), F.min("size").alias("size"))
     own = holders.where(F.col("count") == 1).groupBy("set_id", "size").count()
     shared, ratio = F.col("size") - F.col("count"), similarity.ratio
     loners = own.where(shared * ratio.denominator < F.col("size") * ratio.numerator)
-    return sets.join(loners, "set_id", "anti").select("doc_id", "shingles")
+    return texts.join(loners, "set_id", "anti").drop("set_id")
 
 
 def _stray_tiles(crowd: DataFrame, work: Scratch, similarity: Similarity) -> DataFrame:
@@ -187,16 +184,17 @@ def _stray_tiles(crowd: DataFrame, work: Scratch, similarity: Similarity) -> Dat
     return met.select("doc_id", "leader", (F.least(own, "other") * blocks + F.greatest(own, "other")).alias("tile"))
 
 
-def _verify(tiles: DataFrame, shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Link every document of a tile to one document that it reaches there over exactly computed similarities."""
-    ratio = similarity.ratio
+    ratio, shingle_words = similarity.ratio, similarity.shingle_words
 
     def verify(tile: pa.Table) -> pa.Table:
-        ids, sets = tile["doc_id"].to_numpy(), tile["shingles"].combine_chunks()
-        reached = ids[similar_groups(sets.flatten().to_numpy(), sets.value_lengths().to_numpy(), ratio)]
+        shingles, offsets = shingle_sets(tile["text"].combine_chunks(), shingle_words)
+        ids = tile["doc_id"].to_numpy()
+        reached = ids[similar_groups(shingles, np.diff(offsets), ratio)]
         return pa.table({"a": ids[ids != reached], "b": reached[ids != reached]})
 
-    return tiles.join(shingles, "doc_id").groupBy("leader", "tile").applyInArrow(verify, "a long, b long")
+    return tiles.join(texts, "doc_id").groupBy("leader", "tile").applyInArrow(verify, "a long, b long")
 
 
 def _components(links: DataFrame, work: Scratch) -> DataFrame:

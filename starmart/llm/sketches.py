@@ -75,7 +75,7 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
 
 
 def similar_groups(elements: np.ndarray, set_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each of some non-empty sets, the first one that it reaches over exact Jaccard similarities of ``threshold``.
+    """For each of some sets, the first one that it reaches over exact Jaccard similarities of ``threshold``.
 
     Intersections come from a product of 0/1 matrices over the elements that at least two sets have.
     """
@@ -93,7 +93,7 @@ def similar_groups(elements: np.ndarray, set_sizes: np.ndarray, threshold: Fract
         common += (matrix @ matrix.T).astype(np.int64)
 
     united = set_sizes[:, None] - common + set_sizes
-    linked = common * threshold.denominator >= united * threshold.numerator
+    linked = (common > 0) & (common * threshold.denominator >= united * threshold.numerator)
     np.fill_diagonal(linked, True)
     labels = np.arange(count)
     while not np.array_equal(lowest := np.where(linked, labels, count).min(axis=1), labels):
