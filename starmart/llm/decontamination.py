@@ -20,8 +20,8 @@ from starmart.sources.scratch import Scratch
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 6
-# Runs of anything but ASCII punctuation, white space, control characters and capitals.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Every ASCII character but letters and digits parts words. Listed one by one, they make a bit set in Java's matcher.
+_SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Long texts are winnowed in overlapping passages, so that no fingerprint's row carries a whole document.
 _PASSAGE_WORDS = 512
 
@@ -81,7 +81,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, scratch: Scratch, window: in
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(ascii_lower(whole_text()), F.lit(_WORD), 0)
+    return F.array_remove(F.split(ascii_lower(whole_text()), _SEPARATORS), "")
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
