@@ -43,7 +43,8 @@ def test_terms_match_whole_words_or_their_starts(spark):
     found = documents(spark, list(enumerate(texts))).select(voters.features(F.col("text"))).collect()
     assert found[0][0] == found[3][0] == []
     assert {"term:dolt", "term:grux*", "pattern:loud", "rude:hits>=2", "rude:per_mille>=20"} < set(found[1][0])
-    assert found[2][0] == ["rude:hits>=1", "rude:hits>=2", "term:go away"]
+    pooled = ["all_lexicons:hits>=1", "all_lexicons:hits>=2"]
+    assert found[2][0] == [*pooled, "rude:hits>=1", "rude:hits>=2", "term:go away"]
 
 
 def test_unlabelled_posts_are_judged_right_and_clean_rows_stay_whole(spark):
