@@ -17,7 +17,7 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """A join key that finds a document's row again even if its id is null or is shared with another text."""
-    return F.struct(doc_id(), F.hash(whole_text()).alias("text_hash")).alias("row_key")
+    return F.struct(doc_id(), F.xxhash64(whole_text()).alias("text_hash")).alias("row_key")
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -14,7 +14,7 @@ from starmart.sources.scratch import Scratch
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_SHARD = 10_000
-_PLAN = "sequence_id long, capacity int, position int, doc_id long, text_hash int, token_offset int, n_tokens int"
+_PLAN = "sequence_id long, capacity int, position int, doc_id long, text_hash long, token_offset int, n_tokens int"
 
 
 def training_costs(lengths: Sequence[int] = LENGTHS, overhead: int = 128, attention: int = 32_768) -> dict[int, float]:

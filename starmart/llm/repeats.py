@@ -33,7 +33,7 @@ MIN_LENGTH = 200
 SHARD_BYTES = 1 << 18
 # A long document gives its name to one shard for every so many bytes.
 _HOME_BYTES = 1 << 13
-_ROW_KEY = "row_key struct<doc_id: long, text_hash: int>"
+_ROW_KEY = "row_key struct<doc_id: long, text_hash: long>"
 _SPAN = f"{_ROW_KEY}, start int, end int"
 
 

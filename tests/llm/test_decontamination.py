@@ -2,6 +2,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm.decontamination import benchmark_overlap, drop_contaminated
 from tests.llm.corpus import ascii_lower, documents, prose, with_clashing_columns
@@ -78,3 +79,11 @@ def test_dropping_keeps_clean_rows_whole(spark, scratch):
 def test_empty_tables(spark, scratch):
     assert list(overlap(spark, scratch, [], [(1, "a")])) == []
     assert list(overlap(spark, scratch, [(1, "a b")], [])) == [(1, 2, 0, (), ())]
+
+
+def test_rows_without_an_id_are_told_apart_where_a_32_bit_hash_would_confuse_them(spark, scratch):
+    texts = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("text"))
+    alike = texts.groupBy(F.hash("text")).agg(F.collect_list("text").alias("texts")).where(F.size("texts") == 2)
+    leaked, clean = alike.first().texts
+    docs = documents(spark, [(None, leaked), (None, clean)])
+    assert [row.text for row in drop_contaminated(docs, benchmark(spark, [(1, leaked)]), scratch).collect()] == [clean]
