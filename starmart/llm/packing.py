@@ -5,15 +5,20 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.columns import let, row_key, whole_text
+from starmart.llm.columns import row_key, whole_text
 from starmart.llm.tokenizer import Tokenizer
+from starmart.operators.joins import lookup
 from starmart.sources.scratch import Scratch
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_SHARD = 10_000
+# The repeats of one row are dealt out in lots, of which so many would fill a shard.
+_LOTS_PER_SHARD = 10
+# A sequence id is its shard, followed by this many bits for its number there.
+_NUMBER_BITS = 32
 _PLAN = "sequence_id long, capacity int, position int, doc_id long, text_hash long, token_offset int, n_tokens int"
 
 
@@ -39,46 +44,61 @@ def pack_documents(
     that sequence's ``capacity``, its ``position`` there, its document (``doc_id`` and ``text_hash``), and its
     ``token_offset`` and ``n_tokens``. Repeated rows and rows without an id are packed like any other.
 
-    Pieces are dealt by hash to shards of about ``pieces_per_shard``, each a fair sample of the sizes, and only their
-    sizes are shuffled. Equal sizes go in order of id, so the plan doesn't depend on how the input is partitioned.
+    Documents are dealt by hash to shards of about ``pieces_per_shard``, each a fair sample of the sizes, and only their
+    sizes are shuffled. A row that repeats very often is spread over many shards. Equal sizes go in order of id, so the
+    plan doesn't depend on how the input is partitioned.
     """
     costs = dict(training_costs() if costs is None else costs)
     if min(costs, default=0) < 1:
         raise ValueError("costs must name at least one length, and only positive ones")
-    longest = max(costs)
-    counted = docs.select(row_key(), tokenizer.count(whole_text()).alias("total"))
-    offsets = F.explode(F.sequence(F.lit(0), F.col("total") - 1, F.lit(longest))).alias("token_offset")
-    pieces = counted.select("row_key.*", "total", offsets)
-    size = F.least(F.col("total") - F.col("token_offset"), F.lit(longest))
-    pieces, piece_count = scratch.keep_counted(pieces.withColumn("n_tokens", size).drop("total"))
+    counted = docs.select(row_key(), tokenizer.count(whole_text()).alias("total")).select("row_key.*", "total")
 
     def pack(shard: pa.Table) -> pa.Table:
         ties = [(name, "ascending") for name in ("doc_id", "text_hash", "token_offset")]
         shard = shard.sort_by([("n_tokens", "descending"), *ties])
+        shard = shard.take(np.repeat(np.arange(len(shard)), shard["copies"].to_numpy()))
         bins, positions, capacities = best_fit(shard["n_tokens"].to_pylist(), costs)
         placed = {
-            "sequence_id": shard["shard"].to_numpy() << 32 | np.array(bins),
+            "sequence_id": shard["shard"].to_numpy() << _NUMBER_BITS | np.array(bins),
             "capacity": np.array(capacities, np.int32)[bins],
             "position": np.array(positions, np.int32),
         }
         return pa.table(placed | {name: shard[name] for name in ("doc_id", "text_hash", "token_offset", "n_tokens")})
 
-    shard = F.pmod(F.xxhash64("doc_id", "text_hash", "token_offset"), F.lit(piece_count // pieces_per_shard + 1))
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, _PLAN)
+    return _dealt_pieces(counted, max(costs), pieces_per_shard, scratch).groupBy("shard").applyInArrow(pack, _PLAN)
+
+
+def _dealt_pieces(counted: DataFrame, longest: int, pieces_per_shard: int, scratch: Scratch) -> DataFrame:
+    """Documents of ``total`` tokens as pieces, each with its ``shard`` and the number of its ``copies`` there."""
+    total, count = F.col("total"), F.col("count")
+    own_pieces = F.ceil(total / longest)
+    distinct, sums = scratch.keep_measured(counted.groupBy(*counted.columns).count(), pieces=F.sum(count * own_pieces))
+    shards = (sums["pieces"] or 0) // pieces_per_shard + 1
+
+    lot_size = F.ceil(pieces_per_shard / (_LOTS_PER_SHARD * own_pieces))
+    lots = distinct.withColumn("first_copy", F.explode(F.sequence(F.lit(0).cast("long"), count - 1, lot_size)))
+    return lots.withColumn("token_offset", F.explode(F.sequence(F.lit(0), total - 1, F.lit(longest)))).select(
+        F.pmod(F.xxhash64("doc_id", "text_hash", "first_copy"), F.lit(shards)).alias("shard"),
+        "doc_id",
+        "text_hash",
+        "token_offset",
+        F.least(total - F.col("token_offset"), F.lit(longest)).alias("n_tokens"),
+        F.least(count - F.col("first_copy"), lot_size).alias("copies"),
+    )
 
 
 def fill_sequences(plan: DataFrame, docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Carry out a plan: per ``sequence_id`` its ``capacity``, unpadded ``tokens`` and the ``starts`` of its pieces."""
     place = F.struct("sequence_id", "capacity", "position", "token_offset", "n_tokens")
-    places = plan.groupBy(F.struct("doc_id", "text_hash").alias("row_key")).agg(F.collect_list(place).alias("places"))
-    texts = docs.select(row_key(), whole_text()).dropDuplicates(["row_key"]).join(places, "row_key")
-
-    def pieces(tokens: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("own", F.slice(tokens, at.token_offset + 1, at.n_tokens)))
-
-    encoded = texts.select("places", tokenizer.encode(F.col("text")).alias("tokens"))
-    ordered = F.sort_array(F.collect_list(F.struct("position", "own")))
-    sequences = encoded.select(F.inline(let(F.col("tokens"), pieces))).groupBy("sequence_id", "capacity")
+    home = F.struct("doc_id", "text_hash").alias("row_key"), F.shiftright("sequence_id", _NUMBER_BITS).alias("shard")
+    places = plan.groupBy(*home).agg(F.collect_list(place).alias("places"))
+    texts = docs.select(row_key(), whole_text()).dropDuplicates(["row_key"])
+    placed = lookup(places, (texts, ["row_key"]), spread_by="shard")
+
+    encoded = placed.select("places", tokenizer.encode(F.col("text")).alias("tokens"))
+    own = F.slice("tokens", F.col("token_offset") + 1, F.col("n_tokens")).alias("own")
+    ordered = F.sort_array(F.collect_list(F.struct("position", own)))
+    sequences = encoded.select("tokens", F.inline("places")).groupBy("sequence_id", "capacity")
     return sequences.agg(F.flatten(ordered["own"]).alias("tokens"), ordered["position"].alias("starts"))
 
 

@@ -68,3 +68,14 @@ def test_every_text_comes_back_out_of_its_sequences(spark, scratch, tokenizer):
 
 def test_no_documents_need_no_sequences(spark, scratch, tokenizer):
     assert pack_documents(documents(spark, []), tokenizer, scratch).collect() == []
+
+
+def test_a_row_that_repeats_very_often_is_spread_over_the_shards(spark, scratch, tokenizer, no_broadcasts):
+    rows = [(None, "the same notice")] * 1_005 + [(i, prose(i, 5)) for i in range(1_000)]
+    docs = documents(spark, rows)
+    plan = scratch.keep(pack_documents(docs, tokenizer, scratch, COSTS, pieces_per_shard=100))
+    shard_sizes = Counter(piece.sequence_id >> 32 for piece in plan.collect())
+    assert shard_sizes.total() == len(rows) and max(shard_sizes.values()) < 250
+    encode = tokenizer.encoding().encode_ordinary
+    filled = sum(len(row.tokens) for row in fill_sequences(plan, docs, tokenizer).collect())
+    assert filled == sum(len(encode(text)) + 1 for _, text in rows)
