@@ -1,7 +1,7 @@
 """Grouping near copies: fast similarity sketches and banding propose, full shingle sets decide.
 
-No list of pairs is made. Documents with the same set are represented by one of them. Every band bucket is led by its
-lowest id, and all documents under one leader are compared in one task, which returns a link per document at most.
+No list of pairs is made. Documents with the same set are represented by one of them. Every band bucket is led by one of
+its texts, and all documents under one leader are compared in one task, which returns a link per document at most.
 A leader with too many documents has them cut into blocks. The blocks of a group of true copies join up at once; only
 documents left outside the group's main component are then compared with the other blocks.
 """
@@ -62,11 +62,12 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch, similarity: Simila
     without words or without an id is linked with nothing and kept. Rows that share an id count as one document, which
     each of their texts can link.
     """
-    texts = docs.select(doc_id(), whole_text())
+    # Tiles are made of texts and not of ids, so they stay small however many texts share an id.
+    texts = docs.select(doc_id(), whole_text()).withColumn("text_id", F.xxhash64("doc_id", "text"))
     with workspace(docs.sparkSession, "near-duplicates") as work:
         sketches = work.keep(_sketch(texts, similarity))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        first = F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")
+        first = F.min(F.struct("doc_id", "text_id", "n_shingles", "bands")).alias("first")
         sets = linkable.groupBy("digest").agg(F.count("*").alias("count"), first)
         sets = work.keep(sets.select("digest", "count", "first.*"))
 
@@ -101,38 +102,39 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
             keys = band_keys(fast_sketches(shingles, offsets, sketch_size), bands)
             yield pa.record_batch({
                 "doc_id": chunk["doc_id"],
+                "text_id": chunk["text_id"],
                 "n_shingles": np.diff(offsets),
                 "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(offsets.tolist())],
                 "bands": pa.ListArray.from_arrays(np.arange(len(chunk) + 1) * bands, keys.ravel()),
             })
 
-    return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, bands array<long>")
+    return texts.mapInArrow(sketch, "doc_id long, text_id long, n_shingles long, digest binary, bands array<long>")
 
 
 def _near_links(texts: DataFrame, sets: DataFrame, work: Scratch, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` that connect all similar sets which share a band."""
-    buckets = sets.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
-    leaders = buckets.groupBy("bucket").agg(F.count("*").alias("count"), F.min("doc_id").alias("leader"))
+    buckets = sets.select("text_id", "n_shingles", F.explode("bands").alias("bucket"))
+    leaders = buckets.groupBy("bucket").agg(F.count("*").alias("count"), F.min("text_id").alias("leader"))
     members = join_summary(buckets, leaders.where(F.col("count") > 1), "bucket", work)
     members = work.keep(members.drop("bucket").distinct())
-    likely = with_may_match(texts, members, F.xxhash64("doc_id")).where("may_match").drop("may_match")
+    likely = with_may_match(texts, members, F.col("text_id")).where("may_match").drop("may_match")
     # Candidates travel as text, which is half the size of its shingles.
-    candidates = work.keep(likely.join(members.select("doc_id"), "doc_id", "semi").distinct())
+    candidates = work.keep(likely.join(members.select("text_id"), "text_id", "semi").distinct())
 
     sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
     crowded, crowded_count = work.keep_counted(sizes.where(F.col("blocks") > 1))
-    members = lookup(members, (crowded, ["leader"]), spread_by="doc_id", how="left")
+    members = lookup(members, (crowded, ["leader"]), spread_by="text_id", how="left")
     blocks = F.coalesce("blocks", F.lit(1))
     all_blocks, own_block = F.sequence(F.lit(0), blocks - 1), F.array(_block_among(blocks))
-    tile = F.explode(F.when(F.col("doc_id") == F.col("leader"), all_blocks).otherwise(own_block))
-    links = _verify(members.select("doc_id", "leader", tile.alias("tile")), candidates, similarity)
+    tile = F.explode(F.when(F.col("text_id") == F.col("leader"), all_blocks).otherwise(own_block))
+    links = _verify(members.select("text_id", "leader", tile.alias("tile")), candidates, similarity)
     if not crowded_count:
         return links
 
     links = work.keep(links)
     crowd = members.where(F.col("blocks").isNotNull()).drop("blocks")
-    candidates = work.keep(_sharing_enough(candidates.join(crowd.select("doc_id"), "doc_id", "semi"), similarity))
-    crowd = crowd.join(candidates.select("doc_id"), "doc_id", "semi").join(_components(links, work), "doc_id", "left")
+    candidates = work.keep(_sharing_enough(candidates.join(crowd.select("text_id"), "text_id", "semi"), similarity))
+    crowd = crowd.join(candidates.drop("text"), "text_id").join(_components(links, work), "doc_id", "left")
     crowd = work.keep(crowd.withColumn("component_id", F.coalesce("component_id", "doc_id")))
     return links.unionByName(_verify(_stray_tiles(crowd, work, similarity), candidates, similarity))
 
@@ -143,7 +145,7 @@ def _blocks_for(counted: Column, similarity: Similarity) -> Column:
 
 
 def _block_among(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id", "leader"), blocks)
+    return F.pmod(F.xxhash64("text_id", "leader"), blocks)
 
 
 def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,32 +158,31 @@ def _sharing_enough(texts: DataFrame, similarity: Similarity) -> DataFrame:
         shingles, offsets = shingle_sets(chunk, similarity.shingle_words)
         return pa.ListArray.from_arrays(offsets, shingles.view(np.int64))
 
-    texts = texts.withColumn("set_id", F.xxhash64("doc_id", "text"))
-    sets = texts.select("set_id", text_udf(shingle, "array<long>")("text").alias("shingles"))
+    sets = texts.select("text_id", text_udf(shingle, "array<long>")("text").alias("shingles"))
     sets = sets.withColumn("size", F.size("shingles").cast("long"))
-    held = sets.select("set_id", "size", F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
-    holders = held.agg(F.count("*").alias("count"), F.min("set_id").alias("set_id"), F.min("size").alias("size"))
-    own = holders.where(F.col("count") == 1).groupBy("set_id", "size").count()
+    held = sets.select("text_id", "size", F.explode_outer("shingles").alias("shingle")).groupBy("shingle")
+    holders = held.agg(F.count("*").alias("count"), F.min("text_id").alias("text_id"), F.min("size").alias("size"))
+    own = holders.where(F.col("count") == 1).groupBy("text_id", "size").count()
     shared, ratio = F.col("size") - F.col("count"), similarity.ratio
     loners = own.where(shared * ratio.denominator < F.col("size") * ratio.numerator)
-    return texts.join(loners, "set_id", "anti").drop("set_id")
+    return texts.join(loners, "text_id", "anti")
 
 
 def _stray_tiles(crowd: DataFrame, work: Scratch, similarity: Similarity) -> DataFrame:
     """Tiles of two blocks in which each document outside its leader's main component meets all the others."""
     components = crowd.groupBy("leader", "component_id").count()
     mains = components.groupBy("leader").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("main"))
-    crowd = lookup(crowd, (work.keep(mains), ["leader"]), spread_by="doc_id")
+    crowd = lookup(crowd, (work.keep(mains), ["leader"]), spread_by="text_id")
     is_stray = F.col("component_id") != F.col("main")
     sizes = crowd.groupBy("leader").agg(
         _blocks_for(is_stray, similarity).alias("stray_blocks"), _blocks_for(~is_stray, similarity).alias("main_blocks")
     )
-    crowd = lookup(crowd, (work.keep(sizes.where(F.col("stray_blocks") > 0)), ["leader"]), spread_by="doc_id")
+    crowd = lookup(crowd, (work.keep(sizes.where(F.col("stray_blocks") > 0)), ["leader"]), spread_by="text_id")
 
     strays, blocks = F.col("stray_blocks"), F.col("stray_blocks") + F.col("main_blocks")
     own = F.when(is_stray, _block_among(strays)).otherwise(strays + _block_among(F.col("main_blocks")))
     met = crowd.withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_stray, blocks).otherwise(strays) - 1)))
-    return met.select("doc_id", "leader", (F.least(own, "other") * blocks + F.greatest(own, "other")).alias("tile"))
+    return met.select("text_id", "leader", (F.least(own, "other") * blocks + F.greatest(own, "other")).alias("tile"))
 
 
 def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -194,7 +195,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         reached = ids[similar_groups(shingles, np.diff(offsets), ratio)]
         return pa.table({"a": ids[ids != reached], "b": reached[ids != reached]})
 
-    return tiles.join(texts, "doc_id").groupBy("leader", "tile").applyInArrow(verify, "a long, b long")
+    return tiles.join(texts, "text_id").groupBy("leader", "tile").applyInArrow(verify, "a long, b long")
 
 
 def _components(links: DataFrame, work: Scratch) -> DataFrame:

@@ -68,3 +68,10 @@ def test_one_row_of_each_class_stays_whole(spark, scratch):
 
 def test_an_empty_table_has_no_classes(spark, scratch):
     assert near_duplicate_classes(documents(spark, []), scratch).collect() == []
+
+
+def test_many_texts_under_one_id_link_only_their_own_copies(spark, scratch):
+    shared = [(50, prose(number, 100)) for number in range(1_000)]
+    copies = [(1_000 + number, edited(text, number, 1)) for number, (_, text) in enumerate(shared)]
+    found = near_duplicate_classes(documents(spark, [*shared, *copies, (7, prose("other", 100))]), scratch)
+    assert Counter(row.component_id for row in found.collect()) == {50: 2_000, 7: 1}
