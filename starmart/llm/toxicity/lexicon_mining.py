@@ -18,6 +18,8 @@ CANDIDATE_RULES = 3_000
 _STEM_LETTERS = range(3, 9)
 _LONGEST_TERM = 40
 _SIGNIFICANCE = 0.05
+# A rule stands in for an equally good one only if it matches this much of the words that the other does.
+_ABOUT_AS_MUCH = 0.8
 
 
 def refine_lexicons(
@@ -48,7 +50,6 @@ def refine_lexicons(
     is_innocent = is_known & ~F.col("is_dense") & (clean > 2) & (toxic / sizes["toxic"] < 3 * clean / sizes["clean"])
     rules, seen = work.keep_measured(
         _firings(examples).groupBy("term", "is_dense").agg(*counts).where((toxic > 1) | is_known),
-        tried=F.count("*"),
         innocent=F.collect_set(F.when(is_innocent, F.col("term"))),
     )
 
@@ -57,10 +58,11 @@ def refine_lexicons(
     merit = toxic * toxic / (toxic + clean_weight * (clean + 1))
     best = rules.where(toxic > clean_weight * clean).orderBy(merit.desc(), "term", "is_dense").limit(candidate_rules)
     covered = _firings(examples.where("toxic = 1")).join(F.broadcast(best), ["term", "is_dense"])
-    covered = covered.groupBy("term", "is_dense", "clean_hits").agg(F.collect_list("example").alias("examples"))
+    reach = F.collect_list("example").alias("examples"), F.sum("share").alias("share")
+    covered = work.keep(covered.groupBy("term", "is_dense", "clean_hits").agg(*reach))
     candidates = covered.withColumns({"length": F.length("term"), "is_known": is_known}).toArrow()
     kept = {name: [term for term in terms if term not in seen["innocent"]] for name, terms in lexicons.items()}
-    return kept | _cover(candidates, sizes["toxic"], sizes["clean"], seen["tried"])
+    return kept | _cover(candidates, sizes["toxic"], sizes["clean"], _rules_tried(examples, covered.where(is_known)))
 
 
 def _examples(labelled: DataFrame) -> DataFrame:
@@ -75,7 +77,7 @@ def _examples(labelled: DataFrame) -> DataFrame:
 
 
 def _firings(examples: DataFrame) -> DataFrame:
-    """A row for each example and each rule ``(term, is_dense)`` that holds for it."""
+    """A row for each example and each rule ``(term, is_dense)`` that holds for it, with its ``share`` of words."""
     kept = ["example", "toxic", "word_count"]
     words = examples.repartition("example").withColumn("word_count", F.size("words"))
     words = words.select(*kept, F.explode("words").alias("word")).groupBy(*kept, "word").count()
@@ -85,14 +87,23 @@ def _firings(examples: DataFrame) -> DataFrame:
     hits = terms.dropna(subset="term").groupBy(*kept, "term").agg(F.sum("count").alias("hits"))
     is_dense = (F.col("hits") > 1) & (1000 * F.col("hits") >= DENSE * F.col("word_count"))
     ways = F.when(is_dense, F.lit([False, True])).otherwise(F.lit([False]))
-    return hits.select("example", "toxic", "term", F.explode(ways).alias("is_dense"))
+    share = (F.col("hits") / F.col("word_count")).alias("share")
+    return hits.select("example", "toxic", "term", share, F.explode(ways).alias("is_dense"))
+
+
+def _rules_tried(examples: DataFrame, known_rules: DataFrame) -> int:
+    """How many rules could be learnt by chance: those that hold for two toxic examples which no known rule explains."""
+    explained = known_rules.select(F.explode("examples").alias("example"))
+    unexplained = examples.where("toxic = 1").join(explained, "example", "anti")
+    return max(_firings(unexplained).groupBy("term", "is_dense").count().where(F.col("count") > 1).count(), 1)
 
 
 def _cover(candidates: pa.Table, uncovered: int, clean: int, tried: int) -> dict[str, list[str]]:
     """Sequential covering of the toxic examples, beginning with those that known terms explain.
 
     The rule that best tells the remaining ones from the clean examples is taken, for as long as chance can't explain
-    it among all the rules ``tried``. Of equally good rules, the most specific is taken.
+    it among all the rules ``tried``. Few labels leave many rules equally good, among them rare words that a few texts
+    happen to share. Those that make up most of the toxic texts' words are preferred, and of them the most specific.
     """
     candidates = candidates.sort_by([("length", "descending"), ("term", "ascending"), ("is_dense", "ascending")])
     lists, clean_hits = candidates["examples"].combine_chunks(), candidates["clean_hits"].to_numpy()
@@ -108,7 +119,8 @@ def _cover(candidates: pa.Table, uncovered: int, clean: int, tried: int) -> dict
         pooled = _log_likelihood(toxic_hits + clean_hits, uncovered + clean)
         evidence = _log_likelihood(toxic_hits, uncovered) + _log_likelihood(clean_hits, clean) - pooled
         evidence[toxic_hits <= 2 * clean_hits] = 0
-        taken = int(evidence.argmax())
+        shares = np.where(evidence == evidence.max(), candidates["share"].to_numpy(), 0)
+        taken = int((shares >= _ABOUT_AS_MUCH * shares.max()).argmax())
         if evidence[taken] < math.log(tried / _SIGNIFICANCE):
             return learnt
         name = "learnt_refrains" if candidates["is_dense"][taken].as_py() else "learnt_markers"

@@ -69,3 +69,14 @@ def test_the_given_lexicons_work_without_any_label(spark):
 def test_nothing_is_dropped_when_there_is_nothing_to_learn(spark, rows):
     docs = documents(spark, rows)
     assert drop_toxic(docs, fit_toxicity(docs, labels(spark, [(1, 0)]))).count() == len(rows)
+
+
+def test_few_labels_teach_the_stem_that_fills_toxic_posts_and_not_a_word_they_happen_to_share(spark):
+    # The insulting stem is made up for the test.
+    def rude(number: int) -> str:
+        return f"{prose(number, 60)} " + " ".join(f"grux{ending}" for ending in prose(-number, 3).split())
+
+    rows = [(i, prose(i, 60)) for i in range(200)] + [(i, f"{rude(i)} wednesday") for i in range(200, 206)]
+    docs = documents(spark, [*rows, (300, rude(300)), (301, f"{prose(301, 60)} wednesday")])
+    model = fit_toxicity(docs, labels(spark, [(i, int(i >= 200)) for i, _ in rows]))
+    assert [row.doc_id for row in drop_toxic(docs, model).collect()] == [*range(200), 301]
