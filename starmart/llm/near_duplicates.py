@@ -83,13 +83,19 @@ def near_duplicate_classes(docs: DataFrame, scratch: Scratch, similarity: Simila
 def drop_near_duplicates(docs: DataFrame, scratch: Scratch, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the lowest id of each class, with all its columns.
 
-    Of rows that share an id, the one with the least text stays. Rows without an id all stay.
+    Of rows that share an id, the one with the least text stays, and only their texts are grouped to find it. Rows
+    without an id all stay.
     """
-    dropped = near_duplicate_classes(docs, scratch, similarity).where(~F.col("kept")).select("doc_id")
+    ids = near_duplicate_classes(docs, scratch, similarity).dropna(subset="doc_id").groupBy("doc_id", "kept").count()
+    losing_rows = ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count")
+    losing_rows, measures = scratch.keep_measured(losing_rows, repeated=F.count_if("kept"))
+
     rows = docs.where(F.col("doc_id").isNotNull()).select(doc_id(), F.struct("*").alias("row"))
-    kept = rows.join(dropped, "doc_id", "anti").groupBy("doc_id")
-    once = kept.agg(F.min_by("row", F.coalesce("row.text", F.lit(""))).alias("row")).select("row.*")
-    return once.union(docs.where(F.col("doc_id").isNull()))
+    kept = rows.join(losing_rows, "doc_id", "anti")
+    if measures["repeated"]:
+        repeated = rows.join(losing_rows.where("kept"), "doc_id", "semi").groupBy("doc_id")
+        kept = kept.union(repeated.agg(F.min_by("row", F.coalesce("row.text", F.lit("")))))
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
