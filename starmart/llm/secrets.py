@@ -58,7 +58,7 @@ STRONG_KINDS = tuple(rule.kind for rule in RULES if not rule.needs)
 
 # A scope ends at a blank line, before a configuration file's [section] and at a --- line.
 _SCOPE_END = re.compile(r"\n(?=[ \t]*(?:\[[^\]\n]{1,200}\]|---)?[ \t\r]{0,200}\n)")
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "partner": pa.int64()})
+_SPAN = pa.struct({"kind": pa.string(), **dict.fromkeys(["start", "end", "partner", "match_start"], pa.int64())})
 
 
 class Part(NamedTuple):
@@ -66,6 +66,7 @@ class Part(NamedTuple):
     end: int
     scope: int
     rule: Rule
+    match_start: int
     partner: int | None = None
 
 
@@ -74,16 +75,17 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
 
     A span has its ``kind``, its ``start`` and exclusive ``end`` in code points, and as ``partner`` the start of the
     nearest complementary part, if one lies within ``max_gap`` characters in its scope; the earlier one wins a tie.
+    ``match_start`` is where its rule began to match: at the name of an assignment, whose ``start`` is at the value.
     Matches of one kind don't overlap. Null and empty texts have no spans, and ids play no part.
     """
 
     def scan(texts: pa.Array) -> pa.Array:
         spans = [[] for _ in range(len(texts))]
         for row, _, parts in _credentials(texts, max_gap):
-            spans[row] = [(part.rule.kind, part.start, part.end, part.partner) for part in parts]
+            spans[row] = [(part.rule.kind, part.start, part.end, part.partner, part.match_start) for part in parts]
         return pa.array(spans, pa.list_(_SPAN))
 
-    spans = text_udf(scan, "array<struct<kind: string, start: long, end: long, partner: long>>")
+    spans = text_udf(scan, "array<struct<kind: string, start: long, end: long, partner: long, match_start: long>>")
     return docs.select(doc_id(), spans(whole_text()).alias("spans"))
 
 
@@ -124,7 +126,7 @@ def _candidates(text: str, rules: Sequence[Rule]) -> list[Part]:
                 continue
             if not rule.needs or (start, end) not in taken:
                 taken.add((start, end))
-                parts.append(Part(start, end, bisect_right(scope_ends, start), rule))
+                parts.append(Part(start, end, bisect_right(scope_ends, start), rule, found.start()))
     return sorted(parts, key=lambda part: part.start)
 
 

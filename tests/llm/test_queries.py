@@ -60,7 +60,7 @@ def test_document_secrets(spark, medium_tables, texts):
 
     def expected(text: str) -> tuple:
         spans = [
-            (kind, *found.span(1))
+            (kind, *found.span())
             for kind, (pattern, least) in patterns.items()
             for found in re.finditer(pattern, text)
             if len(found[1]) >= least
@@ -72,6 +72,21 @@ def test_document_secrets(spark, medium_tables, texts):
     assert_same_rows(found, [(doc_id, *expected(text)) for doc_id, text in texts.items()])
 
 
+def test_an_assignment_is_listed_from_its_name(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        (f'é😀 Token = "{"0f" * 12}"', "assign:3:36,hex:12:36", "assign:3:36,hex:12:36"),
+        (f"{'1' * 24}api_key=abcdef", "hex:0:25,assign:24:38", "hex:0:25,assign:24:38"),
+        ("user=ann secret:abcdef", "assign:9:22", "user:5:8,assign:9:22"),
+        ("password=abcde", "", ""),
+        (None, "", ""),
+    ]
+    docs = spark.createDataFrame([(number, case[0]) for number, case in enumerate(cases)], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = values(queries.document_secrets(spark, str(tmp_path)), "doc_id", "base_sha256", "spans")
+    assert found == [(number, sha256(base.encode()), spans) for number, (_, base, spans) in enumerate(cases)]
+
+
 def test_page_texts(spark, medium_tables):
     def expected(page: dict) -> tuple:
         article = "".join(re.findall("(?s)<article>(.*)</article>", page["html"] or ""))
