@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.labels import strip
@@ -18,6 +18,10 @@ PREDICTORS = ("branch_name", "customer_type", "bill_size")
 
 # A predictor value or a method has only half its say with this many rows, so that a typing error wins nowhere.
 _PRIOR_ROWS = 20.0
+# The width of a tier, in log odds. It decides how many methods are scored, and never which one wins.
+_TIER_WIDTH = 0.25
+_ROUNDING = 1e-6
+_VALUE = ["predictor", "value"]
 
 log = logging.getLogger(__name__)
 
@@ -32,15 +36,18 @@ class PaymentAccuracy:
 
 @dataclass(frozen=True)
 class PaymentModel:
-    """The ``commonest`` method with its log share, and a table of ``lifts``.
+    """The ``commonest`` method with its log share, and tables of ``lifts`` and ``favourites``.
 
-    That has a row for each ``predictor``, ``value`` and ``payment_method`` seen together, with the method's
-    ``log_share`` and the ``lift`` that the value adds to it.
+    ``lifts`` has a row for each ``predictor``, ``value`` and ``payment_method`` seen together, with the method's
+    ``log_share`` and the ``lift`` that the value adds to it. A method's gain from a value is that lift, less an equal
+    part per predictor of the commonest method's head start. ``favourites`` has each value's method with the highest
+    gain and a ``top_gain`` that no method exceeds, seen or not. A lift's ``tier`` says how far it falls short of that.
     """
 
     commonest: str | None
     commonest_log_share: float
     lifts: DataFrame
+    favourites: DataFrame
 
     def predict(self, rows: DataFrame, scratch: Scratch) -> DataFrame:
         """Add ``predicted_method`` to rows with clean predictors. Null and unseen values leave the odds as they are.
@@ -49,14 +56,42 @@ class PaymentModel:
         its values has been seen with, only the commonest can win.
         """
         cases = rows.withColumn("case", F.struct(*PREDICTORS))
-        values = cases.select("case", *PREDICTORS).distinct().unpivot("case", PREDICTORS, "predictor", "value")
-        lifted = lookup(values, (self.lifts, ["predictor", "value"]), spread_by="case")
-        scores = lifted.groupBy("case", "payment_method").agg((F.max("log_share") + F.sum("lift")).alias("score"))
+        reach = scratch.keep(self._tiers_in_reach(cases.select("case").distinct(), scratch))
+        tiers = _with_values(reach).withColumn("tier", F.explode(F.sequence(F.lit(0), "last_tier")))
+        lifted = lookup(tiers, (self.lifts, [*_VALUE, "tier"]), spread_by="case")
+        scores = lifted.groupBy("case", "payment_method").agg(_score())
         best = F.max_by("payment_method", F.struct(F.round("score", 9), "payment_method")).alias("best")
         winners = scratch.keep(scores.where(F.col("score") > self.commonest_log_share).groupBy("case").agg(best))
         guessed = lookup(cases, (winners, ["case"]), spread_by="raw_id", how="left")
         return guessed.select(*rows.columns, F.coalesce("best", F.lit(self.commonest)).alias("predicted_method"))
 
+    def _tiers_in_reach(self, cases: DataFrame, scratch: Scratch) -> DataFrame:
+        """For each case with a known value, the ``last_tier`` in which its winner can have a lift.
+
+        The best of the case's favourites misses the sum of its top gains by some slack. A method that falls short by
+        more than that in any one value can't catch up. So a common value's many mistyped methods are never scored.
+        """
+        proposed = scratch.keep(lookup(_with_values(cases), (self.favourites, _VALUE), spread_by="case"))
+        ceiling = (F.sum("top_gain") + self.commonest_log_share).alias("ceiling")
+        bounded = proposed.groupBy("case").agg(ceiling, F.collect_list("payment_method").alias("methods"))
+        tried = bounded.select("case", "ceiling", F.explode(F.array_distinct("methods")).alias("payment_method"))
+        lifted = lookup(_with_values(tried), (self.lifts, [*_VALUE, "payment_method"]), spread_by="case")
+        scores = lifted.groupBy("case", "payment_method").agg(_score(), F.max("ceiling").alias("ceiling"))
+        slack = F.max("ceiling") - F.greatest(F.max("score"), F.lit(self.commonest_log_share))
+        return scores.groupBy("case").agg(_tier(slack + _ROUNDING).alias("last_tier"))
+
+
+def _with_values(cases: DataFrame) -> DataFrame:
+    return cases.select("*", "case.*").unpivot(cases.columns, PREDICTORS, *_VALUE)
+
+
+def _score() -> Column:
+    return (F.max("log_share") + F.sum("lift")).alias("score")
+
+
+def _tier(shortfall: Column) -> Column:
+    return F.floor(shortfall / _TIER_WIDTH)
+
 
 def with_predictors(raw: DataFrame) -> DataFrame:
     """Raw rows with their ``bill_size``, a band of about a factor 1.6. Labels aren't cleaned yet."""
@@ -90,7 +125,14 @@ def train(rows: DataFrame, scratch: Scratch) -> PaymentModel:
     lift = F.log1p(trust * count / (share * _PRIOR_ROWS)).alias("lift")
     described = lookup(together, (methods, ["payment_method"]), spread_by="value")
     lifts = scratch.keep(described.select("predictor", "value", method, "log_share", lift))
-    return PaymentModel(found["name"], found["log_share"] or 0.0, lifts)
+
+    commonest_log_share = found["log_share"] or 0.0
+    gain = F.col("lift") - (commonest_log_share - F.col("log_share")) / len(PREDICTORS)
+    top_gain = F.greatest(F.max(gain), F.lit(0.0)).alias("top_gain")
+    favourites = scratch.keep(lifts.groupBy(_VALUE).agg(F.max_by(method, gain).alias("payment_method"), top_gain))
+    ranked = lookup(lifts, (favourites.drop("payment_method"), _VALUE), spread_by="payment_method")
+    lifts = scratch.keep(ranked.select(*lifts.columns, _tier(F.col("top_gain") - gain).alias("tier")))
+    return PaymentModel(found["name"], commonest_log_share, lifts, favourites)
 
 
 def impute_payments(raw: DataFrame, store: Store, held_out_loads: int = 14) -> PaymentAccuracy:

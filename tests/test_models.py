@@ -126,6 +126,45 @@ def test_a_method_that_is_rare_in_the_chain_is_guessed_in_the_shop_that_uses_it(
     assert payments.impute_payments(raw, store, held_out_loads=1) == payments.PaymentAccuracy(1.0, 0.9995)
 
 
+def test_mistyped_shops_are_not_paired_with_every_mistyped_method(spark, store, monkeypatch):
+    rows = [raw_row(number, payment=f"csah {number}" if number < 200 else "cash") for number in range(2_000)]
+    rows += [raw_row(number, load_id=2, branch=f"nroth {number}") for number in range(2_000, 2_200)]
+    joined, lookup = [], payments.lookup
+
+    def counting(*tables, **options):
+        result = lookup(*tables, **options)
+        joined.append(result.count())
+        return result
+
+    monkeypatch.setattr(payments, "lookup", counting)
+    assert payments.impute_payments(frame(spark, RAW, rows), store, held_out_loads=1).model == 1.0
+    assert max(joined) < len(rows)
+
+
+def test_the_guessed_payment_is_the_best_of_all_methods(spark, scratch):
+    chooser, columns = random.Random(0), ", ".join(f"{name} string" for name in payments.PREDICTORS)
+
+    def draw(spread: float) -> str:
+        return str(int(chooser.expovariate(1 / spread)))
+
+    cases = [(draw(25), draw(4), draw(3)) for _ in range(6_000)]
+    seen = [(draw(20) if chooser.random() < 0.5 else chooser.choice(case), *case) for case in cases[:5_000]]
+    asked = [*cases[5_000:], *[(None, "new", str(size)) for size in range(30)], (None, None, None)]
+    methods = Counter(row[0] for row in seen)
+    together = Counter((method, *value) for method, *case in seen for value in enumerate(case))
+
+    def score(method: str, case: tuple) -> float:
+        share, trust = methods[method] / len(seen), methods[method] / (methods[method] + 20)
+        counts = [together[method, position, value] for position, value in enumerate(case)]
+        return math.log(share) + sum(math.log1p(trust * count / (share * 20)) for count in counts)
+
+    model = payments.train(spark.createDataFrame(seen, f"payment_method string, {columns}"), scratch)
+    rows = spark.createDataFrame([(number, *case) for number, case in enumerate(asked)], f"raw_id long, {columns}")
+    guesses = values(model.predict(rows, scratch), "raw_id", "predicted_method")
+    best = [max(score(method, case) for method in methods) for case in asked]
+    assert [score(guess, asked[number]) for number, guess in guesses] == pytest.approx(best, abs=1e-8)
+
+
 def test_the_forecast_learns_from_days_of_any_age(spark):
     origin = date(2024, 6, 30)
     history = [origin - timedelta(days=age) for age in range(7_306)]
