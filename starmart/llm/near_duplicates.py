@@ -124,8 +124,9 @@ def _near_links(texts: DataFrame, sets: DataFrame, work: Scratch, similarity: Si
     members = join_summary(buckets, leaders.where(F.col("count") > 1), "bucket", work)
     members = work.keep(members.drop("bucket").distinct())
     likely = with_may_match(texts, members, F.col("text_id")).where("may_match").drop("may_match")
-    # Candidates travel as text, which is half the size of its shingles.
-    candidates = work.keep(likely.join(members.select("text_id"), "text_id", "semi").distinct())
+    # Candidates travel as text, which is half the size of its shingles. They are stored before any join on their ids,
+    # which Spark would otherwise move ahead of the bit filter, shuffling every text of the corpus.
+    candidates = work.keep(likely).dropDuplicates(["text_id"])
 
     sizes = members.groupBy("leader").agg(_blocks_for(F.lit(True), similarity).alias("blocks"))
     crowded, crowded_count = work.keep_counted(sizes.where(F.col("blocks") > 1))

@@ -7,7 +7,9 @@ import pytest
 from starmart.llm.batches import scramble
 from starmart.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from starmart.llm.sketches import fast_sketches
+from starmart.sources import scratch as scratch_module
 from tests.llm.corpus import documents, edited, prose
+from tests.test_query_plans import is_shuffled
 
 
 def brute_force(rows, percent):
@@ -75,3 +77,21 @@ def test_many_texts_under_one_id_link_only_their_own_copies(spark, scratch):
     copies = [(1_000 + number, edited(text, number, 1)) for number, (_, text) in enumerate(shared)]
     found = near_duplicate_classes(documents(spark, [*shared, *copies, (7, prose("other", 100))]), scratch)
     assert Counter(row.component_id for row in found.collect()) == {50: 2_000, 7: 1}
+
+
+def test_texts_without_a_candidate_are_never_shuffled(spark, scratch, tmp_path, settings, no_broadcasts, monkeypatch):
+    settings({"spark.sql.maxMetadataStringLength": 1_000})
+    rows = [(number, prose(number, 100)) for number in range(50)] + [(50, edited(prose(0, 100), 1, 1))] * 2
+    documents(spark, rows).write.parquet(str(tmp_path / "all-texts"))
+    reads, write = [], scratch_module.write_measured
+
+    def noting_reads(table, *rest):
+        plan, measures = table._jdf.queryExecution().executedPlan().toString(), write(table, *rest)
+        if "all-texts" in plan:
+            reads.append((is_shuffled(plan, "all-texts"), measures["row_count"]))
+        return measures
+
+    monkeypatch.setattr(scratch_module, "write_measured", noting_reads)
+    found = near_duplicate_classes(spark.read.parquet(str(tmp_path / "all-texts")), scratch).collect()
+    assert [(row.doc_id, row.component_id) for row in found if not row.kept] == [(50, 0)] * 2
+    assert reads == [(False, 52), (False, 3)]
