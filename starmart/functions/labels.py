@@ -8,6 +8,7 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
 
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 _ASCII_WORDS = r"\A[\p{Alpha} ]*+\z"
+_CLEAN_ASCII = r"\A[A-Z][a-z]*+(?:[ '-][A-Z][a-z]*+)*+\z"
 
 # Changing the case of a letter yields at most this many code points.
 _CASE_GROWTH = 3
@@ -29,7 +30,8 @@ def title_case(text: Column) -> Column:
 
 def clean_label(text: Column) -> Column:
     """Strip and title-case a label. Null stays null, blank becomes the empty string, inner spacing is kept."""
-    return F.when(text.rlike(_ASCII_WORDS), F.initcap(F.trim(text))).otherwise(title_case(strip(text)))
+    as_it_is = F.when(text.rlike(_CLEAN_ASCII), text)
+    return as_it_is.when(text.rlike(_ASCII_WORDS), F.initcap(F.trim(text))).otherwise(title_case(strip(text)))
 
 
 def is_too_wide(text: Column, width: int) -> Column:

@@ -3,7 +3,7 @@
 import json
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import keep_first
@@ -44,16 +44,24 @@ class KeyRanges:
             marked = rows.join(F.broadcast(firsts), self.key, "left")
             rows = marked.where(F.isnull("_first") | (F.col(order) == F.col("_first"))).select(*rows.columns)
         cuts = F.from_json(F.lit(json.dumps(self._cuts)), "array<string>")
-        placed = rows.withColumn("_range", cuts_passed(cuts, len(self._cuts), F.col(self.key)))
+        # A column for each step of the search is compiled, whereas a lambda is interpreted and has every row copied.
+        placed = rows.withColumn("_range", F.lit(0))
+        for step in _search_steps(len(self._cuts)):
+            placed = placed.withColumn("_range", _advance(cuts, F.col(self.key), F.col("_range"), step))
         dealt = placed.repartitionById(len(self._cuts) + 1, "_range")
-        return keep_first(dealt, [self.key, "_range"], order).drop("_range")
+        copy = F.row_number().over(Window.partitionBy(self.key, "_range").orderBy(order))
+        return dealt.withColumn("_copy", copy).where(F.col("_copy") == 1).select(*rows.columns)
 
 
 def cuts_passed(cuts: Column, cut_count: int, value: Column) -> Column:
     """The number of the sorted ``cuts`` that are at or before ``value``, by binary search."""
-    steps = F.lit([1 << power for power in reversed(range(cut_count.bit_length()))])
+    steps = F.lit(_search_steps(cut_count))
+    return F.aggregate(steps, F.lit(0), lambda passed, step: _advance(cuts, value, passed, step))
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= value, passed + step).otherwise(passed)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _search_steps(cut_count: int) -> list[int]:
+    return [1 << power for power in reversed(range(cut_count.bit_length()))]
+
+
+def _advance(cuts: Column, value: Column, passed: Column, step: Column | int) -> Column:
+    return F.when(F.get(cuts, passed + step - 1) <= value, passed + step).otherwise(passed)

@@ -1,6 +1,6 @@
 """Dimension loads: one member per natural key, numbered in order of arrival, with ids that never change.
 
-The incoming rows are first reduced to their distinct spellings, for all dimensions in one shuffle. Only those are
+The incoming rows are first reduced to their distinct spellings, for all dimensions in one job. Only those are
 cleaned, checked and given ids. Rows later find their ids by spelling, so no label is cleaned row by row.
 """
 
@@ -74,10 +74,11 @@ def _first_sightings(incoming: Incoming, dimensions: Sequence[Dimension], keys:
     parts = {}
     for dimension in dimensions:
         rows = incoming.slice(dimension.staging_table).select("raw_id", *dimension.key, *dimension.first_seen)
-        parts[dimension.table] = rows.where(is_clock_time(F.col("sale_time"))) if "sale_time" in dimension.key else rows
-    first_seen = [F.min_by(name, "raw_id").alias(name) for dimension in dimensions for name in dimension.first_seen]
-    seen = stack(parts).groupBy("table_name", *keys).agg(F.min("raw_id").alias("raw_id"), *first_seen)
-    cleaned = incoming.clean(seen.withColumn("spelling", F.struct(keys)))
+        rows = rows.where(is_clock_time(F.col("sale_time"))) if "sale_time" in dimension.key else rows
+        first_seen = [F.min_by(name, "raw_id").alias(name) for name in dimension.first_seen]
+        # Grouping before stacking keeps the other dimensions' columns out of every row's key.
+        parts[dimension.table] = rows.groupBy(*dimension.key).agg(F.min("raw_id").alias("raw_id"), *first_seen)
+    cleaned = incoming.clean(stack(parts).withColumn("spelling", F.struct(keys)))
     return cleaned.withColumns({"member": F.struct(keys), "too_wide": has_wide_label(keys, is_clean=True)}).drop(*keys)
 
 

@@ -97,6 +97,19 @@ def test_the_nightly_facts_take_one_shuffle(spark, small_tables, writes, monkeyp
     assert shuffles(facts) == 1 and "SortMergeJoin" not in facts
 
 
+def test_first_rows_are_kept_in_ranges_without_lambdas_or_packing_them(spark, settings, monkeypatch):
+    monkeypatch.setattr(ranges, "MIN_RANGE_ROWS", 10)
+    settings({"spark.sql.shuffle.partitions": 20})
+    rows = spark.range(900).selectExpr("id AS raw_id", "nullif(concat('A-', id % 300), 'A-7') AS invoice_id")
+    first = ranges.KeyRanges(rows.select("invoice_id"), 900).keep_first(rows, "raw_id")
+    assert not re.search("lambdafunction|min_by", first._jdf.queryExecution().executedPlan().toString())
+
+    kept = first.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row.raw_id for row in kept) == list(range(300))
+    tasks = [row.task for row in sorted(kept, key=lambda row: row.invoice_id or "")]
+    assert tasks == sorted(tasks) and len(set(tasks)) > 15
+
+
 def test_staging_tables_are_rejoined_where_they_lie(spark, small_tables, plan, writes):
     assert "Exchange" not in plan("raw_to_staging")
     assert sum(shuffles(write) for plans in writes.values() for write in plans) == 1
