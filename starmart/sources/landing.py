@@ -26,6 +26,10 @@ _LINE_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true", "line
 _ODD_NAME = r"^[._]|[:\\*?\[\]{}]"
 _FIELD = r'(?:"[^"]*+")*+[^,\n]*+'
 _BYTES_PER_TASK = 64 << 20
+_BYTES_PER_BATCH = 1 << 20
+# Given more paths than this, Spark starts a task for each just to list it. It is also slow to open each small file.
+_FEW_FILES = 32
+_SMALL_FILE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,7 @@ class Landing:
     """A landing folder. A file must appear in it complete, so tills should upload under another ending and rename.
 
     Spark reads the files in blocks. Those with a name that it can't handle, and all files whose records may span
-    lines, are read whole by one task each.
+    lines, are read whole by one task each. So are small files if there are many, with thousands in one task.
     """
 
     def __init__(self, spark: SparkSession, location: str, dialect: Dialect = Dialect()):
@@ -86,9 +90,14 @@ class Landing:
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = fs.FileSystem.from_uri(uri)
             for batch in batches:
-                for row, path in enumerate(batch["file_path"].to_pylist()):
+                contents, size = [], 0
+                for end, path in enumerate(batch["file_path"].to_pylist(), 1):
                     with system.open_input_stream(f"{root}/{path}", compression=None) as content:
-                        yield batch[row : row + 1].append_column("content", pa.array([content.read()], pa.binary()))
+                        contents.append(content.read())
+                    size += len(contents[-1])
+                    if size >= _BYTES_PER_BATCH or end == len(batch):
+                        yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                        contents, size = [], 0
 
         listed = self.table(files)
         tasks = max(self.spark.sparkContext.defaultParallelism, sum(f.size_bytes for f in files) // _BYTES_PER_TASK)
@@ -106,13 +115,18 @@ class Landing:
         ``block_start`` is the offset of the block that a line came from. With ``only``, no other file is opened.
         """
         files = [file for file in (self.listing() if only is None else only) if file.holds_invoices]
-        plain = [] if self.dialect.multi_line else [file for file in files if not file.has_odd_name]
-        if not plain:
-            return self._split_whole(files)
-        paths = self.location if only is None else [f"{self.location}/{file.file_path}" for file in plain]
-        lines = self._to_lines(self.spark.read.options(**_LINE_OPTIONS).text(paths))
-        odd = [file for file in files if file.has_odd_name]
-        return lines.union(self._split_whole(odd)) if odd else lines
+        are_many = len(files) > _FEW_FILES
+
+        def is_read_whole(file: File) -> bool:
+            return self.dialect.multi_line or are_many and file.size_bytes <= _SMALL_FILE_BYTES or file.has_odd_name
+
+        whole = list(filter(is_read_whole, files))
+        paths = [f"{self.location}/{file.file_path}" for file in files if not is_read_whole(file)]
+        if not paths:
+            return self._split_whole(whole)
+        reader = self.spark.read.options(**_LINE_OPTIONS)
+        lines = self._to_lines(reader.text(self.location if only is None and not whole else paths))
+        return lines.union(self._split_whole(whole)) if whole else lines
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """Like ``lines``, for each file without an odd name once as it arrives. No file is divided between batches."""

@@ -91,6 +91,27 @@ def test_old_files_between_new_ones_are_not_opened(landing, store, monkeypatch):
     assert sorted(opened) == ["a.csv", "c.csv"]
 
 
+def test_many_small_files_take_few_tasks_and_give_the_same_lines(spark, landing):
+    small = {f"{number} +%41.csv": invoices(number, f"é{number}") for number in range(200)}
+    untidy = {"untidy.csv": ["\ufeffhead\r", "", "\r", "a\rb\r\r", '"c', "\ufeff\0\x85 "], "empty.csv": []}
+    folder = landing({**small, **untidy, "large.csv": ["x" * 600_000] * 2, "wide.csv": ["y" * 1_048_000]})
+    listed, tracker = folder.listing(), spark.sparkContext.statusTracker()
+
+    def by_file(lines) -> list[tuple]:
+        return sorted(((row.file_path, row.line) for row in lines.collect()), key=lambda line: line[0])
+
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        found = by_file(folder.lines(listed))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = {stage for job in tracker.getJobIdsForGroup("small files") for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) < 20
+    in_handfuls = [line for start in range(7) for line in by_file(folder.lines(listed[start::7]))]
+    assert found == by_file(folder.lines()) == sorted(in_handfuls, key=lambda line: line[0])
+    assert [path.rpartition("/")[2] for path in folder.lines().inputFiles()] == ["large.csv"]
+
+
 def test_a_dialect_admits_other_formats_and_line_breaks_in_quotes(spark, landing, store):
     record = csv_line(branch='"Upper\r\n\n""Town"""', sale_date="5.10.2024", sale_time="1:08 pm")
     folder = landing({"a.csv": ['\ufeff"Invoice\nNo",Branch\r', "", record + "\r", record]})
