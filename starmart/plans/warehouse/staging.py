@@ -6,6 +6,7 @@ would turn an invoice with k copies into k^7 rows; ``raw_id`` puts each row back
 
 import logging
 from collections.abc import Collection, Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import or_
@@ -110,10 +111,12 @@ def load_staging(
         reached = {change.marks(table).get("staged_raw_id") for table in tables}
         staged = reached.pop() if new_only and len(reached) == 1 else None
         raw = rows_after(raw, staged)
-        buckets = Buckets.fitting(raw, "raw_id") if bucketed else None
-        raw, extracted = scratch.keep_counted(buckets.deal(raw)) if bucketed else (raw, raw.count())
+        extracted = raw.count()
+        buckets = Buckets.fitting(raw, "raw_id", extracted) if bucketed else None
+        raw = scratch.keep(buckets.deal(raw)) if bucketed else raw
         write = change.replace if staged is None else change.append
-        written = side_by_side(source.spark, lambda table: write(table, staging_rows(raw, table), buckets), tables)
+        with buckets.scanned_apart(source.spark) if bucketed else nullcontext():
+            written = side_by_side(source.spark, lambda table: write(table, staging_rows(raw, table), buckets), tables)
         for table in tables:
             change.mark(table, staged_raw_id=snapshot.marks(RAW).get("last_raw_id"))
     report = StagingLoad(extracted, {table: load.row_count for table, load in written.items()})
